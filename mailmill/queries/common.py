@@ -1,0 +1,67 @@
+"""What several queries start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mailmill.models.embedding import WordVectors
+from mailmill.models.gazetteer import Gazetteer
+from mailmill.models.language import LanguageDetector
+from mailmill.models.linear import LinearSpamModel
+from mailmill.operators.partitioning import spread
+from mailmill.operators.views import text_input
+from mailmill.sources.archive import read_table
+from mailmill.sources.files import write_files
+from mailmill.sources.scratch import scratch_path
+from mailmill.sources.store import MailStore
+
+
+def new_store(spark: SparkSession) -> MailStore:
+    return MailStore(spark, scratch_path(spark, "store"))
+
+
+def copy_of_store(spark: SparkSession, archive: str) -> MailStore:
+    """A store that starts with the archive's four tables and takes any changes itself."""
+    return new_store(spark).create(base=archive)
+
+
+def email_texts(spark: SparkSession, archive: str) -> DataFrame:
+    return text_input(read_table(spark, archive, "emails"))
+
+
+def mail_files(spark: SparkSession, archive: str) -> DataFrame:
+    return spread(read_table(spark, archive, "mail_files").select("filepath", "content"), "filepath")
+
+
+def unpack_mail(spark: SparkSession, archive: str) -> str:
+    """Restore the archive's mail directory as real files, and return its root."""
+    root = scratch_path(spark, "maildir")
+    write_files(mail_files(spark, archive), root)
+    return root
+
+
+def unpack_corpus(spark: SparkSession, archive: str) -> dict[str, str]:
+    """Restore the labelled training files, and return the folder of each label."""
+    root = scratch_path(spark, "corpus")
+    files = read_table(spark, archive, "spam_corpus").withColumnRenamed("text", "content")
+    write_files(spread(files, "filepath"), root)
+    return {label: f"{root}/{label}" for label in ("ham", "spam")}
+
+
+def deployed_model(spark: SparkSession, archive: str) -> LinearSpamModel:
+    return LinearSpamModel(read_table(spark, archive, "spam_weights"), "deployed_weight")
+
+
+def baseline_model(spark: SparkSession, archive: str) -> LinearSpamModel:
+    return LinearSpamModel(read_table(spark, archive, "spam_weights"), "baseline_weight")
+
+
+def word_vectors(spark: SparkSession, archive: str) -> WordVectors:
+    return WordVectors(read_table(spark, archive, "token_vectors"))
+
+
+def gazetteer(spark: SparkSession, archive: str) -> Gazetteer:
+    return Gazetteer(read_table(spark, archive, "gazetteer"))
+
+
+def sample_detector(spark: SparkSession, archive: str) -> LanguageDetector:
+    """A detector learned from all of the archive's language samples."""
+    return LanguageDetector.fit(read_table(spark, archive, "language_samples").withColumnRenamed("lang", "label"))

@@ -1,0 +1,71 @@
+"""Terms that several of the queries' SQL definitions share, in DuckDB's dialect."""
+
+
+def words(text: str) -> str:
+    return f"regexp_extract_all({text}, '[A-Za-z0-9_]+')"
+
+
+def tokens(text: str) -> str:
+    return f"list_transform({words(text)}, lambda word: lower(word))"
+
+
+def address(value: str) -> str:
+    return f"lower(nullif(regexp_extract({value}, '[A-Za-z0-9._+-]+@[A-Za-z0-9.-]+'), ''))"
+
+
+def utc(instant: str) -> str:
+    return f"make_timestamp(epoch_us({instant}))"
+
+
+def bucket(key: str) -> str:
+    return f"(('0x' || md5('42:' || {key})[:8])::BIGINT % 100)::INT"
+
+
+def score(text: str, weight: str) -> str:
+    """The summed weights of a text's distinct tokens; 0 when none is known."""
+    return f"""(SELECT coalesce(sum({weight}), 0)::BIGINT
+        FROM (SELECT DISTINCT unnest({tokens(text)}) AS token) JOIN spam_weights USING (token))"""
+
+
+MONTH = f"coalesce(strftime({utc('sent_at')}, '%Y-%m'), 'unknown')"
+
+LANGUAGE = "(SELECT DISTINCT * FROM email_language)"
+SPAM = "(SELECT DISTINCT * FROM email_spam)"
+ENTITIES = "(SELECT DISTINCT * FROM email_entities)"
+
+SCORED_EMAILS = f"""(
+    SELECT id, sent_at, CASE WHEN len({words('body')}) > 0 THEN {score('body', 'deployed_weight')} END AS score
+    FROM emails)"""
+
+RECIPIENTS = f"""(
+    SELECT id, field, {address('entry')} AS recipient
+    FROM (SELECT id, 'to' AS field, unnest(to_addrs) AS entry FROM emails
+          UNION ALL SELECT id, 'cc', unnest(cc_addrs) FROM emails
+          UNION ALL SELECT id, 'bcc', unnest(bcc_addrs) FROM emails)
+    WHERE {address('entry')} IS NOT NULL)"""
+
+SENDERS = f"(SELECT id, sent_at, {address('sender')} AS address FROM emails)"
+
+LISTED_MENTIONS = f"""(
+    SELECT * FROM (SELECT id, 'LOC' AS entity_type, unnest(loc) AS chunk FROM {ENTITIES}
+                   UNION ALL SELECT id, 'ORG', unnest(org) FROM {ENTITIES}
+                   UNION ALL SELECT id, 'PER', unnest(per) FROM {ENTITIES})
+    WHERE chunk IS NOT NULL)"""
+
+ANNOTATED_CHUNKS = """(
+    SELECT id, (place - 1)::INT AS pos, chunks[place] AS chunk, types[place] AS entity_type
+    FROM (SELECT *, unnest(range(1, greatest(len(chunks), len(types)) + 1)) AS place
+          FROM (SELECT id, chunks, [pair.value FOR pair IN metadata IF pair.key = 'entity'] AS types
+                FROM entity_annotations WHERE chunks IS NOT NULL AND metadata IS NOT NULL)))"""
+
+ANNOTATED_MENTIONS = f"""(
+    SELECT * FROM {ANNOTATED_CHUNKS} WHERE chunk IS NOT NULL AND entity_type IN ('LOC', 'ORG', 'PER'))"""
+
+
+def entity_lists(mentions: str, order: str) -> str:
+    """One row per id of `mentions`, with its three lists."""
+    lists = ", ".join(
+        f"coalesce(list(chunk ORDER BY {order}) FILTER (entity_type = '{kind.upper()}'), []) AS {kind}"
+        for kind in ("loc", "org", "per")
+    )
+    return f"SELECT id, {lists} FROM {mentions} GROUP BY id"
