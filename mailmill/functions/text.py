@@ -31,7 +31,7 @@ def clean_body(text: Column, unicode: bool = False) -> Column:
 
 def count_non_ascii_letters(text: Column) -> Column:
     """The letters that ASCII cleaning would destroy, in code points."""
-    return F.regexp_count(text, F.lit(r"[^\x00-\x7F&&\p{L}]"))
+    return F.regexp_count(text, F.lit(r"[\p{L}&&[^\x00-\x7F]]"))
 
 
 def words(text: Column) -> Column:

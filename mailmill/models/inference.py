@@ -29,7 +29,8 @@ class Tagger(Protocol):
 def flag_spam(texts: DataFrame, model: Classifier, positive: str = "spam") -> DataFrame:
     """Replace `text` by `is_spam`, which is null for a text without a token."""
     predictions = model.predict(texts.withColumn("has_token", has_token(F.col("text"))))
-    return predictions.select(*key_columns(texts), F.when(F.col("has_token"), F.col("prediction") == positive).alias("is_spam"))
+    is_spam = F.when(F.col("has_token"), F.col("prediction").eqNullSafe(positive))
+    return predictions.select(*key_columns(texts), is_spam.alias("is_spam"))
 
 
 def detect_language(texts: DataFrame, detector: Classifier) -> DataFrame:

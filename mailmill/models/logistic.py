@@ -1,37 +1,18 @@
-"""Logistic models for two labels, fitted by MLlib."""
+"""Calibrated probabilities for two labels, from a text's embedding."""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.functions.text import tokens
 from mailmill.models.embedding import WordVectors
 from mailmill.models.features import key_columns
-from mailmill.models.naive_bayes import count_labels
-from mailmill.operators.partitioning import spread
+from mailmill.models.labels import label_index, label_name, require_labels
 from mailmill.sources.scratch import Workspace
 
 
-class TooFewLabelsError(ValueError):
-    """The training texts don't show both labels, so there is nothing to tell apart."""
-
-
-def _two_labels(examples: DataFrame) -> dict[str, int]:
-    sizes = count_labels(examples)
-    if len(sizes) != 2:
-        raise (TooFewLabelsError if len(sizes) < 2 else ValueError)(f"two labels are needed, found {list(sizes)}")
-    return sizes
-
-
-def _label_of(is_second: Column, labels: list[str]) -> Column:
-    return F.when(is_second, labels[1]).otherwise(labels[0]).alias("prediction")
-
-
 class EmbeddingLogistic:
-    """Calibrated probabilities from a text's embedding."""
+    """Logistic regression, fitted by MLlib and applied as a plain expression."""
 
     def __init__(self, encoder: WordVectors, labels: list[str], weights: list[float], intercept: float):
         self.encoder = encoder
@@ -43,19 +24,23 @@ class EmbeddingLogistic:
     def fit(cls, examples: DataFrame, encoder: WordVectors, penalty: float = 0.0005) -> "EmbeddingLogistic":
         """Minimise the mean logistic loss plus `penalty` times the squared weights, to convergence."""
         with Workspace(examples.sparkSession) as work:
-            rows = work.stage(encoder.features(examples).select("label", "embedding")).where(F.col("label").isNotNull())
-            labels = list(_two_labels(rows))
-            data = rows.select((F.col("label") == labels[1]).cast("double").alias("label"), array_to_vector("embedding").alias("features"))
+            rows = work.stage(encoder.features(examples.dropna(subset="label")).select("label", "embedding"))
+            labels = list(require_labels(rows, at_least=2))
+            target = label_index(F.col("label"), labels).cast("double")
             # MLlib halves its penalty term, and would otherwise apply it to rescaled inputs.
-            fitted = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=1000).fit(data)
+            learner = LogisticRegression(
+                family="binomial", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=1000
+            )
+            fitted = learner.fit(rows.select(target.alias("label"), array_to_vector("embedding").alias("features")))
         return cls(encoder, labels, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `prediction` and the `probability` of the second label in sorted order, such as spam."""
         terms = F.zip_with("embedding", F.lit(self.weights), lambda x, weight: x * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        scored = self.encoder.features(texts).select(*key_columns(texts), (1 / (1 + F.exp(-margin))).alias("probability"))
-        return scored.select("*", _label_of(F.col("probability") > 0.5, self.labels))
+        probability = (1 / (1 + F.exp(-margin))).alias("probability")
+        scored = self.encoder.features(texts).select(*key_columns(texts), probability)
+        return scored.withColumn("prediction", label_name(F.col("probability") > 0.5, self.labels))
 
     def write(self, folder: str) -> dict:
         self.encoder.write(folder)
@@ -64,49 +49,3 @@ class EmbeddingLogistic:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, **settings) -> "EmbeddingLogistic":
         return cls(WordVectors.read(spark, folder), **settings)
-
-
-class TfidfLogistic:
-    """An MLlib pipeline on hashed TF-IDF, for labels that are lopsided and noisy.
-
-    Both labels weigh the same in training however rare one is. Texts are scaled to one length, so
-    long ones don't drift towards a label, and hashing fixes the model's size.
-    """
-
-    def __init__(self, pipeline: PipelineModel, labels: list[str]):
-        self.pipeline = pipeline
-        self.labels = labels
-
-    @staticmethod
-    def _tokenised(texts: DataFrame) -> DataFrame:
-        keys = key_columns(texts)
-        return spread(texts, *keys).select(F.struct(*keys).alias("keys"), tokens(F.coalesce("text", F.lit(""))).alias("tokens"))
-
-    @classmethod
-    def fit(cls, examples: DataFrame, n_features: int = 1 << 16, prior_strength: float = 4.0) -> "TfidfLogistic":
-        """Learn from `label` and `text`. The L2 penalty is `prior_strength` over the number of texts."""
-        sizes = _two_labels(examples)
-        labels, n_texts = list(sizes), sum(sizes.values())
-        label = F.col("keys.label")
-        balance = F.when(label == labels[1], n_texts / sizes[labels[1]]).otherwise(n_texts / sizes[labels[0]]) / 2
-        rows = cls._tokenised(examples.where(F.col("label").isNotNull()))
-        rows = rows.select("tokens", (label == labels[1]).cast("double").alias("label"), balance.alias("weight"))
-        stages = [
-            HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features),
-            IDF(inputCol="counts", outputCol="tfidf", minDocFreq=3),
-            Normalizer(inputCol="tfidf", outputCol="features"),
-            LogisticRegression(weightCol="weight", regParam=prior_strength / n_texts, standardization=False, tol=1e-4),
-        ]
-        return cls(Pipeline(stages=stages).fit(rows), labels)
-
-    def predict(self, texts: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(self._tokenised(texts))
-        return scored.select("keys.*", _label_of(F.col("prediction") == 1, self.labels))
-
-    def write(self, folder: str) -> dict:
-        self.pipeline.save(f"{folder}/pipeline")
-        return {"labels": self.labels}
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str, labels: list[str]) -> "TfidfLogistic":
-        return cls(PipelineModel.read().session(spark).load(f"{folder}/pipeline"), labels)

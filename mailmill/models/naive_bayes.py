@@ -8,22 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.models.features import token_rows
+from mailmill.models.labels import count_labels, label_name, per_label
 from mailmill.models.scoring import best_label, weight_lookup
 from mailmill.operators.joins import Lookup
 from mailmill.sources.scratch import stage
 
-MAX_LABELS = 1000
 WEIGHTS_SCHEMA = "label string, token string, n_files bigint, log_prob double, log_prior double"
 
 
-def count_labels(examples: DataFrame) -> dict[str, int]:
-    """The number of examples of each non-null label, in the order of the labels."""
-    counts = examples.where(F.col("label").isNotNull()).groupBy("label").count().take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"the label column has more than {MAX_LABELS} different values")
-    return dict(sorted(counts))
-
-
 def count_tokens(rows: DataFrame, labels: list[str], min_count: int) -> DataFrame:
     """Stage `(token, counts)`, a count per label, for the tokens in `min_count` or more labelled rows."""
     counts = F.array(*(F.count_if(F.col("label") == label) for label in labels)).cast("array<bigint>")
@@ -55,13 +47,13 @@ class NaiveBayes:
         n_tokens, *masses = counts.agg(F.count("*"), *(F.sum(F.col("counts")[i]) for i in range(len(labels)))).first()
 
         index = F.col("index")
-        denominators = F.lit([float((mass or 0) + n_tokens) for mass in masses]).cast("array<double>")
+        denominator = per_label(index, [(mass or 0) + n_tokens for mass in masses])
         weights = counts.select("token", F.posexplode("counts").alias("index", "n_files")).select(
-            F.lit(labels).cast("array<string>")[index].alias("label"),
+            label_name(index, labels).alias("label"),
             "token",
             "n_files",
-            F.ln((F.col("n_files") + 1) / denominators[index]).alias("log_prob"),
-            F.lit(list(log_priors.values())).cast("array<double>")[index].alias("log_prior"),
+            F.ln((F.col("n_files") + 1) / denominator).alias("log_prob"),
+            per_label(index, log_priors.values()).alias("log_prior"),
         )
         return cls(weights, log_priors, preparation)
 

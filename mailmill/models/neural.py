@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailmill.functions.vectors import as_matrix
 from mailmill.models.embedding import WordVectors
 from mailmill.models.features import key_columns
-from mailmill.models.naive_bayes import count_labels
+from mailmill.models.labels import label_index, require_labels
 from mailmill.operators.partitioning import task_count
 from mailmill.sources.scratch import Workspace
 
@@ -82,15 +82,13 @@ class NeuralClassifier:
         with Workspace(spark) as work:
             draw = F.xxhash64(*key_columns(examples)).alias("draw")
             rows = work.stage(encoder.features(examples.where(F.col("label").isNotNull())).select(draw, "label", "embedding"))
-            sizes = count_labels(rows)
-            if not sizes:
-                raise ValueError("there are no labelled texts to learn from")
+            sizes = require_labels(rows, at_least=2)
             inputs = [F.col("embedding")[i] for i in range(encoder.dimensions)]
             centre, spread = map(np.array, rows.agg(F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))).first())
             scale = np.where(spread > 1e-12, spread, 1.0)
 
             n_shards = sum(sizes.values()) // (_MIN_BATCHES_PER_SHARD * training.batch_size)
-            target = F.array_position(F.lit(list(sizes)), F.col("label")) - 1
+            target = label_index(F.col("label"), list(sizes))
             shards = rows.select("draw", target.alias("target"), "embedding")
             shards = shards.repartition(min(max(n_shards, 1), task_count(spark)), "draw").persist()
             network = _Network(encoder.dimensions, training.hidden_units, len(sizes))

@@ -8,9 +8,10 @@ from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
 from mailmill.models.language import LanguageDetector
 from mailmill.models.linear import LinearSpamModel
-from mailmill.models.logistic import EmbeddingLogistic, TfidfLogistic
+from mailmill.models.logistic import EmbeddingLogistic
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.neural import NeuralClassifier
+from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.versions import Versions
@@ -24,7 +25,7 @@ _KINDS = {
         LinearSpamModel,
         NaiveBayes,
         NeuralClassifier,
-        TfidfLogistic,
+        TfidfBayes,
         WordTagger,
         WordVectors,
     )

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailmill.models.labels import label_name
 from mailmill.operators.joins import Lookup
 
 # Weights are added as whole numbers, so a total is the same in any order and on any partitioning.
@@ -28,11 +29,8 @@ def best_label(rows: DataFrame, weights: Lookup, priors: Mapping[str, float]) ->
     def total(index: int) -> Column:
         return F.coalesce(F.sum(f"w{index}"), F.lit(0)) + int(priors[labels[index]] * _SCALE)
 
-    totals = (
-        weights.join(rows, "left", spread_by=keys)
-        .groupBy(*keys)
-        .agg(F.array(*map(total, range(len(labels)))).cast("array<bigint>").alias("totals"), F.count("is_known").alias("n_known"))
-    )
+    totals = F.array(*map(total, range(len(labels)))).cast("array<bigint>").alias("totals")
+    texts = weights.join(rows, "left", spread_by=keys).groupBy(*keys).agg(totals, F.count("is_known").alias("n_known"))
     best = F.array_max("totals")
-    prediction = F.get(F.lit(labels).cast("array<string>"), F.array_position("totals", best).cast("int") - 1)
-    return totals.select(*keys, prediction.alias("prediction"), (best / _SCALE).alias("best_total"), "n_known")
+    prediction = label_name(F.array_position("totals", best) - 1, labels)
+    return texts.select(*keys, prediction.alias("prediction"), (best / _SCALE).alias("best_total"), "n_known")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import words
+from mailmill.models.labels import count_labels, label_name, per_label
 from mailmill.models.mentions import OUTSIDE, content_id, drop_overlapped, merge_tags, phrase_ahead, phrase_starts
-from mailmill.models.naive_bayes import count_labels, count_tokens
+from mailmill.models.naive_bayes import count_tokens
 from mailmill.models.scoring import best_label, weight_lookup
 from mailmill.operators.entities import list_mentions
 from mailmill.operators.joins import Lookup
@@ -58,9 +59,9 @@ class WordTagger:
         priors = {label: size / n_words for label, size in sizes.items()}
         n_seen = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
         cells = counts.select("token", n_seen.alias("n_seen"), F.posexplode("counts").alias("index", "count"))
-        prior = F.lit(list(priors.values())).cast("array<double>")[F.col("index")]
+        prior = per_label(F.col("index"), priors.values())
         share = (F.col("count") + _SMOOTHING * prior) / (F.col("n_seen") + _SMOOTHING)
-        label = F.lit(list(priors)).cast("array<string>")[F.col("index")]
+        label = label_name(F.col("index"), list(priors))
         weights = cells.select(label.alias("label"), "token", (_CLUE_WEIGHT * F.ln(share / prior)).alias("weight"))
         return cls(weights, common.table, {label: math.log(prior) for label, prior in priors.items()})
 

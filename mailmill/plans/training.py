@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from mailmill.functions.text import has_letter, has_token
 from mailmill.models.embedding import WordVectors
 from mailmill.models.inference import Classifier
+from mailmill.models.labels import TooFewLabelsError
 from mailmill.models.language import LanguageDetector
-from mailmill.models.logistic import TfidfLogistic
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.neural import NeuralClassifier, Training
 from mailmill.models.persistence import has_model, load_model, save_model
+from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
 from mailmill.operators.entities import list_mentions
 from mailmill.operators.evaluation import compare_models, precision_and_recall, recall_by_label, split_train_test
@@ -37,6 +39,14 @@ class Trained(NamedTuple):
     report: list[Row]
 
 
+def _fitted(learner: Learner, examples: DataFrame) -> Classifier:
+    try:
+        return learner(examples)
+    except TooFewLabelsError as error:
+        log.warning("%s; the model will give every text the same answer", error)
+        return NaiveBayes.fit(examples)
+
+
 def _saved(spark: SparkSession, model, path: str):
     save_model(spark, model, path)
     return load_model(spark, path)
@@ -58,7 +68,7 @@ def _evaluated(model: Classifier, test: DataFrame) -> Trained:
 def train_classifier(examples: DataFrame, learner: Learner, model_path: str, key: str = "text") -> Trained:
     """Fit `learner` on labelled texts and report recall per label. Equal keys share a side."""
     train, test = split_train_test(examples, key)
-    return _evaluated(_saved(examples.sparkSession, learner(train), model_path), test)
+    return _evaluated(_saved(examples.sparkSession, _fitted(learner, train), model_path), test)
 
 
 def train_spam_classifier(
@@ -73,21 +83,24 @@ def train_spam_classifier(
     """Train the neural spam model on two folders of texts; return its recall beside the baseline's."""
     with Workspace(spark) as work:
         train, test = split_train_test(work.stage(scan_labeled(spark, {"ham": ham_folder, "spam": spam_folder})))
-        model = _saved(spark, NeuralClassifier.fit(train, encoder, training), model_path)
+        learner = partial(NeuralClassifier.fit, encoder=encoder, training=training)
+        model = _saved(spark, _fitted(learner, train), model_path)
         return stage(compare_models(test, baseline, model))
 
 
-def train_and_deploy(store: MailStore, corpus: DataFrame, model_path: str, learner: Learner = NaiveBayes.fit) -> Trained:
+def train_and_deploy(
+    store: MailStore, corpus: DataFrame, model_path: str, learner: Learner = TfidfBayes.fit
+) -> Trained:
     """Train a spam model unless one is saved at `model_path`, and flag all stored mail with it."""
     train, test = split_train_test(corpus)
     if not has_model(store.spark, model_path):
-        save_model(store.spark, learner(train), model_path)
+        save_model(store.spark, _fitted(learner, train), model_path)
     trained = _evaluated(load_model(store.spark, model_path), test)
     add_spam_flags(store, trained.model)
     return trained
 
 
-def retrain_from_flags(store: MailStore, model_path: str, learner: Learner = TfidfLogistic.fit) -> Trained:
+def retrain_from_flags(store: MailStore, model_path: str, learner: Learner = TfidfBayes.fit) -> Trained:
     """Train a spam model on the store's own flagged mail, where spam is rare and flags are noisy."""
     texts = text_input(store.emails.read()).where(has_token(F.col("text")))
     flagged = enriched_emails(texts, [store.spam.read().dropna()], "inner")

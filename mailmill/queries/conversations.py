@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill.operators import threads
-from mailmill.queries import sql_terms as sql
+from mailmill.queries import _sql_terms as sql
 from mailmill.sources.archive import read_table
 
 _WHITE_SPACE = r"[ \t\n\x0B\f\r]"

@@ -7,8 +7,8 @@ from mailmill.models.inference import find_mentions
 from mailmill.operators import entities
 from mailmill.operators.views import enriched_emails
 from mailmill.plans import analyses, training
-from mailmill.queries import sql_terms as sql
-from mailmill.queries.common import copy_of_store, email_texts, gazetteer, new_store
+from mailmill.queries import _sql_terms as sql
+from mailmill.queries._inputs import copy_of_store, email_texts, gazetteer, new_store
 from mailmill.sources.archive import read_table, read_tables
 from mailmill.sources.scratch import scratch_path
 

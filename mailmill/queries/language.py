@@ -8,8 +8,8 @@ from mailmill.operators import archive_reports
 from mailmill.operators.evaluation import is_held_out
 from mailmill.operators.views import enriched_emails, text_input
 from mailmill.plans import analyses, training
-from mailmill.queries import sql_terms as sql
-from mailmill.queries.common import copy_of_store, sample_detector
+from mailmill.queries import _sql_terms as sql
+from mailmill.queries._inputs import copy_of_store, sample_detector
 from mailmill.sources.archive import read_table
 from mailmill.sources.scratch import scratch_path
 

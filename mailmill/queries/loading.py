@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailmill.plans import ingest
 from mailmill.plans.chain import run_chain
-from mailmill.queries.common import copy_of_store, deployed_model, gazetteer, new_store, sample_detector, unpack_mail
+from mailmill.queries._inputs import copy_of_store, deployed_model, gazetteer, new_store, sample_detector, unpack_mail
 from mailmill.sources.archive import read_table
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mailmill.models.language import OPENING_CHARS
 from mailmill.operators import archive_reports, views
 from mailmill.plans.analyses import publish_views
-from mailmill.queries import sql_terms as sql
-from mailmill.queries.common import copy_of_store
+from mailmill.queries import _sql_terms as sql
+from mailmill.queries._inputs import copy_of_store
 from mailmill.sources.archive import read_table, read_tables
 
 STORE_TABLES = ("emails", "email_language", "email_spam", "email_entities")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailmill.operators import correspondents, graphs
 from mailmill.operators.views import without_spam
-from mailmill.queries import sql_terms as sql
+from mailmill.queries import _sql_terms as sql
 from mailmill.sources.archive import read_table, read_tables
 
 EXAMPLE_START = "ysmerel.quoddrin@tessivane.example"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mailmill.operators import messages
 from mailmill.operators.graphs import chain_roots
-from mailmill.queries.common import mail_files, unpack_mail
+from mailmill.queries._inputs import mail_files, unpack_mail
 from mailmill.sources.files import scan_maildir
 
 

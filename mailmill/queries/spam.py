@@ -7,8 +7,8 @@ from mailmill.models.inference import flag_spam
 from mailmill.operators import spam_reports
 from mailmill.operators.views import enriched_emails
 from mailmill.plans import analyses
-from mailmill.queries import sql_terms as sql
-from mailmill.queries.common import copy_of_store, deployed_model, email_texts
+from mailmill.queries import _sql_terms as sql
+from mailmill.queries._inputs import copy_of_store, deployed_model, email_texts
 from mailmill.sources.archive import read_table, read_tables
 
 

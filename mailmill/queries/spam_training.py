@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.models.logistic import EmbeddingLogistic, TooFewLabelsError
+from mailmill.models.labels import TooFewLabelsError
+from mailmill.models.logistic import EmbeddingLogistic
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.persistence import load_model, save_model
 from mailmill.operators import evaluation
 from mailmill.operators.partitioning import spread
 from mailmill.plans import training
-from mailmill.queries import sql_terms as sql
-from mailmill.queries.common import baseline_model, copy_of_store, deployed_model, email_texts, unpack_corpus, word_vectors
+from mailmill.queries import _sql_terms as sql
+from mailmill.queries._inputs import baseline_model, copy_of_store, deployed_model, email_texts, unpack_corpus, word_vectors
 from mailmill.sources.archive import read_table
 from mailmill.sources.files import scan_labeled
 from mailmill.sources.scratch import scratch_path
@@ -176,6 +177,5 @@ def train_and_deploy_spam_model(spark: SparkSession, archive: str) -> DataFrame:
 def retrain_spam_from_flags(spark: SparkSession, archive: str) -> DataFrame:
     """Held-out emails' stored flags beside those of a model trained on the other emails' flags."""
     held_out = training.retrain_from_flags(copy_of_store(spark, archive), scratch_path(spark, "model")).held_out
-    return held_out.select(
-        "id", (F.col("label") == "spam").alias("stored_flag"), (F.col("prediction") == "spam").alias("prediction")
-    )
+    stored_flag, prediction = (F.col(name).eqNullSafe("spam") for name in ("label", "prediction"))
+    return held_out.select("id", stored_flag.alias("stored_flag"), prediction.alias("prediction"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill import schemas
-from mailmill.queries import sql_terms as sql
-from mailmill.queries.common import deployed_model, new_store, sample_detector
+from mailmill.queries import _sql_terms as sql
+from mailmill.queries._inputs import deployed_model, new_store, sample_detector
 from mailmill.sources.archive import stream_table
 from mailmill.sources.scratch import scratch_path
 from mailmill.sources.tables import Table
