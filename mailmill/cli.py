@@ -165,6 +165,16 @@ def remove_reloads(spark: SparkSession, store: str):
     return f"removed {maintenance.remove_reloaded_emails(MailStore(spark, store)).count()} emails"
 
 
+@command
+def tidy(spark: SparkSession, store: str):
+    """Merge the small files of the store's tables, and list the folders that are no longer read."""
+    tables = MailStore(spark, store).tables.values()
+    for table in tables:
+        if len(table.parts()) > 1:
+            maintenance.merge_small_files(table)
+    return "\n".join(folder for table in tables for folder in table.superseded())
+
+
 @command
 def compact(spark: SparkSession, store: str, file_bytes: int = maintenance.FILE_BYTES):
     """Write the emails as evenly sized files in one folder per month, sorted by sender."""

@@ -32,6 +32,11 @@ def mark_last(items: Column, key: Callable[[Column], Column] = lambda item: item
     return bind(F.sort_array(items), pairs)
 
 
+def collect_in_order(value: str, order: str) -> Column:
+    """An aggregate: a group's values as a list, sorted by another column. For groups within one text."""
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
 def or_empty(texts: Column) -> Column:
     """The list of strings, or an empty one in place of null."""
     return F.coalesce(texts, F.array().cast("array<string>"))

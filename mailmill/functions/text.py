@@ -12,8 +12,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _LOWERED_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 # Thai, Lao, kana and Han are written without spaces, so each of their letters counts as a word.
-_UNSPACED = r"\u0E00-\u0EFF\u3040-\u9FFF"
-_NATURAL_WORD = rf"[{_UNSPACED}&&\p{{L}}]|\p{{L}}[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]*+"
+_UNSPACED_LETTER = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 
 
 def strip(text: Column) -> Column:
@@ -21,6 +20,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def opening(text: Column, max_chars: int | None) -> Column:
+    """The first `max_chars` code points; with None, the whole text."""
+    return text if max_chars is None else F.substring(text, 1, max_chars)
+
+
 def clean_body(text: Column, unicode: bool = False) -> Column:
     """Replace each run of non-word characters by one space, without trimming or changing case.
 
@@ -31,7 +35,7 @@ def clean_body(text: Column, unicode: bool = False) -> Column:
 
 def count_non_ascii_letters(text: Column) -> Column:
     """The letters that ASCII cleaning would destroy, in code points."""
-    return F.regexp_count(text, F.lit(r"[\p{L}&&[^\x00-\x7F]]"))
+    return F.regexp_count(text, F.lit(r"[^\x00-\x7F\P{L}]"))
 
 
 def words(text: Column) -> Column:
@@ -48,7 +52,9 @@ def tokens(text: Column) -> Column:
 
 def natural_words(text: Column) -> Column:
     """The lower-cased runs of letters in any script; numbers and punctuation are left out."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_NATURAL_WORD), 0)
+    is_ascii = F.length(text) == F.octet_length(text)
+    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, _UNSPACED_LETTER, " $0 "))
+    return F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0)
 
 
 def has_token(text: Column) -> Column:

@@ -14,7 +14,7 @@ class WordVectors:
     """Embeds a text as the mean vector of its tokens, repeats counting."""
 
     def __init__(self, vectors: DataFrame):
-        self._vectors = Lookup(vectors.select("token", "embedding"), "token")
+        self._vectors = Lookup(vectors.select("token", F.col("embedding").cast("array<float>")), "token")
 
     @cached_property
     def dimensions(self) -> int:
@@ -27,7 +27,8 @@ class WordVectors:
         vectors = self._vectors.join(token_rows(texts, distinct=False), "left", spread_by=keys)
         n_known = F.count("embedding")
         mean = F.array(*(F.sum(F.col("embedding")[i]) / n_known for i in range(self.dimensions)))
-        return vectors.groupBy(*keys).agg(n_known.cast("int").alias("n_known"), F.when(n_known > 0, mean).alias("embedding"))
+        embedding = F.when(n_known > 0, mean).alias("embedding")
+        return vectors.groupBy(*keys).agg(n_known.cast("int").alias("n_known"), embedding)
 
     def features(self, texts: DataFrame) -> DataFrame:
         """Add an `embedding` that is never null, for classifiers: zeros stand in for an unknown text."""
@@ -35,7 +36,7 @@ class WordVectors:
         return embedded.withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), self.dimensions)))
 
     def write(self, folder: str) -> dict:
-        self._vectors.table.withColumn("embedding", F.col("embedding").cast("array<float>")).write.parquet(f"{folder}/vectors")
+        self._vectors.table.write.parquet(f"{folder}/vectors")
         return {}
 
     @classmethod

@@ -33,7 +33,8 @@ def token_rows(texts: DataFrame, preparation: str = "tokens", distinct: bool = T
     """One row per text and `token`; a text without any keeps one row, with null."""
     keys = key_columns(texts)
     found = PREPARATIONS[preparation](F.col("text"))
-    return spread(texts, *keys).select(*keys, F.explode_outer(F.array_distinct(found) if distinct else found).alias("token"))
+    token = F.explode_outer(F.array_distinct(found) if distinct else found).alias("token")
+    return spread(texts, *keys).select(*keys, token)
 
 
 def word_windows(texts: DataFrame, words: Column, size: int, margin: int = 0) -> DataFrame:

@@ -19,11 +19,11 @@ class Gazetteer:
 
     def __init__(self, entries: DataFrame):
         self._entries = entries.select(*GAZETTEER.names).where(F.col("entity_type").isin(*ENTITY_TYPES))
-        spelled = self._entries.select(words(F.col("phrase")).alias("words"), "entity_type").where(F.size("words") > 0)
-        self._spelled = spelled
-        phrases = spelled.groupBy(F.array_join("words", " ").alias("chunk")).agg(F.min("entity_type").alias("entity_type"))
-        heads = spelled.groupBy(F.col("words")[0].alias("head")).agg(F.collect_set(F.size("words")).alias("lengths"))
-        self._phrases, self._heads = Lookup(phrases, "chunk"), Lookup(heads, "head")
+        spelled = self._entries.withColumn("words", words(F.col("phrase"))).where(F.size("words") > 0)
+        by_chunk = spelled.groupBy(F.array_join("words", " ").alias("chunk"))
+        by_head = spelled.groupBy(F.col("words")[0].alias("head"))
+        self._phrases = Lookup(by_chunk.agg(F.min("entity_type").alias("entity_type")), "chunk")
+        self._heads = Lookup(by_head.agg(F.collect_set(F.size("words")).alias("lengths")), "head")
 
     @cached_property
     def identity(self) -> str:
@@ -32,7 +32,7 @@ class Gazetteer:
 
     @cached_property
     def _longest(self) -> int:
-        return self._spelled.agg(F.max(F.size("words"))).first()[0] or 1
+        return self._entries.agg(F.max(F.size(words(F.col("phrase"))))).first()[0] or 1
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows.

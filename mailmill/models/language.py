@@ -1,9 +1,9 @@
 """Language detection, learned from labelled samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.functions.text import clean_body, strip
+from mailmill.functions.text import clean_body, opening, strip
 from mailmill.models.features import key_columns
 from mailmill.models.naive_bayes import NaiveBayes
 
@@ -42,12 +42,9 @@ class LanguageDetector:
             usable = usable.withColumn("text", F.concat_ws(" ", text, clean_body(text)))
         return cls(NaiveBayes.fit(usable, preparation, min_files=1, min_share=_MIN_SHARE), max_chars)
 
-    def _opening(self) -> Column:
-        return F.col("text") if self.max_chars is None else F.substring("text", 1, self.max_chars)
-
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `prediction`, which is 'und' for a text without a word that the detector knows."""
-        scored = self.classifier.predict(texts.withColumn("text", self._opening()))
+        scored = self.classifier.predict(texts.withColumn("text", opening(F.col("text"), self.max_chars)))
         code = F.when(F.col("n_known") > 0, F.col("prediction")).otherwise(UNDETERMINED)
         return scored.select(*key_columns(texts), code.alias("prediction"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailmill.functions.arrays import collect_in_order
 from mailmill.functions.text import words
 from mailmill.models.features import word_windows
 from mailmill.schemas import ENTITY_TYPES
@@ -48,12 +49,19 @@ def merge_tags(tagged: DataFrame) -> DataFrame:
     """
     named = tagged.withColumn("entity_type", F.substr("tag", F.lit(3))).where(F.col("entity_type").isin(*ENTITY_TYPES))
     in_order = Window.partitionBy("id").orderBy("pos")
-    follows = (F.lag("pos").over(in_order) == F.col("pos") - 1) & (F.lag("entity_type").over(in_order) == F.col("entity_type"))
+    before = F.lag(F.struct("pos", "entity_type")).over(in_order)
+    follows = (before["pos"] == F.col("pos") - 1) & (before["entity_type"] == F.col("entity_type"))
     begins = F.when(F.col("tag").startswith("I-") & follows, None).otherwise(F.col("pos"))
-    placed = named.withColumn("start_word", begins).withColumn("start_word", F.max("start_word").over(in_order))
-    chunk = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "word")))["word"], " ")
-    mentions = placed.groupBy("id", "start_word", "entity_type").agg(F.count("*").cast("int").alias("n_words"), chunk.alias("chunk"))
-    return mentions.select(*MENTION_COLUMNS)
+    return (
+        named.withColumn("start_word", begins)
+        .withColumn("start_word", F.max("start_word").over(in_order))
+        .groupBy("id", "start_word", "entity_type")
+        .agg(
+            F.count("*").cast("int").alias("n_words"),
+            F.array_join(collect_in_order("word", "pos"), " ").alias("chunk"),
+        )
+        .select(*MENTION_COLUMNS)
+    )
 
 
 def content_id(table: DataFrame) -> str:

@@ -6,6 +6,7 @@ its own shard and Spark averages the results, so only the parameters ever leave
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,48 +67,59 @@ class _Network:
         return np.concatenate([part.ravel() for part in parts])
 
 
+class _Standardiser(NamedTuple):
+    """Gives every dimension of the embeddings mean 0 and deviation 1."""
+
+    means: list[float]
+    deviations: list[float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, dimensions: int) -> "_Standardiser":
+        values = [F.col("embedding")[i] for i in range(dimensions)]
+        means, deviations = rows.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))).first()
+        return cls(means, [deviation if deviation > 1e-12 else 1.0 for deviation in deviations])
+
+    def apply(self, embeddings: pa.Array) -> np.ndarray:
+        return (as_matrix(embeddings) - self.means) / self.deviations
+
+
 class NeuralClassifier:
     """Word vectors, then standardised embeddings, then the network."""
 
-    def __init__(self, encoder: WordVectors, labels: list[str], centre: list, scale: list, n_hidden: int, parameters: list):
+    def __init__(self, encoder: WordVectors, labels: list[str], scaling: list, n_hidden: int, parameters: list):
         self.encoder = encoder
         self.labels = labels
-        self._centre, self._scale, self._parameters = map(np.array, (centre, scale, parameters))
-        self._network = _Network(len(centre), n_hidden, len(labels))
+        self._scaling = _Standardiser(*scaling)
+        self._network = _Network(len(self._scaling.means), n_hidden, len(labels))
+        self._parameters = np.array(parameters)
 
     @classmethod
     def fit(cls, examples: DataFrame, encoder: WordVectors, training: Training = Training()) -> "NeuralClassifier":
         """Learn from `label` and `text`."""
-        spark = examples.sparkSession
+        spark, draw = examples.sparkSession, F.xxhash64(*key_columns(examples)).alias("draw")
         with Workspace(spark) as work:
-            draw = F.xxhash64(*key_columns(examples)).alias("draw")
-            rows = work.stage(encoder.features(examples.where(F.col("label").isNotNull())).select(draw, "label", "embedding"))
+            rows = work.stage(encoder.features(examples.dropna(subset="label")).select(draw, "label", "embedding"))
             sizes = require_labels(rows, at_least=2)
-            inputs = [F.col("embedding")[i] for i in range(encoder.dimensions)]
-            centre, spread = map(np.array, rows.agg(F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))).first())
-            scale = np.where(spread > 1e-12, spread, 1.0)
+            scaling = _Standardiser.fit(rows, encoder.dimensions)
+            network = _Network(encoder.dimensions, training.hidden_units, len(sizes))
 
             n_shards = sum(sizes.values()) // (_MIN_BATCHES_PER_SHARD * training.batch_size)
-            target = label_index(F.col("label"), list(sizes))
-            shards = rows.select("draw", target.alias("target"), "embedding")
+            shards = rows.withColumn("label", label_index(F.col("label"), list(sizes)))
             shards = shards.repartition(min(max(n_shards, 1), task_count(spark)), "draw").persist()
-            network = _Network(encoder.dimensions, training.hidden_units, len(sizes))
-            parameters = network.initial(training.seed)
-            state = np.concatenate([parameters, np.zeros(2 * len(parameters) + 1)])
+            optimiser = _Adam.starting_at(network.initial(training.seed))
             try:
                 for epoch in range(training.epochs):
-                    state = _run_epoch(shards, network, training, epoch, state, centre, scale)
+                    optimiser = _run_epoch(shards, scaling, network, optimiser, training, epoch)
             finally:
                 shards.unpersist()
-        return cls(encoder, list(sizes), centre, scale, training.hidden_units, state[: len(parameters)])
+        return cls(encoder, list(sizes), scaling, training.hidden_units, optimiser.parameters)
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        network, parameters, centre, scale = self._network, self._parameters, self._centre, self._scale
-        labels = np.array(self.labels)
+        network, parameters, scaling, labels = self._network, self._parameters, self._scaling, np.array(self.labels)
 
         @F.arrow_udf("string")
         def classify(embeddings: pa.Array) -> pa.Array:
-            _, logits = network.forward(parameters, (as_matrix(embeddings) - centre) / scale)
+            _, logits = network.forward(parameters, scaling.apply(embeddings))
             return pa.array(labels[logits.argmax(axis=1)], pa.string())
 
         return self.encoder.features(texts).select(*key_columns(texts), classify("embedding").alias("prediction"))
@@ -116,8 +128,7 @@ class NeuralClassifier:
         self.encoder.write(folder)
         return {
             "labels": self.labels,
-            "centre": self._centre.tolist(),
-            "scale": self._scale.tolist(),
+            "scaling": self._scaling,
             "n_hidden": self._network.n_hidden,
             "parameters": self._parameters.tolist(),
         }
@@ -127,31 +138,48 @@ class NeuralClassifier:
         return cls(WordVectors.read(spark, folder), **settings)
 
 
+class _Adam:
+    """The optimiser (Kingma and Ba, 2015). Its `state` is the parameters, two moments and the step."""
+
+    def __init__(self, state: np.ndarray):
+        self.state = state.copy()
+        self.parameters, self._momentum, self._energy = self.state[:-1].reshape(3, -1)
+
+    @classmethod
+    def starting_at(cls, parameters: np.ndarray) -> "_Adam":
+        return cls(np.concatenate([parameters, np.zeros(2 * len(parameters) + 1)]))
+
+    def step(self, gradient: np.ndarray, learning_rate: float) -> None:
+        self.state[-1] += 1
+        self._momentum += 0.1 * (gradient - self._momentum)
+        self._energy += 0.001 * (gradient**2 - self._energy)
+        momentum, energy = self._momentum / (1 - 0.9 ** self.state[-1]), self._energy / (1 - 0.999 ** self.state[-1])
+        self.parameters -= learning_rate * momentum / (np.sqrt(energy) + 1e-8)
+
+
 def _run_epoch(
-    shards: DataFrame, network: _Network, training: Training, epoch: int, state: np.ndarray, centre, scale
-) -> np.ndarray:
-    """`state` is the parameters, Adam's two moments and its step count; returns the shards' mean."""
+    shards: DataFrame, scaling: _Standardiser, network: _Network, optimiser: _Adam, training: Training, epoch: int
+) -> _Adam:
+    """Train every shard once from the same state, and return the mean of where they ended."""
+    start = optimiser.state
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Order and dropout depend only on the seed, epoch and shard, so a retried task repeats itself.
         random = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
-        (parameters, momentum, energy), step, n_rows = state[:-1].reshape(3, -1).copy(), state[-1], 0
+        adam, n_rows = _Adam(start), 0
         for batch in batches:
-            inputs, targets = (as_matrix(batch["embedding"]) - centre) / scale, np.asarray(batch["target"])
+            inputs, labels = scaling.apply(batch["embedding"]), np.asarray(batch["label"])
             for at in range(0, len(batch), training.batch_size):
                 rows = slice(at, at + training.batch_size)
-                kept = random.random((len(targets[rows]), network.n_hidden)) >= training.dropout
-                gradient = network.gradient(parameters, inputs[rows], targets[rows], kept / (1 - training.dropout))
-                step += 1
-                momentum += 0.1 * (gradient - momentum)
-                energy += 0.001 * (gradient**2 - energy)
-                direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-                parameters -= training.learning_rate * direction
+                kept = random.random((len(labels[rows]), network.n_hidden)) >= training.dropout
+                gradient = network.gradient(adam.parameters, inputs[rows], labels[rows], kept / (1 - training.dropout))
+                adam.step(gradient, training.learning_rate)
             n_rows += len(batch)
-        yield pa.record_batch({"n_rows": [n_rows], "state": [np.concatenate([parameters, momentum, energy, [step]])]})
+        yield pa.record_batch({"n_rows": [n_rows], "state": [adam.state]})
 
-    trained = shards.sortWithinPartitions(F.xxhash64("draw", F.lit(epoch))).mapInArrow(train, "n_rows bigint, state array<double>")
+    shuffled = shards.sortWithinPartitions(F.xxhash64("draw", F.lit(epoch)))
+    ended = shuffled.mapInArrow(train, "n_rows bigint, state array<double>")
     mean = F.sum(F.col("n_rows") * F.col("col")) / F.sum("n_rows")
     # One row per parameter, whatever the number of texts and shards.
-    averaged = trained.select("n_rows", F.posexplode_outer("state")).groupBy("pos").agg(mean.alias("mean")).toArrow()
-    return averaged.sort_by("pos")["mean"].to_numpy()
+    means = ended.select("n_rows", F.posexplode_outer("state")).groupBy("pos").agg(mean.alias("mean")).toArrow()
+    return _Adam(means.sort_by("pos")["mean"].to_numpy())

@@ -48,7 +48,8 @@ class _Session:
         for row, piece in enumerate(pieces):
             ids[row, : len(piece)], mask[row, : len(piece)] = piece.ids, 1
         inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        outputs = iter(self._session.run(None, {needed.name: inputs[needed.name] for needed in self._session.get_inputs()})[0])
+        needed = {port.name: inputs[port.name] for port in self._session.get_inputs()}
+        outputs = iter(self._session.run(None, needed)[0])
         return ([(piece, next(outputs)) for piece in group] for group in groups)
 
 

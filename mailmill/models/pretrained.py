@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from mailmill.functions.arrays import collect_in_order
 from mailmill.functions.text import has_letter
 from mailmill.models.features import key_columns, word_windows
 from mailmill.models.language import UNDETERMINED
@@ -83,7 +84,7 @@ class PretrainedEncoder(_WindowedModel):
         values = answers.select(*keys, F.size("words").alias("n_words"), F.posexplode_outer("answer"))
         mean = F.sum(F.col("n_words") * F.col("col")) / F.sum("n_words")
         means = values.groupBy(*keys, "pos").agg(mean.alias("mean"))
-        vectors = means.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("embedding"))
+        vectors = means.groupBy(*keys).agg(collect_in_order("mean", "pos").alias("embedding"))
         return texts.select(*keys).join(vectors, keys, "left")
 
 
@@ -96,7 +97,8 @@ class PretrainedDetector(_WindowedModel):
         keys = key_columns(texts)
         answer = pa.struct({"code": pa.string(), "confidence": pa.float64()})
         answers = self._answers(texts.where(has_letter(F.col("text"))), answer)
-        votes = answers.groupBy(*keys, "answer.code").agg(F.sum(F.size("words") * F.col("answer.confidence")).alias("votes"))
+        support = F.sum(F.size("words") * F.col("answer.confidence"))
+        votes = answers.groupBy(*keys, "answer.code").agg(support.alias("votes"))
         winner = F.min(F.when(F.col("votes") > 0, F.struct(-F.col("votes"), "code")))["code"]
         winners = votes.groupBy(*keys).agg(winner.alias("prediction"))
         return texts.select(*keys).join(winners, keys, "left").fillna({"prediction": UNDETERMINED})

@@ -19,7 +19,7 @@ from mailmill.models.naive_bayes import count_tokens
 from mailmill.models.scoring import best_label, weight_lookup
 from mailmill.operators.entities import list_mentions
 from mailmill.operators.joins import Lookup
-from mailmill.operators.partitioning import task_count
+from mailmill.operators.partitioning import spread
 from mailmill.sources.scratch import Workspace, stage
 
 # A listed text of more words is no name and teaches nothing.
@@ -30,16 +30,16 @@ _SMOOTHING = 2.0
 # A word's clues overlap heavily, so each counts for only this share of its evidence.
 _CLUE_WEIGHT = 0.3
 # Rarer clues are left out, which stops the model from growing with the mail.
-_MIN_SHARE = 1e-7
+_MIN_COUNT, _MIN_SHARE = 2, 1e-7
 
 
 class WordTagger:
-    """`weights` has a row per tag and clue; `common_words` are those also seen in lower case."""
+    """`weights` has a row per tag and hashed clue; `common_words` are those also seen in lower case."""
 
     def __init__(self, weights: DataFrame, common_words: DataFrame, log_priors: Mapping[str, float]):
         self.weights = weights
         self.log_priors = dict(log_priors)
-        self._common = Lookup(common_words, "lowered")
+        self._common = _common_lookup(common_words)
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "WordTagger":
@@ -47,18 +47,18 @@ class WordTagger:
         with Workspace(examples.sparkSession) as work:
             examples = work.stage(examples)
             texts = examples.select("id", "text")
-            vocabulary = _word_rows(texts).select(F.col("word").alias("lowered")).distinct()
-            common = Lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))), "lowered")
+            vocabulary = _word_rows(spread(texts, "id")).select(F.col("word").alias("lowered")).distinct()
+            common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
             labelled = _clues(texts, common).join(_word_tags(examples), ["id", "pos"], "left")
             labelled = work.stage(labelled.select(F.coalesce("tag", F.lit(OUTSIDE)).alias("label"), "clues"))
             sizes = count_labels(labelled)
             n_words = sum(sizes.values())
             rows = labelled.select("label", F.explode("clues").alias("token"))
-            counts = count_tokens(rows, list(sizes), math.ceil(_MIN_SHARE * n_words))
+            counts = count_tokens(rows, list(sizes), max(_MIN_COUNT, math.ceil(_MIN_SHARE * n_words)))
 
         priors = {label: size / n_words for label, size in sizes.items()}
         n_seen = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
-        cells = counts.select("token", n_seen.alias("n_seen"), F.posexplode("counts").alias("index", "count"))
+        cells = counts.withColumn("n_seen", n_seen).select("*", F.posexplode("counts").alias("index", "count"))
         prior = per_label(F.col("index"), priors.values())
         share = (F.col("count") + _SMOOTHING * prior) / (F.col("n_seen") + _SMOOTHING)
         label = label_name(F.col("index"), list(priors))
@@ -85,7 +85,7 @@ class WordTagger:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, log_priors: dict) -> "WordTagger":
-        weights = spark.read.schema("label string, token string, weight double").parquet(f"{folder}/weights")
+        weights = spark.read.schema("label string, token bigint, weight double").parquet(f"{folder}/weights")
         return cls(weights, spark.read.schema("lowered string").parquet(f"{folder}/common_words"), log_priors)
 
 
@@ -93,17 +93,23 @@ def _word_rows(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.posexplode(words(F.col("text"))).alias("pos", "word"))
 
 
+def _common_lookup(common_words: DataFrame) -> Lookup:
+    return Lookup(common_words.select("lowered", F.lit(True).alias("is_common")), "lowered")
+
+
 def _word_tags(examples: DataFrame) -> DataFrame:
     """`(id, pos, tag)` for the words that belong to one of their email's listed names."""
-    names = list_mentions(examples.drop("text")).select("id", "entity_type", words(F.col("chunk")).alias("words"))
-    names = (
-        names.where(F.size("words").between(1, MAX_NAME_WORDS))
-        .groupBy("id", F.col("words")[0].alias("head"), F.size("words").alias("n_words"), F.array_join("words", " ").alias("chunk"))
-        .agg(F.min("entity_type").alias("entity_type"))
+    names = list_mentions(examples.drop("text")).select("id", "entity_type", words(F.col("chunk")).alias("name"))
+    names = names.where(F.size("name").between(1, MAX_NAME_WORDS)).groupBy("id", "name")
+    names = names.agg(F.min("entity_type").alias("entity_type")).withColumns(
+        {"head": F.col("name")[0], "n_words": F.size("name"), "chunk": F.array_join("name", " ")}
     )
-    starts = phrase_starts(examples.select("id", "text"), MAX_NAME_WORDS)
+    # Only a word that begins some listed name goes through the shuffle.
+    heads = Lookup(names.select("head").distinct(), "head")
+    starts = heads.join(phrase_starts(examples.select("id", "text"), MAX_NAME_WORDS), spread_by=["id", "start_word"])
     matches = starts.join(names, ["id", "head"]).where(phrase_ahead() == F.col("chunk"))
-    covered = drop_overlapped(matches, MAX_NAME_WORDS).withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_words") - 1)))
+    step = F.explode(F.sequence(F.lit(0), F.col("n_words") - 1))
+    covered = drop_overlapped(matches, MAX_NAME_WORDS).withColumn("step", step)
     tag = F.concat(F.when(F.col("step") == 0, "B-").otherwise("I-"), "entity_type")
     return covered.select("id", (F.col("start_word") + F.col("step")).alias("pos"), tag.alias("tag"))
 
@@ -120,9 +126,8 @@ def _clues(texts: DataFrame, common: Lookup) -> DataFrame:
         .otherwise("Rare")
     )
     # Texts are shuffled once, whole; their words then stay together through every later step.
-    rows = _word_rows(texts.repartition(task_count(texts.sparkSession), "id")).withColumn("lowered", F.lower(word))
-    marked = Lookup(common.table.withColumn("is_common", F.lit(True)), "lowered").join(rows, "left", spread_by=["id", "pos"])
-    shaped = marked.select("id", "pos", "word", shape.alias("shape"))
+    rows = _word_rows(texts.repartition("id")).withColumn("lowered", F.lower(word))
+    shaped = common.join(rows, "left", spread_by=["id", "pos"]).select("id", "pos", "word", shape.alias("shape"))
 
     in_order = Window.partitionBy("id").orderBy("pos")
     context = shaped.withColumns(
@@ -149,7 +154,7 @@ def _clues(texts: DataFrame, common: Lookup) -> DataFrame:
         ("shape", "shape_after", "word_beyond"),
         ("shape_before", "shape", "shape_after", ending("word", 2)),
     )
-    clues = F.array(*(F.concat_ws(" ", F.lit(str(number)), *parts) for number, parts in enumerate(templates)))
+    clues = F.array(*(F.xxhash64(F.lit(number), *parts) for number, parts in enumerate(templates)))
     # The shapes of capitalised words are the capitalised ones, and these sort first.
     near_capital = F.least("shape_before", "shape", "shape_after") < "a"
     return context.where(near_capital).select("id", "pos", "word", clues.alias("clues"))

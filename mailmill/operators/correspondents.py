@@ -78,7 +78,8 @@ def sender_profiles(emails: DataFrame, language: DataFrame, flags: DataFrame) ->
         F.sum("n_spam").alias("n_spam"),
         F.min(preference)["lang"].alias("main_lang"),
     )
-    reach = deliveries(emails).groupBy(F.col("sender").alias("address")).agg(F.count_distinct("recipient").alias("n_recipients"))
+    by_sender = deliveries(emails).groupBy(F.col("sender").alias("address"))
+    reach = by_sender.agg(F.count_distinct("recipient").alias("n_recipients"))
     return profiles.join(reach, "address").select(
         "address", "n_emails", "first_sent", "last_sent", "n_recipients", "n_spam", "main_lang"
     )

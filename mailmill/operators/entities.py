@@ -14,6 +14,7 @@ from mailmill.operators.joins import join_skewed
 from mailmill.operators.partitioning import task_count
 from mailmill.operators.views import once, without_spam
 from mailmill.schemas import ENTITY_TYPES
+from mailmill.sources.scratch import stage
 
 PAIRS_BLOCK = 256
 SKETCH_SIZE = 10_000
@@ -130,36 +131,26 @@ def entity_cooccurrence(entities: DataFrame, block: int = PAIRS_BLOCK) -> DataFr
     An email with long lists is cut into tiles of `block` by `block` names, which are dealt out to
     the tasks, so its links count in full without one task producing them all.
     """
-    lists = once(entities).select(
-        "id",
-        F.array_distinct(F.array_compact(or_empty(F.col("per")))).alias("person"),
-        F.array_distinct(F.array_compact(or_empty(F.col("org")))).alias("organisation"),
-    )
-
-    def blocks(name: str) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(name), F.lit(1)), F.lit(block))
-        return F.explode(F.transform(starts, lambda start: F.slice(name, start, block)))
-
-    def frequency(name: str) -> DataFrame:
-        return lists.select(F.explode(name).alias(name)).groupBy(name).agg(F.count("*").alias(f"n_{name}"))
-
-    is_long = F.greatest(F.size("person"), F.size("organisation")) > block
-    tiles = lists.where(is_long).withColumn("person", blocks("person"))
-    tiles = tiles.withColumn("organisation", blocks("organisation"))
-    tiles = tiles.repartition(task_count(entities.sparkSession), "id", "person", "organisation")
-    links = (
-        lists.where(~is_long)
-        .union(tiles)
-        .withColumn("person", F.explode("person"))
-        .withColumn("organisation", F.explode("organisation"))
-        .groupBy("person", "organisation")
-        .agg(F.count("*").alias("n_emails"))
-    )
-    links = join_skewed(links, frequency("person"), ["person"], spread_by=["organisation"])
-    links = join_skewed(links, frequency("organisation"), ["organisation"], spread_by=["person"])
-    n_ids = entities.agg(F.count_distinct("id")).scalar()
-    lift = F.col("n_emails").cast("double") * n_ids / (F.col("n_person").cast("double") * F.col("n_organisation"))
-    return links.select("person", "organisation", "n_emails", lift.alias("lift"))
+    sides = {"person": "per", "organisation": "org"}
+    names = (F.array_distinct(F.array_compact(or_empty(F.col(source)))).alias(side) for side, source in sides.items())
+    lists = stage(once(entities).select("id", *names))
+
+    is_long = F.greatest(*map(F.size, sides)) > block
+    tiles = lists.where(is_long)
+    for side in sides:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(side), F.lit(1)), F.lit(block))
+        tiles = tiles.withColumn(side, F.explode(F.transform(starts, lambda start: F.slice(side, start, block))))
+        tiles = tiles.repartition(task_count(entities.sparkSession), "id", *sides)
+    pairs = lists.where(~is_long).union(tiles)
+    for side in sides:
+        pairs = pairs.withColumn(side, F.explode(side))
+
+    links = stage(pairs.groupBy(*sides).agg(F.count("*").alias("n_emails")))
+    for side in sides:
+        frequency = lists.select(F.explode(side).alias(side)).groupBy(side).agg(F.count("*").alias(f"n_{side}"))
+        links = join_skewed(links, frequency, [side], spread_by=list(sides))
+    expected = F.col("n_person").cast("double") * F.col("n_organisation") / lists.agg(F.count("*")).scalar()
+    return links.select(*sides, "n_emails", (F.col("n_emails") / expected).alias("lift"))
 
 
 def frequent_entities(entities: DataFrame, share: float = 0.004) -> DataFrame:

@@ -1,136 +1,43 @@
-"""Iterative algorithms over correspondents and replies.
+"""Following links and replies to any depth.
 
-Every iteration ends in a staged table, so plans stay short and a lost executor costs one step at
-most. Every join tolerates a vertex that has a large share of all edges.
+Every step ends in a staged table, so plans stay short and a lost executor costs one step at most.
+Every join tolerates a vertex that has a large share of all edges.
 """
 
 from functools import reduce
-from itertools import combinations_with_replacement, count
+from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.operators.joins import join_skewed
 from mailmill.sources.scratch import Workspace, stage
 
-LINKS_PER_PART = 20_000
-STEPS_PER_CYCLE = 10
-
-
-def pagerank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_part: int = LINKS_PER_PART
-) -> DataFrame:
-    """`(address, score)` for weighted `(source, target, weight)` links; scores sum to 1.
-
-    The errors of all scores together stay below `tolerance`. It solves y = 1 + damping * P'y and
-    rescales y, which equals spreading the score of dead ends evenly but needs no total per step.
-    Each cycle runs several steps in one job and extrapolates from their residuals (reduced rank
-    extrapolation), which takes a fraction of the steps of plain iteration.
-    """
-    if not 0 < damping < 1:
-        raise ValueError("damping must lie between 0 and 1")
-    with Workspace(links.sparkSession) as work:
-        links = work.stage(links)
-        ends = F.array(
-            F.struct(F.col("source").alias("address"), "weight"),
-            F.struct(F.col("target").alias("address"), F.lit(None).alias("weight")),
-        )
-        n_parts = F.greatest(F.ceil(F.count("weight") / links_per_part), F.lit(1)).cast("int")
-        vertices = work.stage(
-            links.select(F.inline(ends)).groupBy("address").agg(F.sum("weight").alias("total"), n_parts.alias("n_parts"))
-        )
-        flows = work.stage(_flows(links, vertices, damping))
-
-        state = vertices.select("address", "n_parts", F.lit(0.0).alias("y"), F.lit(1.0).alias("r0"))
-        while True:
-            for step in range(STEPS_PER_CYCLE):
-                state = _push_residual(state, flows, step)
-            state, residual, total = _extrapolate(work.stage(state))
-            if 2 * residual <= tolerance * (1 - damping) * total:
-                return stage(state.select("address", (F.col("y") / total).alias("score")))
-
-
-def _flows(links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
-    """The links with their shares, a large sender's divided into parts that go to different tasks.
-
-    Each vertex also gets a link to itself without a share, along which its state travels. A step
-    thus uses the state only once, and a chain of steps is a linear plan.
-    """
-    senders = vertices.withColumnRenamed("address", "source")
-    shares = join_skewed(links, senders, ["source"], spread_by=["target"]).select(
-        F.col("source").alias("address"),
-        F.pmod(F.hash("target"), F.col("n_parts")).alias("part"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-    )
-    return shares.union(vertices.select("address", F.lit(0), "address", F.lit(None)))
-
-
-def _push_residual(state: DataFrame, flows: DataFrame, step: int) -> DataFrame:
-    """Add the next residual: what the last one amounts to after flowing along the links once."""
-    kept = (F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in state.columns[1:])
-    received = F.coalesce(F.sum(F.col("share") * F.col(f"r{step}")), F.lit(0.0)).alias(f"r{step + 1}")
-    parts = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    return parts.join(flows, ["address", "part"]).groupBy(F.col("target").alias("address")).agg(*kept, received)
-
-
-def _extrapolate(history: DataFrame) -> tuple[DataFrame, float, float]:
-    """The mix of a cycle's iterates with the least residual, the size of that residual, and sum(y).
-
-    The plain last iterate is taken when it does better, so every cycle is sure to converge.
-    """
-    size = STEPS_PER_CYCLE + 1
-    pairs = list(combinations_with_replacement(range(size), 2))
-    products = history.selectExpr(*(f"coalesce(sum(r{i} * r{j}), 0)" for i, j in pairs)).first()
-    gram = np.zeros((size, size))
-    for (i, j), product in zip(pairs, products, strict=True):
-        gram[i, j] = gram[j, i] = product
-    plain = np.eye(size)[-1]
-    mixes = [plain]
-    if gram[-1, -1] > 0:
-        scale = 1 / np.sqrt(np.diag(gram))
-        mix = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-13 * np.eye(size), scale)
-        mixes.append(mix / mix.sum())
-
-    def weighted(factors: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"{float(factor)!r}D * r{i}" for i, factor in enumerate(factors)))
-
-    def mixed(mix: np.ndarray) -> tuple[Column, Column]:
-        # The k-th iterate is y plus the residuals before the k-th.
-        return F.col("y") + weighted(1 - np.cumsum(mix)[:-1]), weighted(mix)
-
-    options = [mixed(mix) for mix in mixes]
-    sums = history.agg(*(F.array(F.sum(F.abs(r)), F.sum(y)) for y, r in options)).first()
-    (residual, total), (y, r) = min(zip(sums, options, strict=True), key=lambda option: option[0][0] or 0)
-    return history.select("address", "n_parts", y.alias("y"), r.alias("r0")), residual or 0.0, total or 1.0
+# The levels of a search are read as one union; beyond this many they are written as one table.
+_MAX_UNION = 8
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """`(address, component, component_size)` for undirected pairs of addresses.
 
     A pair with one null side adds an address without a connection. A component is named after its
-    first address. In each step every vertex merges into the neighbour that a hash ranks first, so
+    first address. In each step every vertex merges into a nearby one that a hash ranks first, so
     even a long chain shrinks by a constant factor (Bögeholz, Brand and Todor, 2020).
     """
     with Workspace(pairs.sparkSession) as work:
         pairs = work.stage(_undirected(pairs.toDF("a", "b")))
         edges, merges = pairs.where(F.col("a") != F.col("b")), []
-        for step in count():
-            if edges.isEmpty():
-                break
-            merges.append(work.stage(_first_neighbours(edges, step)))
-            for end, other in (("a", "b"), ("b", "a")):
-                renamed = join_skewed(edges, merges[-1].toDF(end, "label"), [end], spread_by=[other])
-                edges = renamed.select(F.col("label").alias(end), other)
-            edges = work.stage(_undirected(edges.where(F.col("a") != F.col("b"))))
+        while not edges.isEmpty():
+            seed = len(merges)
+            merges.append(work.stage(_merge_targets(work.stage(_first_neighbours(edges, seed)), seed)))
+            edges = work.stage(_contract(edges, merges[-1]))
 
         addresses = pairs.select(F.explode(F.array("a", "b")).alias("address")).dropna().distinct()
         labels = addresses.withColumn("label", F.col("address"))
         if merges:
             # From the smallest table to the largest, so that most of the joins are small ones.
             final = reduce(lambda later, earlier: work.stage(_relabel(earlier, later)), reversed(merges))
-            labels = addresses.join(final, "address", "left").select("address", F.coalesce("label", "address").alias("label"))
+            labels = _relabel(labels, final)
         labels = stage(labels)
     components = labels.groupBy("label").agg(F.min("address").alias("component"), F.count("*").alias("component_size"))
     return join_skewed(labels, components, ["label"], spread_by=["address"]).drop("label")
@@ -141,14 +48,31 @@ def _undirected(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _ranked(vertex: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), vertex).alias("rank"), F.col(vertex).alias("vertex"))
+
+
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("address"), first.alias("first"))
-    return offers.groupBy("address").agg(F.min("first")["label"].alias("label"))
+    both_ways = edges.union(edges.select("b", "a")).toDF("address", "neighbour")
+    return both_ways.groupBy("address").agg(F.min(_ranked("neighbour", seed))["vertex"].alias("neighbour"))
+
 
+def _merge_targets(first: DataFrame, seed: int) -> DataFrame:
+    """A vertex's first neighbour or that one's first, whichever ranks ahead: a star merges at once."""
+    onward = join_skewed(first, first.toDF("neighbour", "beyond"), ["neighbour"], spread_by=["address"])
+    target = F.least(_ranked("neighbour", seed), _ranked("beyond", seed))["vertex"]
+    return onward.select("address", target.alias("label"))
 
-def _relabel(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    joined = join_skewed(earlier, later.toDF("label", "next"), ["label"], "left", spread_by=["address"])
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    for end, other in (("a", "b"), ("b", "a")):
+        renamed = join_skewed(edges, merges.toDF(end, "label"), [end], spread_by=[other])
+        edges = renamed.select(F.col("label").alias(end), other)
+    return _undirected(edges.where(F.col("a") != F.col("b")))
+
+
+def _relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    joined = join_skewed(labels, merges.toDF("label", "next"), ["label"], "left", spread_by=["address"])
     return joined.select("address", F.coalesce("next", "label").alias("label"))
 
 
@@ -159,19 +83,18 @@ def hops_from(links: DataFrame, start: str) -> DataFrame:
     ends only when a step finds nobody new.
     """
     spark = links.sparkSession
+    origin = F.lit(start).alias("address"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
+    levels = [spark.range(1, numPartitions=1).select(*origin)]
     with Workspace(spark) as work:
-        links = work.stage(links.select("source", "target"))
-        origin = (F.lit(start).alias("address"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-        levels = [spark.range(1, numPartitions=1).select(*origin)]
-        frontier = levels[0]
+        links = work.stage(links.select("source", F.col("target").alias("address")))
         for hops in count(1):
-            outgoing = join_skewed(links, frontier.select(F.col("address").alias("source")), ["source"], spread_by=["target"])
-            found = outgoing.groupBy(F.col("target").alias("address")).agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
-            reached = reduce(DataFrame.union, levels)
-            frontier = work.stage(found.join(reached, "address", "left_anti"))
-            if frontier.isEmpty():
+            frontier, reached = levels[-1].select(F.col("address").alias("source")), reduce(DataFrame.union, levels)
+            outgoing = join_skewed(links, frontier, ["source"], spread_by=["address"])
+            found = outgoing.groupBy("address").agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
+            level = work.stage(found.join(reached, "address", "left_anti"))
+            if level.isEmpty():
                 return stage(reached)
-            levels = [*levels, frontier] if len(levels) < 8 else [work.stage(reached), frontier]
+            levels = [*levels, level] if len(levels) < _MAX_UNION else [work.stage(reached), level]
 
 
 def chain_roots(replies: DataFrame) -> DataFrame:
@@ -182,29 +105,34 @@ def chain_roots(replies: DataFrame) -> DataFrame:
     that run into them; those have no root or depth.
     """
     with Workspace(replies.sparkSession) as work:
-        replies = work.stage(replies.toDF("message_id", "ancestor"))
-        known = replies.select(F.col("message_id").alias("ancestor"), F.col("message_id").alias("parent_id"))
-        is_root = F.col("parent_id").isNull()
-        chains = work.stage(
-            join_skewed(replies, known, ["ancestor"], "left", spread_by=["message_id"]).select(
-                "message_id",
-                "parent_id",
-                F.coalesce("parent_id", "message_id").alias("ancestor"),
-                (~is_root).cast("bigint").alias("depth"),
-                is_root.alias("settled"),
-            )
-        )
+        chains = work.stage(_parents(work.stage(replies.toDF("message_id", "ancestor"))))
         n_open, n_before = chains.where("not settled").count(), None
         while n_open not in (0, n_before):
             chains = work.stage(_jump(chains))
             n_open, n_before = chains.where("not settled").count(), n_open
-        root_id, depth = (F.when(F.col("settled"), F.col(name)) for name in ("ancestor", "depth"))
-        return stage(chains.select("message_id", "parent_id", root_id.alias("root_id"), depth.cast("int").alias("depth")))
+        root_id = F.when(F.col("settled"), F.col("ancestor")).alias("root_id")
+        depth = F.when(F.col("settled"), F.col("depth").cast("int")).alias("depth")
+        return stage(chains.select("message_id", "parent_id", root_id, depth))
+
+
+def _parents(replies: DataFrame) -> DataFrame:
+    """Each message with a pointer to an `ancestor` at `depth`; `settled` once that is the root."""
+    known = replies.select(F.col("message_id").alias("ancestor"), F.col("message_id").alias("parent_id"))
+    is_root = F.col("parent_id").isNull()
+    return join_skewed(replies, known, ["ancestor"], "left", spread_by=["message_id"]).select(
+        "message_id",
+        "parent_id",
+        F.coalesce("parent_id", "message_id").alias("ancestor"),
+        (~is_root).cast("bigint").alias("depth"),
+        is_root.alias("settled"),
+    )
 
 
 def _jump(chains: DataFrame) -> DataFrame:
     """Move each unsettled message's pointer to where its ancestor's points."""
-    ahead = chains.select(F.col("message_id").alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("next"))
-    moved = join_skewed(chains.where("not settled"), ahead, ["ancestor"], spread_by=["message_id"])
-    depth = F.col("depth") + F.col("next.depth")
-    return chains.where("settled").union(moved.select("message_id", "parent_id", "next.ancestor", depth, "next.settled"))
+    pointer = F.struct("ancestor", "depth", "settled").alias("next")
+    ahead = chains.select(F.col("message_id").alias("ancestor"), pointer)
+    moved = join_skewed(chains.where("not settled"), ahead, ["ancestor"], spread_by=["message_id"]).select(
+        "message_id", "parent_id", "next.ancestor", F.col("depth") + F.col("next.depth"), "next.settled"
+    )
+    return chains.where("settled").union(moved)

@@ -35,7 +35,10 @@ def find_violations(emails: DataFrame, analyses: Mapping[str, DataFrame]) -> Dat
     per_id = (
         reduce(DataFrame.union, (ids(name, table) for name, table in tables.items()))
         .groupBy("id")
-        .agg(F.count_if("no_sender").alias("no_sender"), *(F.count_if(F.col("table_name") == n).alias(n) for n in tables))
+        .agg(
+            F.count_if("no_sender").alias("no_sender"),
+            *(F.count_if(F.col("table_name") == name).alias(name) for name in tables),
+        )
     )
     checks = F.array(*(broken(name, rule) for name in tables for rule in _rules(name)))
     return per_id.select(F.inline(checks)).where(F.col("n_rows") > 0)

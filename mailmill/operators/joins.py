@@ -48,6 +48,10 @@ class Lookup:
         return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.key, how)
-        return join_skewed(rows, self.table, [self.key], how, spread_by=spread_by)
+        if not self.fits_broadcast:
+            return join_skewed(rows, self.table, [self.key], how, spread_by=spread_by)
+        # An executor's tasks share one broadcast table, and contend for it unless its key is a
+        # number. So the key is a hash; `between` confirms a match without becoming a second key.
+        key, entry = F.col(self.key), F.col("_entry")
+        matches = (F.xxhash64(key) == F.xxhash64(entry)) & key.between(entry, entry)
+        return rows.join(F.broadcast(self.table.withColumnRenamed(self.key, "_entry")), matches, how).drop("_entry")

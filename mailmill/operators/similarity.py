@@ -1,7 +1,8 @@
 """Clusters and nearest neighbours of embedded texts."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,21 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailmill.functions.vectors import as_matrix, squared_distance, unit_vector
 from mailmill.sources.scratch import Workspace, stage
 
-MAX_CELLS = 4096
-ROWS_PER_BLOCK = 4096
-_ROWS_PER_PRODUCT = 512
+# Centres travel with every task, and the counts per centre are collected; this bounds both.
+MAX_CENTRES = 16_384
+ROWS_PER_BLOCK = 8192
+_ROWS_PER_PRODUCT = 256
+_SLACK = 1e-6
+
+_VISITS = pa.schema(
+    {"id": pa.int64(), "embedding": pa.list_(pa.float64()), "floor": pa.float64(), "cells": pa.list_(pa.int32())}
+)
+_FOUND = pa.schema({"id": pa.int64(), "filepath": pa.string(), "label": pa.string(), "similarity": pa.float64()})
 
 
 def _fit_centres(vectors: DataFrame, k: int, **settings) -> np.ndarray:
@@ -25,15 +32,19 @@ def _fit_centres(vectors: DataFrame, k: int, **settings) -> np.ndarray:
     return np.array(KMeans(k=k, **settings).fit(features).clusterCenters())
 
 
-def _nearest_centre(centres: np.ndarray) -> Column:
-    """The number of the centre closest to `embedding`. There are at most `MAX_CELLS` centres."""
+def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Half the squared distances, negated and up to a constant per vector."""
+    return vectors @ centres.T - (centres**2).sum(axis=1) / 2
+
+
+def _nearest_centre(centres: np.ndarray, names: np.ndarray | None = None) -> Column:
+    """The number, or else the name, of the centre closest to `embedding`."""
 
     @F.arrow_udf("int")
     def nearest(embeddings: pa.Array) -> pa.Array:
-        vectors, offsets = as_matrix(embeddings), (centres**2).sum(axis=1) / 2
-        starts = range(0, len(vectors), _ROWS_PER_PRODUCT)
-        best = [(vectors[at : at + _ROWS_PER_PRODUCT] @ centres.T - offsets).argmax(axis=1) for at in starts]
-        return pa.array(np.concatenate(best), pa.int32())
+        parts = np.array_split(as_matrix(embeddings), math.ceil(len(embeddings) / _ROWS_PER_PRODUCT))
+        best = np.concatenate([_closeness(part, centres).argmax(axis=1) for part in parts])
+        return pa.array(best if names is None else names[best], pa.int32())
 
     return nearest("embedding")
 
@@ -43,25 +54,26 @@ def cluster_embeddings(embeddings: DataFrame, k: int = 8, seed: int = 42) -> Dat
 
     Rows without an embedding are left out. No cluster stays empty while another could be split.
     """
-    if not 2 <= k <= MAX_CELLS:
-        raise ValueError(f"k must lie between 2 and {MAX_CELLS}")
-    with Workspace(embeddings.sparkSession) as work:
-        points = work.stage(embeddings.select("id", "embedding")).where(F.col("embedding").isNotNull())
+    if not 2 <= k <= MAX_CENTRES:
+        raise ValueError(f"k must lie between 2 and {MAX_CENTRES}")
+    spark = embeddings.sparkSession
+    with Workspace(spark) as work:
+        points = work.stage(embeddings.select("id", "embedding")).dropna()
         if points.isEmpty():
             return stage(points.select("id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")))
         centres = _fit_centres(points, k, seed=seed, maxIter=100, tol=1e-4)
+        mean = F.array(*(F.avg(F.col("embedding")[i]) for i in range(centres.shape[1])))
+        distance = F.sqrt(squared_distance(F.col("embedding"), F.col("mean")))
         for _ in range(2 * k):
             assigned = work.stage(points.withColumn("cluster", _nearest_centre(centres)))
-            mean = F.array(*(F.avg(F.col("embedding")[i]) for i in range(centres.shape[1])))
-            means = dict(assigned.groupBy("cluster").agg(mean).collect())
-            table = embeddings.sparkSession.createDataFrame(pa.table({"cluster": list(means), "mean": list(means.values())}))
-            distance = F.sqrt(squared_distance(F.col("embedding"), F.col("mean"))).alias("distance")
-            measured = assigned.join(F.broadcast(table), "cluster").select("id", "cluster", distance, "embedding")
+            means = assigned.groupBy("cluster").agg(mean.alias("mean")).toArrow()
+            measured = assigned.join(F.broadcast(spark.createDataFrame(means)), "cluster")
+            measured = measured.withColumn("distance", distance)
             farthest = measured.orderBy(F.desc("distance"), "id").first() if len(means) < k else None
             if farthest is None or farthest.distance < 1e-12:
                 break
-            centres = np.array([*means.values(), farthest.embedding])
-        return stage(measured.drop("embedding"))
+            centres = np.array([*means["mean"].to_pylist(), farthest.embedding])
+        return stage(measured.select("id", "cluster", "distance"))
 
 
 def nearest_examples(
@@ -69,96 +81,100 @@ def nearest_examples(
 ) -> DataFrame:
     """For each `(id, embedding)`, the `k` most similar `(filepath, label, embedding)` by cosine.
 
-    The examples are divided into about sqrt(n) cells. A query first meets its own cell, which tells
-    it how far away its k-th neighbour is at most, and then visits only the cells whose border lies
-    within that distance. The result is exact; a `reach` below 1 skips the outer cells and trades
-    recall for speed. Null and zero embeddings are left out.
+    The examples are divided into cells around k-means centres. A query first meets its own cell,
+    which tells it how far away its k-th neighbour is at most, and then visits only the cells whose
+    border lies within that distance. The result is exact; a `reach` below 1 skips the outer cells
+    and trades recall for speed. Null and zero embeddings are left out.
     """
-    with Workspace(queries.sparkSession) as work:
-        examples = work.stage(examples.select("filepath", "label", unit_vector(F.col("embedding")).alias("embedding")))
+    spark, direction = queries.sparkSession, unit_vector(F.col("embedding")).alias("embedding")
+    with Workspace(spark) as work:
         # No more than k of a group of equal examples can be among anybody's nearest.
         twin_no = F.row_number().over(Window.partitionBy("embedding").orderBy("filepath"))
-        examples = examples.where(F.col("embedding").isNotNull()).withColumn("twin_no", twin_no)
-        examples = work.stage(examples.where(F.col("twin_no") <= k).drop("twin_no"))
-        queries = work.stage(queries.select("id", unit_vector(F.col("embedding")).alias("embedding")))
-        queries = queries.where(F.col("embedding").isNotNull())
-
-        n_examples = examples.count()
-        if n_examples == 0:
-            nothing = examples.select(F.lit(0).cast("bigint"), F.lit(0), "filepath", "label", F.lit(0.0))
-            return stage(nothing.toDF("id", "position", "filepath", "label", "similarity"))
-        n_cells = min(max(math.isqrt(n_examples), 2), MAX_CELLS)
-        centres = _fit_centres(examples, n_cells, seed=42, initMode="random", maxIter=4)
-        examples = work.stage(examples.withColumn("cell", _nearest_centre(centres)))
-        sizes = dict(examples.groupBy("cell").count().collect())
-        cells = np.array(sorted(sizes))
-        centres = centres[cells]
-        homes = work.stage(queries.withColumn("cell", F.lit(cells.tolist())[_nearest_centre(centres)]))
-
-        def plan_visits(batch: pa.Table, block: pa.Table) -> Iterator[pa.Table]:
-            for rows, vectors, similarity in _products(batch, block):
-                kth = np.sort(similarity, axis=1)[:, -k] if similarity.shape[1] >= k else np.full(len(vectors), -1.0)
-                radius = reach * np.sqrt(np.maximum(2 - 2 * kth, 0)) + 1e-6
-                closeness = vectors @ centres.T - (centres**2).sum(axis=1) / 2
-                home = np.searchsorted(cells, rows["cell"][0].as_py())
-                spacing = np.linalg.norm(centres - centres[home], axis=1)
-                query, cell = np.nonzero(closeness[:, [home]] - closeness <= radius[:, None] * spacing)
-                yield rows.select(["id", "embedding"]).take(query).append_column("cell", pa.array(cells[cell], pa.int32()))
-
-        def search(batch: pa.Table, block: pa.Table) -> Iterator[pa.Table]:
-            for rows, _, similarity in _products(batch, block):
-                best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
-                found = block.select(["filepath", "label"]).take(best.ravel())
-                found = found.append_column("id", rows["id"].take(np.arange(len(rows)).repeat(best.shape[1])))
-                yield found.append_column("similarity", pa.array(np.take_along_axis(similarity, best, axis=1).ravel()))
-
-        tiles = _Tiles(examples, sizes, rows_per_block)
-        visits = work.stage(tiles.apply(homes, plan_visits, "id bigint, embedding array<double>, cell int", first_only=True))
-        found = tiles.apply(visits, search, "filepath string, label string, id bigint, similarity double")
+        examples = examples.select("filepath", "label", direction).withColumn("twin_no", twin_no)
+        examples = work.stage(examples.where(F.col("twin_no") <= k).drop("twin_no")).dropna(subset="embedding")
+        if n_examples := examples.count():
+            n_cells = min(max(math.isqrt(n_examples) // 3, 2), MAX_CENTRES)
+            centres = _fit_centres(examples, n_cells, seed=42, initMode="random", maxIter=4)
+            cells = _Cells(work.stage(examples.withColumn("cell", _nearest_centre(centres))), centres, rows_per_block)
+            queries = work.stage(queries.select("id", direction)).dropna()
+            homes = work.stage(queries.withColumn("cell", _nearest_centre(cells.centres, cells.names)))
+            plan = partial(_plan_visits, centres=cells.centres, names=cells.names, k=k, reach=reach)
+            visits = work.stage(cells.meet(homes, plan, _VISITS, one_block=True))
+            visits = visits.select("id", "embedding", "floor", F.explode("cells").alias("cell"))
+            found = cells.meet(visits, partial(_search, k=k), _FOUND)
+        else:
+            found = spark.createDataFrame(_FOUND.empty_table())
         position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "filepath"))
         ranked = found.select("id", position.alias("position"), "filepath", "label", "similarity")
         return stage(ranked.where(F.col("position") <= k))
 
 
-def _products(queries: pa.Table, examples: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Slices of the queries, each with its vectors and their similarities to the examples."""
-    targets = as_matrix(examples["embedding"]).T
-    for at in range(0, len(queries), _ROWS_PER_PRODUCT):
-        rows = queries.slice(at, _ROWS_PER_PRODUCT)
-        vectors = as_matrix(rows["embedding"])
-        yield rows, vectors, vectors @ targets
-
-
-class _Tiles:
-    """Brings a cell's queries and examples together in blocks, so that no cell outgrows a task."""
-
-    def __init__(self, examples: DataFrame, sizes: dict[int, int], rows_per_block: int):
+def _best(queries: pa.Table, examples: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and similarities of each query's best examples; -inf where there are fewer than k."""
+    rows = np.arange(len(queries))
+    places, values = np.zeros((len(rows), k), np.int64), np.full((len(rows), k), -np.inf)
+    if len(examples):
+        similarity = as_matrix(queries["embedding"]) @ as_matrix(examples["embedding"]).T
+    for rank in range(min(k, len(examples))):
+        places[:, rank] = similarity.argmax(axis=1)
+        values[:, rank] = similarity[rows, places[:, rank]]
+        similarity[rows, places[:, rank]] = -np.inf
+    return places, values
+
+
+def _plan_visits(
+    queries: pa.Table, home: pa.Table, centres: np.ndarray, names: np.ndarray, k: int, reach: float
+) -> list[pa.Array]:
+    """Each query with the least similarity that can still matter, and the cells that may hold more."""
+    floor = np.maximum(_best(queries, home, k)[1][:, -1], -1) - _SLACK
+    own = np.searchsorted(names, queries["cell"][0].as_py())
+    closeness = _closeness(as_matrix(queries["embedding"]), centres)
+    # The border with another cell lies at the gap in closeness over the distance between the centres.
+    allowance = reach * np.sqrt(2 - 2 * floor)[:, None] * np.linalg.norm(centres - centres[own], axis=1)
+    visited = closeness[:, [own]] - closeness <= allowance
+    cells = pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()), names[visited.nonzero()[1]])
+    return [queries["id"], queries["embedding"], pa.array(floor), cells]
+
+
+def _search(queries: pa.Table, examples: pa.Table, k: int) -> list[pa.Array]:
+    places, values = _best(queries, examples, k)
+    matters = values >= queries["floor"].to_numpy()[:, None]
+    found = examples.select(["filepath", "label"]).take(places[matters])
+    return [queries["id"].take(matters.nonzero()[0]), found["filepath"], found["label"], pa.array(values[matters])]
+
+
+class _Cells:
+    """The examples by cell. Queries meet them in blocks, so that no cell outgrows a task."""
+
+    def __init__(self, examples: DataFrame, centres: np.ndarray, rows_per_block: int):
         self._examples = examples
-        self._sizes = sizes
         self._rows_per_block = rows_per_block
-
-    def apply(self, queries: DataFrame, function: Callable, schema: str, first_only: bool = False) -> DataFrame:
-        """Run `function` on each tile; with `first_only`, a query meets one block of its cell."""
-        demand = dict(queries.groupBy("cell").count().collect())
-
-        def blocks(counts: dict[int, int]) -> pa.Array:
-            return pa.array([math.ceil(counts[cell] / self._rows_per_block) for cell in demand], pa.int32())
-
-        # One row per cell, and so at most MAX_CELLS.
-        layout = pa.table({"cell": pa.array(demand, pa.int32()), "across": blocks(demand), "down": blocks(self._sizes)})
+        self._blocks = self._count_blocks(examples)
+        self.names = np.array(sorted(self._blocks))
+        self.centres = centres[self.names]
+
+    def _count_blocks(self, rows: DataFrame) -> dict[int, int]:
+        return {cell: math.ceil(n / self._rows_per_block) for cell, n in rows.groupBy("cell").count().collect()}
+
+    def meet(self, queries: DataFrame, function: Callable, schema: pa.Schema, one_block: bool = False) -> DataFrame:
+        """Call `function(queries, examples)` for each block of a cell's examples, or for just one."""
+        demand = self._count_blocks(queries)
+        counts = {"cell": list(demand), "across": list(demand.values()), "down": [self._blocks[c] for c in demand]}
+        layout = pa.table({name: pa.array(values, pa.int32()) for name, values in counts.items()})
         layout = F.broadcast(queries.sparkSession.createDataFrame(layout))
 
         def every(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
         left = queries.join(layout, "cell").withColumn("x", F.pmod(F.hash("id"), F.col("across")))
-        left = left.withColumn("y", F.lit(0) if first_only else every("down"))
+        left = left.withColumn("y", F.lit(0) if one_block else every("down"))
         right = self._examples.join(layout, "cell").withColumn("y", F.pmod(F.hash("filepath"), F.col("down")))
-        right = (right.where(F.col("y") == 0) if first_only else right).withColumn("x", every("across"))
-        empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        right = (right.where(F.col("y") == 0) if one_block else right).withColumn("x", every("across"))
 
-        def run(batch: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.concat_tables([empty, *(part.cast(empty.schema) for part in function(batch, block))])
+        def run(tile: pa.Table, block: pa.Table) -> pa.Table:
+            block, starts = block.combine_chunks(), range(0, len(tile), _ROWS_PER_PRODUCT)
+            parts = (pa.table(function(tile.slice(at, _ROWS_PER_PRODUCT), block), schema=schema) for at in starts)
+            return pa.concat_tables([schema.empty_table(), *parts]).combine_chunks()
 
-        keys = ("cell", "x", "y")
-        return left.drop("across", "down").groupBy(*keys).cogroup(right.drop("across", "down").groupBy(*keys)).applyInArrow(run, schema)
+        left, right = (side.drop("across", "down").groupBy("cell", "x", "y") for side in (left, right))
+        return left.cogroup(right).applyInArrow(run, from_arrow_schema(schema))

@@ -37,9 +37,8 @@ def spam_ratio_by_domain(emails: DataFrame, flags: DataFrame) -> DataFrame:
 def recipient_exposure(emails: DataFrame, flags: DataFrame) -> DataFrame:
     """Per recipient address: the mail and spam received, and how many addresses sent that spam."""
     mail = emails.select("id", address_of(F.col("sender")).alias("sender"), recipient_addresses().alias("recipients"))
-    deliveries = with_spam_flag(mail, flags).select(
-        F.explode_outer("recipients").alias("address"), "is_spam", F.when(F.col("is_spam"), F.col("sender")).alias("spammer")
-    )
+    spammer = F.when(F.col("is_spam"), F.col("sender")).alias("spammer")
+    deliveries = with_spam_flag(mail, flags).select(F.explode_outer("recipients").alias("address"), "is_spam", spammer)
     by_spammer = (
         deliveries.where(F.col("address").isNotNull())
         .groupBy("address", "spammer")

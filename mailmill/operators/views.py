@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.functions.text import tokens
+from mailmill.functions.text import opening, tokens
 
 
 def once(analysis: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def without_spam(emails: DataFrame, flags: DataFrame) -> DataFrame:
     return emails.join(spam_ids(flags), "id", "left_anti")
 
 
-def text_input(emails: DataFrame, column: str = "body") -> DataFrame:
-    """`(id, text)`, the input of every analysis."""
-    return emails.select("id", F.col(column).alias("text"))
+def text_input(emails: DataFrame, max_chars: int | None = None) -> DataFrame:
+    """`(id, text)`, the input of every analysis: the whole body, or its first `max_chars` characters."""
+    return emails.select("id", opening(F.col("body"), max_chars).alias("text"))
 
 
 def by_sender(emails: DataFrame, senders: Sequence[str]) -> DataFrame:

@@ -37,12 +37,10 @@ def ingest_files(store: MailStore, files: DataFrame, label: str = "") -> FileCou
     return _load(store, new.repartitionByRange("filepath"), label)
 
 
-def _stored_paths(store: MailStore) -> DataFrame:
-    return store.emails.read().select("filepath").distinct()
-
-
 def _not_stored(files: DataFrame, store: MailStore) -> DataFrame:
-    return files.join(_stored_paths(store.create()), "filepath", "left_anti")
+    # For a small batch Spark broadcasts its paths, so the store's are scanned but not shuffled.
+    known = store.create().emails.read().select("filepath").distinct().join(files, "filepath", "left_semi")
+    return files.join(known, "filepath", "left_anti")
 
 
 def _load(store: MailStore, ranged_files: DataFrame, label: str = "") -> FileCounts:
@@ -91,10 +89,13 @@ def merge_files(store: MailStore, files: DataFrame) -> DataFrame:
         stored = store.create().emails.read()
         updated = join_skewed(stored.select("id", "filepath"), loadable, ["filepath"], spread_by=["id"])
         inserted = assign_ids(_not_stored(loadable, store), store.last_id())
-        changes = updated.withColumn("action", F.lit("updated")).unionByName(inserted.withColumn("action", F.lit("inserted")))
-        changes = stage(changes)
+        changes = stage(_with_action(updated, "updated").unionByName(_with_action(inserted, "inserted")))
     # An analysis that outlived its email must not pass to a new email with the same id either.
     for analysis in store.analyses.values():
         analysis.replace(analysis.read().join(changes, "id", "left_anti"))
     store.emails.replace(stored.join(changes, "id", "left_anti").unionByName(changes.drop("action")))
     return changes.select("id", "action")
+
+
+def _with_action(emails: DataFrame, action: str) -> DataFrame:
+    return emails.withColumn("action", F.lit(action))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from mailmill import schemas
 from mailmill.functions.dates import utc_month
 from mailmill.operators.integrity import find_reloads, find_violations, load_digests, summarise_violations
-from mailmill.operators.partitioning import estimated_bytes, spread
+from mailmill.operators.partitioning import estimated_bytes, rebalance, spread
 from mailmill.sources.scratch import Workspace
 from mailmill.sources.store import MailStore
 from mailmill.sources.tables import Table
@@ -47,6 +47,11 @@ def remove_reloaded_emails(store: MailStore) -> DataFrame:
     return removed
 
 
+def merge_small_files(table: Table) -> None:
+    """Rewrite a table that has grown by many appends as one part, in files of a good size."""
+    table.replace(rebalance(table.read()), table.label or "")
+
+
 def compact_emails(store: MailStore, file_bytes: int = FILE_BYTES, n_files: int | None = None) -> Table:
     """Rewrite the emails to the table `emails_by_month`: a folder per UTC month, sorted by sender.
 

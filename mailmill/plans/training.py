@@ -12,7 +12,7 @@ from mailmill.functions.text import has_letter, has_token
 from mailmill.models.embedding import WordVectors
 from mailmill.models.inference import Classifier
 from mailmill.models.labels import TooFewLabelsError
-from mailmill.models.language import LanguageDetector
+from mailmill.models.language import OPENING_CHARS, LanguageDetector
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.neural import NeuralClassifier, Training
 from mailmill.models.persistence import has_model, load_model, save_model
@@ -122,7 +122,8 @@ def train_language_detector(samples: DataFrame, model_path: str) -> Trained:
 
 def learn_stored_languages(store: MailStore) -> LanguageDetector:
     """A detector learned from the codes already stored, leaving out the emails held out by id."""
-    coded = enriched_emails(text_input(store.emails.read()), [store.language.read().dropna()], "inner")
+    openings = text_input(store.emails.read(), OPENING_CHARS)
+    coded = enriched_emails(openings, [store.language.read().dropna()], "inner")
     train, _ = split_train_test(coded.withColumnRenamed("lang", "label"), key="id")
     return LanguageDetector.fit(train, also_cleaned=False)
 

@@ -18,10 +18,12 @@ def subject_threads(spark: SparkSession, archive: str) -> DataFrame:
 
 THREADS_SQL = f"""
 WITH mail AS (
-    SELECT id, sent_at, {_BASE} AS base, CASE WHEN sent_at IS NULL OR coalesce(base, '') = '' THEN id END AS alone FROM emails
+    SELECT id, sent_at, {_BASE} AS base, CASE WHEN sent_at IS NULL OR coalesce(base, '') = '' THEN id END AS alone
+    FROM emails
 ), opened AS (
-    SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY base, alone ORDER BY sent_at, id) > 1209600e6 AS opens
+    SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER in_order > 1209600e6 AS opens
     FROM mail
+    WINDOW in_order AS (PARTITION BY base, alone ORDER BY sent_at, id)
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY base, alone ORDER BY sent_at, id) AS thread FROM opened
 )

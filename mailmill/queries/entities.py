@@ -38,7 +38,8 @@ WITH phrases AS (
 SELECT * FROM matches m
 WHERE NOT EXISTS (
     SELECT 1 FROM matches rival
-    WHERE rival.id = m.id AND rival.start_word < m.start_word + m.n_words AND m.start_word < rival.start_word + rival.n_words
+    WHERE rival.id = m.id
+      AND rival.start_word < m.start_word + m.n_words AND m.start_word < rival.start_word + rival.n_words
       AND (rival.n_words > m.n_words OR (rival.n_words = m.n_words AND rival.start_word < m.start_word)))
 """
 
@@ -50,7 +51,8 @@ def annotate_entities(spark: SparkSession, archive: str) -> DataFrame:
 
 GAZETTEER_ANNOTATIONS_SQL = f"""
 SELECT id, list(chunk ORDER BY start_word) AS chunks,
-       flatten(list([{{'key': 'entity', 'value': entity_type}}, {{'key': 'chunk', 'value': number::VARCHAR}}] ORDER BY start_word)) AS metadata
+       flatten(list([{{'key': 'entity', 'value': entity_type}}, {{'key': 'chunk', 'value': number::VARCHAR}}]
+                    ORDER BY start_word)) AS metadata
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY start_word) - 1 AS number FROM ({GAZETTEER_MENTIONS_SQL}))
 GROUP BY id
 """
@@ -116,7 +118,8 @@ def top_entities(spark: SparkSession, archive: str) -> DataFrame:
 
 ENTITY_RANKING_SQL = f"""
 SELECT entity_type,
-       row_number() OVER (PARTITION BY entity_type ORDER BY count(DISTINCT id) DESC, count(*) DESC, chunk)::INT AS position,
+       row_number() OVER (PARTITION BY entity_type
+                          ORDER BY count(DISTINCT id) DESC, count(*) DESC, chunk)::INT AS position,
        chunk, count(DISTINCT id) AS n_emails, count(*) AS n_mentions
 FROM {sql.LISTED_MENTIONS} JOIN emails USING (id) LEFT JOIN {sql.SPAM} USING (id)
 WHERE is_spam IS NOT TRUE

@@ -37,7 +37,8 @@ def backfill_language(spark: SparkSession, archive: str) -> DataFrame:
 
 def train_language_detector(spark: SparkSession, archive: str) -> DataFrame:
     """The held-out samples with what a detector trained on the others, saved and loaded, makes of them."""
-    trained = training.train_language_detector(read_table(spark, archive, "language_samples"), scratch_path(spark, "model"))
+    samples = read_table(spark, archive, "language_samples")
+    trained = training.train_language_detector(samples, scratch_path(spark, "model"))
     return trained.held_out.select("sample_id", F.col("label").alias("lang"), "prediction")
 
 

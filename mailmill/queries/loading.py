@@ -30,8 +30,8 @@ def upsert_rewritten_mail(spark: SparkSession, archive: str) -> DataFrame:
     """The emails after merging the files in by path, with what happened to each and its analyses left."""
     store = copy_of_store(spark, archive)
     actions = ingest.merge_files(store, read_table(spark, archive, "mail_files"))
-    analysed = (table.read().select("id", F.lit(1 << bit).alias("bit")) for bit, table in enumerate(store.analyses.values()))
-    n_analyses = reduce(DataFrame.union, analysed).groupBy("id").agg(F.bit_count(F.bit_or("bit")).alias("n_analyses"))
+    analysed = reduce(DataFrame.union, (table.read().select("id").distinct() for table in store.analyses.values()))
+    n_analyses = analysed.groupBy("id").agg(F.count("*").cast("int").alias("n_analyses"))
     merged = store.emails.read().join(actions, "id", "left").join(n_analyses, "id", "left")
     return merged.fillna({"action": "kept", "n_analyses": 0}).select(
         "id", "action", "filepath", "sent_at", "sender", "subject", "body", "n_analyses"

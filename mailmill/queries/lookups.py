@@ -31,7 +31,8 @@ EXAMPLE_SEARCH = {
 EXAMPLE_QUESTION = """
 WITH years AS (
     SELECT coalesce(lang, 'none') AS lang,
-           coalesce(lpad(year(date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))), 4, '0'), 'unknown') AS sent_year,
+           coalesce(date_format(date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400))), 'yyyy'),
+                    'unknown') AS sent_year,
            count(*) AS n_emails,
            count_if(is_spam) AS n_spam
     FROM emails
@@ -86,7 +87,8 @@ def search_enriched_emails(spark: SparkSession, archive: str, **criteria) -> Dat
 SEARCH_HITS_SQL = f"""
 SELECT * FROM (
     SELECT id, sent_at, sender, subject,
-           len([t FOR t IN {sql.tokens("concat(subject, ' ', body)")} IF t IN ('contract', 'invoice', 'budget')])::INT AS n_hits,
+           len([t FOR t IN {sql.tokens("concat(subject, ' ', body)")}
+                IF t IN ('contract', 'invoice', 'budget')])::INT AS n_hits,
            per
     FROM ({ENRICHED_EMAILS_SQL})
     WHERE year({sql.utc("sent_at")}) IN (2021, 2022) AND lang = 'en' AND is_spam IS NOT TRUE
@@ -105,7 +107,8 @@ SELECT CASE grouping(lang, sent_year) WHEN 0 THEN 'year' WHEN 1 THEN 'lang' ELSE
        coalesce(lang, '*') AS lang, coalesce(sent_year, '*') AS sent_year,
        count(*) AS n_emails, count(*) FILTER (is_spam) AS n_spam,
        count(*) FILTER (is_spam) / nullif(count(*), 0) AS ratio
-FROM (SELECT coalesce(lang, 'none') AS lang, coalesce(strftime({sql.utc("sent_at")}, '%Y'), 'unknown') AS sent_year, is_spam
+FROM (SELECT coalesce(lang, 'none') AS lang,
+             coalesce(strftime({sql.utc("sent_at")}, '%Y'), 'unknown') AS sent_year, is_spam
       FROM ({ENRICHED_EMAILS_SQL})) mail
 GROUP BY ROLLUP (mail.lang, mail.sent_year)
 """
@@ -120,7 +123,9 @@ COVERAGE_BY_MONTH_SQL = f"""
 SELECT {sql.MONTH} AS sent_month, count(*) AS n_emails, count(lang) AS n_language, count(is_spam) AS n_flagged,
        count(n.id) AS n_entities, count(*) FILTER (coalesce(l.id, s.id, n.id) IS NULL) AS n_untouched
 FROM emails e
-LEFT JOIN {sql.LANGUAGE} l ON l.id = e.id LEFT JOIN {sql.SPAM} s ON s.id = e.id LEFT JOIN {sql.ENTITIES} n ON n.id = e.id
+LEFT JOIN {sql.LANGUAGE} l ON l.id = e.id
+LEFT JOIN {sql.SPAM} s ON s.id = e.id
+LEFT JOIN {sql.ENTITIES} n ON n.id = e.id
 GROUP BY 1
 """
 
@@ -149,7 +154,8 @@ def message_custodians(spark: SparkSession, archive: str) -> DataFrame:
 
 CUSTODIANS_SQL = """
 SELECT min(id) AS id, count(*) AS n_rows, count(DISTINCT filepath) AS n_files,
-       coalesce(list_sort(list(DISTINCT split_part(filepath, '/', 1)) FILTER (contains(filepath, '/'))), []) AS mailboxes
+       coalesce(list_sort(list(DISTINCT split_part(filepath, '/', 1)) FILTER (contains(filepath, '/'))),
+                []) AS mailboxes
 FROM emails
 GROUP BY sender, sent_at, subject, body
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill.operators import correspondents, graphs
+from mailmill.operators.pagerank import pagerank
 from mailmill.operators.views import without_spam
 from mailmill.queries import _sql_terms as sql
 from mailmill.sources.archive import read_table, read_tables
@@ -58,7 +59,7 @@ def approx_distinct_correspondents(spark: SparkSession, archive: str) -> DataFra
 
 def correspondent_pagerank(spark: SparkSession, archive: str) -> DataFrame:
     """Addresses ranked by their importance in the who-writes-to-whom graph."""
-    return graphs.pagerank(correspondents.links(read_table(spark, archive, "emails")))
+    return pagerank(correspondents.links(read_table(spark, archive, "emails")))
 
 
 def correspondent_components(spark: SparkSession, archive: str) -> DataFrame:

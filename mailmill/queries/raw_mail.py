@@ -22,6 +22,11 @@ WHERE octet_length(content) > 0 AND string_split(filepath, '/')[-1][1] NOT IN ('
 """
 
 
+def parse_messages(spark: SparkSession, archive: str) -> DataFrame:
+    """What loading would make of each mail file, or why it would refuse it, without storing anything."""
+    return messages.parse_messages(messages.only_mail(mail_files(spark, archive))).drop("content")
+
+
 def parse_mime_bodies(spark: SparkSession, archive: str) -> DataFrame:
     """Each message's original text, decoded across charsets, encodings and multipart structure."""
     return messages.original_bodies(mail_files(spark, archive))

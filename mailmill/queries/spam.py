@@ -31,7 +31,8 @@ def backfill_spam_flags(spark: SparkSession, archive: str) -> DataFrame:
 
 
 BACKFILLED_FLAGS_SQL = f"""
-SELECT id, coalesce(is_spam, score > 0) AS is_spam, CASE WHEN s.is_spam IS NULL THEN 'scored' ELSE 'stored' END AS origin
+SELECT id, coalesce(is_spam, score > 0) AS is_spam,
+       CASE WHEN s.is_spam IS NULL THEN 'scored' ELSE 'stored' END AS origin
 FROM {sql.SCORED_EMAILS} LEFT JOIN {sql.SPAM} s USING (id)
 """
 
@@ -43,7 +44,8 @@ def spam_flag_changes(spark: SparkSession, archive: str) -> DataFrame:
 
 
 FLAG_CHANGES_SQL = f"""
-SELECT CASE WHEN s.id IS NULL THEN 'missing' WHEN is_spam THEN 'spam' WHEN NOT is_spam THEN 'ham' ELSE 'unknown' END AS old_flag,
+SELECT CASE WHEN s.id IS NULL THEN 'missing'
+            WHEN is_spam THEN 'spam' WHEN NOT is_spam THEN 'ham' ELSE 'unknown' END AS old_flag,
        CASE WHEN score > 0 THEN 'spam' WHEN score <= 0 THEN 'ham' ELSE 'unknown' END AS new_flag,
        count(*) AS n_emails, min(e.id) AS first_id
 FROM {sql.SCORED_EMAILS} e LEFT JOIN {sql.SPAM} s ON s.id = e.id
@@ -84,6 +86,7 @@ def recipient_spam_exposure(spark: SparkSession, archive: str) -> DataFrame:
 SPAM_BY_RECIPIENT_SQL = f"""
 SELECT recipient AS address, count(*) AS n_emails, count(*) FILTER (is_spam) AS n_spam, n_spam / n_emails AS ratio,
        count(DISTINCT s.address) FILTER (is_spam) AS n_spam_senders
-FROM (SELECT DISTINCT id, recipient FROM {sql.RECIPIENTS}) JOIN {sql.SENDERS} s USING (id) LEFT JOIN {sql.SPAM} USING (id)
+FROM (SELECT DISTINCT id, recipient FROM {sql.RECIPIENTS})
+JOIN {sql.SENDERS} s USING (id) LEFT JOIN {sql.SPAM} USING (id)
 GROUP BY recipient
 """

@@ -11,7 +11,14 @@ from mailmill.operators import evaluation
 from mailmill.operators.partitioning import spread
 from mailmill.plans import training
 from mailmill.queries import _sql_terms as sql
-from mailmill.queries._inputs import baseline_model, copy_of_store, deployed_model, email_texts, unpack_corpus, word_vectors
+from mailmill.queries._inputs import (
+    baseline_model,
+    copy_of_store,
+    deployed_model,
+    email_texts,
+    unpack_corpus,
+    word_vectors,
+)
 from mailmill.sources.archive import read_table
 from mailmill.sources.files import scan_labeled
 from mailmill.sources.scratch import scratch_path
@@ -142,7 +149,8 @@ def spam_threshold_curve(spark: SparkSession, archive: str) -> DataFrame:
 
 
 THRESHOLD_CURVE_SQL = f"""
-SELECT *, true_pos / (true_pos + false_pos) AS spam_precision, true_pos / nullif(max(true_pos) OVER (), 0) AS spam_recall
+SELECT *, true_pos / (true_pos + false_pos) AS spam_precision,
+       true_pos / nullif(max(true_pos) OVER (), 0) AS spam_recall
 FROM (SELECT DISTINCT threshold,
              count(*) FILTER (label = 'spam') OVER (ORDER BY threshold DESC) AS true_pos,
              count(*) FILTER (label = 'ham') OVER (ORDER BY threshold DESC) AS false_pos
@@ -152,9 +160,9 @@ FROM (SELECT DISTINCT threshold,
 
 def train_spam_classifier(spark: SparkSession, archive: str) -> DataFrame:
     """Recall per label of a neural model trained on the ham and spam folders, beside the baseline's."""
-    folders = unpack_corpus(spark, archive)
+    folders, model_path = unpack_corpus(spark, archive), scratch_path(spark, "model")
     encoder, baseline = word_vectors(spark, archive), baseline_model(spark, archive)
-    return training.train_spam_classifier(spark, folders["ham"], folders["spam"], scratch_path(spark, "model"), encoder, baseline)
+    return training.train_spam_classifier(spark, folders["ham"], folders["spam"], model_path, encoder, baseline)
 
 
 def train_spam_logistic(spark: SparkSession, archive: str) -> DataFrame:

@@ -20,8 +20,9 @@ def stream_ingest_mail(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_flag_spam(spark: SparkSession, archive: str) -> DataFrame:
     """Each arriving email's score and flag by the deployed model."""
-    scores = Table(spark, scratch_path(spark, "scores"), mail.SPAM_SCORES)
-    mail.stream_spam_scores(stream_table(spark, archive, "emails"), scores, deployed_model(spark, archive)).awaitTermination()
+    scores = Table(spark, scratch_path(spark, "scores"), schemas.SPAM_SCORES)
+    emails = stream_table(spark, archive, "emails")
+    mail.stream_spam_scores(emails, scores, deployed_model(spark, archive)).awaitTermination()
     return scores.read()
 
 
@@ -82,9 +83,10 @@ def stream_sender_bursts(spark: SparkSession, archive: str) -> DataFrame:
 
 SENDER_BURSTS_SQL = f"""
 WITH opened AS (
-    SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY address ORDER BY sent_at, id) > 600e6 AS opens
+    SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER in_order > 600e6 AS opens
     FROM {sql.SENDERS}
     WHERE address IS NOT NULL AND sent_at IS NOT NULL
+    WINDOW in_order AS (PARTITION BY address ORDER BY sent_at, id)
 )
 SELECT address, min(sent_at) AS burst_start, max(sent_at) AS burst_end, count(*) AS n_emails
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY address ORDER BY sent_at, id) AS burst FROM opened)

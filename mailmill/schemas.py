@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -19,6 +20,8 @@ TEXT = StringType()
 TEXTS = ArrayType(TEXT)
 LONG = LongType()
 INT = IntegerType()
+FLAG = BooleanType()
+DAY = DateType()
 INSTANT = TimestampType()
 
 ENTITY_TYPES = ("LOC", "ORG", "PER")
@@ -44,9 +47,10 @@ EMAILS = schema(
     x_filename=TEXT,
 )
 EMAIL_LANGUAGE = schema(id=LONG, lang=TEXT)
-EMAIL_SPAM = schema(id=LONG, is_spam=BooleanType())
+EMAIL_SPAM = schema(id=LONG, is_spam=FLAG)
 EMAIL_ENTITIES = schema(id=LONG, loc=TEXTS, org=TEXTS, per=TEXTS)
 
+SPAM_SCORES = schema(id=LONG, score=LONG, is_spam=FLAG)
 MENTIONS = schema(id=LONG, pos=INT, chunk=TEXT, entity_type=TEXT)
 EMBEDDINGS = schema(id=LONG, embedding=ArrayType(DoubleType()))
 QUARANTINE = schema(filepath=TEXT, reason=TEXT, content=BinaryType())

@@ -12,12 +12,16 @@ from mailmill.sources.filesystem import OwnedFolder, SharedPath
 _run_folders: dict[tuple[str, str], OwnedFolder] = {}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if is_local(spark):
         return Path(tempfile.gettempdir()).as_uri()
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 

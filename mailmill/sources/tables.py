@@ -65,8 +65,14 @@ class Table:
         base = self._declared()["base"]
         return [*parts, base] if base else parts
 
-    def read(self) -> DataFrame:
-        parts, reader = self.parts(), self.spark.read.schema(self.schema)
+    def superseded(self) -> list[str]:
+        """The subfolders from before the last replacement. Only frames read earlier still need them."""
+        last = next((version for version in self._versions.committed() if version.kind == "replace"), None)
+        return [f"{self.folder}/{old.name}" for old in self._versions.listed() if last and old.number < last.number]
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those of an earlier list of `parts`."""
+        parts, reader = self.parts() if parts is None else parts, self.spark.read.schema(self.schema)
         if not parts:
             return empty_frame(self.spark, self.schema)
         if self.partition_by:

@@ -28,13 +28,14 @@ class Versions:
     def __init__(self, folder: SharedPath):
         self.folder = folder
 
-    def _listed(self) -> list[Version]:
+    def listed(self) -> list[Version]:
+        """Every version, finished or not, newest first."""
         matches = filter(None, map(_NAME.fullmatch, self.folder.names()))
         return sorted((Version(int(m[1]), m[2], m[3] or "", m[0]) for m in matches), reverse=True)
 
     def committed(self, label: str | None = None) -> Iterator[Version]:
         """The finished versions, or those with one label, newest first."""
-        for version in self._listed():
+        for version in self.listed():
             if label in (None, version.label) and (self.folder / f"{version.name}/{_MARKER}").exists():
                 yield version
 
@@ -44,7 +45,7 @@ class Versions:
     @contextmanager
     def writing(self, kind: str, label: str = "") -> Iterator[SharedPath]:
         """Yield the path of the next version, and commit it if the block ends without an error."""
-        number = max((version.number for version in self._listed()), default=0) + 1
+        number = max((version.number for version in self.listed()), default=0) + 1
         name = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")

@@ -1,11 +1,8 @@
 """Reports that stay current while their input arrives. `start` feeds one, `read` shows it."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType
 
 from mailmill.functions.dates import utc_date
 from mailmill.models.inference import Classifier, flag_spam
@@ -13,19 +10,18 @@ from mailmill.operators.entities import annotations_to_entities, count_mentions
 from mailmill.operators.messages import message_ids
 from mailmill.operators.partitioning import spread
 from mailmill.operators.threads import merge_bursts, single_bursts
-from mailmill.schemas import INSTANT, LONG, TEXT, TEXTS, schema
+from mailmill.schemas import DAY, FLAG, INSTANT, LONG, TEXT, TEXTS, schema
 from mailmill.streaming.sinks import RunningTable
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 class DailySpamRatio(RunningTable):
     """Mail and spam per UTC day of sending."""
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, schema(sent_day=DateType(), n_emails=LONG, n_spam=LONG), self._add_up, **options)
-
-    @staticmethod
-    def _add_up(days: DataFrame) -> DataFrame:
-        return days.groupBy("sent_day").agg(F.sum("n_emails").alias("n_emails"), F.sum("n_spam").alias("n_spam"))
+    SCHEMA = schema(sent_day=DAY, n_emails=LONG, n_spam=LONG)
 
     def start(self, emails: DataFrame, model: Classifier, every: str | None = None) -> StreamingQuery:
         dated = emails.where(F.col("sent_at").isNotNull())
@@ -35,7 +31,10 @@ class DailySpamRatio(RunningTable):
             days = flag_spam(batch, model).groupBy("sent_day")
             return days.agg(F.count("*").alias("n_emails"), F.count_if("is_spam").alias("n_spam"))
 
-        return self.follow(texts, share, every)
+        return self.follow(texts, every, share)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sent_day").agg(*_sums("n_emails", "n_spam"))
 
     def read(self) -> DataFrame:
         return super().read().withColumn("ratio", F.col("n_spam") / F.col("n_emails"))
@@ -44,53 +43,49 @@ class DailySpamRatio(RunningTable):
 class EntityCounts(RunningTable):
     """Mentions and emails per name in a tagger's raw output, and the last email that named it."""
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        counts = schema(entity_type=TEXT, chunk=TEXT, n_mentions=LONG, n_emails=LONG, last_id=LONG)
-        super().__init__(spark, path, counts, self._add_up, **options)
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("entity_type", "chunk").agg(
-            F.sum("n_mentions").alias("n_mentions"), F.sum("n_emails").alias("n_emails"), F.max("last_id").alias("last_id")
-        )
+    SCHEMA = schema(entity_type=TEXT, chunk=TEXT, n_mentions=LONG, n_emails=LONG, last_id=LONG)
 
     def start(self, annotations: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self.follow(annotations_to_entities(annotations), lambda batch: count_mentions(batch, last_id=F.max("id")), every)
+        entities = annotations_to_entities(annotations)
+        return self.follow(entities, every, lambda batch: count_mentions(batch, last_id=F.max("id")))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        last_id = F.max("last_id").alias("last_id")
+        return rows.groupBy("entity_type", "chunk").agg(*_sums("n_mentions", "n_emails"), last_id)
 
 
 class FirstDeliveries(RunningTable):
     """Per Message-ID: the file that arrived first, when the last copy did, and the number of copies."""
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        messages = schema(message_id=TEXT, filepath=TEXT, first_seen=INSTANT, last_seen=INSTANT, n_files=LONG)
-        super().__init__(spark, path, messages, self._earliest, **options)
-
-    @staticmethod
-    def _earliest(deliveries: DataFrame) -> DataFrame:
-        return deliveries.groupBy("message_id").agg(
-            F.min(F.struct("first_seen", "filepath"))["filepath"].alias("filepath"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_files").alias("n_files"),
-        )
+    SCHEMA = schema(message_id=TEXT, filepath=TEXT, first_seen=INSTANT, last_seen=INSTANT, n_files=LONG)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         def share(batch: DataFrame) -> DataFrame:
             seen = (F.col("modified_at").alias(name) for name in ("first_seen", "last_seen"))
-            return message_ids(spread(batch, "filepath")).select("message_id", "filepath", *seen, F.lit(1).alias("n_files"))
+            identified = message_ids(spread(batch, "filepath"))
+            return identified.select("message_id", "filepath", *seen, F.lit(1).alias("n_files"))
 
-        return self.follow(files.select("filepath", "modified_at", "content"), share, every)
+        return self.follow(files.select("filepath", "modified_at", "content"), every, share)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("message_id").agg(
+            F.min(F.struct("first_seen", "filepath"))["filepath"].alias("filepath"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            *_sums("n_files"),
+        )
 
 
 class SenderBursts(RunningTable):
     """Runs of mail from one address without a long pause. A late email may join two into one."""
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        bursts = schema(address=TEXT, burst_start=INSTANT, burst_end=INSTANT, n_emails=LONG)
-        super().__init__(spark, path, bursts, merge_bursts, **options)
+    SCHEMA = schema(address=TEXT, burst_start=INSTANT, burst_end=INSTANT, n_emails=LONG)
 
     def start(self, emails: DataFrame, every: str | None = None) -> StreamingQuery:
-        return self.follow(single_bursts(emails), every=every)
+        return self.follow(single_bursts(emails), every)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return merge_bursts(rows)
 
     def read(self) -> DataFrame:
         """Lone emails stay in the table, as later ones may join them, but are not shown."""
@@ -104,32 +99,29 @@ class EnrichedView(RunningTable):
     row is a partial row of the view, and partial rows are merged by id.
     """
 
-    _SCHEMA = schema(
+    SCHEMA = schema(
         id=LONG,
         sent_at=INSTANT,
         sender=TEXT,
         subject=TEXT,
         lang=TEXT,
-        is_spam=BooleanType(),
+        is_spam=FLAG,
         loc=TEXTS,
         org=TEXTS,
         per=TEXTS,
-        has_email=BooleanType(),
+        has_email=FLAG,
     )
 
-    def __init__(self, spark: SparkSession, path: str, **options):
-        super().__init__(spark, path, self._SCHEMA, self._fill_in, **options)
-
-    @classmethod
-    def _fill_in(cls, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(*(F.first(name, ignorenulls=True).alias(name) for name in cls._SCHEMA.names[1:]))
-
     def start(
         self, emails: DataFrame, language: DataFrame, flags: DataFrame, entities: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        heads = emails.select("id", "sent_at", "sender", "subject", F.lit(True).alias("has_email"))
-        partial = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), (heads, language, flags, entities))
-        return self.follow(partial, every=every)
+        rows = emails.select("id", "sent_at", "sender", "subject", F.lit(True).alias("has_email"))
+        for analysis in (language, flags, entities):
+            rows = rows.unionByName(analysis, allowMissingColumns=True)
+        return self.follow(rows, every)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(*(F.first(name, ignorenulls=True).alias(name) for name in self.SCHEMA.names[1:]))
 
     def read(self) -> DataFrame:
         """Analyses whose email hasn't come wait in the table, unseen."""

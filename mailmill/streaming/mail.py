@@ -1,28 +1,25 @@
 """Loading and analysing mail as it arrives."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from mailmill.models.inference import Classifier, detect_language, flag_spam
 from mailmill.models.linear import LinearSpamModel
 from mailmill.models.persistence import has_model, load_model, save_model
 from mailmill.operators.views import text_input
 from mailmill.plans.ingest import ingest_files
-from mailmill.schemas import LONG, schema
 from mailmill.sources.store import MailStore
 from mailmill.sources.tables import Table
 from mailmill.streaming.sinks import append_batches, write_batches
 
-SPAM_SCORES = schema(id=LONG, score=LONG, is_spam=BooleanType())
-
 
 def stream_ingest(files: DataFrame, store: MailStore, every: str | None = None) -> StreamingQuery:
     """Load a stream of `(filepath, content)` rows; a path that is stored already is skipped."""
-    return write_batches(files, store.create().emails, lambda batch, label: ingest_files(store, batch, label), "ingest", every)
+    return write_batches(files, store.create().emails, partial(ingest_files, store), "ingest", every)
 
 
 def pinned_model(table: Table, make: Callable[[], Classifier]) -> Classifier:
@@ -46,8 +43,10 @@ def stream_spam_flags(emails: DataFrame, table: Table, model: Classifier, every:
     return append_batches(text_input(emails), table, lambda texts: flag_spam(texts, model), "spam", every)
 
 
-def stream_spam_scores(emails: DataFrame, table: Table, model: LinearSpamModel, every: str | None = None) -> StreamingQuery:
-    """Append each arriving email's score beside its flag, to a table of `SPAM_SCORES`."""
+def stream_spam_scores(
+    emails: DataFrame, table: Table, model: LinearSpamModel, every: str | None = None
+) -> StreamingQuery:
+    """Append each arriving email's score beside its flag, to a table of `schemas.SPAM_SCORES`."""
 
     def score(texts: DataFrame) -> DataFrame:
         return model.score(texts).withColumn("is_spam", F.col("score") > 0)

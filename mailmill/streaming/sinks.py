@@ -12,12 +12,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def write_batches(
-    stream: DataFrame,
-    table: Table,
-    write: Callable[[DataFrame, str], object],
-    name: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object], name: str, every: str | None = None
 ) -> StreamingQuery:
     """Call `write(batch, label)` for each micro-batch that `table` has no write with that label for.
 
@@ -30,15 +25,16 @@ def write_batches(
             write(batch, label)
 
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_once)
+        stream.writeStream.foreachBatch(write_once)
         .option("checkpointLocation", f"{table.create().folder}/_stream-{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
-def append_batches(stream: DataFrame, table: Table, transform: Transform, name: str, every: str | None = None) -> StreamingQuery:
+def append_batches(
+    stream: DataFrame, table: Table, transform: Transform, name: str, every: str | None = None
+) -> StreamingQuery:
     """Append `transform(batch)` to the table, once per micro-batch."""
     return write_batches(stream, table, lambda batch, label: table.append(transform(batch), label), name, every)
 
@@ -46,29 +42,34 @@ def append_batches(stream: DataFrame, table: Table, transform: Transform, name:
 class RunningTable:
     """A result that is kept up to date by merging in each batch's share of it.
 
-    `merge` combines rows that belong together, and must give the same in any order and in any
-    number of steps. A batch then costs only its own size: its share is appended and merged on
-    reading, and every `fold_after` batches the parts are folded into one. Nothing is held in
-    executor memory, so no watermark is needed and mail of any age still finds its row.
+    A subclass declares its `SCHEMA` and a `merge` that combines the rows that belong together, with
+    the same result in any order and in any number of steps. A batch then costs only its own size:
+    its share is appended and merged on reading, and every `fold_after` batches the parts are folded
+    into one. No state is held by executors, so no watermark is needed and mail of any age still
+    finds its row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Transform, fold_after: int = 32):
-        self.table = Table(spark, path, schema).create()
-        self._merge = merge
+    SCHEMA: StructType
+
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 32):
+        self.table = Table(spark, path, self.SCHEMA).create()
         self._fold_after = fold_after
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
     def add(self, rows: DataFrame, label: str) -> None:
         if len(self.table.parts()) < self._fold_after:
-            self.table.append(self._merge(rows), label)
+            self.table.append(self.merge(rows), label)
         else:
-            self.table.replace(self._merge(self.table.read().unionByName(rows)), label)
+            self.table.replace(self.merge(self.table.read().unionByName(rows)), label)
 
     def read(self) -> DataFrame:
-        n_parts, rows = len(self.table.parts()), self.table.read()
-        return rows if n_parts <= 1 and n_parts == len(self.table.parts()) else self._merge(rows)
+        """The result as of the last finished batch."""
+        parts = self.table.parts()
+        rows = self.table.read(parts)
+        return self.merge(rows) if len(parts) > 1 else rows
 
-    def follow(
-        self, stream: DataFrame, share: Transform = lambda batch: batch, every: str | None = None, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def follow(self, stream: DataFrame, every: str | None, share: Transform = lambda batch: batch) -> StreamingQuery:
         """Start adding `share(batch)` of each micro-batch."""
-        return write_batches(stream, self.table, lambda batch, label: self.add(share(batch), label), "batch", every, output_mode)
+        return write_batches(stream, self.table, lambda batch, label: self.add(share(batch), label), "batch", every)

@@ -16,7 +16,8 @@ HOT = "ysmerel.quoddrin@tessivane.example"
 PEOPLE = [HOT, HOT, HOT.upper(), f'"Q, Y" <{HOT}>', "b@x.example", "B <b@X.example>", "c+d@y.example", "", "no address"]
 WORDS = "budget Invoice contract free FREE win the Ada Marsh Port Avery Works 42 _x Café Kelvin İt Привет".split()
 NAMES = ["Ada Marsh", "ada marsh", "Tessivane Works", "Tessivane Works", "Port Avery", "Zoë", "", None]
-SUBJECTS = ["Plan", "RE: plan", " re:Re: FWD:  Plan\t", "fw: PLAN", "re:", "", None, "Re: İş", "re: i̇ş", "x re: budget"]
+SUBJECTS = ["Plan", "RE: plan", " re:Re: FWD:  Plan\t", "fw: PLAN", "re:", "", None]
+SUBJECTS += ["Re: İş", "re: i\u0307ş", "x re: budget"]
 PATHS = ["a/inbox/1.", "a/inbox/1.", "a/_sent/old/2.", "A/3.", "b/x/4.", "5.", "/6.", "b//7.", None]
 DAY = 86_400
 OFFSETS = [0, 0, 0.5, 600, 1200, 1800.000001, 14 * DAY, 28 * DAY + 1800.5, 31 * DAY - 43_200, 400 * DAY, 800 * DAY]
@@ -59,7 +60,8 @@ def write_odd_archive(folder: Path) -> str:
     mail = [email() for _ in range(130)]
     mail += [mail[3]] * 70 + draw.choices(mail, k=20)
     mail.append((*mail[0][:6], "\N{GRINNING FACE} Ada Marsh " * 900 + "Port Avery Works", *mail[0][7:]))
-    corpus = [(draw.choice(["ham", "ham", "spam"]), text()) for _ in range(120)]
+    labelled = [(draw.choice(["ham", "ham", "spam"]), text()) for _ in range(120)]
+    corpus = [(f"{label}/{'_' * (n == 5)}{n}.txt", label, content) for n, (label, content) in enumerate(labelled)]
     phrases = ["Ada", "Ada Marsh", " Ada  Marsh!", "Marsh Port Avery", "Port Avery", "Avery Works", "Café", "…", ""]
     tokens = ["budget", "free", "win", "the", "42", "_x", "caf", "kelvin", "elvin", "t", "i"]
     files = {
@@ -79,7 +81,7 @@ def write_odd_archive(folder: Path) -> str:
             "email_spam": analysis(lambda: [draw.choice([True, False, False, None])]),
             "email_entities": analysis(lambda: [some(NAMES, 4) for _ in range(3)]),
             "entity_annotations": [(n, some(NAMES, 4), some([pair() for _ in range(9)], 6)) for n in range(600, 800)],
-            "spam_corpus": [(f"{label}/{'_' * (n == 5)}{n}.txt", label, text) for n, (label, text) in enumerate(corpus)],
+            "spam_corpus": corpus,
             "language_samples": [(n, draw.choice(["en", "de", None]), draw.choice([text(), None])) for n in range(60)],
             "gazetteer": [(phrase, draw.choice(["LOC", "ORG", "PER", "MISC"])) for phrase in phrases * 2],
             "spam_weights": [(t, draw.choice([None, -3, 3]), draw.choice([None, -2, -1, 0, 1, 2])) for t in tokens],

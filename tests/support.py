@@ -100,6 +100,10 @@ def _comparable(value, digits: int | None = None):
     return f"{value:.{digits}f}" if isinstance(value, float) and digits else value
 
 
+def _sort_key(row: list) -> str:
+    return repr(_comparable(row, digits=4))
+
+
 def _close(left, right) -> bool:
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(map(_close, left, right))
@@ -111,7 +115,7 @@ def _close(left, right) -> bool:
 def assert_same_rows(actual, expected) -> None:
     """Equal apart from row order and the last digits of floating-point numbers."""
     actual = records(actual) if isinstance(actual, DataFrame) else actual
-    left, right = (sorted(map(_comparable, rows), key=lambda row: repr(_comparable(row, 4))) for rows in (actual, expected))
+    left, right = (sorted(map(_comparable, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(left, right):
         assert _close(found, wanted), f"{found} != {wanted}"
     assert len(left) == len(right)

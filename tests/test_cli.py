@@ -33,6 +33,7 @@ def test_from_files_and_model_tables_to_an_answer(spark, run, archive, tmp_path)
     run("add-spam-flags", store=store, model=spam, missing_only=True)
     run("add-embeddings", store=store, model=vectors)
     assert tuples(MailStore(spark, str(store)).spam.read().select("id")) == [(1,), (2,)]
+    assert "000001-append" in run("tidy", store=store)
     assert "unknown_id" in run("check", store=store)
     assert "emails_by_month" in run("compact", store=store, file_bytes=1000)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from mailmill.operators import graphs
+from mailmill.operators.pagerank import pagerank
 from mailmill.queries import people, raw_mail
 from tests import stdlib_mail
 from tests.support import address, assert_same_rows, frame, mapping, recipients, stored
@@ -79,11 +80,11 @@ def assert_close_scores(found, links):
 
 
 def test_pagerank_with_a_hub_split_over_tasks(spark, awkward_links, as_if_huge):
-    assert_close_scores(graphs.pagerank(frame(spark, awkward_links, LINKS), links_per_part=7), awkward_links)
+    assert_close_scores(pagerank(frame(spark, awkward_links, LINKS), links_per_part=7), awkward_links)
 
 
 def test_pagerank_of_a_graph_that_settles_at_once(spark):
-    assert_close_scores(graphs.pagerank(frame(spark, [("a", "b", 1)], LINKS)), [("a", "b", 1)])
+    assert_close_scores(pagerank(frame(spark, [("a", "b", 1)], LINKS)), [("a", "b", 1)])
 
 
 def test_pagerank_of_the_archive(spark, archive):

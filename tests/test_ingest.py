@@ -2,7 +2,7 @@ import pytest
 
 from mailmill import schemas
 from mailmill.plans import ingest
-from mailmill.queries import loading
+from mailmill.queries import loading, raw_mail
 from mailmill.sources.tables import Table
 from tests import stdlib_mail
 from tests.support import (
@@ -85,6 +85,11 @@ def test_the_directory_loads_as_the_standard_library_reads_it(spark, any_archive
     assert_same_rows(loading.ingest_mail_directory(spark, any_archive), expected)
 
 
+def test_a_dry_run_shows_the_same_emails(spark, any_archive):
+    accepted = raw_mail.parse_messages(spark, any_archive).where("reason IS NULL").drop("reason")
+    assert_same_rows(accepted, stdlib_mail.loadable(stored(any_archive, "mail_files")))
+
+
 def new_emails(archive):
     emails = stored(archive, "emails")
     known = {row["filepath"] for row in emails}

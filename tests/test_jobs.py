@@ -45,7 +45,8 @@ def tagger(spark):
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    return LanguageDetector.fit(frame(spark, [("en", "win with money"), ("de", "der ist gut")], "label string, text string"))
+    samples = [("en", "win with money"), ("de", "der ist gut")]
+    return LanguageDetector.fit(frame(spark, samples, "label string, text string"))
 
 
 @pytest.fixture
@@ -188,6 +189,16 @@ def test_compaction_writes_even_files_per_month_sorted_by_sender(spark, store):
     assert sum(map(len, senders)) == 3000 and max(map(len, senders)) < 800 and len(files) <= 6
 
 
+def test_merging_small_files_keeps_the_rows_and_names_the_old_folders(spark, store):
+    for n in range(3):
+        store.spam.append(frame(spark, [(n, True)], schemas.EMAIL_SPAM), f"batch-{n}")
+    parts = store.spam.parts()
+    assert store.spam.superseded() == []
+    maintenance.merge_small_files(store.spam)
+    assert len(store.spam.read().inputFiles()) == 1 and store.spam.read().count() == 3
+    assert store.spam.superseded() == parts and store.spam.label == "batch-2"
+
+
 def test_a_store_that_was_never_created_is_reported(spark, tmp_path, spam_model):
     with pytest.raises(FileNotFoundError, match="no table"):
         analyses.add_spam_flags(MailStore(spark, str(tmp_path / "typo")), spam_model)

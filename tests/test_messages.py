@@ -101,8 +101,10 @@ def test_attachments_are_numbered_among_all_leaves(spark):
         "mixed": multipart(
             b"Content-Disposition: inline\r\nContent-Type: text/plain; name=x\r\n\r\ntext",
             inner,
-            b"Content-Type: Image/PNG\r\nContent-Disposition: Attachment\r\nContent-Transfer-Encoding: base64\r\n\r\nAAE=",
-            b'Content-Type: message/rfc822\r\nContent-Disposition: x; filename="=?utf-8?q?=C3=89?= \\"1\\""\r\n\r\n' + inner,
+            b"Content-Type: Image/PNG\r\nContent-Disposition: Attachment\r\n"
+            b"Content-Transfer-Encoding: base64\r\n\r\nAAE=",
+            b"Content-Type: message/rfc822\r\n"
+            b'Content-Disposition: x; filename="=?utf-8?q?=C3=89?= \\"1\\""\r\n\r\n' + inner,
         ),
         "single": b"Content-Disposition: attachment\n\nnot multipart",
     }
@@ -122,10 +124,11 @@ def test_the_kept_headers_can_be_chosen(spark):
 
 
 readable = st.text(st.characters(categories=["L", "N", "P"]) | st.just(" "), max_size=200)
+encodings = st.sampled_from(["base64", "quoted-printable", "8bit"])
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(readable, st.sampled_from(["base64", "quoted-printable", "8bit"]), st.booleans()), min_size=10))
+@given(st.lists(st.tuples(readable, encodings, st.booleans()), min_size=10))
 def test_written_mail_parses_back(spark, cases):
     files = {}
     for number, (text, encoding, attach) in enumerate(cases):

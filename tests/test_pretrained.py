@@ -39,7 +39,8 @@ def test_tags_are_merged_by_type_and_adjacency(spark):
 def test_an_embedding_covers_the_whole_text(spark, store):
     encoder = PretrainedEncoder(lambda: lambda windows: [[np.mean(list(map(int, w))), 1.0] for w in windows], 4)
     store.add_emails(emails_frame(spark, {"body": " ".join(map(str, range(11)))}, {"body": " "}, {"body": None}))
-    assert mapping(analyses.add_embeddings(store, encoder).read(), "id", "embedding") == {1: [5.0, 1.0], 2: None, 3: None}
+    vectors = analyses.add_embeddings(store, encoder).read()
+    assert mapping(vectors, "id", "embedding") == {1: [5.0, 1.0], 2: None, 3: None}
 
 
 def test_the_language_of_most_of_the_text_wins(spark):

@@ -23,7 +23,8 @@ def largest_share(df) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, as_if_huge, how):
-    rows = spark.range(6000).select("id", F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id"))
+    rows = spark.range(6000).withColumn("key", key)
     table = spark.range(4000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     joined = join_skewed(rows, table, ["key"], how, spread_by=["id"])
     assert tuples(joined) == tuples(rows.join(table, "key", how))

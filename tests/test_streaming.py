@@ -96,7 +96,7 @@ def test_each_file_is_loaded_once_and_keeps_its_id(spark, store, feed, archive):
 
 
 def test_spam_scores_and_flags(spark, tmp_path, store, feed, model, odd_archive):
-    emails, scores = feed("emails"), Table(spark, str(tmp_path / "scores"), mail.SPAM_SCORES)
+    emails, scores = feed("emails"), Table(spark, str(tmp_path / "scores"), schemas.SPAM_SCORES)
     run_with_crashes(lambda: mail.stream_spam_scores(emails.stream, scores, model), emails)
     assert tuples(scores.read()) == tuples(streams.stream_flag_spam(spark, odd_archive))
     mail.stream_spam_flags(emails.stream, store.spam, model).awaitTermination()

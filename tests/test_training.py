@@ -8,6 +8,7 @@ import pytest
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.plans import training
 from mailmill.queries import entities, language, spam_training, streams
+from mailmill.schemas import ENTITY_TYPES
 from mailmill.sources.archive import read_table
 from tests.support import emails_frame, held_out, mapping, records, stopping_at, stored, tokens, tuples, words
 
@@ -43,8 +44,10 @@ def test_the_logistic_model_reaches_the_minimum_that_newtons_method_finds(spark,
     weights, penalty = np.zeros(17), np.diag([0.001] * 16 + [0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(x) + penalty, x.T @ (p - y) / len(x) + penalty @ weights)
-    expected = {row["filepath"]: 1 / (1 + np.exp(-at @ weights)) for row, at, test in zip(corpus, inputs, is_test) if test}
+        gradient, hessian = x.T @ (p - y) / len(x) + penalty @ weights, x.T * (p * (1 - p)) @ x / len(x) + penalty
+        weights -= np.linalg.solve(hessian, gradient)
+    probabilities = 1 / (1 + np.exp(-inputs @ weights))
+    expected = {row["filepath"]: p for row, p, test in zip(corpus, probabilities, is_test) if test}
     found = mapping(spam_training.train_spam_logistic(spark, archive), "filepath", "p_spam")
     assert found == pytest.approx(expected, abs=1e-6)
 
@@ -90,7 +93,8 @@ def test_a_model_learns_from_rare_and_noisy_flags(spark, sized):
 def test_the_detector_is_right_on_held_out_samples(spark, sized):
     archive, is_large = sized
     rows = tuples(language.train_language_detector(spark, archive))
-    usable = (row for row in stored(archive, "language_samples") if row["lang"] and any(map(str.isalpha, row["text"] or "")))
+    samples = stored(archive, "language_samples")
+    usable = (row for row in samples if row["lang"] and any(map(str.isalpha, row["text"] or "")))
     assert sorted(row[0] for row in rows) == sorted(row["sample_id"] for row in usable if held_out(row["text"]))
     assert np.mean([row[1] == row[2] for row in rows]) >= 0.85
     assert min(recalls(row[1:] for row in rows)) >= 0.9 or not is_large
@@ -128,7 +132,7 @@ def test_the_learned_tagger_reproduces_held_out_entities(spark, sized):
     archive, is_large = sized
     bodies = {row["id"]: f" {' '.join(words(row['body']))} " for row in stored(archive, "emails")}
     listed = (row for row in stored(archive, "email_entities") if row["id"] in bodies and held_out(row["id"]))
-    expected = {(row["id"], kind, name) for row in listed for kind in ("LOC", "ORG", "PER") for name in row[kind.lower()] or ()}
+    expected = {(row["id"], kind, name) for row in listed for kind in ENTITY_TYPES for name in row[kind.lower()] or ()}
     found = tuples(entities.train_entity_tagger(spark, archive))
     assert len(set(found)) == len(found) and all(held_out(n) and f" {chunk} " in bodies[n] for n, _, chunk in found)
     assert 2 * len(expected.intersection(found)) / (len(expected) + len(found)) >= (0.65 if is_large else 0.5)
