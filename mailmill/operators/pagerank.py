@@ -17,7 +17,7 @@ from mailmill.operators.joins import join_skewed
 from mailmill.sources.scratch import Workspace, stage
 
 LINKS_PER_PART = 20_000
-STEPS_PER_CYCLE = 10
+STEPS_PER_CYCLE = 6
 
 
 class _Estimate(NamedTuple):
@@ -59,7 +59,7 @@ def _vertices(links: DataFrame, links_per_part: int) -> DataFrame:
 
 
 def _flows(links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
-    """The links by vertex number, with their shares. The parts of a large sender go to different tasks.
+    """One list of `(to, share)` per vertex and part. The parts of a large sender go to different tasks.
 
     Each vertex also gets a link to itself without a share, along which its state travels. A step
     thus uses the state only once, and a chain of steps is a linear plan.
@@ -69,7 +69,8 @@ def _flows(links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
     numbered = join_skewed(numbered, vertices.withColumnRenamed("address", "source"), ["source"], spread_by=["target"])
     part, share = F.pmod(F.hash("to"), F.col("n_parts")), damping * F.col("weight") / F.col("total")
     shares = numbered.select("vertex", part.alias("part"), "to", share.alias("share"))
-    return shares.union(vertices.select("vertex", F.lit(0), "vertex", F.lit(None)))
+    flows = shares.union(vertices.select("vertex", F.lit(0), "vertex", F.lit(None)))
+    return flows.groupBy("vertex", "part").agg(F.collect_list(F.struct("to", "share")).alias("flows"))
 
 
 def _push_residual(state: DataFrame, flows: DataFrame, step: int) -> DataFrame:
@@ -77,7 +78,8 @@ def _push_residual(state: DataFrame, flows: DataFrame, step: int) -> DataFrame:
     kept = (F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:])
     received = F.expr(f"coalesce(sum(share * r{step}), 0) AS r{step + 1}")
     parts = state.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-    return flows.join(parts, ["vertex", "part"]).groupBy(F.col("to").alias("vertex")).agg(*kept, received)
+    sent = flows.join(parts, ["vertex", "part"]).select(*state.columns[1:], F.inline("flows"))
+    return sent.groupBy(F.col("to").alias("vertex")).agg(*kept, received)
 
 
 def _extrapolate(history: DataFrame) -> _Estimate:
