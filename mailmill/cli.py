@@ -21,7 +21,7 @@ from mailmill.models.gazetteer import Gazetteer
 from mailmill.models.linear import LinearSpamModel
 from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
 from mailmill.models.persistence import load_model, save_model
-from mailmill.plans import analyses, chain, database, ingest, maintenance, training
+from mailmill.plans import analyses, catalog, chain, database, ingest, maintenance, training
 from mailmill.session import build_session
 from mailmill.sources.files import scan_labeled, scan_maildir
 from mailmill.sources.filesystem import SharedPath
@@ -188,6 +188,12 @@ def export(spark: SparkSession, store: str, url: str, properties_file: str | Non
     database.export_store(MailStore(spark, store), Database(spark, url, properties))
 
 
+@command
+def publish(spark: SparkSession, store: str, view: str = analyses.ENRICHED_VIEW, buckets: int | None = None):
+    """Put the enriched view in Spark's catalog, over copies of the tables that join without a shuffle."""
+    catalog.publish_bucketed(MailStore(spark, store), view, buckets)
+
+
 @command
 def sql(spark: SparkSession, store: str, question: str, output: str | None = None):
     """Answer Spark SQL over the store's tables and the view `enriched_emails`."""

@@ -1,6 +1,7 @@
 """The analyses of stored mail. Each has its own table, so they can run at different times."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from mailmill.models.inference import Classifier, Encoder, Tagger, detect_langua
 from mailmill.operators.entities import annotations_to_entities, explode_entities, pivot_entities
 from mailmill.operators.spam_reports import spam_ratio
 from mailmill.operators.views import enriched_emails, once, register_views, text_input
+from mailmill.sources.scratch import Workspace
 from mailmill.sources.store import MailStore
 from mailmill.sources.tables import Table
 
@@ -50,12 +52,15 @@ def add_embeddings(store: MailStore, encoder: Encoder) -> Table:
     return embeddings
 
 
-def _backfill(store: MailStore, table: Table, column: str, analyse) -> None:
+def _backfill(store: MailStore, table: Table, column: str, analyse: Callable[[DataFrame], DataFrame]) -> None:
     """Analyse only the emails without a value, and leave the table with one row per stored email."""
     emails = store.emails.read()
-    answered = once(table.read().where(F.col(column).isNotNull()))
-    fresh = analyse(text_input(emails).join(answered, "id", "left_anti"))
-    table.replace(answered.join(emails, "id", "left_semi").unionByName(fresh))
+    with Workspace(store.spark) as work:
+        # Staged, the gaps have a known size: when they are few, no body is shuffled to find them.
+        known = work.stage(enriched_emails(emails.select("id"), [table.read()]))
+        gaps = work.stage(known.where(F.col(column).isNull()).select("id"))
+        fresh = analyse(text_input(emails).join(gaps, "id", "left_semi"))
+        table.replace(known.dropna().unionByName(fresh))
 
 
 def backfill_spam_flags(store: MailStore, model: Classifier) -> None:

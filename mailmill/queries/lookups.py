@@ -1,5 +1,6 @@
 """Views of the stored mail, searches in it, and reports on its make-up."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailmill.models.language import OPENING_CHARS
 from mailmill.operators import archive_reports, views
 from mailmill.plans.analyses import publish_views
+from mailmill.plans.catalog import publish_bucketed
 from mailmill.queries import _sql_terms as sql
 from mailmill.queries._inputs import copy_of_store
 from mailmill.sources.archive import read_table, read_tables
@@ -59,6 +61,11 @@ LEFT JOIN {sql.LANGUAGE} USING (id) LEFT JOIN {sql.SPAM} USING (id) LEFT JOIN {s
 """
 
 
+def bucketed_email_view(spark: SparkSession, archive: str) -> DataFrame:
+    """The same view over copies of the tables bucketed by id, which its readers join without a shuffle."""
+    return publish_bucketed(copy_of_store(spark, archive), f"enriched_{uuid.uuid4().hex[:8]}")
+
+
 def emails_with_language(spark: SparkSession, archive: str) -> DataFrame:
     """The emails that have been through language detection, with their code."""
     emails, language = read_tables(spark, archive, "emails", "email_language")

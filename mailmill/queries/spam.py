@@ -1,15 +1,20 @@
 """Flagging spam with the deployed model, and reports on the flags."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmill import schemas
 from mailmill.models.inference import flag_spam
 from mailmill.operators import spam_reports
 from mailmill.operators.views import enriched_emails
-from mailmill.plans import analyses
+from mailmill.plans import analyses, database
 from mailmill.queries import _sql_terms as sql
 from mailmill.queries._inputs import copy_of_store, deployed_model, email_texts
 from mailmill.sources.archive import read_table, read_tables
+from mailmill.sources.jdbc import embedded_database
+from mailmill.sources.scratch import stage
 
 
 def add_spam_flag(spark: SparkSession, archive: str) -> DataFrame:
@@ -22,6 +27,14 @@ def add_spam_flag(spark: SparkSession, archive: str) -> DataFrame:
 DEPLOYED_FLAGS_SQL = f"SELECT id, score > 0 AS is_spam FROM {sql.SCORED_EMAILS}"
 
 
+def flag_spam_in_database(spark: SparkSession, archive: str) -> DataFrame:
+    """The same flags for mail that lives in a SQL database, read from it and written back to it."""
+    with embedded_database(spark) as db:
+        database.append_emails(db, read_table(spark, archive, "emails").select("id", "body"))
+        database.run_analysis(db, "email_spam", partial(flag_spam, model=deployed_model(spark, archive)))
+        return stage(db.read_table("email_spam", schemas.EMAIL_SPAM))
+
+
 def backfill_spam_flags(spark: SparkSession, archive: str) -> DataFrame:
     """The spam table after flagging only the emails without a verdict, with each flag's origin."""
     store = copy_of_store(spark, archive)

@@ -95,6 +95,11 @@ def test_reshaping_annotations_needs_no_shuffle(spark, archive):
     assert "Exchange" not in plan_of(entities.pivot_entity_annotations(spark, archive))
 
 
+def test_the_bucketed_view_joins_without_a_shuffle(spark, archive, as_if_huge):
+    plan = plan_of(lookups.bucketed_email_view(spark, archive))
+    assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+
+
 def test_parsing_takes_one_trip_to_python(spark, archive):
     plan = plan_of(raw_mail.parse_mime_bodies(spark, archive))
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
