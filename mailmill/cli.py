@@ -190,7 +190,7 @@ def export(spark: SparkSession, store: str, url: str, properties_file: str | Non
 
 @command
 def publish(spark: SparkSession, store: str, view: str = analyses.ENRICHED_VIEW, buckets: int | None = None):
-    """Put the enriched view in Spark's catalog, over copies of the tables that join without a shuffle."""
+    """Put the enriched view in the cluster's metastore, over table copies that join without a shuffle."""
     catalog.publish_bucketed(MailStore(spark, store), view, buckets)
 
 
@@ -206,10 +206,17 @@ def query(spark: SparkSession, name: str, archive: str, output: str | None = Non
     """Run one of the ready-made queries in `mailmill.queries` over an exported archive."""
     known = ready_made_queries()
     if name not in known:
-        raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(known))}")
+        raise SystemExit(f"unknown query {name!r}; choose from those that list-queries names")
     return _shown_or_written(known[name](spark, archive), output)
 
 
+@command
+def list_queries(spark: SparkSession):
+    """Name the ready-made queries, with what each returns."""
+    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in ready_made_queries().items()}
+    return "\n".join(f"{name:33}{summary}" for name, summary in summaries.items())
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     names = (module.name for module in pkgutil.iter_modules(queries.__path__) if not module.name.startswith("_"))
     return {

@@ -54,6 +54,7 @@ def running(df: DataFrame, order: Sequence[str | Column], **aggregates: Callable
         return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
 
     totals = ranged.groupBy("_range").agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+    # This window sees one row per partition.
     carried = totals.withColumns(over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
     # What the earlier ranges amount to enters each range as an extra first row.
     rows = ranged.withColumn("_is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)

@@ -32,9 +32,9 @@ def ingest_directory(store: MailStore, source: str) -> FileCounts:
 
 
 def ingest_files(store: MailStore, files: DataFrame, label: str = "") -> FileCounts:
-    """Load the `(filepath, content)` rows whose path isn't stored yet."""
+    """Load the `(filepath, content)` rows whose path isn't stored yet, once per path."""
     new = _not_stored(only_mail(files.select("filepath", "content")), store)
-    return _load(store, new.repartitionByRange("filepath"), label)
+    return _load(store, new.repartitionByRange("filepath").dropDuplicates(["filepath"]), label)
 
 
 def _not_stored(files: DataFrame, store: MailStore) -> DataFrame:

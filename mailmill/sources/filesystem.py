@@ -32,7 +32,11 @@ class SharedPath:
         """The entries of a folder; none when it doesn't exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # One string crosses from the JVM, however many entries a long-running stream has left.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -68,7 +68,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The subfolders from before the last replacement. Only frames read earlier still need them."""
         last = next((version for version in self._versions.committed() if version.kind == "replace"), None)
-        return [f"{self.folder}/{old.name}" for old in self._versions.listed() if last and old.number < last.number]
+        return [f"{self.folder}/{old.name}" for old in self._versions.present() if last and old.number < last.number]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those of an earlier list of `parts`."""
@@ -107,4 +107,4 @@ class Table:
 
     def has_written(self, label: str) -> bool:
         """Whether any finished write carried this label."""
-        return next(self._versions.committed(label), None) is not None
+        return any(version.label == label for version in self._versions.committed())

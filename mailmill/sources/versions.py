@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from mailmill.sources.filesystem import SharedPath
 
-_NAME = re.compile(r"(\d+)-([a-z]+)(?:-([\w.-]+))?")
-_MARKER = "_COMMITTED"
+_NAME = re.compile(r"(\d+)-([a-z]+)(?:-([\w-]+))?")
+_MARKER = ".committed"
 
 
 class Version(NamedTuple):
@@ -18,36 +18,38 @@ class Version(NamedTuple):
     name: str
 
 
+def _newest_first(names: list[str]) -> list[Version]:
+    matches = filter(None, map(_NAME.fullmatch, names))
+    return sorted((Version(int(match[1]), match[2], match[3] or "", match[0]) for match in matches), reverse=True)
+
+
 class Versions:
     """The subfolders `<number>-<kind>[-<label>]` of a folder that has one writer at a time.
 
-    A subfolder counts once it holds the marker file, which is written last. What a stopped run left
-    behind is never read and never reused.
+    A subfolder counts once the empty file `<its name>.committed` lies beside it, which is written
+    last. What a stopped run left behind is never read and never reused.
     """
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
 
-    def listed(self) -> list[Version]:
-        """Every version, finished or not, newest first."""
-        matches = filter(None, map(_NAME.fullmatch, self.folder.names()))
-        return sorted((Version(int(m[1]), m[2], m[3] or "", m[0]) for m in matches), reverse=True)
+    def present(self) -> list[Version]:
+        """The versions that have a subfolder, finished or not, newest first."""
+        return _newest_first(self.folder.names())
 
-    def committed(self, label: str | None = None) -> Iterator[Version]:
-        """The finished versions, or those with one label, newest first."""
-        for version in self.listed():
-            if label in (None, version.label) and (self.folder / f"{version.name}/{_MARKER}").exists():
-                yield version
+    def committed(self) -> list[Version]:
+        """The finished versions, newest first."""
+        return _newest_first([name.removesuffix(_MARKER) for name in self.folder.names() if name.endswith(_MARKER)])
 
     def latest(self) -> Version | None:
-        return next(self.committed(), None)
+        return next(iter(self.committed()), None)
 
     @contextmanager
     def writing(self, kind: str, label: str = "") -> Iterator[SharedPath]:
         """Yield the path of the next version, and commit it if the block ends without an error."""
-        number = max((version.number for version in self.listed()), default=0) + 1
+        number = max((version.number for version in self.present()), default=0) + 1
         name = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         yield self.folder / name
-        (self.folder / f"{name}/{_MARKER}").touch()
+        (self.folder / f"{name}{_MARKER}").touch()

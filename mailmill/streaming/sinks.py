@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mailmill.operators.partitioning import estimated_bytes
 from mailmill.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -44,9 +45,11 @@ class RunningTable:
 
     A subclass declares its `SCHEMA` and a `merge` that combines the rows that belong together, with
     the same result in any order and in any number of steps. A batch then costs only its own size:
-    its share is appended and merged on reading, and every `fold_after` batches the parts are folded
-    into one. No state is held by executors, so no watermark is needed and mail of any age still
-    finds its row.
+    its share is appended, and merged on reading. No state is held by executors, so no watermark is
+    needed and mail of any age still finds its row.
+
+    After `fold_after` batches the parts are folded into one, but only once the newer ones amount to
+    a tenth of the oldest, so a large table isn't rewritten for the sake of a few rows.
     """
 
     SCHEMA: StructType
@@ -59,10 +62,16 @@ class RunningTable:
         raise NotImplementedError
 
     def add(self, rows: DataFrame, label: str) -> None:
-        if len(self.table.parts()) < self._fold_after:
-            self.table.append(self.merge(rows), label)
-        else:
+        if self._is_time_to_fold():
             self.table.replace(self.merge(self.table.read().unionByName(rows)), label)
+        else:
+            self.table.append(self.merge(rows), label)
+
+    def _is_time_to_fold(self) -> bool:
+        parts = self.table.parts()
+        if not parts or len(parts) % self._fold_after:
+            return False
+        return 10 * estimated_bytes(self.table.read(parts[:-1])) >= estimated_bytes(self.table.read(parts[-1:]))
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

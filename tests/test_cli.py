@@ -42,6 +42,7 @@ def test_a_ready_made_query_is_shown_or_written(spark, run, archive, tmp_path):
     assert "n_unknown" in run("query", name="spam_ratio", archive=archive)
     run("query", name="language_counts", archive=archive, output=tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["position", "lang", "n_emails"]
+    assert "spam_ratio  " in run("list-queries")
     with pytest.raises(SystemExit, match="choose from"):
         run("query", name="typo", archive=archive)
 

@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from mailmill import schemas
@@ -54,6 +56,20 @@ def test_a_restart_neither_loses_nor_repeats_a_file(spark, store):
     assert ids(store) == IDS and store.quarantine.read().count() == 1
 
 
+def test_a_file_delivered_twice_in_one_batch_is_loaded_once(spark, store, either_size):
+    files = files_frame(spark, FILES)
+    ingest.ingest_files(store, files.union(files))
+    assert ids(store) == IDS
+
+
+def test_dates_centuries_off_are_stored_as_they_are(spark, store):
+    dates = {"1": "2 Jan 124 10:00", "2": "10 Oct 1582 10:00", "3": "30 Dec 9999 10:00"}
+    ingest.ingest_files(store, files_frame(spark, {path: message(Date=date) for path, date in dates.items()}))
+    found = mapping(store.emails.read().selectExpr("id", "unix_seconds(sent_at) AS second"), "id", "second")
+    days = {1: (124, 1, 2), 2: (1582, 10, 10), 3: (9999, 12, 30)}
+    assert found == {n: datetime(*day, 10, tzinfo=UTC).timestamp() for n, day in days.items()}
+
+
 def test_an_empty_or_missing_directory_loads_nothing(store, tmp_path):
     assert ingest.ingest_directory(store, str(tmp_path / "missing")) == (0, 0)
 

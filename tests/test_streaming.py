@@ -72,7 +72,7 @@ def model(spark, odd_archive):
     return LinearSpamModel(read_table(spark, odd_archive, "spam_weights"), "deployed_weight")
 
 
-@pytest.fixture(params=[1, 32], ids=["folding", "appending"])
+@pytest.fixture(params=[2, 32], ids=["folding", "appending"])
 def live(request, spark, tmp_path):
     return lambda kind: kind(spark, str(tmp_path / "table"), fold_after=request.param)
 
@@ -157,6 +157,23 @@ def test_first_deliveries(spark, feed, live, archive):
     assert_same_rows(streams.stream_first_deliveries(spark, archive), expected)
 
 
+def test_a_table_is_folded_only_when_the_new_parts_are_worth_it(spark, tmp_path):
+    counts = live_tables.EntityCounts(spark, str(tmp_path), fold_after=2)
+    n_parts = []
+    for batch, size in enumerate([50_000, 1, 1, 50_000, 1]):
+        names = spark.range(size).selectExpr("'PER'", "string(id)", "1L", "1L", "id").toDF(*counts.SCHEMA.names)
+        counts.add(names, f"batch-{batch}")
+        n_parts.append(len(counts.table.parts()))
+    assert n_parts == [1, 2, 3, 4, 1]
+    assert tuples(counts.read().where("chunk IN ('0', '1')").select("n_emails")) == [(2,), (5,)]
+
+
+def test_a_table_that_is_a_folder_of_files_streams_too(spark, tmp_path, odd_archive):
+    read_table(spark, odd_archive, "emails").repartition(3).write.parquet(str(tmp_path / "emails.parquet"))
+    whole, in_parts = (streams.stream_sender_bursts(spark, archive) for archive in (odd_archive, str(tmp_path)))
+    assert tuples(in_parts) == tuples(whole)
+
+
 def test_a_query_with_an_interval_keeps_running(spark, tmp_path, feed, model):
     emails, flags = feed("emails"), Table(spark, str(tmp_path / "flags"), schemas.EMAIL_SPAM)
     query = mail.stream_spam_flags(emails.stream, flags, model, every="100 milliseconds")
