@@ -11,6 +11,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from mailmill import queries, schemas
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
 from mailmill.models.linear import LinearSpamModel
+from mailmill.models.neural import NeuralClassifier, Training
 from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
 from mailmill.models.persistence import load_model, save_model
 from mailmill.plans import analyses, catalog, chain, database, ingest, maintenance, training
@@ -52,7 +54,7 @@ def create_store(spark: SparkSession, store: str, base: str | None = None):
 @command
 def load(spark: SparkSession, store: str, source: str):
     """Load the new files of a mail directory; those without a sender go to the quarantine table."""
-    return ingest.ingest_directory(MailStore(spark, store), source)
+    ingest.ingest_directory(MailStore(spark, store), source)
 
 
 @command
@@ -85,7 +87,7 @@ def add_entities(spark: SparkSession, store: str, model: str):
 def add_spam_flags(spark: SparkSession, store: str, model: str, missing_only: bool = False):
     """Flag the stored emails with a saved spam model."""
     job = analyses.backfill_spam_flags if missing_only else analyses.add_spam_flags
-    return job(MailStore(spark, store), load_model(spark, model))
+    job(MailStore(spark, store), load_model(spark, model))
 
 
 @command
@@ -122,35 +124,47 @@ def import_word_vectors(spark: SparkSession, table: str, model: str):
 
 
 @command
-def train_spam(spark: SparkSession, ham: str, spam: str, vectors: str, baseline: str, model: str):
+def train_spam(
+    spark: SparkSession,
+    ham: str,
+    spam: str,
+    vectors: str,
+    baseline: str,
+    model: str,
+    batch_size: int = Training.batch_size,
+    epochs: int = Training.epochs,
+    learning_rate: float = Training.learning_rate,
+    dropout: float = Training.dropout,
+):
     """Train the neural spam model on two folders of texts, and compare it with a saved baseline."""
-    encoder, old = load_model(spark, vectors), load_model(spark, baseline)
-    return training.train_spam_classifier(spark, ham, spam, model, encoder, old)
+    settings = Training(batch_size, epochs, learning_rate, dropout)
+    learner = partial(NeuralClassifier.fit, encoder=load_model(spark, vectors), training=settings)
+    return training.train_spam_classifier(spark, ham, spam, model, learner, load_model(spark, baseline))
 
 
 @command
 def deploy_spam(spark: SparkSession, store: str, ham: str, spam: str, model: str):
     """Train a word-based spam model, unless one is saved there, and flag the stored emails with it."""
     corpus = stage(scan_labeled(spark, {"ham": ham, "spam": spam}))
-    return training.train_and_deploy(MailStore(spark, store), corpus, model).report
+    training.train_and_deploy(MailStore(spark, store), corpus, model)
 
 
 @command
 def retrain_spam(spark: SparkSession, store: str, model: str):
     """Train a spam model on the store's own flags."""
-    return training.retrain_from_flags(MailStore(spark, store), model).report
+    training.retrain_from_flags(MailStore(spark, store), model)
 
 
 @command
 def train_language(spark: SparkSession, samples: str, model: str):
     """Train a language detector on a Parquet table of (sample_id, lang, text) rows."""
-    return training.train_language_detector(spark.read.schema(schemas.LANGUAGE_SAMPLES).parquet(samples), model).report
+    training.train_language_detector(spark.read.schema(schemas.LANGUAGE_SAMPLES).parquet(samples), model)
 
 
 @command
 def train_tagger(spark: SparkSession, store: str, model: str):
     """Train an entity tagger on the store's own entities."""
-    return training.train_entity_tagger(MailStore(spark, store), model).report
+    training.train_entity_tagger(MailStore(spark, store), model)
 
 
 @command

@@ -4,8 +4,8 @@ A model is a shared folder with `model.onnx`, `tokenizer.json` and, for taggers
 `config.json` with `id2label`. Executors need the optional `onnxruntime` and `tokenizers` packages.
 """
 
+import hashlib
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,9 +65,11 @@ def _pooled(pieces: list[tuple]) -> np.ndarray:
 
 
 def onnx_tagger(spark: SparkSession, path: str, max_tokens: int = 512, **options) -> PretrainedTagger:
-    """A token classifier; a word gets the tag of its first token. The path is its identity."""
+    """A token classifier; a word gets the tag of its first token."""
     folder = SharedPath(spark, path)
     uri, labels = folder.uri(), _labels(folder)
+    edition = repr((uri, (folder / "model.onnx").modified_millis(), max_tokens, sorted(options.items())))
+    options.setdefault("identity", f"onnx-{hashlib.sha256(edition.encode()).hexdigest()[:16]}")
 
     def load():
         session = _Session(uri, max_tokens)
@@ -82,7 +84,7 @@ def onnx_tagger(spark: SparkSession, path: str, max_tokens: int = 512, **options
 
         return tag
 
-    return PretrainedTagger(load, **{"identity": "onnx" + re.sub(r"\W+", "-", uri)[-120:], **options})
+    return PretrainedTagger(load, **options)
 
 
 def onnx_encoder(spark: SparkSession, path: str, max_tokens: int = 512, **options) -> PretrainedEncoder:

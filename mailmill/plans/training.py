@@ -2,19 +2,16 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_letter, has_token
-from mailmill.models.embedding import WordVectors
 from mailmill.models.inference import Classifier
 from mailmill.models.labels import TooFewLabelsError
 from mailmill.models.language import OPENING_CHARS, LanguageDetector
 from mailmill.models.naive_bayes import NaiveBayes
-from mailmill.models.neural import NeuralClassifier, Training
 from mailmill.models.persistence import has_model, load_model, save_model
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
@@ -39,12 +36,17 @@ class Trained(NamedTuple):
     report: list[Row]
 
 
-def _fitted(learner: Learner, examples: DataFrame) -> Classifier:
-    try:
-        return learner(examples)
-    except TooFewLabelsError as error:
-        log.warning("%s; the model will give every text the same answer", error)
-        return NaiveBayes.fit(examples)
+def lenient(learner: Learner) -> Learner:
+    """A learner that doesn't fail on texts of one label only, but always answers with that label."""
+
+    def fit(examples: DataFrame) -> Classifier:
+        try:
+            return learner(examples)
+        except TooFewLabelsError as error:
+            log.warning("%s; the model will give every text the same answer", error)
+            return NaiveBayes.fit(examples)
+
+    return fit
 
 
 def _saved(spark: SparkSession, model, path: str):
@@ -68,24 +70,16 @@ def _evaluated(model: Classifier, test: DataFrame) -> Trained:
 def train_classifier(examples: DataFrame, learner: Learner, model_path: str, key: str = "text") -> Trained:
     """Fit `learner` on labelled texts and report recall per label. Equal keys share a side."""
     train, test = split_train_test(examples, key)
-    return _evaluated(_saved(examples.sparkSession, _fitted(learner, train), model_path), test)
+    return _evaluated(_saved(examples.sparkSession, learner(train), model_path), test)
 
 
 def train_spam_classifier(
-    spark: SparkSession,
-    ham_folder: str,
-    spam_folder: str,
-    model_path: str,
-    encoder: WordVectors,
-    baseline: Classifier,
-    training: Training = Training(),
+    spark: SparkSession, ham_folder: str, spam_folder: str, model_path: str, learner: Learner, baseline: Classifier
 ) -> DataFrame:
-    """Train the neural spam model on two folders of texts; return its recall beside the baseline's."""
+    """Train a spam model on two folders of texts; return its recall per label beside the baseline's."""
     with Workspace(spark) as work:
         train, test = split_train_test(work.stage(scan_labeled(spark, {"ham": ham_folder, "spam": spam_folder})))
-        learner = partial(NeuralClassifier.fit, encoder=encoder, training=training)
-        model = _saved(spark, _fitted(learner, train), model_path)
-        return stage(compare_models(test, baseline, model))
+        return stage(compare_models(test, baseline, _saved(spark, learner(train), model_path)))
 
 
 def train_and_deploy(
@@ -94,7 +88,7 @@ def train_and_deploy(
     """Train a spam model unless one is saved at `model_path`, and flag all stored mail with it."""
     train, test = split_train_test(corpus)
     if not has_model(store.spark, model_path):
-        save_model(store.spark, _fitted(learner, train), model_path)
+        save_model(store.spark, learner(train), model_path)
     trained = _evaluated(load_model(store.spark, model_path), test)
     add_spam_flags(store, trained.model)
     return trained

@@ -1,12 +1,16 @@
 """Training spam models and comparing them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.models.labels import TooFewLabelsError
 from mailmill.models.logistic import EmbeddingLogistic
 from mailmill.models.naive_bayes import NaiveBayes
+from mailmill.models.neural import NeuralClassifier
 from mailmill.models.persistence import load_model, save_model
+from mailmill.models.tfidf import TfidfBayes
 from mailmill.operators import evaluation
 from mailmill.operators.partitioning import spread
 from mailmill.plans import training
@@ -23,6 +27,8 @@ from mailmill.sources.archive import read_table
 from mailmill.sources.files import scan_labeled
 from mailmill.sources.scratch import scratch_path
 
+_WORD_LEARNER = training.lenient(TfidfBayes.fit)
+
 _TRAINING_FILES = f"(SELECT * FROM spam_corpus WHERE {sql.bucket('text')} < 80)"
 _HELD_OUT_FILES = f"(SELECT * FROM spam_corpus WHERE {sql.bucket('text')} >= 80)"
 
@@ -161,8 +167,9 @@ FROM (SELECT DISTINCT threshold,
 def train_spam_classifier(spark: SparkSession, archive: str) -> DataFrame:
     """Recall per label of a neural model trained on the ham and spam folders, beside the baseline's."""
     folders, model_path = unpack_corpus(spark, archive), scratch_path(spark, "model")
-    encoder, baseline = word_vectors(spark, archive), baseline_model(spark, archive)
-    return training.train_spam_classifier(spark, folders["ham"], folders["spam"], model_path, encoder, baseline)
+    learner = training.lenient(partial(NeuralClassifier.fit, encoder=word_vectors(spark, archive)))
+    baseline = baseline_model(spark, archive)
+    return training.train_spam_classifier(spark, folders["ham"], folders["spam"], model_path, learner, baseline)
 
 
 def train_spam_logistic(spark: SparkSession, archive: str) -> DataFrame:
@@ -178,12 +185,13 @@ def train_spam_logistic(spark: SparkSession, archive: str) -> DataFrame:
 def train_and_deploy_spam_model(spark: SparkSession, archive: str) -> DataFrame:
     """The spam table after flagging all mail with a model trained on the corpus, saved and loaded."""
     store = copy_of_store(spark, archive)
-    training.train_and_deploy(store, _corpus(spark, archive), scratch_path(spark, "model"))
+    training.train_and_deploy(store, _corpus(spark, archive), scratch_path(spark, "model"), _WORD_LEARNER)
     return store.spam.read()
 
 
 def retrain_spam_from_flags(spark: SparkSession, archive: str) -> DataFrame:
     """Held-out emails' stored flags beside those of a model trained on the other emails' flags."""
-    held_out = training.retrain_from_flags(copy_of_store(spark, archive), scratch_path(spark, "model")).held_out
+    store = copy_of_store(spark, archive)
+    held_out = training.retrain_from_flags(store, scratch_path(spark, "model"), _WORD_LEARNER).held_out
     stored_flag, prediction = (F.col(name).eqNullSafe("spam") for name in ("label", "prediction"))
     return held_out.select("id", stored_flag.alias("stored_flag"), prediction.alias("prediction"))

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.paths import is_hidden
+from mailmill.schemas import SPAM_CORPUS
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.scratch import stage
+from mailmill.sources.tables import empty_frame
 
 ENTRIES_PER_WALK = 50_000
 BYTES_PER_TASK = 256 << 20
@@ -41,7 +43,8 @@ def _walk(uri: str, start: str, max_entries: int) -> Iterator[pa.RecordBatch]:
     pending, files, n_seen = deque([start]), [], 0
     while pending and n_seen < max_entries:
         folder = pending.popleft()
-        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder), allow_not_found=True)):
+        # A folder may be deleted during the walk, but a root that this executor cannot see is an error.
+        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder), allow_not_found=bool(folder))):
             n_seen += 1
             path = posixpath.join(folder, entry.base_name)
             if entry.type == fs.FileType.Directory:
@@ -56,9 +59,9 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
     """`(filepath, n_bytes)` of every non-empty, non-hidden file under `root`, at any depth.
 
     Paths are relative to `root`. A task walks only so far and hands the folders it didn't reach to
-    the next pass, so one huge mailbox is listed by many tasks. A missing root has no files.
+    the next pass, so one huge mailbox is listed by many tasks.
     """
-    uri = SharedPath(spark, root).uri()
+    uri = SharedPath(spark, root).require().uri()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +141,7 @@ def scan_maildir(spark: SparkSession, root: str) -> DataFrame:
 def scan_labeled(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """One corpus `(filepath, label, text)` from a folder of whole UTF-8 texts per label.
 
-    Each path starts with its label. Equal texts stay separate rows.
+    Each path starts with its label. Equal texts stay separate rows, and a missing folder adds none.
     """
     corpora = (
         scan_maildir(spark, folder).select(
@@ -147,5 +150,6 @@ def scan_labeled(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
             F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
         )
         for label, folder in folders.items()
+        if SharedPath(spark, folder).exists()
     )
-    return reduce(DataFrame.unionByName, corpora)
+    return reduce(DataFrame.unionByName, corpora, empty_frame(spark, SPAM_CORPUS))

@@ -28,6 +28,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def require(self) -> "SharedPath":
+        """This path, for inputs whose absence is a mistake and must not pass for an empty input."""
+        if not self.exists():
+            raise FileNotFoundError(str(self))
+        return self
+
+    def modified_millis(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The entries of a folder; none when it doesn't exist."""
         if not self.exists():

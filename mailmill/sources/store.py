@@ -46,9 +46,9 @@ class MailStore:
         With `base`, a new table starts as a copy-on-write view of `<base>/<name>.parquet` where that
         exists, so an archive of any size is taken over at once and never changed.
         """
+        offered = SharedPath(self.spark, base).require().names() if base else []
         for name, table in self.tables.items():
-            source = f"{base}/{name}.parquet"
-            table.create(source if base and SharedPath(self.spark, source).exists() else None)
+            table.create(f"{base}/{name}.parquet" if f"{name}.parquet" in offered else None)
         return self
 
     def last_id(self) -> int:

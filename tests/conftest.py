@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     # The second number lets a task be tried again, as on a cluster.
     session = build_session("local[8,2]", settings)

@@ -1,18 +1,20 @@
 import pytest
 
 from mailmill import cli
+from mailmill.models.labels import TooFewLabelsError
 from mailmill.sources.store import MailStore
-from tests.support import message, tuples, write_tree
+from tests.support import message, stored, tuples, write_tree
 
 
 @pytest.fixture
-def run(spark, monkeypatch, capsys):
+def run(spark, monkeypatch, capsys, caplog):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
     def run_command(name: str, /, **options) -> str:
         flags = ((f"--{option.replace('_', '-')}", str(value)) for option, value in options.items())
+        caplog.clear()
         cli.main([name, *(part for flag, value in flags for part in ([flag] if value == "True" else [flag, value]))])
-        return capsys.readouterr().out
+        return capsys.readouterr().out + caplog.text
 
     return run_command
 
@@ -29,7 +31,7 @@ def test_from_files_and_model_tables_to_an_answer(spark, run, archive, tmp_path)
     assert "en|[Tessivane Works]" in answer
 
     write_tree(tmp_path / "mail", {"a/3": message()})
-    assert "accepted=1" in run("load", store=store, source=source)
+    assert "accepted 1 files" in run("load", store=store, source=source)
     run("add-spam-flags", store=store, model=spam, missing_only=True)
     run("add-embeddings", store=store, model=vectors)
     assert tuples(MailStore(spark, str(store)).spam.read().select("id")) == [(1,), (2,)]
@@ -38,6 +40,20 @@ def test_from_files_and_model_tables_to_an_answer(spark, run, archive, tmp_path)
     assert "emails_by_month" in run("compact", store=store, file_bytes=1000)
 
 
+def test_training_from_folders_and_from_the_store(spark, run, archive, tmp_path):
+    store, baseline, vectors, model = (tmp_path / name for name in ("store", "baseline", "vectors", "model"))
+    corpus = {row["filepath"]: row["text"].encode() for row in stored(archive, "spam_corpus")}
+    folders = {label: f"{write_tree(tmp_path, corpus)}/{label}" for label in ("ham", "spam")}
+    run("import-spam-weights", table=f"{archive}/spam_weights.parquet", column="baseline_weight", model=baseline)
+    run("import-word-vectors", table=f"{archive}/token_vectors.parquet", model=vectors)
+    assert "ratio_new" in run("train-spam", **folders, vectors=vectors, baseline=baseline, model=model, epochs=2)
+    run("create-store", store=store, base=archive)
+    assert "as spam" in run("deploy-spam", store=store, **folders, model=model)
+    assert "removed" in run("remove-reloads", store=store)
+    with pytest.raises(TooFewLabelsError):
+        run("deploy-spam", store=store, ham=folders["ham"], spam=tmp_path / "typo", model=tmp_path / "other")
+
+
 def test_a_ready_made_query_is_shown_or_written(spark, run, archive, tmp_path):
     assert "n_unknown" in run("query", name="spam_ratio", archive=archive)
     run("query", name="language_counts", archive=archive, output=tmp_path / "out")

@@ -70,8 +70,11 @@ def test_dates_centuries_off_are_stored_as_they_are(spark, store):
     assert found == {n: datetime(*day, 10, tzinfo=UTC).timestamp() for n, day in days.items()}
 
 
-def test_an_empty_or_missing_directory_loads_nothing(store, tmp_path):
-    assert ingest.ingest_directory(store, str(tmp_path / "missing")) == (0, 0)
+def test_an_empty_directory_loads_nothing_and_a_missing_one_is_an_error(store, tmp_path):
+    (tmp_path / "empty").mkdir()
+    assert ingest.ingest_directory(store, str(tmp_path / "empty")) == (0, 0)
+    with pytest.raises(FileNotFoundError):
+        ingest.ingest_directory(store, str(tmp_path / "missing"))
 
 
 @pytest.mark.parametrize("stop_at", [None, "email_spam", "emails"])

@@ -2,6 +2,8 @@
 
 import os
 import random
+import threading
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from mailmill.operators.joins import Lookup, join_skewed
 from mailmill.operators.ordering import number_rows, running
 from mailmill.operators.partitioning import rebalance, spread
-from mailmill.queries import embeddings, entities, lookups, raw_mail, spam
+from mailmill.queries import conversations, embeddings, entities, loading, lookups, raw_mail, spam
 from mailmill.sources.scratch import stage
 from tests.support import frame, mapping, plan_of, tuples
 
@@ -61,6 +63,31 @@ def test_numbers_stay_consecutive_when_tasks_are_retried(spark, as_if_huge):
     assert mapping(numbered, "key", "n") == {n: n for n in range(2000)}
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Keep making Spark forget where its shuffle files are, as it does when an executor dies."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose():
+        while not done.wait(random.uniform(0.1, 0.6)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
+@pytest.mark.parametrize("query", [loading.append_new_mail, conversations.subject_threads])
+def test_results_are_the_same_when_executors_are_lost(spark, archive, as_if_huge, query):
+    expected = tuples(query(spark, archive))
+    with losing_shuffle_output(spark):
+        assert tuples(query(spark, archive)) == expected
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = stage(spark.range(100, numPartitions=1)), spark.range(10**12)
     assert largest_share(spread(small, "id")) < 0.5
