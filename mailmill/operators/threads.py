@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailmill.functions.addresses import address_of, addresses_in
+from mailmill.functions.arrays import bind
 from mailmill.functions.dates import SECONDS_PER_DAY
+from mailmill.functions.hashing import digest
 from mailmill.functions.text import base_subject, is_reply
 from mailmill.operators.ordering import number_rows, running
 
@@ -14,6 +16,11 @@ ROWS_PER_RUN = 10_000
 _MICROS = 1_000_000
 
 
+def _topic() -> Column:
+    """A short key for the base subject, however long that is; null when it is empty."""
+    return bind(base_subject(F.col("subject")), lambda base: F.when(base != "", digest(base)))
+
+
 def _time_slice(instant: str, seconds: int) -> Column:
     """Two instants of one slice are less than `seconds` apart."""
     return F.floor(F.unix_seconds(instant) / seconds)
@@ -36,12 +43,11 @@ def subject_threads(
     then see a subject's runs, never its emails, however many share the subject or even the instant.
     An email without a date or subject is a thread of its own.
     """
-    mail = emails.select("id", "sent_at", base_subject(F.col("subject")).alias("subject"))
-    ranked = number_rows(mail, ["subject", "sent_at", "id"], "rank")
-    can_thread = F.coalesce((F.col("subject") != "") & F.col("sent_at").isNotNull(), F.lit(False))
+    ranked = number_rows(emails.select("id", "sent_at", _topic().alias("topic")), ["topic", "sent_at", "id"], "rank")
+    can_thread = F.col("topic").isNotNull() & F.col("sent_at").isNotNull()
     alone = ranked.where(~can_thread).select("id", F.col("id"), F.lit(1), F.lit(1))
 
-    run = ["subject", "slice", "block"]
+    run = ["topic", "slice", "block"]
     members = ranked.where(can_thread).withColumns(
         {"slice": _time_slice("sent_at", gap_seconds), "block": F.floor(F.col("rank") / rows_per_run)}
     )
@@ -52,8 +58,8 @@ def subject_threads(
         F.min("sent_at").alias("start"),
         F.max("sent_at").alias("end"),
     )
-    thread = Window.partitionBy("subject", "session")
-    threads = _number_sessions(runs, "subject", "start", "end", "first_rank", gap_seconds).select(
+    thread = Window.partitionBy("topic", "session")
+    threads = _number_sessions(runs, "topic", "start", "end", "first_rank", gap_seconds).select(
         *run,
         F.min_by("first_id", "first_rank").over(thread).alias("thread_id"),
         F.min("first_rank").over(thread).alias("thread_rank"),
@@ -76,10 +82,10 @@ def reply_times(emails: DataFrame) -> DataFrame:
         lambda address: F.struct(address.alias("address"), F.lit(False).alias("is_sent")),
     )
     roles = F.when(is_reply(F.col("subject")), F.array_append(asked, sent)).otherwise(F.array(sent))
-    mail = emails.withColumns({"topic": base_subject(F.col("subject")), "time": F.unix_micros("sent_at")})
+    mail = emails.withColumns({"topic": _topic(), "time": F.unix_micros("sent_at")})
     events = mail.select("id", "topic", "time", F.inline(roles))
 
-    can_be_answered = F.col("address").isNotNull() & (F.col("topic") != "") & F.col("time").isNotNull()
+    can_be_answered = F.col("address").isNotNull() & F.col("topic").isNotNull() & F.col("time").isNotNull()
     # Of several emails at one instant the smallest id must be the greatest; inverting cannot overflow.
     offer = F.struct("topic", "address", "time", F.bitwise_not("id").alias("inverted_id"))
     events = events.withColumn("parent", F.when(F.col("is_sent") & can_be_answered, offer))

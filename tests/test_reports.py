@@ -38,6 +38,16 @@ def test_a_reply_takes_the_latest_earlier_email_of_any_addressee(spark):
     assert tuples(threads.reply_times(emails)) == [(5, 2, 2), (6, None, None)]
 
 
+def test_a_long_subject_is_not_copied_for_each_addressee(spark):
+    subject, everyone = "x" * 1_000_000, [f"p{n}@x" for n in range(50_000)]
+    emails = emails_frame(
+        spark,
+        {"subject": subject, "sender": "p7@x", "sent_at": after(0)},
+        {"subject": f"Re: {subject}", "sent_at": after(1), "to_addrs": everyone},
+    )
+    assert tuples(threads.reply_times(emails)) == [(2, 1, 1)]
+
+
 def test_links_of_long_lists_count_in_full(spark, odd_archive):
     table = read_table(spark, odd_archive, "email_entities")
     assert_same_rows(entities.entity_cooccurrence(table, block=2), records(entities.entity_cooccurrence(table)))
