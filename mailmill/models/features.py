@@ -26,9 +26,17 @@ PREPARATIONS: dict[str, Callable[[Column], Column]] = {
 
 
 def key_columns(texts: DataFrame) -> list[str]:
+    """The columns that identify a text and pass through a model: all but `text`."""
     return [name for name in texts.columns if name != "text"]
 
 
+def assemble_documents(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `tokens` and their counts, as the word-based models see it."""
+    keys = key_columns(texts)
+    documents = spread(texts, *keys).select(*keys, tokens(F.coalesce("text", F.lit(""))).alias("tokens"))
+    return documents.withColumns({"n_tokens": F.size("tokens"), "n_distinct": F.size(F.array_distinct("tokens"))})
+
+
 def token_rows(texts: DataFrame, preparation: str = "tokens", distinct: bool = True) -> DataFrame:
     """One row per text and `token`; a text without any keeps one row, with null."""
     keys = key_columns(texts)

@@ -41,7 +41,9 @@ class _Session:
 
     def run(self, windows: list[list[str]]) -> Iterator[list[tuple]]:
         """Per window, its `(encoding, output)` pieces: several if it has more tokens than fit at once."""
-        groups = [[first, *first.overflowing] for first in self._tokenizer.encode_batch(windows, is_pretokenized=True)]
+        # One at a time, because a batch would start a thread per core in every task.
+        encoded = (self._tokenizer.encode(window, is_pretokenized=True) for window in windows)
+        groups = [[first, *first.overflowing] for first in encoded]
         pieces = [piece for group in groups for piece in group]
         shape = (len(pieces), max(1, *map(len, pieces)))
         ids, mask = np.full(shape, self._padding_id, np.int64), np.zeros(shape, np.int64)

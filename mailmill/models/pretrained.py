@@ -30,23 +30,25 @@ class _WindowedModel:
     batch_size: int = 32
 
     def _answers(self, texts: DataFrame, answer_type: pa.DataType, margin: int = 0) -> DataFrame:
-        """The rows of `word_windows`, each with the model's `answer`."""
-        load, batch_size = self.load, self.batch_size
+        """Each window's `start`, `offset` and `n_words`, its words as one `passage`, and the `answer`."""
+        load, batch_size, keys = self.load, self.batch_size, key_columns(texts)
 
         @F.arrow_udf(from_arrow_type(answer_type))
         def infer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
-            for batch in batches:
+            for passages in batches:
                 answers = []
-                for at in range(0, len(batch), batch_size):
-                    answers.extend(model(batch.slice(at, batch_size).to_pylist()))
+                for at in range(0, len(passages), batch_size):
+                    answers.extend(model([text.split(" ") for text in passages.slice(at, batch_size).to_pylist()]))
                 yield pa.array(answers, answer_type)
 
-        pieces = F.regexp_extract_all("text", F.lit(r"(?U)\S+"), 0)
-        windows = word_windows(texts, pieces, self.window_words - 2 * margin, margin)
+        pieces = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
+        windows = word_windows(texts, pieces, self.window_words - 2 * margin, margin).select(
+            *keys, "start", "offset", F.size("words").alias("n_words"), F.array_join("words", " ").alias("passage")
+        )
         # Inference dwarfs this shuffle, which keeps one long text from holding up a task.
-        dealt = windows.repartition(task_count(texts.sparkSession), *key_columns(texts), "start")
-        return dealt.withColumn("answer", infer("words"))
+        dealt = windows.repartition(task_count(texts.sparkSession), *keys, "start")
+        return dealt.withColumn("answer", infer("passage"))
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class PretrainedTagger(_WindowedModel):
 
     def tag(self, texts: DataFrame) -> DataFrame:
         answers = self._answers(texts, pa.list_(pa.string()), self.margin)
-        pairs = F.arrays_zip(F.col("words").alias("word"), F.col("answer").alias("tag"))
+        pairs = F.arrays_zip(F.split("passage", " ").alias("word"), F.col("answer").alias("tag"))
         own = F.slice(pairs, F.col("start") - F.col("offset") + 1, self.window_words - 2 * self.margin)
         tagged = answers.select("id", "start", F.posexplode(own))
         return merge_tags(tagged.select("id", (F.col("start") + F.col("pos")).alias("pos"), "col.*"))
@@ -81,7 +83,7 @@ class PretrainedEncoder(_WindowedModel):
         """Add `embedding`, which is null for a text without words."""
         keys = key_columns(texts)
         answers = self._answers(texts, pa.list_(pa.float64()))
-        values = answers.select(*keys, F.size("words").alias("n_words"), F.posexplode_outer("answer"))
+        values = answers.select(*keys, "n_words", F.posexplode_outer("answer"))
         mean = F.sum(F.col("n_words") * F.col("col")) / F.sum("n_words")
         means = values.groupBy(*keys, "pos").agg(mean.alias("mean"))
         vectors = means.groupBy(*keys).agg(collect_in_order("mean", "pos").alias("embedding"))
@@ -97,7 +99,7 @@ class PretrainedDetector(_WindowedModel):
         keys = key_columns(texts)
         answer = pa.struct({"code": pa.string(), "confidence": pa.float64()})
         answers = self._answers(texts.where(has_letter(F.col("text"))), answer)
-        support = F.sum(F.size("words") * F.col("answer.confidence"))
+        support = F.sum(F.col("n_words") * F.col("answer.confidence"))
         votes = answers.groupBy(*keys, "answer.code").agg(support.alias("votes"))
         winner = F.min(F.when(F.col("votes") > 0, F.struct(-F.col("votes"), "code")))["code"]
         winners = votes.groupBy(*keys).agg(winner.alias("prediction"))

@@ -6,10 +6,8 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.functions.text import tokens
-from mailmill.models.features import key_columns
+from mailmill.models.features import assemble_documents, key_columns
 from mailmill.models.labels import label_index, label_name, require_labels
-from mailmill.operators.partitioning import spread
 
 
 class TfidfBayes:
@@ -54,5 +52,4 @@ class TfidfBayes:
 
 def _tokenised(texts: DataFrame) -> DataFrame:
     """The keys are wrapped up, so that their names cannot clash with the pipeline's columns."""
-    keys, text = key_columns(texts), F.coalesce("text", F.lit(""))
-    return spread(texts, *keys).select(F.struct(*keys).alias("keys"), tokens(text).alias("tokens"))
+    return assemble_documents(texts).select(F.struct(*key_columns(texts)).alias("keys"), "tokens")

@@ -15,7 +15,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of each table, with its place, its type and its share of nulls."""
+    """One row per column of each table, with its place, its type, its rows and its nulls."""
 
     def describe(name: str, table: DataFrame) -> DataFrame:
         columns = (

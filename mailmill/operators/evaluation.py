@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.functions.hashing import split_bucket
-from mailmill.functions.text import tokens
 from mailmill.operators.ordering import running
 from mailmill.sources.scratch import stage
 
@@ -31,12 +30,6 @@ def with_split(examples: DataFrame, key: str = "text") -> DataFrame:
     return bucketed.withColumn("side", F.when(F.col("bucket") < TRAIN_PERCENT, "train").otherwise("test"))
 
 
-def assemble_documents(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens` and their counts, as every word-based model sees it."""
-    documents = texts.withColumn("tokens", tokens(F.coalesce("text", F.lit("")))).drop("text")
-    return documents.withColumns({"n_tokens": F.size("tokens"), "n_distinct": F.size(F.array_distinct("tokens"))})
-
-
 def recall_by_label(predictions: DataFrame) -> DataFrame:
     """Per true `label`, the share of rows whose `prediction` is right. A null prediction is wrong."""
     right = F.count_if(F.col("prediction") == F.col("label"))
@@ -53,10 +46,8 @@ def compare_models(test: DataFrame, old, new) -> DataFrame:
 def threshold_curve(scored: DataFrame, positive: str = "spam") -> DataFrame:
     """Precision and recall of flagging at or above each distinct `score` of labelled rows."""
     is_positive = F.col("label") == positive
-    steps = scored.groupBy(F.col("score").alias("threshold")).agg(
-        F.count_if(is_positive).alias("true_pos"), F.count_if(~is_positive).alias("false_pos")
-    )
-    steps = stage(steps)
+    counts = F.count_if(is_positive).alias("true_pos"), F.count_if(~is_positive).alias("false_pos")
+    steps = stage(scored.groupBy(F.col("score").alias("threshold")).agg(*counts))
     n_positive = steps.agg(F.sum("true_pos")).scalar()
     return running(steps, [F.desc("threshold")], true_pos=F.sum, false_pos=F.sum).withColumns(
         {

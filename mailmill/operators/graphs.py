@@ -30,7 +30,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         while not edges.isEmpty():
             seed = len(merges)
             merges.append(work.stage(_merge_targets(work.stage(_first_neighbours(edges, seed)), seed)))
-            edges = work.stage(_contract(edges, merges[-1]))
+            edges = work.stage(_merged_edges(edges, merges[-1]))
 
         addresses = pairs.select(F.explode(F.array("a", "b")).alias("address")).dropna().distinct()
         labels = addresses.withColumn("label", F.col("address"))
@@ -64,7 +64,7 @@ def _merge_targets(first: DataFrame, seed: int) -> DataFrame:
     return onward.select("address", target.alias("label"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
         renamed = join_skewed(edges, merges.toDF(end, "label"), [end], spread_by=[other])
         edges = renamed.select(F.col("label").alias(end), other)

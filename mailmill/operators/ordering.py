@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailmill.operators.partitioning import task_count
 from mailmill.sources.scratch import stage
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
@@ -58,5 +59,6 @@ def running(df: DataFrame, order: Sequence[str | Column], **aggregates: Callable
     carried = totals.withColumns(over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
     # What the earlier ranges amount to enters each range as an extra first row.
     rows = ranged.withColumn("_is_row", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    rows = rows.repartitionById(task_count(df.sparkSession), "_range")
     within = Window.partitionBy("_range").orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns(over(within)).where("_is_row").drop("_range", "_is_row")

@@ -12,25 +12,28 @@ from mailmill.operators.ordering import number_rows, running
 
 THREAD_GAP_SECONDS = 14 * SECONDS_PER_DAY
 BURST_GAP_SECONDS = 600
+PERIOD_SECONDS = 7 * SECONDS_PER_DAY
 ROWS_PER_RUN = 10_000
 _MICROS = 1_000_000
 
 
-def _topic() -> Column:
-    """A short key for the base subject, however long that is; null when it is empty."""
-    return bind(base_subject(F.col("subject")), lambda base: F.when(base != "", digest(base)))
+def _with_topic_and_time(emails: DataFrame) -> DataFrame:
+    """`topic` is a short key for a base subject of any length, null for none; `time` is in microseconds."""
+    topic = bind(base_subject(F.col("subject")), lambda base: F.when(base != "", digest(base)))
+    return emails.withColumns({"topic": topic, "time": F.unix_micros("sent_at")})
 
 
-def _time_slice(instant: str, seconds: int) -> Column:
+def _time_slice(micros: str, seconds: int) -> Column:
     """Two instants of one slice are less than `seconds` apart."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+    width = seconds * _MICROS
+    return F.col(micros) - F.pmod(micros, F.lit(width))
 
 
-def _number_sessions(spans: DataFrame, key: str, start: str, end: str, order: str, gap_seconds: int) -> DataFrame:
-    """Add `session`, which steps up wherever a span starts over `gap_seconds` after all earlier ones."""
-    so_far = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    last_end = F.max(end).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros(start) - F.unix_micros(last_end) > gap_seconds * _MICROS
+def _number_sessions(spans: DataFrame, keys: list[str], order: str, gap_seconds: int) -> DataFrame:
+    """Add `session`, which steps up wherever a `start` lies over `gap_seconds` after every earlier `end`."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    last_end = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("start") - last_end > gap_seconds * _MICROS
     return spans.withColumn("session", opens).withColumn("session", F.count_if("session").over(so_far))
 
 
@@ -43,23 +46,23 @@ def subject_threads(
     then see a subject's runs, never its emails, however many share the subject or even the instant.
     An email without a date or subject is a thread of its own.
     """
-    ranked = number_rows(emails.select("id", "sent_at", _topic().alias("topic")), ["topic", "sent_at", "id"], "rank")
-    can_thread = F.col("topic").isNotNull() & F.col("sent_at").isNotNull()
+    ranked = number_rows(_with_topic_and_time(emails).select("topic", "time", "id"), ["topic", "time", "id"], "rank")
+    can_thread = F.col("topic").isNotNull() & F.col("time").isNotNull()
     alone = ranked.where(~can_thread).select("id", F.col("id"), F.lit(1), F.lit(1))
 
     run = ["topic", "slice", "block"]
     members = ranked.where(can_thread).withColumns(
-        {"slice": _time_slice("sent_at", gap_seconds), "block": F.floor(F.col("rank") / rows_per_run)}
+        {"slice": _time_slice("time", gap_seconds), "block": F.floor(F.col("rank") / rows_per_run)}
     )
     runs = members.groupBy(*run).agg(
         F.min("rank").alias("first_rank"),
         F.min_by("id", "rank").alias("first_id"),
         F.count("*").alias("size"),
-        F.min("sent_at").alias("start"),
-        F.max("sent_at").alias("end"),
+        F.min("time").alias("start"),
+        F.max("time").alias("end"),
     )
     thread = Window.partitionBy("topic", "session")
-    threads = _number_sessions(runs, "topic", "start", "end", "first_rank", gap_seconds).select(
+    threads = _number_sessions(runs, ["topic"], "first_rank", gap_seconds).select(
         *run,
         F.min_by("first_id", "first_rank").over(thread).alias("thread_id"),
         F.min("first_rank").over(thread).alias("thread_rank"),
@@ -82,8 +85,7 @@ def reply_times(emails: DataFrame) -> DataFrame:
         lambda address: F.struct(address.alias("address"), F.lit(False).alias("is_sent")),
     )
     roles = F.when(is_reply(F.col("subject")), F.array_append(asked, sent)).otherwise(F.array(sent))
-    mail = emails.withColumns({"topic": _topic(), "time": F.unix_micros("sent_at")})
-    events = mail.select("id", "topic", "time", F.inline(roles))
+    events = _with_topic_and_time(emails).select("id", "topic", "time", F.inline(roles))
 
     can_be_answered = F.col("address").isNotNull() & F.col("topic").isNotNull() & F.col("time").isNotNull()
     # Of several emails at one instant the smallest id must be the greatest; inverting cannot overflow.
@@ -111,21 +113,36 @@ def single_bursts(emails: DataFrame) -> DataFrame:
     ).dropna()
 
 
-def merge_bursts(bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+def merge_bursts(
+    bursts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS, period_seconds: int = PERIOD_SECONDS
+) -> DataFrame:
     """Join an address's bursts that are at most `gap_seconds` apart. Merging in steps gives the same.
 
-    Bursts that start in one slice of time are joined first, so the window over an address is
-    bounded by the calendar and not by its mail.
+    The merging widens in three steps, so no task holds all of a busy address: bursts that start
+    within one gap, then those of one period, then only those that come close to a period's edge.
     """
-
-    def merged(rows: DataFrame, group: Column) -> DataFrame:
-        spans = rows.groupBy("address", group.alias("group")).agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("n_emails").alias("n_emails"),
-        )
-        return spans.drop("group")
-
-    slices = merged(bursts, _time_slice("burst_start", gap_seconds))
-    sessions = _number_sessions(slices, "address", "burst_start", "burst_end", "burst_start", gap_seconds)
-    return merged(sessions, F.col("session"))
+    gap, period = gap_seconds * _MICROS, period_seconds * _MICROS
+    start, end, opening = F.col("start"), F.col("end"), F.col("period")
+    spans = bursts.withColumns({"start": F.unix_micros("burst_start"), "end": F.unix_micros("burst_end")})
+    # A burst is cut where it crosses into another period; its first piece keeps the count.
+    periods = F.sequence(_time_slice("start", period_seconds), _time_slice("end", period_seconds), F.lit(period))
+    spans = spans.withColumn("period", F.explode(periods)).withColumns(
+        {
+            "start": F.greatest(start, opening),
+            "end": F.least(end, opening + period),
+            "n_emails": F.when(start >= opening, F.col("n_emails")).otherwise(0),
+        }
+    )
+    spans = _joined(spans.withColumn("session", _time_slice("start", gap_seconds)), "period")
+    spans = _joined(_number_sessions(spans, ["address", "period"], "start", gap_seconds), "period")
+    # All of an address's bursts near an edge go to one group, and every other burst to its own.
+    spans = spans.withColumn("own", F.when((start - opening > gap) & (opening + period - end > gap), start))
+    spans = _joined(_number_sessions(spans, ["address", "own"], "start", gap_seconds), "own")
+    edges = F.timestamp_micros(start).alias("burst_start"), F.timestamp_micros(end).alias("burst_end")
+    return spans.select("address", *edges, "n_emails")
+
+
+def _joined(spans: DataFrame, group: str) -> DataFrame:
+    return spans.groupBy("address", group, "session").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_emails").alias("n_emails")
+    )

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmill.functions.arrays import bind
 from mailmill.functions.text import opening, tokens
 
 
@@ -85,7 +86,7 @@ def search_emails(
 
 def _contains_any(text: Column, parts: Sequence[str]) -> Column:
     """A cheap first test that spares most texts the tokeniser."""
-    return F.exists(F.array(text), lambda whole: F.exists(F.lit(list(parts)), whole.contains))
+    return bind(text, lambda whole: F.exists(F.lit(list(parts)), whole.contains))
 
 
 def register_views(frames: Mapping[str, DataFrame]) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.models.inference import find_mentions
-from mailmill.operators import entities
+from mailmill.operators import entities, entity_reports
 from mailmill.operators.views import enriched_emails
 from mailmill.plans import analyses, training
 from mailmill.queries import _sql_terms as sql
@@ -113,7 +113,7 @@ UNION ALL SELECT *, 'kept' FROM {sql.ENTITIES} WHERE id NOT IN (SELECT id FROM e
 
 def top_entities(spark: SparkSession, archive: str) -> DataFrame:
     """The twenty persons, organisations and places that legitimate mail mentions most."""
-    return entities.top_entities(*read_tables(spark, archive, "emails", "email_entities", "email_spam"))
+    return entity_reports.top_entities(*read_tables(spark, archive, "emails", "email_entities", "email_spam"))
 
 
 ENTITY_RANKING_SQL = f"""
@@ -130,7 +130,7 @@ QUALIFY position <= 20
 
 def entity_timeline(spark: SparkSession, archive: str) -> DataFrame:
     """Each name's mail per month, against the month before and in total."""
-    return entities.entity_timeline(*read_tables(spark, archive, "emails", "email_entities"))
+    return entity_reports.entity_timeline(*read_tables(spark, archive, "emails", "email_entities"))
 
 
 ENTITY_MONTHS_SQL = f"""
@@ -152,7 +152,7 @@ LEFT JOIN monthly before
 
 def entity_cooccurrence(spark: SparkSession, archive: str) -> DataFrame:
     """Which persons are mentioned with which organisations, and how unusual each link is."""
-    return entities.entity_cooccurrence(read_table(spark, archive, "email_entities"))
+    return entity_reports.entity_cooccurrence(read_table(spark, archive, "email_entities"))
 
 
 ENTITY_LINKS_SQL = f"""
@@ -169,4 +169,4 @@ GROUP BY p.chunk, o.chunk, p.n, o.n
 
 def approx_frequent_entities(spark: SparkSession, archive: str) -> DataFrame:
     """The names that dominate the archive, with estimated counts."""
-    return entities.frequent_entities(read_table(spark, archive, "email_entities"))
+    return entity_reports.frequent_entities(read_table(spark, archive, "email_entities"))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmill.models import features
 from mailmill.models.labels import TooFewLabelsError
 from mailmill.models.logistic import EmbeddingLogistic
 from mailmill.models.naive_bayes import NaiveBayes
@@ -12,7 +13,6 @@ from mailmill.models.neural import NeuralClassifier
 from mailmill.models.persistence import load_model, save_model
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.operators import evaluation
-from mailmill.operators.partitioning import spread
 from mailmill.plans import training
 from mailmill.queries import _sql_terms as sql
 from mailmill.queries._inputs import (
@@ -64,7 +64,7 @@ def assemble_documents(spark: SparkSession, archive: str) -> DataFrame:
     """Training files and stored mail as token sequences, prepared by the same rule."""
     files = _corpus(spark, archive).select(F.lit("corpus").alias("origin"), F.col("filepath").alias("doc_key"), "text")
     mail = email_texts(spark, archive).select(F.lit("mail"), F.col("id").cast("string"), "text")
-    return evaluation.assemble_documents(spread(files.union(mail), "doc_key"))
+    return features.assemble_documents(files.union(mail))
 
 
 TOKEN_SEQUENCES_SQL = f"""

@@ -1,11 +1,13 @@
 """Reports that split large groups, and those that estimate."""
 
+import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailmill.operators import correspondents, entities, threads
+from mailmill.operators import correspondents, entities, entity_reports, threads
 from mailmill.queries import entities as entity_queries
 from mailmill.queries import lookups, people
 from mailmill.sources.archive import read_table
@@ -48,9 +50,30 @@ def test_a_long_subject_is_not_copied_for_each_addressee(spark):
     assert tuples(threads.reply_times(emails)) == [(2, 1, 1)]
 
 
+@pytest.mark.parametrize("period_seconds", [3, 25, 10_000])
+def test_bursts_merge_alike_across_periods_and_in_steps(spark, period_seconds):
+    draw = random.Random(period_seconds)
+    times = sorted(draw.choices(range(-1000, 1000), k=300))
+    expected = []
+    for time in times:
+        if expected and time - expected[-1][-1] <= 10:
+            expected[-1].append(time)
+        else:
+            expected.append([time])
+    merge = partial(threads.merge_bursts, gap_seconds=10, period_seconds=period_seconds)
+    draw.shuffle(times)
+    most, rest = (
+        threads.single_bursts(emails_frame(spark, *({"sent_at": after(time)} for time in part)))
+        for part in (times[:250], times[250:])
+    )
+    rows = [("a@x.example", after(burst[0]), after(burst[-1]), len(burst)) for burst in expected]
+    assert_same_rows(merge(merge(most).union(rest)), rows)
+
+
 def test_links_of_long_lists_count_in_full(spark, odd_archive):
     table = read_table(spark, odd_archive, "email_entities")
-    assert_same_rows(entities.entity_cooccurrence(table, block=2), records(entities.entity_cooccurrence(table)))
+    tiled, whole = (entity_reports.entity_cooccurrence(table, block) for block in (2, 100))
+    assert_same_rows(tiled, records(whole))
 
 
 def test_annotations_survive_a_round_trip_through_mentions(spark, odd_archive):
@@ -122,5 +145,5 @@ def test_frequent_names_stand_out_among_more_rare_ones_than_the_sketch_holds(spa
     name = F.when(F.col("id") % 200 == 0, "often").otherwise(F.col("id").cast("string"))
     nothing = F.lit(None).cast("array<string>")
     table = spark.range(400_000).select("id", nothing.alias("loc"), nothing.alias("org"), F.array(name).alias("per"))
-    [(kind, chunk, estimate, total)] = tuples(entities.frequent_entities(table))
+    [(kind, chunk, estimate, total)] = tuples(entity_reports.frequent_entities(table))
     assert (kind, chunk, total) == ("PER", "often", 400_000) and abs(estimate - 2000) <= 400
