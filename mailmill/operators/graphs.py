@@ -66,9 +66,8 @@ def _merge_targets(first: DataFrame, seed: int) -> DataFrame:
 
 def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
-        renamed = join_skewed(edges, merges.toDF(end, "label"), [end], spread_by=[other])
-        edges = renamed.select(F.col("label").alias(end), other)
-    return _undirected(edges.where(F.col("a") != F.col("b")))
+        edges = join_skewed(edges, merges.toDF(end, f"new_{end}"), [end], spread_by=[other])
+    return _undirected(edges.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b").toDF("a", "b"))
 
 
 def _relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ DEFAULT_MAX_BROADCAST_BYTES = 128 << 20
 _HASH_ENTRY_BYTES = 64
 
 
+def _spark_broadcasts(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def join_skewed(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -22,14 +27,30 @@ def join_skewed(
     the salted keys that occur, so only a hot key's entry is copied to many tasks. `rows` is read
     twice. A table under Spark's own broadcast threshold needs none of this.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(table) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if _spark_broadcasts(table):
         return rows.join(table, list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(task_count(spark))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(task_count(rows.sparkSession))))
     needed = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(needed, [*on, "_salt"], how).drop("_salt")
 
 
+def without_ids(rows: DataFrame, unwanted: DataFrame, hot_from: int = 1000) -> DataFrame:
+    """The rows whose `id` isn't in `unwanted`, repeats kept.
+
+    Equal rows have nothing to be salted by, so the most repeated ids, one per task at most, are
+    decided beforehand and their rows bypass the shuffle.
+    """
+    unwanted, hot = unwanted.select("id"), []
+    if not _spark_broadcasts(unwanted):
+        repeated = rows.groupBy("id").count().where(F.col("count") >= hot_from).orderBy(F.desc("count"))
+        hot = [row.id for row in repeated.take(task_count(rows.sparkSession))]
+    if not hot:
+        return rows.join(unwanted, "id", "left_anti")
+    is_hot = F.col("id").isin(hot)
+    kept = set(hot) - {row.id for row in unwanted.where(is_hot).distinct().collect()}
+    return rows.where(~is_hot).join(unwanted, "id", "left_anti").unionByName(rows.where(F.col("id").isin(*kept)))
+
+
 class Lookup:
     """A model's table, with one row per key, that every word of every text is matched against.
 

@@ -9,11 +9,12 @@ from mailmill.functions.dates import SECONDS_PER_DAY
 from mailmill.functions.hashing import digest
 from mailmill.functions.text import base_subject, is_reply
 from mailmill.operators.ordering import number_rows, running
+from mailmill.operators.partitioning import task_count
 
 THREAD_GAP_SECONDS = 14 * SECONDS_PER_DAY
 BURST_GAP_SECONDS = 600
 PERIOD_SECONDS = 7 * SECONDS_PER_DAY
-ROWS_PER_RUN = 10_000
+ROWS_PER_BLOCK = 1000
 _MICROS = 1_000_000
 
 
@@ -38,7 +39,7 @@ def _number_sessions(spans: DataFrame, keys: list[str], order: str, gap_seconds:
 
 
 def subject_threads(
-    emails: DataFrame, gap_seconds: int = THREAD_GAP_SECONDS, rows_per_run: int = ROWS_PER_RUN
+    emails: DataFrame, gap_seconds: int = THREAD_GAP_SECONDS, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Give each email its thread: mail of one base subject without a pause over `gap_seconds`.
 
@@ -51,9 +52,9 @@ def subject_threads(
     alone = ranked.where(~can_thread).select("id", F.col("id"), F.lit(1), F.lit(1))
 
     run = ["topic", "slice", "block"]
-    members = ranked.where(can_thread).withColumns(
-        {"slice": _time_slice("time", gap_seconds), "block": F.floor(F.col("rank") / rows_per_run)}
-    )
+    # The mail of a crowded slice is dealt out to the tasks in blocks.
+    block = F.floor(F.col("rank") / rows_per_block) % task_count(emails.sparkSession)
+    members = ranked.where(can_thread).withColumns({"slice": _time_slice("time", gap_seconds), "block": block})
     runs = members.groupBy(*run).agg(
         F.min("rank").alias("first_rank"),
         F.min_by("id", "rank").alias("first_id"),

@@ -20,9 +20,9 @@ def publish_bucketed(store: MailStore, view: str, n_buckets: int | None = None)
     copies = []
     for name, table in store.tables.items():
         copies.append(f"{view}_{edition}_{name}")
+        rows = table.read() if table is store.emails else once(table.read())
         # Partitioning as the buckets do gives one file per bucket.
-        rows = table.read().repartition(n_buckets, "id")
-        writer = (rows if table is store.emails else once(rows)).write.bucketBy(n_buckets, "id").sortBy("id")
+        writer = rows.repartition(n_buckets, "id").write.bucketBy(n_buckets, "id").sortBy("id")
         writer.saveAsTable(copies[-1], format="parquet", path=f"{store.folder}/bucketed/{edition}/{name}")
     joins = "".join(f" LEFT JOIN {analysis} USING (id)" for analysis in copies[1:])
     store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {copies[0]}{joins}")

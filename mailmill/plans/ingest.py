@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmill.operators.joins import join_skewed
+from mailmill.operators.joins import join_skewed, without_ids
 from mailmill.operators.messages import assign_ids, only_mail, parse_messages, screen_messages
 from mailmill.operators.ordering import mark_order, number_marked
 from mailmill.operators.partitioning import spread
@@ -92,7 +92,7 @@ def merge_files(store: MailStore, files: DataFrame) -> DataFrame:
         changes = stage(_with_action(updated, "updated").unionByName(_with_action(inserted, "inserted")))
     # An analysis that outlived its email must not pass to a new email with the same id either.
     for analysis in store.analyses.values():
-        analysis.replace(analysis.read().join(changes, "id", "left_anti"))
+        analysis.replace(without_ids(analysis.read(), changes))
     store.emails.replace(stored.join(changes, "id", "left_anti").unionByName(changes.drop("action")))
     return changes.select("id", "action")
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from mailmill import schemas
 from mailmill.functions.dates import utc_month
 from mailmill.operators.integrity import find_reloads, find_violations, load_digests, summarise_violations
+from mailmill.operators.joins import without_ids
 from mailmill.operators.partitioning import estimated_bytes, rebalance, spread
 from mailmill.sources.scratch import Workspace
 from mailmill.sources.store import MailStore
@@ -43,7 +44,7 @@ def remove_reloaded_emails(store: MailStore) -> DataFrame:
     removed = log.read()
     if not removed.isEmpty():
         for table in (*store.analyses.values(), store.emails):
-            table.replace(table.read().join(removed, "id", "left_anti"))
+            table.replace(without_ids(table.read(), removed))
     return removed
 
 

@@ -18,7 +18,7 @@ ARCHIVES = ["large_archive", "odd_archive", "empty_archive"]
 
 def test_threads_do_not_depend_on_how_a_subject_is_cut_into_runs(spark, odd_archive):
     emails = read_table(spark, odd_archive, "emails")
-    assert tuples(threads.subject_threads(emails, rows_per_run=3)) == tuples(threads.subject_threads(emails))
+    assert tuples(threads.subject_threads(emails, rows_per_block=3)) == tuples(threads.subject_threads(emails))
 
 
 def test_a_thread_survives_a_pause_of_exactly_the_limit(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from mailmill.operators.joins import Lookup, join_skewed
+from mailmill.operators.joins import Lookup, join_skewed, without_ids
 from mailmill.operators.ordering import number_rows, running
 from mailmill.operators.partitioning import rebalance, spread
 from mailmill.queries import conversations, embeddings, entities, loading, lookups, raw_mail, spam
@@ -33,6 +33,15 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, as_if_huge, how):
     assert largest_share(joined) < 0.4 < largest_share(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("hot_is_unwanted", [False, True])
+def test_copies_of_a_hot_id_are_kept_or_removed_without_meeting_in_one_task(spark, as_if_huge, hot_is_unwanted):
+    rows = spark.range(8000).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 3000).alias("id"))
+    unwanted = spark.range(1 if hot_is_unwanted else 2, 500)
+    remaining = without_ids(rows, unwanted)
+    assert tuples(remaining) == tuples(rows.join(unwanted, "id", "left_anti"))
+    assert largest_share(remaining) < 0.25
+
+
 def test_a_model_is_broadcast_only_within_its_limit(spark, request):
     def plan():
         return plan_of(Lookup(spark.range(5), "id").join(spark.range(9).withColumn("n", F.col("id")), spread_by=["n"]))
