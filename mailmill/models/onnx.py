@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from mailmill.models.mentions import OUTSIDE
 from mailmill.models.pretrained import PretrainedDetector, PretrainedEncoder, PretrainedTagger
-from mailmill.sources.files import open_location
+from mailmill.sources.files import open_location, read_file
 from mailmill.sources.filesystem import SharedPath
 
 
@@ -25,16 +25,12 @@ class _Session:
         from tokenizers import Tokenizer
 
         system, folder = open_location(uri)
-
-        def read(name: str) -> bytes:
-            with system.open_input_file(f"{folder}/{name}") as file:
-                return file.read()
-
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(read("model.onnx"), options, onnxruntime.get_available_providers())
-        self._tokenizer = Tokenizer.from_str(read("tokenizer.json").decode())
+        graph = read_file(system, f"{folder}/model.onnx")
+        self._session = onnxruntime.InferenceSession(graph, options, onnxruntime.get_available_providers())
+        self._tokenizer = Tokenizer.from_str(read_file(system, f"{folder}/tokenizer.json").decode())
         self._tokenizer.enable_truncation(max_tokens)
         self._padding_id = (self._tokenizer.padding or {}).get("pad_id", 0)
         self._tokenizer.no_padding()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailmill.operators.joins import join_skewed, without_ids
 from mailmill.operators.messages import assign_ids, only_mail, parse_messages, screen_messages
-from mailmill.operators.ordering import mark_order, number_marked
+from mailmill.operators.ordering import mark_order, number_marked, number_rows
 from mailmill.operators.partitioning import spread
 from mailmill.sources.files import list_files, read_files
 from mailmill.sources.scratch import Workspace, stage
@@ -16,19 +16,28 @@ from mailmill.sources.store import MailStore
 
 log = logging.getLogger(__name__)
 
+FILES_PER_APPEND = 200_000_000
+
 
 class FileCounts(NamedTuple):
     accepted: int
     refused: int
 
 
-def ingest_directory(store: MailStore, source: str) -> FileCounts:
+def ingest_directory(store: MailStore, source: str, files_per_append: int = FILES_PER_APPEND) -> FileCounts:
     """Load the files under `source` whose path isn't stored yet; the others aren't even opened.
 
     Only paths are shuffled: each task reads a range of them, which already is the order of the ids.
+    A very large load is appended in instalments, in that order too, so a stop costs only one.
     """
-    listing = _not_stored(list_files(store.spark, source), store)
-    return _load(store, read_files(stage(listing), source))
+    listing = stage(_not_stored(list_files(store.spark, source), store))
+    n_files, instalments = listing.count(), [listing]
+    if n_files > files_per_append:
+        numbered = number_rows(listing, ["filepath"], "n", start=0)
+        firsts = range(0, n_files, files_per_append)
+        instalments = (numbered.where(F.col("n").between(first, first + files_per_append - 1)) for first in firsts)
+    counts = [_load(store, read_files(files, source)) for files in instalments]
+    return FileCounts(*map(sum, zip(*counts)))
 
 
 def ingest_files(store: MailStore, files: DataFrame, label: str = "") -> FileCounts:

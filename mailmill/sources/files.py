@@ -9,8 +9,12 @@ import math
 import posixpath
 from collections import deque
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,7 @@ ENTRIES_PER_WALK = 50_000
 BYTES_PER_TASK = 256 << 20
 FILES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 16 << 20
+_FETCHERS = 8
 
 _LISTING = pa.schema({"filepath": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
 _CONTENTS = pa.schema({"filepath": pa.string(), "content": pa.binary()})
@@ -37,6 +42,11 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
+def read_file(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 def _walk(uri: str, start: str, max_entries: int) -> Iterator[pa.RecordBatch]:
     """The files below `start`, and the folders still unopened when the task has seen its share."""
     system, root = open_location(uri)
@@ -92,20 +102,25 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = open_location(uri)
-        paths, contents, n_held = [], [], 0
-        for path in (path for batch in batches for path in batch["filepath"].to_pylist()):
-            with system.open_input_file(f"{folder}/{path}") as file:
-                contents.append(file.read())
-            paths.append(path)
-            n_held += len(contents[-1])
-            if n_held >= _BYTES_PER_BATCH:
-                yield pa.record_batch([paths, contents], schema=_CONTENTS)
-                paths, contents, n_held = [], [], 0
-        if paths:
-            yield pa.record_batch([paths, contents], schema=_CONTENTS)
-
-    paths = listing.select("filepath").repartitionByRange(n_tasks, "filepath")
-    return paths.mapInArrow(read, "filepath string, content binary")
+
+        def contents(paths: list[str]) -> list[bytes]:
+            return [read_file(system, f"{folder}/{path}") for path in paths]
+
+        # On a remote file system the time goes into waiting, so several files are fetched at once.
+        with ThreadPoolExecutor(_FETCHERS) as pool:
+            for paths in (paths for batch in batches for paths in _portions(batch)):
+                share = math.ceil(len(paths) / _FETCHERS)
+                fetched = pool.map(contents, (paths[at : at + share] for at in range(0, len(paths), share)))
+                yield pa.record_batch([paths, list(chain.from_iterable(fetched))], schema=_CONTENTS)
+
+    return listing.repartitionByRange(n_tasks, "filepath").mapInArrow(read, "filepath string, content binary")
+
+
+def _portions(listing: pa.RecordBatch) -> Iterator[list[str]]:
+    """The listed paths, in portions whose files fit in memory together."""
+    portion_no = np.cumsum(listing["n_bytes"]) // _BYTES_PER_BATCH
+    for _, portion in groupby(zip(portion_no, listing["filepath"].to_pylist()), key=itemgetter(0)):
+        yield [path for _, path in portion]
 
 
 def write_files(files: DataFrame, root: str) -> None:

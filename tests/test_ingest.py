@@ -56,6 +56,15 @@ def test_a_restart_neither_loses_nor_repeats_a_file(spark, store):
     assert ids(store) == IDS and store.quarantine.read().count() == 1
 
 
+def test_a_load_in_instalments_resumes_with_the_same_ids(store, tmp_path):
+    source = write_tree(tmp_path / "mail", FILES)
+    with stopping_at(Table, "append", lambda table, *_: table is store.emails and table.version > 0):
+        ingest.ingest_directory(store, source, files_per_append=2)
+    assert len(ids(store)) == 2
+    assert ingest.ingest_directory(store, source, files_per_append=2) == (2, 1)
+    assert ids(store) == IDS
+
+
 def test_a_file_delivered_twice_in_one_batch_is_loaded_once(spark, store, either_size):
     files = files_frame(spark, FILES)
     ingest.ingest_files(store, files.union(files))
