@@ -25,6 +25,7 @@ from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
 from mailmill.models.persistence import load_model, save_model
 from mailmill.plans import analyses, catalog, chain, database, ingest, maintenance, training
 from mailmill.session import build_session
+from mailmill.sources.archive import stream_folder
 from mailmill.sources.files import scan_labeled, scan_maildir
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.jdbc import Database
@@ -66,7 +67,7 @@ def merge(spark: SparkSession, store: str, source: str):
 @command
 def stream(spark: SparkSession, store: str, landing: str, every: str | None = None):
     """Load mail from Parquet files of (filepath, content) rows as they land in a folder."""
-    files = spark.readStream.schema(schemas.MAIL_FILES).parquet(landing)
+    files = stream_folder(spark, landing, schemas.MAIL_FILES)
     mail.stream_ingest(files, MailStore(spark, store), every).awaitTermination()
 
 

@@ -1,9 +1,12 @@
 """An exported archive: a folder with one Parquet file or folder per table, `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mailmill import schemas
 
+BATCH_BYTES = 64 << 30
+
 ARCHIVE_TABLES = {
     "mail_files": schemas.MAIL_FILES,
     "emails": schemas.EMAILS,
@@ -28,7 +31,12 @@ def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFram
     return [read_table(spark, archive, name) for name in names]
 
 
-def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream. A backlog is taken `batch_bytes` at a time."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def stream_table(spark: SparkSession, archive: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One table of the archive as a stream of its files."""
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return spark.readStream.schema(ARCHIVE_TABLES[name]).parquet(f"{archive}/{{{name}.parquet}}")
+    return stream_folder(spark, f"{archive}/{{{name}.parquet}}", ARCHIVE_TABLES[name], batch_bytes)

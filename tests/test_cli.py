@@ -2,8 +2,9 @@ import pytest
 
 from mailmill import cli
 from mailmill.models.labels import TooFewLabelsError
+from mailmill.sources.jdbc import embedded_database
 from mailmill.sources.store import MailStore
-from tests.support import message, stored, tuples, write_tree
+from tests.support import files_frame, message, stored, tuples, write_tree
 
 
 @pytest.fixture
@@ -54,6 +55,19 @@ def test_training_from_folders_and_from_the_store(spark, run, archive, tmp_path)
         run("deploy-spam", store=store, ham=folders["ham"], spam=tmp_path / "typo", model=tmp_path / "other")
 
 
+def test_streaming_merging_and_exporting(spark, run, tmp_path):
+    store, landing = tmp_path / "store", str(tmp_path / "landing")
+    files_frame(spark, {"a/1": message(Subject="old")}).write.parquet(landing)
+    run("stream", store=store, landing=landing)
+    source = write_tree(tmp_path / "mail", {"a/1": message(Subject="new"), "a/2": message()})
+    assert "updated|    1" in run("merge", store=store, source=source)
+    with embedded_database(spark) as database:
+        run("export", store=store, url=database.url)
+        assert tuples(database.read('SELECT "id", "subject" FROM emails')) == [(1, "new"), (2, None)]
+    run("publish", store=store, view="published", buckets=2)
+    assert spark.table("published").count() == 2
+
+
 def test_a_ready_made_query_is_shown_or_written(spark, run, archive, tmp_path):
     assert "n_unknown" in run("query", name="spam_ratio", archive=archive)
     run("query", name="language_counts", archive=archive, output=tmp_path / "out")

@@ -10,7 +10,7 @@ from mailmill import schemas
 from mailmill.models.language import LanguageDetector
 from mailmill.models.linear import LinearSpamModel
 from mailmill.queries import streams
-from mailmill.sources.archive import ARCHIVE_TABLES, read_table
+from mailmill.sources.archive import ARCHIVE_TABLES, read_table, stream_table
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.tables import Table
 from mailmill.streaming import live_tables, mail
@@ -168,10 +168,12 @@ def test_a_table_is_folded_only_when_the_new_parts_are_worth_it(spark, tmp_path)
     assert tuples(counts.read().where("chunk IN ('0', '1')").select("n_emails")) == [(2,), (5,)]
 
 
-def test_a_table_that_is_a_folder_of_files_streams_too(spark, tmp_path, odd_archive):
+def test_a_backlog_of_files_is_taken_in_several_batches(spark, tmp_path, odd_archive):
     read_table(spark, odd_archive, "emails").repartition(3).write.parquet(str(tmp_path / "emails.parquet"))
-    whole, in_parts = (streams.stream_sender_bursts(spark, archive) for archive in (odd_archive, str(tmp_path)))
-    assert tuples(in_parts) == tuples(whole)
+    bursts = live_tables.SenderBursts(spark, str(tmp_path / "bursts"))
+    bursts.start(stream_table(spark, str(tmp_path), "emails", batch_bytes=1)).awaitTermination()
+    assert len(bursts.table.parts()) == 3
+    assert tuples(bursts.read()) == tuples(streams.stream_sender_bursts(spark, odd_archive))
 
 
 def test_a_query_with_an_interval_keeps_running(spark, tmp_path, feed, model):
