@@ -35,7 +35,7 @@ def _number_sessions(spans: DataFrame, keys: list[str], order: str, gap_seconds:
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     last_end = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("start") - last_end > gap_seconds * _MICROS
-    return spans.withColumn("session", opens).withColumn("session", F.count_if("session").over(so_far))
+    return spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(so_far)).drop("opens")
 
 
 def subject_threads(

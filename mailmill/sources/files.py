@@ -6,12 +6,13 @@ hold billions of files and be matched against the store before a single file is
 """
 
 import math
+import os
 import posixpath
 from collections import deque
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +31,7 @@ ENTRIES_PER_WALK = 50_000
 BYTES_PER_TASK = 256 << 20
 FILES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 16 << 20
+_ENTRIES_PER_BATCH = 10_000
 _FETCHERS = 8
 
 _LISTING = pa.schema({"filepath": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
@@ -47,22 +49,32 @@ def read_file(system: fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def _walk(uri: str, start: str, max_entries: int) -> Iterator[pa.RecordBatch]:
-    """The files below `start`, and the folders still unopened when the task has seen its share."""
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, bool]]:
+    """A folder's `(name, n_bytes, is_folder)`. Mounted folders are streamed; Arrow can only list whole."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                yield entry.name, entry.stat().st_size if entry.is_file() else 0, entry.is_dir()
+    else:
+        for info in system.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, info.size or 0, info.type == fs.FileType.Directory
+
+
+def _walk(uri: str, start: str, max_entries: int) -> Iterator[tuple[str, int, bool]]:
+    """The files below `start`, then the folders still unopened when the task has seen its share."""
     system, root = open_location(uri)
-    pending, files, n_seen = deque([start]), [], 0
+    pending, n_seen = deque([start]), 0
     while pending and n_seen < max_entries:
         folder = pending.popleft()
-        # A folder may be deleted during the walk, but a root that this executor cannot see is an error.
-        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder), allow_not_found=bool(folder))):
+        for name, n_bytes, is_folder in _entries(system, posixpath.join(root, folder)):
             n_seen += 1
-            path = posixpath.join(folder, entry.base_name)
-            if entry.type == fs.FileType.Directory:
+            path = posixpath.join(folder, name)
+            if is_folder and len(pending) < max_entries:
                 pending.append(path)
-            elif entry.type == fs.FileType.File:
-                files.append((path, entry.size, False))
-    rows = files + [(folder, 0, True) for folder in pending]
-    yield from pa.Table.from_struct_array(pa.array(rows, pa.struct(_LISTING))).to_batches(ENTRIES_PER_WALK)
+            else:
+                yield path, n_bytes, is_folder
+    for folder in pending:
+        yield folder, 0, True
 
 
 def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:
@@ -74,9 +86,10 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
     uri = SharedPath(spark, root).require().uri()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["filepath"].to_pylist():
-                yield from _walk(uri, folder, entries_per_walk)
+        starts = (folder for batch in batches for folder in batch["filepath"].to_pylist())
+        entries = (entry for start in starts for entry in _walk(uri, start, entries_per_walk))
+        while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
 
     passes, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("filepath"))
     while True:
@@ -86,7 +99,8 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
             break
         folders = unopened.repartition(4 * spark.sparkContext.defaultParallelism, "filepath")
     entries = reduce(DataFrame.union, passes)
-    return entries.where((F.col("n_bytes") > 0) & ~is_hidden(F.col("filepath"))).drop("is_folder")
+    is_mail = ~F.col("is_folder") & (F.col("n_bytes") > 0) & ~is_hidden(F.col("filepath"))
+    return entries.where(is_mail).drop("is_folder")
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:

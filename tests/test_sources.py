@@ -3,10 +3,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from mailmill import schemas
-from mailmill.sources import scratch
+from mailmill.sources import files, scratch
 from mailmill.sources.files import list_files, scan_labeled, scan_maildir, write_files
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.store import ConstraintError, MailStore
@@ -34,6 +35,14 @@ def test_listing_hands_unopened_folders_to_further_passes(spark, tmp_path):
     assert mapping(listing, "filepath", "n_bytes") == {path: len(content) for path, content in FILES.items()}
 
 
+def test_mounted_and_other_file_systems_list_alike(tmp_path):
+    root = write_tree(tmp_path, FILES | NOT_MAIL)
+    (tmp_path / "a/dangling").symlink_to(tmp_path / "nowhere")
+    other = fs.SubTreeFileSystem(root, fs.LocalFileSystem())
+    mounted, remote = (set(files._entries(*place)) for place in ((fs.LocalFileSystem(), f"{root}/a"), (other, "a")))
+    assert mounted - {("dangling", 0, False)} == remote and ("_sent_mail", 0, True) in remote
+
+
 def test_files_are_unpacked_only_into_a_new_tree_and_only_inside_it(spark, tmp_path):
     write_files(files_frame(spark, FILES), str(tmp_path / "out"))
     assert {path: (tmp_path / "out" / path).read_bytes() for path in FILES} == FILES
