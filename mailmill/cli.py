@@ -46,6 +46,10 @@ def _model(spark: SparkSession, path: str, from_onnx: Callable):
     return from_onnx(spark, path) if is_onnx else load_model(spark, path)
 
 
+def _models(spark: SparkSession, detector: str, tagger: str, spam_model: str) -> tuple:
+    return _model(spark, detector, onnx_detector), _model(spark, tagger, onnx_tagger), load_model(spark, spam_model)
+
+
 @command
 def create_store(spark: SparkSession, store: str, base: str | None = None):
     """Create the store's tables if they are absent, optionally on top of an exported archive."""
@@ -53,15 +57,17 @@ def create_store(spark: SparkSession, store: str, base: str | None = None):
 
 
 @command
-def load(spark: SparkSession, store: str, source: str):
+def load(spark: SparkSession, store: str, source: str, unicode: bool = False, quote_aware: bool = False):
     """Load the new files of a mail directory; those without a sender go to the quarantine table."""
-    ingest.ingest_directory(MailStore(spark, store), source)
+    ingest.ingest_directory(MailStore(spark, store), source, unicode=unicode, quote_aware=quote_aware)
 
 
 @command
-def merge(spark: SparkSession, store: str, source: str):
+def merge(spark: SparkSession, store: str, source: str, unicode: bool = False, quote_aware: bool = False):
     """Load a mail directory and refresh the emails whose file was rewritten."""
-    return ingest.merge_files(MailStore(spark, store), scan_maildir(spark, source)).groupBy("action").count()
+    files = scan_maildir(spark, source)
+    actions = ingest.merge_files(MailStore(spark, store), files, unicode=unicode, quote_aware=quote_aware)
+    return actions.groupBy("action").count()
 
 
 @command
@@ -71,6 +77,15 @@ def stream(spark: SparkSession, store: str, landing: str, every: str | None = No
     mail.stream_ingest(files, MailStore(spark, store), every).awaitTermination()
 
 
+@command
+def stream_chain(
+    spark: SparkSession, store: str, landing: str, detector: str, tagger: str, spam_model: str, every: str | None = None
+):
+    """Load mail as it lands, like `stream`, and run all three analyses on each batch."""
+    files, models = stream_folder(spark, landing, schemas.MAIL_FILES), _models(spark, detector, tagger, spam_model)
+    mail.stream_chain(files, MailStore(spark, store), *models, every).awaitTermination()
+
+
 @command
 def add_language(spark: SparkSession, store: str, model: str, missing_only: bool = False):
     """Give the stored emails a language code, by a saved detector or an ONNX one."""
@@ -102,8 +117,7 @@ def run_chain(
     spark: SparkSession, store: str, source: str, detector: str, tagger: str, spam_model: str, only: str | None = None
 ):
     """Load a mail directory and run all three analyses, resuming a stopped run."""
-    models = _model(spark, detector, onnx_detector), _model(spark, tagger, onnx_tagger), load_model(spark, spam_model)
-    chain.run_chain(MailStore(spark, store), source, *models, only=only)
+    chain.run_chain(MailStore(spark, store), source, *_models(spark, detector, tagger, spam_model), only)
 
 
 @command

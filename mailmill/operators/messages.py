@@ -62,18 +62,19 @@ def screen_messages(files: DataFrame) -> DataFrame:
     return headers_to_columns(files, ["from"]).select("filepath", *_verdict())
 
 
-def parse_messages(files: DataFrame) -> DataFrame:
+def parse_messages(files: DataFrame, unicode: bool = False, quote_aware: bool = False) -> DataFrame:
     """Every column of the emails table but `id`, one row per file, and no row ever fails.
 
     A file without a sender has a `reason` and keeps its `content`; both are null for the others.
+    `unicode` keeps accents and other scripts in bodies; `quote_aware` keeps quoted recipients whole.
     """
     parsed = headers_to_columns(files, list(STORED_HEADERS), body=mime.decode_body(F.col("content")))
     return parsed.select(
         parse_date(F.col("date")).alias("sent_at"),
         F.col("from").alias("sender"),
-        *(split_recipients(F.col(header)).alias(name) for header, name in RECIPIENT_LISTS.items()),
+        *(split_recipients(F.col(header), quote_aware).alias(name) for header, name in RECIPIENT_LISTS.items()),
         "subject",
-        clean_body(F.col("body.text")).alias("body"),
+        clean_body(F.col("body.text"), unicode).alias("body"),
         "filepath",
         F.col("mime-version").alias("mime_version"),
         F.col("x-filename").alias("x_filename"),

@@ -1,4 +1,4 @@
-"""Loading mail files into the emails table."""
+"""Loading mail files into the emails table. Each job passes `**parsing` on to `parse_messages`."""
 
 import logging
 from typing import NamedTuple
@@ -24,7 +24,7 @@ class FileCounts(NamedTuple):
     refused: int
 
 
-def ingest_directory(store: MailStore, source: str, files_per_append: int = FILES_PER_APPEND) -> FileCounts:
+def ingest_directory(store: MailStore, source: str, files_per_append: int = FILES_PER_APPEND, **parsing) -> FileCounts:
     """Load the files under `source` whose path isn't stored yet; the others aren't even opened.
 
     Only paths are shuffled: each task reads a range of them, which already is the order of the ids.
@@ -36,14 +36,15 @@ def ingest_directory(store: MailStore, source: str, files_per_append: int = FILE
         numbered = number_rows(listing, ["filepath"], "n", start=0)
         firsts = range(0, n_files, files_per_append)
         instalments = (numbered.where(F.col("n").between(first, first + files_per_append - 1)) for first in firsts)
-    counts = [_load(store, read_files(files, source)) for files in instalments]
+    counts = [_load(store, parse_messages(read_files(files, source), **parsing)) for files in instalments]
     return FileCounts(*map(sum, zip(*counts)))
 
 
-def ingest_files(store: MailStore, files: DataFrame, label: str = "") -> FileCounts:
+def ingest_files(store: MailStore, files: DataFrame, label: str = "", **parsing) -> FileCounts:
     """Load the `(filepath, content)` rows whose path isn't stored yet, once per path."""
     new = _not_stored(only_mail(files.select("filepath", "content")), store)
-    return _load(store, new.repartitionByRange("filepath").dropDuplicates(["filepath"]), label)
+    ranged = new.repartitionByRange("filepath").dropDuplicates(["filepath"])
+    return _load(store, parse_messages(ranged, **parsing), label)
 
 
 def _not_stored(files: DataFrame, store: MailStore) -> DataFrame:
@@ -52,14 +53,15 @@ def _not_stored(files: DataFrame, store: MailStore) -> DataFrame:
     return files.join(known, "filepath", "left_anti")
 
 
-def _load(store: MailStore, ranged_files: DataFrame, label: str = "") -> FileCounts:
-    """Parse once, set aside what has no sender, and append the rest under the next ids by path.
+def _load(store: MailStore, messages: DataFrame, label: str = "") -> FileCounts:
+    """Set aside the parsed files that have no sender, and append the rest under the next ids.
 
-    The append comes last and is all-or-nothing, so a restart gives every file the same id.
+    `messages` is partitioned by ranges of `filepath`. The append comes last and is all-or-nothing,
+    so a restart gives every file the same id.
     """
     with Workspace(store.spark) as work:
         # Accepted files, whose reason is null, sort ahead of the refused ones in each range.
-        parsed = work.stage(mark_order(parse_messages(ranged_files), "reason", "filepath"))
+        parsed = work.stage(mark_order(messages, "reason", "filepath"))
         counts = _set_aside(store, parsed)
         if counts.accepted:
             accepted = parsed.where(F.col("reason").isNull())
@@ -85,14 +87,15 @@ def quarantine_bad_mail(store: MailStore, files: DataFrame) -> FileCounts:
         return _set_aside(store, work.stage(screen_messages(mail)))
 
 
-def merge_files(store: MailStore, files: DataFrame) -> DataFrame:
+def merge_files(store: MailStore, files: DataFrame, **parsing) -> DataFrame:
     """Refresh the emails whose file is among `files`, insert the other files, and drop stale analyses.
 
     Returns `(id, action)` for the emails that were 'updated' or 'inserted'. The emails table changes
     last: until it does, a restart finds the same changes and repeats only deletions.
     """
     with Workspace(store.spark) as work:
-        parsed = work.stage(parse_messages(spread(only_mail(files.select("filepath", "content")), "filepath")))
+        mail = spread(only_mail(files.select("filepath", "content")), "filepath")
+        parsed = work.stage(parse_messages(mail, **parsing))
         _set_aside(store, parsed)
         loadable = parsed.where(F.col("reason").isNull()).drop("reason", "content")
         stored = store.create().emails.read()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill import schemas
+from mailmill.plans.analyses import publish_views
 from mailmill.queries import _sql_terms as sql
-from mailmill.queries._inputs import deployed_model, new_store, sample_detector
+from mailmill.queries._inputs import deployed_model, gazetteer, new_store, sample_detector
 from mailmill.sources.archive import stream_table
 from mailmill.sources.scratch import scratch_path
 from mailmill.sources.tables import Table
@@ -18,6 +19,14 @@ def stream_ingest_mail(spark: SparkSession, archive: str) -> DataFrame:
     return store.emails.read()
 
 
+def stream_enrich_mail(spark: SparkSession, archive: str) -> DataFrame:
+    """The enriched view of a store that loads and analyses mail files batch by batch as they arrive."""
+    store = new_store(spark)
+    models = sample_detector(spark, archive), gazetteer(spark, archive), deployed_model(spark, archive)
+    mail.stream_chain(stream_table(spark, archive, "mail_files"), store, *models).awaitTermination()
+    return publish_views(store)
+
+
 def stream_flag_spam(spark: SparkSession, archive: str) -> DataFrame:
     """Each arriving email's score and flag by the deployed model."""
     scores = Table(spark, scratch_path(spark, "scores"), schemas.SPAM_SCORES)

@@ -79,6 +79,11 @@ class Table:
             return reduce(DataFrame.union, map(reader.parquet, parts)).select(*self.schema.names)
         return reader.parquet(*parts)
 
+    def read_appended(self, label: str) -> DataFrame:
+        """The rows that were appended under this label."""
+        appends = (version for version in self._versions.committed() if version.kind == "append")
+        return self.read([f"{self.folder}/{version.name}" for version in appends if version.label == label])
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows without rewriting the stored ones."""
         self._write(rows, "append", label)

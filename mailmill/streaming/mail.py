@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailmill.models.inference import Classifier, detect_language, flag_spam
+from mailmill.models.inference import Classifier, Tagger, detect_language, find_mentions, flag_spam
 from mailmill.models.linear import LinearSpamModel
 from mailmill.models.persistence import has_model, load_model, save_model
+from mailmill.operators.entities import pivot_entities
 from mailmill.operators.views import text_input
 from mailmill.plans.ingest import ingest_files
 from mailmill.sources.store import MailStore
@@ -22,6 +23,36 @@ def stream_ingest(files: DataFrame, store: MailStore, every: str | None = None)
     return write_batches(files, store.create().emails, partial(ingest_files, store), "ingest", every)
 
 
+def stream_chain(
+    files: DataFrame,
+    store: MailStore,
+    detector: Classifier,
+    tagger: Tagger,
+    spam_model: Classifier,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Load arriving files and add the three analyses of just those emails to the store's tables.
+
+    Each table knows which batches it has, so a restart carries on at the table where it stopped.
+    """
+    analyses = (
+        (store.language, lambda texts: detect_language(texts, detector)),
+        (store.entities, lambda texts: pivot_entities(find_mentions(texts, tagger))),
+        (store.spam, lambda texts: flag_spam(texts, spam_model)),
+    )
+
+    def write(batch: DataFrame, label: str) -> None:
+        if not store.emails.has_written(label):
+            ingest_files(store, batch, label)
+        texts = text_input(store.emails.read_appended(label))
+        for table, analyse in analyses:
+            if not table.has_written(label):
+                table.append(analyse(texts), label)
+
+    # A batch is finished once the last of the tables has it.
+    return write_batches(files, store.create().spam, write, "chain", every)
+
+
 def pinned_model(table: Table, make: Callable[[], Classifier]) -> Classifier:
     """The model that the stream into `table` first started with; `make` is called only that once."""
     path = f"{table.folder}/_model"

@@ -71,6 +71,12 @@ def test_a_file_delivered_twice_in_one_batch_is_loaded_once(spark, store, either
     assert ids(store) == IDS
 
 
+def test_a_store_can_keep_accents_and_quoted_names(spark, store):
+    files = files_frame(spark, {"1": message("Grüße, Привет!", To='"Doe, Jo" <jo@x.example>')})
+    ingest.ingest_files(store, files, unicode=True, quote_aware=True)
+    assert tuples(store.emails.read().select("body", "to_addrs")) == [("Grüße Привет ", ['"Doe, Jo" <jo@x.example>'])]
+
+
 def test_dates_centuries_off_are_stored_as_they_are(spark, store):
     dates = {"1": "2 Jan 124 10:00", "2": "10 Oct 1582 10:00", "3": "30 Dec 9999 10:00"}
     ingest.ingest_files(store, files_frame(spark, {path: message(Date=date) for path, date in dates.items()}))

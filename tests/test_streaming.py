@@ -9,7 +9,8 @@ import pytest
 from mailmill import schemas
 from mailmill.models.language import LanguageDetector
 from mailmill.models.linear import LinearSpamModel
-from mailmill.queries import streams
+from mailmill.plans.analyses import publish_views
+from mailmill.queries import _inputs, loading, streams
 from mailmill.sources.archive import ARCHIVE_TABLES, read_table, stream_table
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.tables import Table
@@ -95,6 +96,20 @@ def test_each_file_is_loaded_once_and_keeps_its_id(spark, store, feed, archive):
     assert_same_rows(streams.stream_ingest_mail(spark, archive).drop("id"), expected)
 
 
+def test_the_streamed_chain_resumes_between_tables_and_ends_as_the_batch_chain(spark, store, feed, archive):
+    files = feed("mail_files", archive)
+    models = [make(spark, archive) for make in (_inputs.sample_detector, _inputs.gazetteer, _inputs.deployed_model)]
+    for table in (store.language, store.entities, store.spam):
+        files.deliver()
+        with stopping_at(Table, "append", lambda written, *_, stop=table: written is stop):
+            mail.stream_chain(files.stream, store, *models).awaitTermination()
+    mail.stream_chain(files.stream, store, *models).awaitTermination()
+    assert store.language.read().count() == store.spam.read().count() == store.emails.read().count()
+    expected = loading.mail_directory_to_enriched_view(spark, archive).drop("id")
+    for view in (publish_views(store), streams.stream_enrich_mail(spark, archive)):
+        assert tuples(view.select(*expected.columns)) == tuples(expected)
+
+
 def test_spam_scores_and_flags(spark, tmp_path, store, feed, model, odd_archive):
     emails, scores = feed("emails"), Table(spark, str(tmp_path / "scores"), schemas.SPAM_SCORES)
     run_with_crashes(lambda: mail.stream_spam_scores(emails.stream, scores, model), emails)
