@@ -30,30 +30,44 @@ def ingest_directory(store: MailStore, source: str, files_per_append: int = FILE
     Only paths are shuffled: each task reads a range of them, which already is the order of the ids.
     A very large load is appended in instalments, in that order too, so a stop costs only one.
     """
-    listing = stage(_not_stored(list_files(store.spark, source), store))
-    n_files, instalments = listing.count(), [listing]
-    if n_files > files_per_append:
-        numbered = number_rows(listing, ["filepath"], "n", start=0)
-        firsts = range(0, n_files, files_per_append)
-        instalments = (numbered.where(F.col("n").between(first, first + files_per_append - 1)) for first in firsts)
-    counts = [_load(store, parse_messages(read_files(files, source), **parsing)) for files in instalments]
+    with Workspace(store.spark) as work:
+        listing = _not_stored(list_files(store.spark, source), store, work)
+        counts = [
+            _load(store, parse_messages(read_files(files, source), **parsing), label="")
+            for files in _instalments(listing, files_per_append)
+        ]
     return FileCounts(*map(sum, zip(*counts)))
 
 
+def _instalments(listing: DataFrame, size: int) -> list[DataFrame]:
+    n_files = listing.count()
+    if n_files <= size:
+        return [listing]
+    numbered = number_rows(listing, ["filepath"], "n", start=0)
+    return [numbered.where(F.col("n").between(first, first + size - 1)) for first in range(0, n_files, size)]
+
+
 def ingest_files(store: MailStore, files: DataFrame, label: str = "", **parsing) -> FileCounts:
     """Load the `(filepath, content)` rows whose path isn't stored yet, once per path."""
-    new = _not_stored(only_mail(files.select("filepath", "content")), store)
-    ranged = new.repartitionByRange("filepath").dropDuplicates(["filepath"])
-    return _load(store, parse_messages(ranged, **parsing), label)
+    with Workspace(store.spark) as work:
+        new = only_mail(_not_stored(files.select("filepath", "content"), store, work))
+        ranged = new.repartitionByRange("filepath").dropDuplicates(["filepath"])
+        return _load(store, parse_messages(ranged, **parsing), label)
+
 
+def _not_stored(files: DataFrame, store: MailStore, work: Workspace) -> DataFrame:
+    """The files whose path no stored email has.
 
-def _not_stored(files: DataFrame, store: MailStore) -> DataFrame:
-    # For a small batch Spark broadcasts its paths, so the store's are scanned but not shuffled.
-    known = store.create().emails.read().select("filepath").distinct().join(files, "filepath", "left_semi")
-    return files.join(known, "filepath", "left_anti")
+    The paths in common are found from the paths alone and staged. They are usually few, and then
+    Spark, knowing their size, removes them without shuffling any content.
+    """
+    if not store.create().emails.parts():
+        return files
+    known = store.emails.read().select("filepath").distinct().join(files, "filepath", "left_semi")
+    return files.join(work.stage(known), "filepath", "left_anti")
 
 
-def _load(store: MailStore, messages: DataFrame, label: str = "") -> FileCounts:
+def _load(store: MailStore, messages: DataFrame, label: str) -> FileCounts:
     """Set aside the parsed files that have no sender, and append the rest under the next ids.
 
     `messages` is partitioned by ranges of `filepath`. The append comes last and is all-or-nothing,
@@ -100,7 +114,7 @@ def merge_files(store: MailStore, files: DataFrame, **parsing) -> DataFrame:
         loadable = parsed.where(F.col("reason").isNull()).drop("reason", "content")
         stored = store.create().emails.read()
         updated = join_skewed(stored.select("id", "filepath"), loadable, ["filepath"], spread_by=["id"])
-        inserted = assign_ids(_not_stored(loadable, store), store.last_id())
+        inserted = assign_ids(_not_stored(loadable, store, work), store.last_id())
         changes = stage(_with_action(updated, "updated").unionByName(_with_action(inserted, "inserted")))
     # An analysis that outlived its email must not pass to a new email with the same id either.
     for analysis in store.analyses.values():

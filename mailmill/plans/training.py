@@ -56,7 +56,7 @@ def _saved(spark: SparkSession, model, path: str):
 
 def _logged(report: DataFrame) -> list[Row]:
     """A report has one row per label."""
-    rows = sorted(report.collect())
+    rows = sorted(report.collect(), key=str)
     for row in rows:
         log.info("held out: %s", row.asDict())
     return rows

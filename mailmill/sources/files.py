@@ -108,11 +108,9 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     spark = listing.sparkSession
     uri = SharedPath(spark, root).uri()
     n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil((n_bytes or 0) / BYTES_PER_TASK),
-        math.ceil(n_files / FILES_PER_TASK),
-    )
+    needed = max((n_bytes or 0) / BYTES_PER_TASK, n_files / FILES_PER_TASK, 1)
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(needed / cores)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = open_location(uri)
