@@ -14,6 +14,7 @@ def _total(numbers: Column) -> Column:
 
 
 def squared_distance(left: Column, right: Column) -> Column:
+    """The squared Euclidean distance between two vectors."""
     return _total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 

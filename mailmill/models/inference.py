@@ -20,6 +20,8 @@ class Encoder(Protocol):
 
 
 class Tagger(Protocol):
+    """`identity` names the model and its version; with None, its mentions are never reused."""
+
     identity: str | None
 
     def tag(self, texts: DataFrame) -> DataFrame:

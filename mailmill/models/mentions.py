@@ -42,25 +42,26 @@ def drop_overlapped(matches: DataFrame, longest: int) -> DataFrame:
     return with_rivals.where(~F.exists("rivals", beats)).select(*MENTION_COLUMNS)
 
 
-def merge_tags(tagged: DataFrame) -> DataFrame:
+def merge_tags(tagged: DataFrame, mixed_types: bool = False) -> DataFrame:
     """Join `(id, pos, word, tag)` rows with tags such as B-PER and I-PER into mentions.
 
     An I- tag continues a mention of its type that reaches the word before, and otherwise begins one.
+    With `mixed_types` it continues any mention, and the last word decides: "Ada Marsh Bank" is a bank.
     """
     named = tagged.withColumn("entity_type", F.substr("tag", F.lit(3))).where(F.col("entity_type").isin(*ENTITY_TYPES))
     in_order = Window.partitionBy("id").orderBy("pos")
-    before = F.lag(F.struct("pos", "entity_type")).over(in_order)
-    follows = (before["pos"] == F.col("pos") - 1) & (before["entity_type"] == F.col("entity_type"))
-    begins = F.when(F.col("tag").startswith("I-") & follows, None).otherwise(F.col("pos"))
+    continues = F.col("tag").startswith("I-") & (F.lag("pos").over(in_order) == F.col("pos") - 1)
+    if not mixed_types:
+        continues &= F.lag("entity_type").over(in_order) == F.col("entity_type")
     return (
-        named.withColumn("start_word", begins)
-        .withColumn("start_word", F.max("start_word").over(in_order))
-        .groupBy("id", "start_word", "entity_type")
+        named.withColumn("beginning", F.when(continues, None).otherwise(F.col("pos")))
+        .withColumn("start_word", F.max("beginning").over(in_order))
+        .groupBy("id", "start_word")
         .agg(
             F.count("*").cast("int").alias("n_words"),
             F.array_join(collect_in_order("word", "pos"), " ").alias("chunk"),
+            F.max_by("entity_type", "pos").alias("entity_type"),
         )
-        .select(*MENTION_COLUMNS)
     )
 
 

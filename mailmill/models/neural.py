@@ -27,6 +27,8 @@ _MIN_BATCHES_PER_SHARD = 12
 
 @dataclass(frozen=True)
 class Training:
+    """The spam model's hyperparameters. `batch_size` is per shard."""
+
     batch_size: int = 64
     epochs: int = 10
     learning_rate: float = 0.005

@@ -1,6 +1,11 @@
-"""Saving and loading models. Saving again adds a version; loading takes the newest finished one."""
+"""Saving and loading models. Saving again adds a version; loading takes the newest finished one.
+
+A kind of model takes part by having `write(folder)`, which stores its tables and returns its
+settings, and a class method `read(spark, folder, **settings)`.
+"""
 
 import json
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +37,7 @@ _KINDS = {
 }
 
 
-def save_model(spark: SparkSession, model, path: str) -> None:
+def save_model(spark: SparkSession, model: Any, path: str) -> None:
     """Write a model's tables as Parquet and its settings, text preparation included, as JSON."""
     kind = type(model).__name__
     if kind not in _KINDS:
@@ -43,10 +48,11 @@ def save_model(spark: SparkSession, model, path: str) -> None:
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a save at `path` was finished."""
     return Versions(SharedPath(spark, path)).latest() is not None
 
 
-def load_model(spark: SparkSession, path: str):
+def load_model(spark: SparkSession, path: str) -> Any:
     """The newest model that was saved at `path`, whatever its kind."""
     folder = SharedPath(spark, path)
     version = Versions(folder).latest()

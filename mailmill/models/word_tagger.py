@@ -76,7 +76,8 @@ class WordTagger:
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows."""
         rows = _clues(texts, self._common).select("id", "pos", "word", F.explode_outer("clues").alias("token"))
-        return merge_tags(best_label(rows, self._lookup, self.log_priors).withColumnRenamed("prediction", "tag"))
+        tagged = best_label(rows, self._lookup, self.log_priors).withColumnRenamed("prediction", "tag")
+        return merge_tags(tagged, mixed_types=True)
 
     def write(self, folder: str) -> dict:
         self.weights.write.parquet(f"{folder}/weights")
@@ -155,6 +156,7 @@ def _clues(texts: DataFrame, common: Lookup) -> DataFrame:
         ("shape_before", "shape", "shape_after", ending("word", 2)),
     )
     clues = F.array(*(F.xxhash64(F.lit(number), *parts) for number, parts in enumerate(templates)))
-    # The shapes of capitalised words are the capitalised ones, and these sort first.
-    near_capital = F.least("shape_before", "shape", "shape_after") < "a"
+    near_capital = F.lit(False)
+    for name in ("shape_before", "shape", "shape_after"):
+        near_capital |= F.col(name).isin("Initial", "Common", "Upper", "Rare")
     return context.where(near_capital).select("id", "pos", "word", clues.alias("clues"))

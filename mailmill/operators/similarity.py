@@ -113,8 +113,9 @@ def _best(queries: pa.Table, examples: pa.Table, k: int) -> tuple[np.ndarray, np
     """The places and similarities of each query's best examples; -inf where there are fewer than k."""
     rows = np.arange(len(queries))
     places, values = np.zeros((len(rows), k), np.int64), np.full((len(rows), k), -np.inf)
-    if len(examples):
-        similarity = as_matrix(queries["embedding"]) @ as_matrix(examples["embedding"]).T
+    if len(examples) == 0:
+        return places, values
+    similarity = as_matrix(queries["embedding"]) @ as_matrix(examples["embedding"]).T
     for rank in range(min(k, len(examples))):
         places[:, rank] = similarity.argmax(axis=1)
         values[:, rank] = similarity[rows, places[:, rank]]

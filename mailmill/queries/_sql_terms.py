@@ -29,14 +29,17 @@ def score(text: str, weight: str) -> str:
 
 MONTH = f"coalesce(strftime({utc('sent_at')}, '%Y-%m'), 'unknown')"
 
+# The analysis tables without the copies that retried writes left.
 LANGUAGE = "(SELECT DISTINCT * FROM email_language)"
 SPAM = "(SELECT DISTINCT * FROM email_spam)"
 ENTITIES = "(SELECT DISTINCT * FROM email_entities)"
 
+# Each email with its score by the deployed model; null without a token.
 SCORED_EMAILS = f"""(
     SELECT id, sent_at, CASE WHEN len({words('body')}) > 0 THEN {score('body', 'deployed_weight')} END AS score
     FROM emails)"""
 
+# One row per list entry that holds an address, repeats included.
 RECIPIENTS = f"""(
     SELECT id, field, {address('entry')} AS recipient
     FROM (SELECT id, 'to' AS field, unnest(to_addrs) AS entry FROM emails
@@ -46,12 +49,14 @@ RECIPIENTS = f"""(
 
 SENDERS = f"(SELECT id, sent_at, {address('sender')} AS address FROM emails)"
 
+# One row per name in the stored lists.
 LISTED_MENTIONS = f"""(
     SELECT * FROM (SELECT id, 'LOC' AS entity_type, unnest(loc) AS chunk FROM {ENTITIES}
                    UNION ALL SELECT id, 'ORG', unnest(org) FROM {ENTITIES}
                    UNION ALL SELECT id, 'PER', unnest(per) FROM {ENTITIES})
     WHERE chunk IS NOT NULL)"""
 
+# A tagger's raw chunks paired with their types by position.
 ANNOTATED_CHUNKS = """(
     SELECT id, (place - 1)::INT AS pos, chunks[place] AS chunk, types[place] AS entity_type
     FROM (SELECT *, unnest(range(1, greatest(len(chunks), len(types)) + 1)) AS place

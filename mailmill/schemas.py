@@ -33,6 +33,7 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+# The store.
 EMAILS = schema(
     id=LONG,
     sent_at=INSTANT,
@@ -50,6 +51,7 @@ EMAIL_LANGUAGE = schema(id=LONG, lang=TEXT)
 EMAIL_SPAM = schema(id=LONG, is_spam=FLAG)
 EMAIL_ENTITIES = schema(id=LONG, loc=TEXTS, org=TEXTS, per=TEXTS)
 
+# What jobs write beside it.
 SPAM_SCORES = schema(id=LONG, score=LONG, is_spam=FLAG)
 MENTIONS = schema(id=LONG, pos=INT, chunk=TEXT, entity_type=TEXT)
 EMBEDDINGS = schema(id=LONG, embedding=ArrayType(DoubleType()))
@@ -57,6 +59,7 @@ QUARANTINE = schema(filepath=TEXT, reason=TEXT, content=BinaryType())
 VIOLATIONS = schema(table_name=TEXT, rule=TEXT, id=LONG, n_rows=LONG)
 RELOADED_EMAILS = schema(id=LONG, kept_id=LONG, n_analyses=LONG)
 
+# Inputs: packed mail files, a tagger's raw output, labelled texts and model tables.
 MAIL_FILES = schema(filepath=TEXT, mailbox=TEXT, modified_at=INSTANT, content=BinaryType())
 ENTITY_ANNOTATIONS = schema(id=LONG, chunks=TEXTS, metadata=ArrayType(schema(key=TEXT, value=TEXT)))
 SPAM_CORPUS = schema(filepath=TEXT, label=TEXT, text=TEXT)

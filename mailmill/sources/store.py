@@ -14,7 +14,11 @@ class ConstraintError(ValueError):
 
 
 class MailStore:
-    """The tables under one location. Jobs on a store must not write the same table at once."""
+    """The tables under one location. Jobs on a store must not write the same table at once.
+
+    `emails` holds the messages; `language`, `spam` and `entities` each hold at most one answer per
+    email and may lag behind it, since every analysis runs when its model is ready.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
