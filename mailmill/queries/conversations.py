@@ -12,7 +12,10 @@ _BASE = f"rtrim(regexp_replace(regexp_replace({_LOWERED}, '{_WHITE_SPACE}+', ' '
 
 
 def subject_threads(spark: SparkSession, archive: str) -> DataFrame:
-    """Each email's thread: mail under one subject without a pause of more than two weeks."""
+    """Each email's thread: mail under one subject without a pause of more than two weeks.
+
+    The pause keeps unrelated mail under a common subject, such as "Meeting", apart.
+    """
     return threads.subject_threads(read_table(spark, archive, "emails"))
 
 
@@ -35,7 +38,10 @@ WINDOW in_order AS (PARTITION BY base, alone, thread ORDER BY sent_at, id)
 
 
 def reply_times(spark: SparkSession, archive: str) -> DataFrame:
-    """The email that each reply most likely answers, and how long the answer took."""
+    """The email that each reply most likely answers, and how long the answer took.
+
+    The parent is the latest earlier email of that subject from one of the reply's To addresses.
+    """
     return threads.reply_times(read_table(spark, archive, "emails"))
 
 

@@ -59,7 +59,10 @@ GROUP BY id
 
 
 def add_entities(spark: SparkSession, archive: str) -> DataFrame:
-    """The entities table after tagging every email with the gazetteer."""
+    """The entities table after tagging every email with the gazetteer.
+
+    The mentions are staged first, so a restart doesn't tag the mail a second time.
+    """
     store = copy_of_store(spark, archive)
     analyses.add_entities(store, gazetteer(spark, archive))
     return store.entities.read()
@@ -69,7 +72,10 @@ GAZETTEER_ENTITIES_SQL = sql.entity_lists(f"({GAZETTEER_MENTIONS_SQL})", "start_
 
 
 def train_entity_tagger(spark: SparkSession, archive: str) -> DataFrame:
-    """The names that a tagger learned from the stored entities finds in held-out emails."""
+    """The names that a tagger learned from the stored entities finds in held-out emails.
+
+    A gazetteer finds only what is on its list; this tagger generalises from context to new names.
+    """
     return training.train_entity_tagger(copy_of_store(spark, archive), scratch_path(spark, "model")).held_out
 
 
@@ -92,7 +98,10 @@ ANNOTATED_ENTITIES_SQL = sql.entity_lists(sql.ANNOTATED_MENTIONS, "pos")
 
 
 def upsert_entity_annotations(spark: SparkSession, archive: str) -> DataFrame:
-    """The entities table after merging in a new batch of tagger output, with what happened to each row."""
+    """The entities table after merging in a new batch of tagger output, with what happened to each row.
+
+    The newer result wins outright: an email in which it found nothing loses its older names.
+    """
     store = copy_of_store(spark, archive)
     annotations = read_table(spark, archive, "entity_annotations")
     marks = [
@@ -151,7 +160,10 @@ LEFT JOIN monthly before
 
 
 def entity_cooccurrence(spark: SparkSession, archive: str) -> DataFrame:
-    """Which persons are mentioned with which organisations, and how unusual each link is."""
+    """Which persons are mentioned with which organisations, and how unusual each link is.
+
+    A lift of 1 is what chance would give, so names that occur everywhere don't crowd out real ties.
+    """
     return entity_reports.entity_cooccurrence(read_table(spark, archive, "email_entities"))
 
 
@@ -168,5 +180,8 @@ GROUP BY p.chunk, o.chunk, p.n, o.n
 
 
 def approx_frequent_entities(spark: SparkSession, archive: str) -> DataFrame:
-    """The names that dominate the archive, with estimated counts."""
+    """The names that dominate the archive, with estimated counts.
+
+    Cheaper than an exact ranking, and enough to find the boilerplate names worth ignoring.
+    """
     return entity_reports.frequent_entities(read_table(spark, archive, "email_entities"))

@@ -15,7 +15,11 @@ from mailmill.sources.scratch import scratch_path
 
 
 def add_language(spark: SparkSession, archive: str) -> DataFrame:
-    """The language table after giving every email a code, by a detector learned from the samples."""
+    """The language table after giving every email a code, by a detector learned from the samples.
+
+    The earlier table stays in place until the new one is complete. Mail without a word that the
+    detector knows gets the code 'und'.
+    """
     store = copy_of_store(spark, archive)
     analyses.add_language(store, sample_detector(spark, archive))
     return store.language.read()
@@ -36,7 +40,10 @@ def backfill_language(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def train_language_detector(spark: SparkSession, archive: str) -> DataFrame:
-    """The held-out samples with what a detector trained on the others, saved and loaded, makes of them."""
+    """The held-out samples with what a detector trained on the others, saved and loaded, makes of them.
+
+    Recall per language is logged, and shows which languages need more samples.
+    """
     samples = read_table(spark, archive, "language_samples")
     trained = training.train_language_detector(samples, scratch_path(spark, "model"))
     return trained.held_out.select("sample_id", F.col("label").alias("lang"), "prediction")

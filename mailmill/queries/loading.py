@@ -12,14 +12,22 @@ from mailmill.sources.archive import read_table
 
 
 def ingest_mail_directory(spark: SparkSession, archive: str) -> DataFrame:
-    """The emails table after loading the mail directory into an empty store."""
+    """The emails table after loading the mail directory into an empty store.
+
+    Millions of small files are slow to list and read, so they are parsed once and every later job works
+    on the table. Copies in other folders are emails of their own.
+    """
     store = new_store(spark)
     ingest.ingest_directory(store, unpack_mail(spark, archive))
     return store.emails.read()
 
 
 def append_new_mail(spark: SparkSession, archive: str) -> DataFrame:
-    """The emails table after appending the files it lacks; `is_new` marks them."""
+    """The emails table after appending the files it lacks; `is_new` marks them.
+
+    This is the routine load. A known path is skipped even if its file has changed since, so stored rows
+    and the analyses of them stay valid.
+    """
     store = copy_of_store(spark, archive)
     last_id = store.last_id()
     ingest.ingest_files(store, read_table(spark, archive, "mail_files"))
@@ -27,7 +35,11 @@ def append_new_mail(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def upsert_rewritten_mail(spark: SparkSession, archive: str) -> DataFrame:
-    """The emails after merging the files in by path, with what happened to each and its analyses left."""
+    """The emails after merging the files in by path, with what happened to each and its analyses left.
+
+    For directories whose files get edited. An email keeps its id but loses its analyses, which
+    described the old text; a backfill makes them anew.
+    """
     store = copy_of_store(spark, archive)
     actions = ingest.merge_files(store, read_table(spark, archive, "mail_files"))
     analysed = reduce(DataFrame.union, (table.read().select("id").distinct() for table in store.analyses.values()))
@@ -39,14 +51,20 @@ def upsert_rewritten_mail(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def quarantine_bad_mail(spark: SparkSession, archive: str) -> DataFrame:
-    """The files that cannot be stored for want of a sender, as read from the quarantine table."""
+    """The files that cannot be stored for want of a sender, as read from the quarantine table.
+
+    A check to run before a load. The bytes are kept, so a refused file can be examined and mended.
+    """
     store = new_store(spark)
     ingest.quarantine_bad_mail(store, read_table(spark, archive, "mail_files"))
     return store.quarantine.read().select("filepath", "reason", F.length("content").cast("bigint").alias("n_bytes"))
 
 
 def mail_directory_to_enriched_view(spark: SparkSession, archive: str) -> DataFrame:
-    """The whole chain: raw files, the three analyses, and the view that joins them."""
+    """The whole chain: raw files, the three analyses, and the view that joins them.
+
+    This is the path from a fresh dump of mailboxes to something that can be queried.
+    """
     view = run_chain(
         new_store(spark),
         unpack_mail(spark, archive),

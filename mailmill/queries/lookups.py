@@ -51,7 +51,10 @@ SELECT *, try_divide(n_spam, n_emails) AS ratio FROM levels
 
 
 def enriched_email_view(spark: SparkSession, archive: str) -> DataFrame:
-    """Every email with its language, spam flag and entities, as the view `enriched_emails`."""
+    """Every email with its language, spam flag and entities, as the view `enriched_emails`.
+
+    Analyses run at different times, so a null may only mean that one hasn't got to the email yet.
+    """
     return publish_views(copy_of_store(spark, archive))
 
 
@@ -62,7 +65,7 @@ LEFT JOIN {sql.LANGUAGE} USING (id) LEFT JOIN {sql.SPAM} USING (id) LEFT JOIN {s
 
 
 def bucketed_email_view(spark: SparkSession, archive: str) -> DataFrame:
-    """The same view over copies of the tables bucketed by id, which its readers join without a shuffle."""
+    """The enriched view over copies of the tables bucketed by id, which join without a shuffle."""
     return publish_bucketed(copy_of_store(spark, archive), f"enriched_{uuid.uuid4().hex[:8]}")
 
 
@@ -76,7 +79,10 @@ EMAILS_WITH_LANGUAGE_SQL = f"SELECT * FROM emails JOIN {sql.LANGUAGE} USING (id)
 
 
 def emails_by_sender(spark: SparkSession, archive: str, senders: Sequence[str] = EXAMPLE_SENDERS) -> DataFrame:
-    """What the given senders wrote, when and to whom."""
+    """What the given senders wrote, when and to whom.
+
+    Senders are compared as stored, with case and display name, which lets the scan do the filtering.
+    """
     sent = views.by_sender(read_table(spark, archive, "emails"), senders)
     return sent.select("id", "sender", "sent_at", "to_addrs", "cc_addrs", "subject", "filepath")
 
@@ -122,7 +128,10 @@ GROUP BY ROLLUP (mail.lang, mail.sent_year)
 
 
 def analysis_coverage(spark: SparkSession, archive: str) -> DataFrame:
-    """Month by month, how much of the mail each analysis has reached."""
+    """Month by month, how much of the mail each analysis has reached.
+
+    The months with gaps are the ones to backfill.
+    """
     return archive_reports.analysis_coverage(*read_tables(spark, archive, *STORE_TABLES))
 
 
@@ -155,7 +164,10 @@ GROUP BY ROLLUP (mail.mailbox, mail.folder)
 
 
 def message_custodians(spark: SparkSession, archive: str) -> DataFrame:
-    """For each distinct message, the mailboxes in which a copy is filed."""
+    """For each distinct message, the mailboxes in which a copy is filed.
+
+    The store has a row per filed copy; this tells who held a message and counts it once.
+    """
     return archive_reports.message_custodians(read_table(spark, archive, "emails"))
 
 

@@ -58,7 +58,10 @@ def approx_distinct_correspondents(spark: SparkSession, archive: str) -> DataFra
 
 
 def correspondent_pagerank(spark: SparkSession, archive: str) -> DataFrame:
-    """Addresses ranked by their importance in the who-writes-to-whom graph."""
+    """Addresses ranked by their importance in the who-writes-to-whom graph.
+
+    Mail from well-connected people counts for more, so sending a lot earns no rank by itself.
+    """
     return pagerank(correspondents.links(read_table(spark, archive, "emails")))
 
 

@@ -10,7 +10,10 @@ from mailmill.sources.files import scan_maildir
 
 
 def scan_mail_directory(spark: SparkSession, archive: str) -> DataFrame:
-    """Every mail file of the directory tree, at any depth, with its size and checksum."""
+    """Every mail file of the directory tree, at any depth, with its size and checksum.
+
+    The checksums show that a copy of an archive is complete before the original is let go.
+    """
     files = scan_maildir(spark, unpack_mail(spark, archive))
     return files.select("filepath", F.length("content").cast("bigint").alias("n_bytes"), F.md5("content").alias("md5"))
 
@@ -28,27 +31,42 @@ def parse_messages(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def parse_mime_bodies(spark: SparkSession, archive: str) -> DataFrame:
-    """Each message's original text, decoded across charsets, encodings and multipart structure."""
+    """Each message's original text, decoded across charsets, encodings and multipart structure.
+
+    The store keeps only cleaned bodies, so this is the way back to what people wrote.
+    """
     return messages.original_bodies(mail_files(spark, archive))
 
 
 def clean_bodies_unicode(spark: SparkSession, archive: str) -> DataFrame:
-    """Each body cleaned with its accents and scripts kept, beside the ASCII form that is stored."""
+    """Each body cleaned with its accents and scripts kept, beside the ASCII form that is stored.
+
+    `lost_letters` tells whether an archive should be loaded with Unicode cleaning.
+    """
     return messages.compare_cleanings(parse_mime_bodies(spark, archive))
 
 
 def filter_mail_headers(spark: SparkSession, archive: str) -> DataFrame:
-    """The headers worth keeping, decoded, one row each."""
+    """The headers worth keeping, decoded, one row each.
+
+    Encoding and transport headers are left out, and of a repeated header the last one counts.
+    """
     return messages.filter_headers(mail_files(spark, archive))
 
 
 def header_census(spark: SparkSession, archive: str) -> DataFrame:
-    """Which headers the raw mail carries, and which of them the emails table keeps."""
+    """Which headers the raw mail carries, and which of them the emails table keeps.
+
+    Run it on a new source to see whether anything useful would be lost by loading it.
+    """
     return messages.header_census(mail_files(spark, archive))
 
 
 def parse_date_headers(spark: SparkSession, archive: str) -> DataFrame:
-    """Each file's Date header as an instant; null where it is missing or makes no sense."""
+    """Each file's Date header as an instant; null where it is missing or makes no sense.
+
+    With the header beside the instant, formats that the parser misses are easy to spot.
+    """
     return messages.parse_dates(mail_files(spark, archive))
 
 
@@ -58,11 +76,17 @@ def split_recipients_quote_aware(spark: SparkSession, archive: str) -> DataFrame
 
 
 def attachment_inventory(spark: SparkSession, archive: str) -> DataFrame:
-    """The attachments that loading leaves behind, with type, name and size."""
+    """The attachments that loading leaves behind, with type, name and size.
+
+    Equal checksums show the same document sent around under different names.
+    """
     return messages.list_attachments(mail_files(spark, archive))
 
 
 def reply_chain_roots(spark: SparkSession, archive: str) -> DataFrame:
-    """Each message's parent, first ancestor and depth, by its In-Reply-To header."""
+    """Each message's parent, first ancestor and depth, by its In-Reply-To header.
+
+    More exact than threading by subject, but possible only while the raw files exist.
+    """
     files = messages.message_ids(mail_files(spark, archive), "in-reply-to")
     return chain_roots(files.groupBy("message_id").agg(F.min_by("in-reply-to", "filepath")))

@@ -18,7 +18,10 @@ from mailmill.sources.scratch import stage
 
 
 def add_spam_flag(spark: SparkSession, archive: str) -> DataFrame:
-    """The spam table after flagging every email with the saved model."""
+    """The spam table after flagging every email with the saved model.
+
+    A body without a word gets no verdict. The share of spam is logged as a check on the model.
+    """
     store = copy_of_store(spark, archive)
     analyses.add_spam_flags(store, deployed_model(spark, archive))
     return store.spam.read()
@@ -28,7 +31,7 @@ DEPLOYED_FLAGS_SQL = f"SELECT id, score > 0 AS is_spam FROM {sql.SCORED_EMAILS}"
 
 
 def flag_spam_in_database(spark: SparkSession, archive: str) -> DataFrame:
-    """The same flags for mail that lives in a SQL database, read from it and written back to it."""
+    """Spam flags for mail that lives in a SQL database, read from it and written back to it."""
     with embedded_database(spark) as db:
         database.append_emails(db, read_table(spark, archive, "emails").select("id", "body"))
         database.run_analysis(db, "email_spam", partial(flag_spam, model=deployed_model(spark, archive)))
@@ -36,7 +39,10 @@ def flag_spam_in_database(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def backfill_spam_flags(spark: SparkSession, archive: str) -> DataFrame:
-    """The spam table after flagging only the emails without a verdict, with each flag's origin."""
+    """The spam table after flagging only the emails without a verdict, with each flag's origin.
+
+    Far cheaper than flagging everything again, and verdicts that people have acted on don't change.
+    """
     store = copy_of_store(spark, archive)
     had_verdict = store.spam.read().dropna().select("id", F.lit("stored").alias("origin"))
     analyses.backfill_spam_flags(store, deployed_model(spark, archive))
@@ -51,7 +57,10 @@ FROM {sql.SCORED_EMAILS} LEFT JOIN {sql.SPAM} s USING (id)
 
 
 def spam_flag_changes(spark: SparkSession, archive: str) -> DataFrame:
-    """How the deployed model's verdicts would differ from the stored ones."""
+    """How the deployed model's verdicts would differ from the stored ones.
+
+    Look at this before replacing the flags; `first_id` is an example of each kind of change.
+    """
     new_flags = flag_spam(email_texts(spark, archive), deployed_model(spark, archive))
     return spam_reports.flag_changes(read_table(spark, archive, "email_spam"), new_flags)
 

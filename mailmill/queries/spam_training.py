@@ -50,7 +50,10 @@ WHERE text <> '' AND split_part(filepath, '/', 2)[1] NOT IN ('.', '_')
 
 
 def split_train_test(spark: SparkSession, archive: str) -> DataFrame:
-    """Each labelled file's side of the 80 to 20 split; equal texts share a side."""
+    """Each labelled file's side of the 80 to 20 split; equal texts share a side.
+
+    The corpus holds copies, and a random split would let a model be tested on texts it has learned.
+    """
     return evaluation.with_split(_corpus(spark, archive)).drop("text")
 
 
@@ -134,7 +137,10 @@ FROM (SELECT filepath, label, {sql.score("text", "baseline_weight")} AS score FR
 
 
 def compare_spam_models(spark: SparkSession, archive: str) -> DataFrame:
-    """Recall per label of the pretrained and the deployed model on the same held-out files."""
+    """Recall per label of the pretrained and the deployed model on the same held-out files.
+
+    Recall is per label because overall accuracy would flatter a model that misses most spam.
+    """
     _, test = evaluation.split_train_test(_corpus(spark, archive))
     return evaluation.compare_models(test, baseline_model(spark, archive), deployed_model(spark, archive))
 
@@ -150,7 +156,10 @@ GROUP BY label
 
 
 def spam_threshold_curve(spark: SparkSession, archive: str) -> DataFrame:
-    """The deployed model's precision and recall at every possible cut-off."""
+    """The deployed model's precision and recall at every possible cut-off.
+
+    It shows how much legitimate mail each further catch of spam would cost.
+    """
     return evaluation.threshold_curve(deployed_model(spark, archive).predict(_corpus(spark, archive)))
 
 
@@ -165,7 +174,11 @@ FROM (SELECT DISTINCT threshold,
 
 
 def train_spam_classifier(spark: SparkSession, archive: str) -> DataFrame:
-    """Recall per label of a neural model trained on the ham and spam folders, beside the baseline's."""
+    """Recall per label of a neural model trained on the ham and spam folders, beside the baseline's.
+
+    It answers whether a model trained on one's own examples is worth deploying in place of a general
+    one.
+    """
     folders, model_path = unpack_corpus(spark, archive), scratch_path(spark, "model")
     learner = training.lenient(partial(NeuralClassifier.fit, encoder=word_vectors(spark, archive)))
     baseline = baseline_model(spark, archive)
@@ -183,14 +196,20 @@ def train_spam_logistic(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def train_and_deploy_spam_model(spark: SparkSession, archive: str) -> DataFrame:
-    """The spam table after flagging all mail with a model trained on the corpus, saved and loaded."""
+    """The spam table after flagging all mail with a model trained on the corpus, saved and loaded.
+
+    Flagging uses the model as loaded, so what is measured is what was saved.
+    """
     store = copy_of_store(spark, archive)
     training.train_and_deploy(store, _corpus(spark, archive), scratch_path(spark, "model"), _WORD_LEARNER)
     return store.spam.read()
 
 
 def retrain_spam_from_flags(spark: SparkSession, archive: str) -> DataFrame:
-    """Held-out emails' stored flags beside those of a model trained on the other emails' flags."""
+    """Held-out emails' stored flags beside those of a model trained on the other emails' flags.
+
+    For an archive that has flags but no labelled corpus, or whose spam has changed since.
+    """
     store = copy_of_store(spark, archive)
     held_out = training.retrain_from_flags(store, scratch_path(spark, "model"), _WORD_LEARNER).held_out
     stored_flag, prediction = (F.col(name).eqNullSafe("spam") for name in ("label", "prediction"))

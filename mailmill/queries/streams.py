@@ -77,14 +77,20 @@ GROUP BY ALL
 
 
 def stream_first_deliveries(spark: SparkSession, archive: str) -> DataFrame:
-    """Each message's first delivery and its later copies, by Message-ID."""
+    """Each message's first delivery and its later copies, by Message-ID.
+
+    First means the earliest modification time, whichever file the stream happens to meet first.
+    """
     deliveries = live_tables.FirstDeliveries(spark, scratch_path(spark, "deliveries"))
     deliveries.start(stream_table(spark, archive, "mail_files")).awaitTermination()
     return deliveries.read()
 
 
 def stream_sender_bursts(spark: SparkSession, archive: str) -> DataFrame:
-    """Bursts of mail from one sender, such as spam runs."""
+    """Bursts of mail from one sender, such as spam runs.
+
+    A burst goes on while no pause exceeds ten minutes; copies sent at a single instant are not one.
+    """
     bursts = live_tables.SenderBursts(spark, scratch_path(spark, "bursts"))
     bursts.start(stream_table(spark, archive, "emails")).awaitTermination()
     return bursts.read()
