@@ -113,8 +113,8 @@ def _links(distinct: DataFrame, max_bits: int, tree_size: int, work: Workspace)
         return _links_within(entries, max_bits)
     entries = Lookup(crowded, "shard").join(entries, "left", spread_by=["fingerprint"])
     tree = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
-    large = entries.where(F.col("count").isNotNull()).groupBy("shard", tree.alias("tree"))
-    trees = work.stage(large.applyInArrow(_plant_tree, _TREES))
+    large = entries.where(F.col("count").isNotNull()).withColumn("tree", tree)
+    trees = work.stage(large.groupBy("shard", "tree").applyInArrow(_plant_tree, _TREES))
     return _links_within(entries.where(F.col("count").isNull()), max_bits).union(_links_across(trees, max_bits))
 
 
