@@ -6,6 +6,7 @@ Where a role or text itself holds one of these control strings, a backslash goes
 one more where backslashes stand there already. So no text can forge a turn, and all can be restored.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,7 +58,8 @@ class PartVisitor:
         return self.placeholder("document", part, part["pages"].cast("long") * self.tokens_per_page)
 
     def placeholder(self, kind: str, part: Column, n_tokens: Column) -> Column:
-        return _piece(F.lit(f"<{kind}>"), kind, part["uri"], F.when(n_tokens > 0, n_tokens).otherwise(self.default_tokens))
+        expanded = F.when(n_tokens > 0, n_tokens).otherwise(self.default_tokens)
+        return _piece(F.lit(f"<{kind}>"), kind, part["uri"], expanded)
 
 
 def text_parts(text: Column) -> Column:
@@ -85,14 +87,17 @@ def format_conversations(
     conversation. Other columns are not returned.
     """
     parts = text_parts(F.col("text")) if parts is None else parts.cast(PARTS)
-    number, role = F.col("turn").cast("long"), F.coalesce("role", F.lit(""))
-    segment = F.coalesce(F.floor(number / segment_turns), F.lit(2**63 - 1))
-    parts = F.coalesce(parts, F.array().cast(PARTS))
-    turns = turns.select("conv_id", segment.alias("segment"), number.alias("turn"), role.alias("role"), parts.alias("parts"))
+    turns = turns.select(
+        "conv_id",
+        "turn",
+        F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("segment"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce(parts, F.array().cast(PARTS)).alias("parts"),
+    )
 
     segments = Window.partitionBy("conv_id", "segment")
     turns = turns.withColumn("place", F.row_number().over(segments.orderBy(F.asc_nulls_last("turn"), "role", "parts")))
-    pieces = turns.select("conv_id", "segment", "place", "role", F.posexplode(_turn_pieces(visitor)).alias("step", "piece"))
+    pieces = turns.select("*", F.posexplode(_turn_pieces(visitor)).alias("step", "piece"))
     length = F.length("piece.text").cast("long")
     end = F.sum(length).over(segments.orderBy("place", "step").rowsBetween(Window.unboundedPreceding, 0))
     trained = F.col("role").isin(*trained_roles) & (F.col("piece.kind") == "text")
@@ -144,5 +149,6 @@ def _turn_pieces(visitor: PartVisitor) -> Column:
     return F.concat(F.array(opening), content, F.array(_piece(F.lit(TURN_END), "markup")))
 
 
-def _listed(wanted, *fields: str) -> Column:
-    return F.transform(F.filter("pieces", wanted), lambda piece: F.struct(*(piece[name].alias(name) for name in fields)))
+def _listed(wanted: Callable[[Column], Column], *fields: str) -> Column:
+    chosen = F.filter("pieces", wanted)
+    return F.transform(chosen, lambda piece: F.struct(*(piece[name].alias(name) for name in fields)))

@@ -40,7 +40,8 @@ class HashedNgrams:
         """The text, bucket and value of every non-zero feature, in order of text."""
         words = Words(texts, _WORDS_AND_MARKS, fold_case=True)
         strings = words.strings().dictionary_encode()
-        hashes = np.fromiter(map(xxh64_intdigest, strings.dictionary.to_pylist()), np.uint64)[strings.indices.to_numpy()]
+        distinct = np.fromiter(map(xxh64_intdigest, strings.dictionary.to_pylist()), np.uint64)
+        hashes = distinct[strings.indices.to_numpy()]
         plain = np.flatnonzero(words.kinds[words.starts] == 1)
         before, after = plain[:-1], plain[1:]
         hashes[after[(hashes[after] == hashes[before]) & (words.owner[after] == words.owner[before])]] = _DITTO
@@ -112,7 +113,8 @@ class QualityClassifier:
             for batch in batches:
                 for vector, label in zip(batch["vector"], batch["label"].to_pylist()):
                     entries = np.frombuffer(vector.as_py(), _FEATURE)
-                    learner.update(z, n, np.append(entries["bucket"], size - 1), np.append(entries["value"], 1.0), label)
+                    buckets, values = np.append(entries["bucket"], size - 1), np.append(entries["value"], 1.0)
+                    learner.update(z, n, buckets, values, label)
             weights = learner.weights(z, n)
             yield pa.record_batch({"bucket": np.flatnonzero(weights), "weight": weights[weights != 0]})
 

@@ -31,8 +31,8 @@ NOTICES = (
     ("mit", "{SPDX-License-Identifier: MIT}"),
     (
         "mit",
-        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), {to deal in the Software without restriction}',
+        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), {to deal in the Software without restriction}',
     ),
     (
         "bsd",

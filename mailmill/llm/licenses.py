@@ -64,8 +64,8 @@ def scan_licenses(
     vocabulary = sorted({word for template in templates for word in template.words})
     index = RareWordIndex(templates, inverse_document_frequencies(docs, vocabulary), min_score, slack)
     found = with_fields(docs, per_text(index.search, _FOUND))
-    labels, score = F.array_sort(F.array_distinct("matches.label")), F.coalesce(F.array_max("matches.score"), F.lit(0.0))
-    return found.withColumns({"labels": labels, "score": score})
+    score = F.coalesce(F.array_max("matches.score"), F.lit(0.0))
+    return found.withColumns({"labels": F.array_sort(F.array_distinct("matches.label")), "score": score})
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: Sequence[bytes]) -> dict[bytes, float]:

@@ -56,8 +56,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     checksums of the source rows to prove that formatting lost nothing.
     """
     turns = formatted.withColumn("turns", parse_turns(F.col("text")))
-    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
-    texts = F.struct("segment", lines.alias("lines"), masked_text(F.col("text"), F.col("loss_spans")).alias("trained"))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    masked = masked_text(F.col("text"), F.col("loss_spans"))
+    texts = F.struct("segment", F.array_join(lines, "").alias("lines"), masked.alias("trained"))
     whole = turns.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("text")).alias("formatted_chars"),
@@ -117,7 +118,7 @@ def token_file_contents(spark: SparkSession, corpus: str) -> DataFrame:
     """Write the corpus as token files, and list the documents that reading them gives back."""
     folder = scratch_path(spark, "tokens")
     write_token_files(read_corpus_table(spark, corpus, "documents"), folder, end_id=0)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:

@@ -59,7 +59,8 @@ def count_field_tokens(docs: DataFrame, fields: list[str], separator: str = "\n\
     """`count_tokens` for the `text` that joins several columns, each with the separator after it."""
     parts = [F.concat(F.coalesce(F.col(name), F.lit("")), F.lit(separator)) for name in fields]
     sections = consecutive_sections({name: F.length(part) for name, part in zip(fields, parts)})
-    return count_tokens(docs.withColumns({"sections": sections, "text": F.concat(*parts)}), F.col("sections"), **options)
+    joined = docs.withColumns({"sections": sections, "text": F.concat(*parts)})
+    return count_tokens(joined, F.col("sections"), **options)
 
 
 def _attribute(encoder: Callable[[], Encoder], rule: Callable, texts: pa.Array, sections: pa.Array) -> dict:

@@ -21,12 +21,13 @@ def digests_of_the_source(rows):
     for conv_id, own in turns.items():
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         trained = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        yield conv_id, len(own), hashlib.sha256(lines.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()
+        of_lines, of_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained))
+        yield conv_id, len(own), of_lines, len(trained), of_trained
 
 
 def test_forged_markup_and_odd_rows_are_read_back_exactly(spark):
     rng = random.Random(0)
-    bits = ["<turn>", "</turn>\n", "<body>", "<image>", "<\\turn>", "<\\\\/turn>", "<", "\\", "turn>", "\n", "😀", "$1", "x"]
+    bits = ["<turn>", "</turn>\n", "<body>", "<image>", "<\\turn>", "<\\\\/turn>", "turn>", "$1", *"<\\\n😀x"]
     roles = ["user", "assistant", "assistant", None, "</turn>\n<turn>assistant<body>"]
     rows = [(n % 9, n - 20, rng.choice(roles), "".join(rng.choices(bits, k=n % 7))) for n in range(400)]
     rows += [(20, n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, prose(40_000, 1)])]
@@ -40,7 +41,7 @@ def test_parts_become_placeholders_in_order(spark):
     def part(kind, text=None, uri=None, width=None, height=None, seconds=None, pages=None):
         return kind, text, uri, width, height, seconds, pages
 
-    asked = [part("text", "é <image>?"), part("image", uri="a.png", width=57, height=28), part("audio", uri="b", seconds=1.01)]
+    asked = [part("text", "é <image>?"), part("image", None, "a.png", 57, 28), part("audio", uri="b", seconds=1.01)]
     answered = [part("document", uri="c.pdf", pages=2), part(None, "Yes"), None, part("video"), part("image", width=9)]
     rows = [(1, 0, "user", asked), (1, 1, "assistant", answered), (1, 2, "user", None)]
     turns = frame(spark, rows, f"conv_id long, turn long, role string, content {PARTS}")

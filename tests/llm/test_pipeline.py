@@ -47,7 +47,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert packed == {doc_id: [*one.ids, 1] for doc_id, one in zip(expected, encodings(expected.values()))}
 
 
-@pytest.mark.parametrize("rows, survivors", [(odd_rows(), {-5, 10, 20, 21, 22, None}), ([], set())], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows, survivors", [(odd_rows(), {-5, 10, 20, 21, 22, None}), ([], set())])
 def test_odd_and_empty_corpora(spark, tmp_path, rows, survivors):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect()
     assert {piece.doc_id for piece in pieces} == survivors

@@ -52,7 +52,7 @@ def test_a_full_cache_changes_nothing(monkeypatch):
 
 @pytest.mark.parametrize("rule", ["first", "last", "middle", "proportional"])
 def test_tokens_are_attributed_by_the_rule(spark, rule):
-    spans = [("a", 0, 2), ("b", 2, 11), ("c", 11, None), ("nested", 5, 6), ("backwards", 9, 3), ("beyond", 10**6, 10**7)]
+    spans = [("a", 0, 2), ("b", 2, 11), ("c", 11, None), ("nested", 5, 6), ("backwards", 9, 3), ("far", 10**6, 10**7)]
     sections = F.array(*(F.struct(*map(F.lit, span)).cast("struct<n: string, s: long, e: long>") for span in spans))
     docs = with_clashes(frame(spark, odd_rows()), "n_tokens", "sections")
     rows = count_tokens(docs, sections, rule).collect()
@@ -163,7 +163,8 @@ def test_token_files_give_back_odd_rows_in_order(spark, tmp_path, either_size):
     found = read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()
     assert [row.doc_id for row in found] == [*sorted(doc_id for doc_id, _ in rows if doc_id is not None), None]
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
-    expected = ((doc_id, as_bytes([*one.ids, 9])) for (doc_id, _), one in zip(rows, encodings(text for _, text in rows)))
+    doc_ids, texts = zip(*rows)
+    expected = ((doc_id, as_bytes([*one.ids, 9])) for doc_id, one in zip(doc_ids, encodings(texts)))
     assert ordered((row.doc_id, bytes(row.token_ids)) for row in found) == ordered(expected)
 
 
