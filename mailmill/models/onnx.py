@@ -1,7 +1,8 @@
 """Transformer models exported to ONNX, as taggers, encoders and language detectors.
 
-A model is a shared folder with `model.onnx`, `tokenizer.json` and, for taggers and detectors, a
-`config.json` with `id2label`. Executors need the optional `onnxruntime` and `tokenizers` packages.
+A model is a shared folder with `model.onnx`, `tokenizer.json` and `config.json`. That gives the names
+of the scores, as `labels` or `id2label`, and may give `max_pieces`, the most tokens that the model
+takes at once. Executors need the optional `onnxruntime` and `tokenizers` packages.
 """
 
 import hashlib
@@ -16,11 +17,13 @@ from mailmill.models.pretrained import PretrainedDetector, PretrainedEncoder, Pr
 from mailmill.sources.files import open_location, read_file
 from mailmill.sources.filesystem import SharedPath
 
+_USUAL_MAX_TOKENS = 512
+
 
 class _Session:
     """A model and its tokenizer, inside one task."""
 
-    def __init__(self, uri: str, max_tokens: int):
+    def __init__(self, uri: str, max_tokens: int, overlap: int = 0):
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -31,7 +34,7 @@ class _Session:
         graph = read_file(system, f"{folder}/model.onnx")
         self._session = onnxruntime.InferenceSession(graph, options, onnxruntime.get_available_providers())
         self._tokenizer = Tokenizer.from_str(read_file(system, f"{folder}/tokenizer.json").decode())
-        self._tokenizer.enable_truncation(max_tokens)
+        self._tokenizer.enable_truncation(max_tokens, stride=overlap)
         self._padding_id = (self._tokenizer.padding or {}).get("pad_id", 0)
         self._tokenizer.no_padding()
 
@@ -51,9 +54,13 @@ class _Session:
         return ([(piece, next(outputs)) for piece in group] for group in groups)
 
 
-def _labels(folder: SharedPath) -> list[str]:
-    names = json.loads((folder / "config.json").read_text())["id2label"]
-    return [names[str(index)] for index in range(len(names))]
+def _settings(folder: SharedPath, max_tokens: int | None) -> tuple[list[str], int]:
+    """A model's labels, and how many tokens it is given at once."""
+    file = folder.require() / "config.json"
+    config = json.loads(file.read_text()) if file.exists() else {}
+    names = config.get("id2label", {})
+    labels = config.get("labels") or [names[str(index)] for index in range(len(names))]
+    return labels, max_tokens or config.get("max_pieces") or _USUAL_MAX_TOKENS
 
 
 def _pooled(pieces: list[tuple]) -> np.ndarray:
@@ -62,32 +69,39 @@ def _pooled(pieces: list[tuple]) -> np.ndarray:
     return np.average(means, axis=0, weights=[max(len(piece), 1) for piece, _ in pieces])
 
 
-def onnx_tagger(spark: SparkSession, path: str, max_tokens: int = 512, **options) -> PretrainedTagger:
-    """A token classifier; a word gets the tag of its first token."""
+def onnx_tagger(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedTagger:
+    """A token classifier; a word gets the tag of its first token.
+
+    A window with too many tokens is read in overlapping pieces, and the one in which that token has
+    the most context on its shorter side decides.
+    """
     folder = SharedPath(spark, path)
-    uri, labels = folder.uri(), _labels(folder)
+    uri, (labels, max_tokens) = folder.uri(), _settings(folder, max_tokens)
     edition = repr((uri, (folder / "model.onnx").modified_millis(), max_tokens, sorted(options.items())))
     options.setdefault("identity", f"onnx-{hashlib.sha256(edition.encode()).hexdigest()[:16]}")
 
     def load():
-        session = _Session(uri, max_tokens)
+        session = _Session(uri, max_tokens, overlap=max_tokens // 4)
 
         def tag(windows: list[list[str]]) -> Iterator[list[str]]:
             for window, pieces in zip(windows, session.run(windows), strict=True):
-                tags = {}
+                best = {}
                 for piece, logits in pieces:
-                    for word, best in zip(piece.word_ids, logits.argmax(axis=1)):
-                        tags.setdefault(word, labels[best])
-                yield [tags.get(word, OUTSIDE) for word in range(len(window))]
+                    size, tokens = len(piece), zip(piece.word_ids, piece.offsets, logits.argmax(axis=1).tolist())
+                    for at, (word, (start, _), label) in enumerate(tokens):
+                        vote = -start, min(at, size - 1 - at), label
+                        best[word] = max(vote, best.get(word, vote))
+                yield [labels[best[word][-1]] if word in best else OUTSIDE for word in range(len(window))]
 
         return tag
 
     return PretrainedTagger(load, **options)
 
 
-def onnx_encoder(spark: SparkSession, path: str, max_tokens: int = 512, **options) -> PretrainedEncoder:
+def onnx_encoder(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedEncoder:
     """A sentence encoder; per-token outputs are averaged."""
-    uri = SharedPath(spark, path).uri()
+    folder = SharedPath(spark, path)
+    uri, (_, max_tokens) = folder.uri(), _settings(folder, max_tokens)
 
     def load():
         session = _Session(uri, max_tokens)
@@ -96,10 +110,10 @@ def onnx_encoder(spark: SparkSession, path: str, max_tokens: int = 512, **option
     return PretrainedEncoder(load, **options)
 
 
-def onnx_detector(spark: SparkSession, path: str, max_tokens: int = 512, **options) -> PretrainedDetector:
+def onnx_detector(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedDetector:
     """A sequence classifier whose labels are language codes."""
     folder = SharedPath(spark, path)
-    uri, codes = folder.uri(), _labels(folder)
+    uri, (codes, max_tokens) = folder.uri(), _settings(folder, max_tokens)
 
     def load():
         session = _Session(uri, max_tokens)

@@ -1,6 +1,7 @@
 """What several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
@@ -62,6 +63,14 @@ def gazetteer(spark: SparkSession, archive: str) -> Gazetteer:
     return Gazetteer(read_table(spark, archive, "gazetteer"))
 
 
-def sample_detector(spark: SparkSession, archive: str) -> LanguageDetector:
+def sample_detector(spark: SparkSession, archive: str, max_chars: int | None = None) -> LanguageDetector:
     """A detector learned from all of the archive's language samples."""
-    return LanguageDetector.fit(read_table(spark, archive, "language_samples").withColumnRenamed("lang", "label"))
+    samples = read_table(spark, archive, "language_samples").withColumnRenamed("lang", "label")
+    return LanguageDetector.fit(samples, max_chars=max_chars)
+
+
+def unpack_model(spark: SparkSession, archive: str, name: str) -> str:
+    """Restore one of the archive's pretrained models as real files, and return its folder."""
+    root = scratch_path(spark, "models")
+    write_files(read_table(spark, archive, "model_files").where(F.col("filepath").startswith(f"{name}/")), root)
+    return f"{root}/{name}"

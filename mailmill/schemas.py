@@ -57,6 +57,7 @@ MENTIONS = schema(id=LONG, pos=INT, chunk=TEXT, entity_type=TEXT)
 EMBEDDINGS = schema(id=LONG, embedding=ArrayType(DoubleType()))
 QUARANTINE = schema(filepath=TEXT, reason=TEXT, content=BinaryType())
 VIOLATIONS = schema(table_name=TEXT, rule=TEXT, id=LONG, n_rows=LONG)
+SENDER_INDEX = schema(id=LONG, sender=TEXT, sent_at=INSTANT, to_addrs=TEXTS, subject=TEXT, filepath=TEXT)
 RELOADED_EMAILS = schema(id=LONG, kept_id=LONG, n_analyses=LONG)
 
 # Inputs: packed mail files, a tagger's raw output, labelled texts and model tables.
@@ -67,3 +68,4 @@ LANGUAGE_SAMPLES = schema(sample_id=LONG, lang=TEXT, text=TEXT)
 GAZETTEER = schema(phrase=TEXT, entity_type=TEXT)
 SPAM_WEIGHTS = schema(token=TEXT, baseline_weight=LONG, deployed_weight=LONG)
 TOKEN_VECTORS = schema(token=TEXT, embedding=ArrayType(FloatType()))
+MODEL_FILES = schema(filepath=TEXT, content=BinaryType())

@@ -19,6 +19,7 @@ ARCHIVE_TABLES = {
     "gazetteer": schemas.GAZETTEER,
     "spam_weights": schemas.SPAM_WEIGHTS,
     "token_vectors": schemas.TOKEN_VECTORS,
+    "model_files": schemas.MODEL_FILES,
 }
 
 

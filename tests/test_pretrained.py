@@ -9,7 +9,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
 from mailmill.models.pretrained import PretrainedDetector, PretrainedEncoder, PretrainedTagger
 from mailmill.plans import analyses
-from tests.support import emails_frame, mapping, texts_frame, tuples
+from mailmill.queries import entities, pretrained
+from tests.support import emails_frame, mapping, stored, texts_frame, tuples, words
 
 
 def test_a_name_is_found_whole_wherever_the_windows_fall(spark):
@@ -94,3 +95,34 @@ def test_onnx_encoders_and_detectors_pool_all_tokens_but_no_padding(spark, tmp_p
     assert vectors == {0: pytest.approx([1, 2], abs=1e-5), 1: [3, 0]}
     codes = onnx_detector(spark, path, window_words=10).predict(texts)
     assert mapping(codes, "id", "prediction") == {0: "de", 1: "en"}
+
+
+def test_a_query_takes_a_callers_model_of_any_size(spark, archive, tmp_path):
+    pieces = {"[UNK]": [0.0]} | {f"filler{n}": [0.0] for n in range(25_000)} | {"the": [1.0]}
+    found = mapping(pretrained.embed_emails_pretrained(spark, archive, export(tmp_path, pieces, [])), "id", "embedding")
+    bodies = {row["id"]: words(row["body"]) for row in stored(archive, "emails")}
+    for n, body in bodies.items():
+        assert found[n] == (pytest.approx([body.count("the") / len(body)], abs=1e-6) if body else None)
+
+
+def test_the_archives_tagger_finds_most_known_names_where_they_stand(spark, archive):
+    bodies = {row["id"]: words(row["body"]) for row in stored(archive, "emails")}
+    found = tuples(pretrained.tag_entities_pretrained(spark, archive))
+    assert all(" ".join(bodies[n][start : start + size]) == chunk for n, start, size, chunk, _ in found)
+    known = set(tuples(entities.tag_entity_mentions(spark, archive)))
+    assert len(known.intersection(found)) > len(known) / 2
+    assert max(start for _, start, *_ in found) > 1000
+
+
+def test_the_archives_encoder_gives_equal_bodies_equal_vectors(spark, archive):
+    found, by_body = mapping(pretrained.embed_emails_pretrained(spark, archive), "id", "embedding"), {}
+    for row in stored(archive, "emails"):
+        vector = found[row["id"]]
+        assert len(vector or ()) == (32 if words(row["body"]) else 0)
+        assert vector == pytest.approx(by_body.setdefault(row["body"], vector), abs=1e-5)
+
+
+def test_the_archives_detector_mostly_agrees_with_the_stored_codes(spark, archive):
+    found = mapping(pretrained.detect_language_pretrained(spark, archive), "id", "lang")
+    assert len(found) == len(stored(archive, "emails")) and None not in found.values()
+    assert np.mean([found.get(row["id"]) == row["lang"] for row in stored(archive, "email_language")]) > 0.7
