@@ -2,12 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import words
 from mailmill.models.mentions import content_id, drop_overlapped, phrase_ahead, phrase_starts
-from mailmill.operators.joins import Lookup
+from mailmill.operators.joins import Lookup, broadcast_bytes
 from mailmill.schemas import ENTITY_TYPES, GAZETTEER
 
 
@@ -22,17 +22,20 @@ class Gazetteer:
         spelled = self._entries.withColumn("words", words(F.col("phrase"))).where(F.size("words") > 0)
         by_chunk = spelled.groupBy(F.array_join("words", " ").alias("chunk"))
         by_head = spelled.groupBy(F.col("words")[0].alias("head"))
-        self._phrases = Lookup(by_chunk.agg(F.min("entity_type").alias("entity_type")), "chunk")
-        self._heads = Lookup(by_head.agg(F.collect_set(F.size("words")).alias("lengths")), "head")
+        self._phrases = by_chunk.agg(F.min("entity_type").alias("entity_type"))
+        self._heads = by_head.agg(F.collect_set(F.size("words")).alias("lengths"))
 
     @cached_property
+    def _summary(self) -> Row:
+        """All that has to be known of the phrases before tagging, from one job."""
+        longest = F.coalesce(F.max(F.size(F.split("chunk", " "))), F.lit(1))
+        measures = {"content": content_id(self._phrases), "longest": longest, "n_bytes": broadcast_bytes()}
+        return self._phrases.agg(*(measure.alias(name) for name, measure in measures.items())).first()
+
+    @property
     def identity(self) -> str:
         """Equal for gazetteers that find the same mentions."""
-        return f"gazetteer-{content_id(self._phrases.table)}"
-
-    @cached_property
-    def _longest(self) -> int:
-        return self._entries.agg(F.max(F.size(words(F.col("phrase"))))).first()[0] or 1
+        return f"gazetteer-{self._summary.content}"
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows.
@@ -40,11 +43,14 @@ class Gazetteer:
         Only a word that begins some phrase is tried, and only at the lengths of those phrases. With
         a gazetteer that fits a broadcast, nothing but the matches is shuffled.
         """
+        _, longest, n_bytes = self._summary
+        # The heads take no more room than the phrases that they begin.
+        heads, phrases = Lookup(self._heads, "head", n_bytes), Lookup(self._phrases, "chunk", n_bytes)
         place = ["id", "start_word"]
-        starts = self._heads.join(phrase_starts(texts, self._longest), spread_by=place)
+        starts = heads.join(phrase_starts(texts, longest), spread_by=place)
         attempts = starts.select(*place, "ahead", F.explode("lengths").alias("n_words"))
-        matches = self._phrases.join(attempts.select(*place, "n_words", phrase_ahead().alias("chunk")), spread_by=place)
-        return drop_overlapped(matches, self._longest)
+        matches = phrases.join(attempts.select(*place, "n_words", phrase_ahead().alias("chunk")), spread_by=place)
+        return drop_overlapped(matches, longest)
 
     def write(self, folder: str) -> dict:
         self._entries.write.parquet(f"{folder}/entries")

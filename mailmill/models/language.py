@@ -9,17 +9,14 @@ from mailmill.models.naive_bayes import NaiveBayes
 
 UNDETERMINED = "und"
 
-# A message's language is that of its opening: replies quote other people further down.
+# For callers who judge a message by its opening, since replies quote other people further down.
 OPENING_CHARS = 4097
 
-# Rarer words are mostly names. Leaving them out stops the model from growing with the samples.
-_MIN_SHARE = 1e-5
-
 
 class LanguageDetector:
-    """Naive Bayes over words or their trigrams. `max_chars=None` reads whole texts."""
+    """Naive Bayes over words or their trigrams. It reads whole texts, or their first `max_chars`."""
 
-    def __init__(self, classifier: NaiveBayes, max_chars: int | None = OPENING_CHARS):
+    def __init__(self, classifier: NaiveBayes, max_chars: int | None = None):
         self.classifier = classifier
         self.max_chars = max_chars
 
@@ -28,11 +25,12 @@ class LanguageDetector:
         cls,
         samples: DataFrame,
         preparation: str = "words",
-        max_chars: int | None = OPENING_CHARS,
+        max_chars: int | None = None,
         also_cleaned: bool = True,
     ) -> "LanguageDetector":
         """Learn from the whole `text` of the samples that have a `label` and are not blank.
 
+        Every word is learned, however rare, so a small language isn't crowded out by large ones.
         Stored bodies have lost their accents, so with `also_cleaned` each sample is learned both as
         written and as the store would hold it.
         """
@@ -40,7 +38,7 @@ class LanguageDetector:
         usable = samples.where(F.col("label").isNotNull() & (strip(text) != ""))
         if also_cleaned:
             usable = usable.withColumn("text", F.concat_ws(" ", text, clean_body(text)))
-        return cls(NaiveBayes.fit(usable, preparation, min_files=1, min_share=_MIN_SHARE), max_chars)
+        return cls(NaiveBayes.fit(usable, preparation, min_files=1), max_chars)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `prediction`, which is 'und' for a text without a word that the detector knows."""

@@ -65,7 +65,6 @@ def merge_tags(tagged: DataFrame, mixed_types: bool = False) -> DataFrame:
     )
 
 
-def content_id(table: DataFrame) -> str:
-    """A name for a model table's content that row order doesn't change."""
-    n_rows, checksum = table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first()
-    return f"{n_rows}x{(checksum or 0) % 2**64:016x}"
+def content_id(table: DataFrame) -> Column:
+    """An aggregate that names a model table's content, whatever the order of its rows."""
+    return F.format_string("%dx%016x", F.count("*"), F.coalesce(F.bit_xor(F.xxhash64(*table.columns)), F.lit(0)))

@@ -32,18 +32,13 @@ class NaiveBayes:
         self.preparation = preparation
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, preparation: str = "tokens", min_files: int = 5, min_share: float = 0.0
-    ) -> "NaiveBayes":
-        """Learn from `label` and `text`.
-
-        The vocabulary is the tokens in at least `min_files` texts and at least `min_share` of all.
-        """
+    def fit(cls, examples: DataFrame, preparation: str = "tokens", min_files: int = 5) -> "NaiveBayes":
+        """Learn from `label` and `text`. The vocabulary is the tokens in at least `min_files` texts."""
         sizes = count_labels(examples)
         labels, n_texts = list(sizes), sum(sizes.values())
         log_priors = {label: math.log(size / n_texts) for label, size in sizes.items()}
         rows = token_rows(examples, preparation)
-        counts = count_tokens(rows, labels, max(min_files, math.ceil(min_share * n_texts)))
+        counts = count_tokens(rows, labels, min_files)
         n_tokens, *masses = counts.agg(F.count("*"), *(F.sum(F.col("counts")[i]) for i in range(len(labels)))).first()
 
         index = F.col("index")

@@ -5,7 +5,7 @@ its own shard and Spark averages the results, so only the parameters ever leave
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +18,16 @@ from mailmill.functions.vectors import as_matrix
 from mailmill.models.embedding import WordVectors
 from mailmill.models.features import key_columns
 from mailmill.models.labels import label_index, require_labels
-from mailmill.operators.partitioning import task_count
 from mailmill.sources.scratch import Workspace
 
-# A smaller shard would take too few steps per epoch to learn anything.
-_MIN_BATCHES_PER_SHARD = 12
-
 
 @dataclass(frozen=True)
 class Training:
-    """The spam model's hyperparameters. `batch_size` is per shard."""
+    """The spam model's hyperparameters, which alone decide the model, whatever the cluster.
+
+    Each batch is divided among the `shards`, so an epoch has as many steps with any number of them.
+    For a very large corpus, raise both.
+    """
 
     batch_size: int = 64
     epochs: int = 10
@@ -35,6 +35,11 @@ class Training:
     dropout: float = 0.5
     hidden_units: int = 128
     seed: int = 42
+    shards: int = 8
+
+    def __post_init__(self):
+        if not 1 <= self.shards <= self.batch_size:
+            raise ValueError("there must be at least one shard, and no more than a batch has rows")
 
 
 @dataclass(frozen=True)
@@ -88,11 +93,12 @@ class _Standardiser(NamedTuple):
 class NeuralClassifier:
     """Word vectors, then standardised embeddings, then the network."""
 
-    def __init__(self, encoder: WordVectors, labels: list[str], scaling: list, n_hidden: int, parameters: list):
+    def __init__(self, encoder: WordVectors, labels: list[str], scaling: list, training: Training, parameters: list):
         self.encoder = encoder
         self.labels = labels
+        self.training = training
         self._scaling = _Standardiser(*scaling)
-        self._network = _Network(len(self._scaling.means), n_hidden, len(labels))
+        self._network = _Network(len(self._scaling.means), training.hidden_units, len(labels))
         self._parameters = np.array(parameters)
 
     @classmethod
@@ -105,16 +111,15 @@ class NeuralClassifier:
             scaling = _Standardiser.fit(rows, encoder.dimensions)
             network = _Network(encoder.dimensions, training.hidden_units, len(sizes))
 
-            n_shards = sum(sizes.values()) // (_MIN_BATCHES_PER_SHARD * training.batch_size)
             shards = rows.withColumn("label", label_index(F.col("label"), list(sizes)))
-            shards = shards.repartition(min(max(n_shards, 1), task_count(spark)), "draw").persist()
+            shards = shards.repartition(training.shards, "draw").persist()
             optimiser = _Adam.starting_at(network.initial(training.seed))
             try:
                 for epoch in range(training.epochs):
                     optimiser = _run_epoch(shards, scaling, network, optimiser, training, epoch)
             finally:
                 shards.unpersist()
-        return cls(encoder, list(sizes), scaling, training.hidden_units, optimiser.parameters)
+        return cls(encoder, list(sizes), scaling, training, optimiser.parameters)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         network, parameters, scaling, labels = self._network, self._parameters, self._scaling, np.array(self.labels)
@@ -131,13 +136,13 @@ class NeuralClassifier:
         return {
             "labels": self.labels,
             "scaling": self._scaling,
-            "n_hidden": self._network.n_hidden,
+            "training": asdict(self.training),
             "parameters": self._parameters.tolist(),
         }
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, **settings) -> "NeuralClassifier":
-        return cls(WordVectors.read(spark, folder), **settings)
+    def read(cls, spark: SparkSession, folder: str, training: dict, **settings) -> "NeuralClassifier":
+        return cls(WordVectors.read(spark, folder), training=Training(**training), **settings)
 
 
 class _Adam:
@@ -163,7 +168,7 @@ def _run_epoch(
     shards: DataFrame, scaling: _Standardiser, network: _Network, optimiser: _Adam, training: Training, epoch: int
 ) -> _Adam:
     """Train every shard once from the same state, and return the mean of where they ended."""
-    start = optimiser.state
+    start, step = optimiser.state, training.batch_size // training.shards
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Order and dropout depend only on the seed, epoch and shard, so a retried task repeats itself.
@@ -171,8 +176,8 @@ def _run_epoch(
         adam, n_rows = _Adam(start), 0
         for batch in batches:
             inputs, labels = scaling.apply(batch["embedding"]), np.asarray(batch["label"])
-            for at in range(0, len(batch), training.batch_size):
-                rows = slice(at, at + training.batch_size)
+            for at in range(0, len(batch), step):
+                rows = slice(at, at + step)
                 kept = random.random((len(labels[rows]), network.n_hidden)) >= training.dropout
                 gradient = network.gradient(adam.parameters, inputs[rows], labels[rows], kept / (1 - training.dropout))
                 adam.step(gradient, training.learning_rate)

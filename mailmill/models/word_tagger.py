@@ -22,39 +22,43 @@ from mailmill.operators.joins import Lookup
 from mailmill.operators.partitioning import spread
 from mailmill.sources.scratch import Workspace, stage
 
-# A listed text of more words is no name and teaches nothing.
-MAX_NAME_WORDS = 10
-
 # A clue's counts are mixed with this many average words, so a rare clue says little.
 _SMOOTHING = 2.0
 # A word's clues overlap heavily, so each counts for only this share of its evidence.
 _CLUE_WEIGHT = 0.3
-# Rarer clues are left out, which stops the model from growing with the mail.
-_MIN_COUNT, _MIN_SHARE = 2, 1e-7
+# A clue that was seen once says nothing about another word.
+_MIN_COUNT = 2
 
 
 class WordTagger:
-    """`weights` has a row per tag and hashed clue; `common_words` are those also seen in lower case."""
+    """`weights` has a row per tag and hashed clue; `common_words` are those also seen in lower case.
+
+    With `near_capitals`, only capitalised words and their neighbours can belong to a name, which
+    spares most of the work. Turn it off for mail in which names are written in lower case.
+    """
 
-    def __init__(self, weights: DataFrame, common_words: DataFrame, log_priors: Mapping[str, float]):
+    def __init__(
+        self, weights: DataFrame, common_words: DataFrame, log_priors: Mapping[str, float], near_capitals: bool = True
+    ):
         self.weights = weights
+        self.near_capitals = near_capitals
         self.log_priors = dict(log_priors)
         self._common = _common_lookup(common_words)
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "WordTagger":
+    def fit(cls, examples: DataFrame, near_capitals: bool = True) -> "WordTagger":
         """Learn from one `(id, text, loc, org, per)` row per email."""
         with Workspace(examples.sparkSession) as work:
             examples = work.stage(examples)
             texts = examples.select("id", "text")
             vocabulary = _word_rows(spread(texts, "id")).select(F.col("word").alias("lowered")).distinct()
             common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
-            labelled = _clues(texts, common).join(_word_tags(examples), ["id", "pos"], "left")
+            labelled = _clues(texts, common, near_capitals).join(_word_tags(examples), ["id", "pos"], "left")
             labelled = work.stage(labelled.select(F.coalesce("tag", F.lit(OUTSIDE)).alias("label"), "clues"))
             sizes = count_labels(labelled)
             n_words = sum(sizes.values())
             rows = labelled.select("label", F.explode("clues").alias("token"))
-            counts = count_tokens(rows, list(sizes), max(_MIN_COUNT, math.ceil(_MIN_SHARE * n_words)))
+            counts = count_tokens(rows, list(sizes), _MIN_COUNT)
 
         priors = {label: size / n_words for label, size in sizes.items()}
         n_seen = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
@@ -63,11 +67,11 @@ class WordTagger:
         share = (F.col("count") + _SMOOTHING * prior) / (F.col("n_seen") + _SMOOTHING)
         label = label_name(F.col("index"), list(priors))
         weights = cells.select(label.alias("label"), "token", (_CLUE_WEIGHT * F.ln(share / prior)).alias("weight"))
-        return cls(weights, common.table, {label: math.log(prior) for label, prior in priors.items()})
+        return cls(weights, common.table, {label: math.log(prior) for label, prior in priors.items()}, near_capitals)
 
     @cached_property
     def identity(self) -> str:
-        return f"words-{content_id(self.weights)}"
+        return f"words-{self.weights.agg(content_id(self.weights)).first()[0]}"
 
     @cached_property
     def _lookup(self) -> Lookup:
@@ -75,19 +79,20 @@ class WordTagger:
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows."""
-        rows = _clues(texts, self._common).select("id", "pos", "word", F.explode_outer("clues").alias("token"))
+        clues = _clues(texts, self._common, self.near_capitals)
+        rows = clues.select("id", "pos", "word", F.explode_outer("clues").alias("token"))
         tagged = best_label(rows, self._lookup, self.log_priors).withColumnRenamed("prediction", "tag")
         return merge_tags(tagged, mixed_types=True)
 
     def write(self, folder: str) -> dict:
         self.weights.write.parquet(f"{folder}/weights")
         self._common.table.write.parquet(f"{folder}/common_words")
-        return {"log_priors": self.log_priors}
+        return {"log_priors": self.log_priors, "near_capitals": self.near_capitals}
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, log_priors: dict) -> "WordTagger":
+    def read(cls, spark: SparkSession, folder: str, **settings) -> "WordTagger":
         weights = spark.read.schema("label string, token bigint, weight double").parquet(f"{folder}/weights")
-        return cls(weights, spark.read.schema("lowered string").parquet(f"{folder}/common_words"), log_priors)
+        return cls(weights, spark.read.schema("lowered string").parquet(f"{folder}/common_words"), **settings)
 
 
 def _word_rows(texts: DataFrame) -> DataFrame:
@@ -101,22 +106,23 @@ def _common_lookup(common_words: DataFrame) -> Lookup:
 def _word_tags(examples: DataFrame) -> DataFrame:
     """`(id, pos, tag)` for the words that belong to one of their email's listed names."""
     names = list_mentions(examples.drop("text")).select("id", "entity_type", words(F.col("chunk")).alias("name"))
-    names = names.where(F.size("name").between(1, MAX_NAME_WORDS)).groupBy("id", "name")
+    longest = names.agg(F.max(F.size("name"))).first()[0] or 1
+    names = names.where(F.size("name") > 0).groupBy("id", "name")
     names = names.agg(F.min("entity_type").alias("entity_type")).withColumns(
         {"head": F.col("name")[0], "n_words": F.size("name"), "chunk": F.array_join("name", " ")}
     )
     # Only a word that begins some listed name goes through the shuffle.
     heads = Lookup(names.select("head").distinct(), "head")
-    starts = heads.join(phrase_starts(examples.select("id", "text"), MAX_NAME_WORDS), spread_by=["id", "start_word"])
+    starts = heads.join(phrase_starts(examples.select("id", "text"), longest), spread_by=["id", "start_word"])
     matches = starts.join(names, ["id", "head"]).where(phrase_ahead() == F.col("chunk"))
     step = F.explode(F.sequence(F.lit(0), F.col("n_words") - 1))
-    covered = drop_overlapped(matches, MAX_NAME_WORDS).withColumn("step", step)
+    covered = drop_overlapped(matches, longest).withColumn("step", step)
     tag = F.concat(F.when(F.col("step") == 0, "B-").otherwise("I-"), "entity_type")
     return covered.select("id", (F.col("start_word") + F.col("step")).alias("pos"), tag.alias("tag"))
 
 
-def _clues(texts: DataFrame, common: Lookup) -> DataFrame:
-    """`(id, pos, word, clues)` for each word that is capitalised or stands next to one that is."""
+def _clues(texts: DataFrame, common: Lookup, near_capitals: bool) -> DataFrame:
+    """`(id, pos, word, clues)` for every word, or for those that are capitalised or next to one that is."""
     word = F.col("word")
     is_capitalised = F.ascii(word).between(ord("A"), ord("Z"))
     shape = (
@@ -156,7 +162,7 @@ def _clues(texts: DataFrame, common: Lookup) -> DataFrame:
         ("shape_before", "shape", "shape_after", ending("word", 2)),
     )
     clues = F.array(*(F.xxhash64(F.lit(number), *parts) for number, parts in enumerate(templates)))
-    near_capital = F.lit(False)
+    wanted = F.lit(not near_capitals)
     for name in ("shape_before", "shape", "shape_after"):
-        near_capital |= F.col(name).isin("Initial", "Common", "Upper", "Rare")
-    return context.where(near_capital).select("id", "pos", "word", clues.alias("clues"))
+        wanted |= F.col(name).isin("Initial", "Common", "Upper", "Rare")
+    return context.where(wanted).select("id", "pos", "word", clues.alias("clues"))

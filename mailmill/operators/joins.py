@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.operators.partitioning import estimated_bytes, task_count
@@ -51,6 +51,11 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, hot_from: int = 1000) -> D
     return rows.where(~is_hot).join(unwanted, "id", "left_anti").unionByName(rows.where(F.col("id").isin(*kept)))
 
 
+def broadcast_bytes() -> Column:
+    """An aggregate for the memory that a table takes as a broadcast hash table."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES), F.lit(0))
+
+
 class Lookup:
     """A model's table, with one row per key, that every word of every text is matched against.
 
@@ -58,15 +63,16 @@ class Lookup:
     words are never shuffled; beyond that, the words go through a salted join.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, n_bytes: int | None = None):
+        """`n_bytes` is the table's `broadcast_bytes`, or a bound on them, if the caller has measured it."""
         self.table = table
         self.key = key
+        self._n_bytes = n_bytes
 
     @cached_property
     def fits_broadcast(self) -> bool:
         limit = int(self.table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
-        return (self.table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+        return (self.table.agg(broadcast_bytes()).first()[0] if self._n_bytes is None else self._n_bytes) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
         if not self.fits_broadcast:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_letter, has_token
 from mailmill.models.inference import Classifier
-from mailmill.models.labels import TooFewLabelsError
-from mailmill.models.language import OPENING_CHARS, LanguageDetector
+from mailmill.models.labels import TooFewLabelsError, require_labels
+from mailmill.models.language import LanguageDetector
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.persistence import has_model, load_model, save_model
 from mailmill.models.tfidf import TfidfBayes
@@ -85,9 +86,13 @@ def train_spam_classifier(
 def train_and_deploy(
     store: MailStore, corpus: DataFrame, model_path: str, learner: Learner = TfidfBayes.fit
 ) -> Trained:
-    """Train a spam model unless one is saved at `model_path`, and flag all stored mail with it."""
+    """Train a spam model unless one is saved at `model_path`, and flag all stored mail with it.
+
+    A corpus with a single label is refused, since its model would give every email the same flag.
+    """
     train, test = split_train_test(corpus)
     if not has_model(store.spark, model_path):
+        require_labels(train, at_least=2)
         save_model(store.spark, learner(train), model_path)
     trained = _evaluated(load_model(store.spark, model_path), test)
     add_spam_flags(store, trained.model)
@@ -109,17 +114,16 @@ def labelled_samples(samples: DataFrame) -> DataFrame:
     return usable.withColumnRenamed("lang", "label")
 
 
-def train_language_detector(samples: DataFrame, model_path: str) -> Trained:
+def train_language_detector(samples: DataFrame, model_path: str, max_chars: int | None = None) -> Trained:
     """Train the detector on `(sample_id, lang, text)` rows and report recall per language."""
-    return train_classifier(labelled_samples(samples), LanguageDetector.fit, model_path)
+    return train_classifier(labelled_samples(samples), partial(LanguageDetector.fit, max_chars=max_chars), model_path)
 
 
-def learn_stored_languages(store: MailStore) -> LanguageDetector:
+def learn_stored_languages(store: MailStore, max_chars: int | None = None) -> LanguageDetector:
     """A detector learned from the codes already stored, leaving out the emails held out by id."""
-    openings = text_input(store.emails.read(), OPENING_CHARS)
-    coded = enriched_emails(openings, [store.language.read().dropna()], "inner")
+    coded = enriched_emails(text_input(store.emails.read(), max_chars), [store.language.read().dropna()], "inner")
     train, _ = split_train_test(coded.withColumnRenamed("lang", "label"), key="id")
-    return LanguageDetector.fit(train, also_cleaned=False)
+    return LanguageDetector.fit(train, max_chars=max_chars, also_cleaned=False)
 
 
 def train_entity_tagger(store: MailStore, model_path: str) -> Trained:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.models.inference import detect_language
+from mailmill.models.language import OPENING_CHARS
 from mailmill.operators import archive_reports
 from mailmill.operators.evaluation import is_held_out
 from mailmill.operators.views import enriched_emails, text_input
@@ -17,11 +18,11 @@ from mailmill.sources.scratch import scratch_path
 def add_language(spark: SparkSession, archive: str) -> DataFrame:
     """The language table after giving every email a code, by a detector learned from the samples.
 
-    The earlier table stays in place until the new one is complete. Mail without a word that the
-    detector knows gets the code 'und'.
+    An email is judged by its first 4,097 characters, and gets the code 'und' if they hold no word that
+    the detector knows. The earlier table stays in place until the new one is complete.
     """
     store = copy_of_store(spark, archive)
-    analyses.add_language(store, sample_detector(spark, archive))
+    analyses.add_language(store, sample_detector(spark, archive, OPENING_CHARS))
     return store.language.read()
 
 
@@ -32,7 +33,7 @@ def backfill_language(spark: SparkSession, archive: str) -> DataFrame:
     """
     store = copy_of_store(spark, archive)
     stored = store.language.read().withColumnRenamed("lang", "stored_lang")
-    detector = training.learn_stored_languages(store)
+    detector = training.learn_stored_languages(store, OPENING_CHARS)
     analyses.backfill_language(store, detector)
     detected = detect_language(text_input(store.emails.read()), detector).withColumnRenamed("lang", "detected")
     merged = enriched_emails(detected, [stored, store.language.read()])
@@ -45,7 +46,7 @@ def train_language_detector(spark: SparkSession, archive: str) -> DataFrame:
     Recall per language is logged, and shows which languages need more samples.
     """
     samples = read_table(spark, archive, "language_samples")
-    trained = training.train_language_detector(samples, scratch_path(spark, "model"))
+    trained = training.train_language_detector(samples, scratch_path(spark, "model"), OPENING_CHARS)
     return trained.held_out.select("sample_id", F.col("label").alias("lang"), "prediction")
 
 

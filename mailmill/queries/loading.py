@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmill.models.language import OPENING_CHARS
 from mailmill.plans import ingest
 from mailmill.plans.chain import run_chain
 from mailmill.queries._inputs import copy_of_store, deployed_model, gazetteer, new_store, sample_detector, unpack_mail
@@ -68,7 +69,7 @@ def mail_directory_to_enriched_view(spark: SparkSession, archive: str) -> DataFr
     view = run_chain(
         new_store(spark),
         unpack_mail(spark, archive),
-        detector=sample_detector(spark, archive),
+        detector=sample_detector(spark, archive, OPENING_CHARS),
         tagger=gazetteer(spark, archive),
         spam_model=deployed_model(spark, archive),
     )

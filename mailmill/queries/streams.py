@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill import schemas
+from mailmill.models.language import OPENING_CHARS
 from mailmill.plans.analyses import publish_views
 from mailmill.queries import _sql_terms as sql
 from mailmill.queries._inputs import deployed_model, gazetteer, new_store, sample_detector
@@ -39,10 +40,10 @@ DEPLOYED_SCORES_SQL = f"SELECT id, score, score > 0 AS is_spam FROM {sql.SCORED_
 
 
 def stream_detect_language(spark: SparkSession, archive: str) -> DataFrame:
-    """Each arriving email's language, by a detector learned beforehand from the samples."""
+    """Each arriving email's language, from its opening, by a detector learned beforehand from the samples."""
     codes = Table(spark, scratch_path(spark, "language"), schemas.EMAIL_LANGUAGE)
     emails = stream_table(spark, archive, "emails")
-    mail.stream_language(emails, codes, lambda: sample_detector(spark, archive)).awaitTermination()
+    mail.stream_language(emails, codes, lambda: sample_detector(spark, archive, OPENING_CHARS)).awaitTermination()
     return codes.read()
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from mailmill.models.naive_bayes import NaiveBayes
+from mailmill.models.labels import TooFewLabelsError
 from mailmill.plans import training
 from mailmill.queries import entities, language, spam_training, streams
 from mailmill.schemas import ENTITY_TYPES
@@ -146,7 +147,6 @@ def test_the_learned_tagger_reproduces_held_out_entities(spark, sized):
         language.backfill_language,
         language.train_language_detector,
         spam_training.retrain_spam_from_flags,
-        spam_training.train_and_deploy_spam_model,
         spam_training.train_spam_classifier,
     ],
     ids=lambda query: query.__name__,
@@ -156,3 +156,9 @@ def test_training_copes_with_odd_rows_and_none(spark, request, as_if_huge, query
     rows = records(query(spark, request.getfixturevalue(name)))
     # The odd archive's entities have nothing to do with its bodies, so the tagger may rightly find none.
     assert not rows if name == "empty_archive" else rows or query is entities.train_entity_tagger
+
+
+def test_deploying_copes_with_odd_rows_and_refuses_an_empty_corpus(spark, odd_archive, empty_archive, as_if_huge):
+    assert records(spam_training.train_and_deploy_spam_model(spark, odd_archive))
+    with pytest.raises(TooFewLabelsError):
+        spam_training.train_and_deploy_spam_model(spark, empty_archive)
