@@ -10,9 +10,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailmill.operators.joins import join_skewed
+from mailmill.operators.joins import Lookup, join_skewed
+from mailmill.operators.partitioning import held_by_key
 from mailmill.sources.scratch import Workspace, stage
 
+LINKS_PER_PART = 20_000
+
 # The levels of a search are read as one union; beyond this many they are written as one table.
 _MAX_UNION = 8
 
@@ -75,25 +78,36 @@ def _relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.select("address", F.coalesce("next", "label").alias("label"))
 
 
-def hops_from(links: DataFrame, start: str) -> DataFrame:
+def hops_from(links: DataFrame, start: str, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """`(address, hops, via)` for all that `start` reaches over `(source, target)` links.
 
     `via` is the first address, one hop nearer, that links to it. The search is breadth first and
-    ends only when a step finds nobody new.
+    ends only when a step finds nobody new. The links are partitioned once, those of a hub in parts,
+    and each step moves only its frontier to them.
     """
     spark = links.sparkSession
     origin = F.lit(start).alias("address"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-    levels = [spark.range(1, numPartitions=1).select(*origin)]
     with Workspace(spark) as work:
+        levels = [work.stage(spark.range(1, numPartitions=1).select(*origin))]
         links = work.stage(links.select("source", F.col("target").alias("address")))
-        for hops in count(1):
-            frontier, reached = levels[-1].select(F.col("address").alias("source")), reduce(DataFrame.union, levels)
-            outgoing = join_skewed(links, frontier, ["source"], spread_by=["address"])
-            found = outgoing.groupBy("address").agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
-            level = work.stage(found.join(reached, "address", "left_anti"))
-            if level.isEmpty():
-                return stage(reached)
-            levels = [*levels, level] if len(levels) < _MAX_UNION else [work.stage(reached), level]
+        n_parts = F.ceil(F.count("*") / links_per_part).cast("int").alias("n_parts")
+        hubs = Lookup(work.stage(links.groupBy("source").agg(n_parts).where("n_parts > 1")), "source")
+        part = F.pmod(F.hash("address"), F.coalesce("n_parts", F.lit(1))).alias("part")
+        parted = hubs.join(links, "left", spread_by=["address"]).select("source", part, "address")
+        with held_by_key(parted, "source", "part") as parted:
+            for hops in count(1):
+                reached = reduce(DataFrame.union, levels)
+                level = work.stage(_next_level(levels[-1], parted, hubs, hops).join(reached, "address", "left_anti"))
+                if level.isEmpty():
+                    return stage(reached)
+                levels = [*levels, level] if len(levels) < _MAX_UNION else [work.stage(reached), level]
+
+
+def _next_level(level: DataFrame, parted: DataFrame, hubs: Lookup, hops: int) -> DataFrame:
+    frontier = hubs.join(level.select(F.col("address").alias("source")), "left", spread_by=["source"])
+    frontier = frontier.select("source", F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part"))
+    outgoing = parted.join(frontier, ["source", "part"], "left_semi")
+    return outgoing.groupBy("address").agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
 
 
 def chain_roots(replies: DataFrame) -> DataFrame:

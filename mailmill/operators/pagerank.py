@@ -3,7 +3,8 @@
 The scores solve y = 1 + damping * P'y, rescaled to sum to 1. That equals spreading the score of
 dead ends evenly, but needs no total per step. Each cycle runs several steps in one job and then
 extrapolates from their residuals (reduced rank extrapolation), which takes a fraction of the steps
-of plain iteration. A cycle ends in a staged table, so a lost executor costs one cycle at most.
+of plain iteration. The links are partitioned once, and only the vertices' state moves in a step.
+A cycle ends in a staged table, so a lost executor costs one cycle at most.
 """
 
 from itertools import combinations_with_replacement
@@ -13,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailmill.operators.graphs import LINKS_PER_PART
 from mailmill.operators.joins import join_skewed
+from mailmill.operators.partitioning import held_by_key
 from mailmill.sources.scratch import Workspace, stage
 
-LINKS_PER_PART = 20_000
 STEPS_PER_CYCLE = 6
 
 
@@ -37,14 +39,15 @@ def pagerank(
     with Workspace(links.sparkSession) as work:
         links = work.stage(links)
         vertices = work.stage(_vertices(links, links_per_part))
-        flows = work.stage(_flows(links, vertices, damping))
         state = vertices.select("vertex", "n_parts", F.lit(0.0).alias("y"), F.lit(1.0).alias("r0"))
-        while True:
-            for step in range(STEPS_PER_CYCLE):
-                state = _push_residual(state, flows, step)
-            state, total, residual = _extrapolate(work.stage(state))
-            if 2 * residual <= tolerance * (1 - damping) * total:
-                return stage(vertices.join(state, "vertex").select("address", (F.col("y") / total).alias("score")))
+        with held_by_key(work.stage(_flows(links, vertices, damping)), "vertex", "part") as flows:
+            while True:
+                for step in range(STEPS_PER_CYCLE):
+                    state = _push_residual(state, flows, step)
+                state, total, residual = _extrapolate(work.stage(state))
+                if 2 * residual <= tolerance * (1 - damping) * total:
+                    break
+        return stage(vertices.join(state, "vertex").select("address", (F.col("y") / total).alias("score")))
 
 
 def _vertices(links: DataFrame, links_per_part: int) -> DataFrame:

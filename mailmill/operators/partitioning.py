@@ -1,5 +1,8 @@
 """Deciding how rows are divided among tasks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # Half a Parquet row group of the usual size: less input per core than this leaves cores idle.
@@ -39,3 +42,18 @@ def rebalance(df: DataFrame, n: int | None = None, keys: tuple[str, ...] = (), s
             raise ValueError("merging without a shuffle takes a partition count and no keys")
         return df.coalesce(n)
     return df.hint("rebalance", *keys) if n is None else df.repartition(n, *keys)
+
+
+@contextmanager
+def held_by_key(staged: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """A table partitioned and sorted by `keys` once, for a loop that joins it on them again and again.
+
+    Executors hold it for the block. What one of them loses is rebuilt from `staged`, a written table.
+    """
+    held = staged.repartition(task_count(staged.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The planner knows how a cached table is partitioned only once it has been computed.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from mailmill.operators import graphs
+from mailmill.operators import pagerank as pagerank_module
 from mailmill.operators.pagerank import pagerank
 from mailmill.queries import people, raw_mail
 from tests import stdlib_mail
-from tests.support import address, assert_same_rows, frame, mapping, recipients, stored
+from tests.support import address, assert_same_rows, frame, mapping, plan_of, recipients, stored
 
 LINKS = "source string, target string, weight bigint"
 
@@ -134,3 +135,23 @@ def test_reply_chains_in_the_archive(spark, archive):
 )
 def test_no_mail_makes_no_graph(spark, empty_archive, query):
     assert query(spark, empty_archive).isEmpty()
+
+
+@pytest.mark.parametrize("module, step", [(graphs, "_next_level"), (pagerank_module, "_push_residual")])
+def test_a_step_shuffles_no_links(spark, as_if_huge, monkeypatch, module, step):
+    original, plans = getattr(module, step), []
+
+    def watched(*arguments):
+        result = original(*arguments)
+        plans.append(plan_of(result).splitlines())
+        return result
+
+    monkeypatch.setattr(module, step, watched)
+    links = frame(spark, [("hub", f"v{n}", 1) for n in range(9)] + [("v8", "end", 1)], LINKS)
+    if module is graphs:
+        assert mapping(graphs.hops_from(links, "hub", links_per_part=2), "address", "hops")["end"] == 2
+    else:
+        pagerank(links, links_per_part=2)
+    scan = next(at for at, line in enumerate(plans[0]) if "InMemoryTableScan" in line)
+    join = max(at for at in range(scan) if "Join" in plans[0][at])
+    assert not any("Exchange" in line for line in plans[0][join:scan])
