@@ -24,6 +24,7 @@ from mailmill.models.neural import NeuralClassifier, Training
 from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
 from mailmill.models.persistence import load_model, save_model
 from mailmill.plans import analyses, catalog, chain, database, ingest, maintenance, training
+from mailmill.plans.sender_index import SenderIndex
 from mailmill.session import build_session
 from mailmill.sources.archive import stream_folder
 from mailmill.sources.files import scan_labeled, scan_maildir
@@ -150,9 +151,10 @@ def train_spam(
     epochs: int = Training.epochs,
     learning_rate: float = Training.learning_rate,
     dropout: float = Training.dropout,
+    shards: int = Training.shards,
 ):
     """Train the neural spam model on two folders of texts, and compare it with a saved baseline."""
-    settings = Training(batch_size, epochs, learning_rate, dropout)
+    settings = Training(batch_size, epochs, learning_rate, dropout, shards=shards)
     learner = partial(NeuralClassifier.fit, encoder=load_model(spark, vectors), training=settings)
     return training.train_spam_classifier(spark, ham, spam, model, learner, load_model(spark, baseline))
 
@@ -171,9 +173,9 @@ def retrain_spam(spark: SparkSession, store: str, model: str):
 
 
 @command
-def train_language(spark: SparkSession, samples: str, model: str):
-    """Train a language detector on a Parquet table of (sample_id, lang, text) rows."""
-    training.train_language_detector(spark.read.schema(schemas.LANGUAGE_SAMPLES).parquet(samples), model)
+def train_language(spark: SparkSession, samples: str, model: str, max_chars: int | None = None):
+    """Train a language detector on (sample_id, lang, text) rows; it will read whole texts, or --max-chars."""
+    training.train_language_detector(spark.read.schema(schemas.LANGUAGE_SAMPLES).parquet(samples), model, max_chars)
 
 
 @command
@@ -188,6 +190,25 @@ def check(spark: SparkSession, store: str):
     return maintenance.check_constraints(MailStore(spark, store))
 
 
+@command
+def repair(spark: SparkSession, store: str):
+    """Drop repeated analysis rows, and set aside those whose email is gone."""
+    report = maintenance.repair_analyses(MailStore(spark, store))
+    return report.groupBy("table_name").sum("n_before", "n_after", "n_set_aside")
+
+
+@command
+def index_senders(spark: SparkSession, store: str):
+    """Build the index on senders, or add to it the mail that was appended since."""
+    SenderIndex(MailStore(spark, store)).update()
+
+
+@command
+def sent_by(spark: SparkSession, store: str, senders: str, output: str | None = None):
+    """Look up the mail of some senders, given one per line, in the index and in any mail it still lacks."""
+    return _shown_or_written(SenderIndex(MailStore(spark, store)).look_up(senders.splitlines()), output)
+
+
 @command
 def remove_reloads(spark: SparkSession, store: str):
     """Delete the rows that a repeated load added, with their analyses."""

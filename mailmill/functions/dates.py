@@ -14,27 +14,39 @@ ZONE_HOURS = {
 
 SECONDS_PER_DAY = 86_400
 
-_WEEKDAY = r"(?i)\A\s*+(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+\s*+,\s*+)?"
+_WEEKDAY = r"(?i)\A\s*+(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*+\s*+{comma}\s*+)?"
 _COMMENT = r"\s*+(?:\((?s:.*)\)\s*+)?\z"
-_MAIL_DATE = (
-    rf"{_WEEKDAY}(\d\d?)\s++({'|'.join(MONTHS)})\s++(\d{{1,4}})\s++(\d\d?):(\d\d)(?::(\d\d))?"
-    rf"(?:\s*+([+-]\d\d)([0-5]\d)|\s++({'|'.join(ZONE_HOURS)}))?{_COMMENT}"
+_MAIL_TIME = rf"(\d\d?)\s++({'|'.join(MONTHS)})\s++(\d{{1,4}})\s++(\d\d?):(\d\d)(?::(\d\d))?"
+_MAIL_ZONE = rf"\s*+([+-]\d\d)([0-5]\d)|\s++({'|'.join(ZONE_HOURS)})"
+_ISO_DAY = r"(\d{4})-(\d\d)-(\d\d)"
+_ISO_ZONE = r"(?:Z|([+-]\d\d)(?::?([0-5]\d))?)?"
+# Digits beyond microseconds are matched but not kept.
+_FRACTIONAL_SECONDS = r"(?::(\d\d(?:[.,]\d{1,6}+)?+)(?:(?<=\d{6})\d++)?)?"
+
+_STRICT = (
+    _WEEKDAY.format(comma=",") + rf"{_MAIL_TIME}(?:{_MAIL_ZONE})?{_COMMENT}",
+    _WEEKDAY.format(comma=",") + rf"{_ISO_DAY}T(\d\d):(\d\d):(\d\d){_ISO_ZONE}{_COMMENT}",
 )
-_ISO_DATE = (
-    rf"{_WEEKDAY}(\d{{4}})-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d)(?:Z|([+-]\d\d)(?::?([0-5]\d))?)?{_COMMENT}"
+_LENIENT = (
+    _WEEKDAY.format(comma=",?") + rf"{_MAIL_TIME}(?:{_MAIL_ZONE}|\s*+Z)?{_COMMENT}",
+    _WEEKDAY.format(comma=",?") + rf"{_ISO_DAY}[T ](\d\d):(\d\d){_FRACTIONAL_SECONDS} ?{_ISO_ZONE}{_COMMENT}",
 )
 
 
-def parse_date(header: Column) -> Column:
+def parse_date(header: Column, lenient: bool = False) -> Column:
     """The instant of an RFC 5322 or ISO 8601 Date header, or null for anything else.
 
     No zone means UTC. Years 0 to 49 are 20xx and 50 to 99 are 19xx, zero-padded or not. Spark's own
     patterns are avoided because they read '99' as 2099 and 'PST' as a region with summer time.
+
+    `lenient` also takes what mail programs often write: a weekday without its comma, the zone Z, and
+    ISO times after a space, without seconds or with a fraction of one.
     """
+    mail_date, iso_date = _LENIENT if lenient else _STRICT
 
     def fields(text: Column) -> Column:
-        mail = F.when(text.rlike(_MAIL_DATE), F.regexp_replace(text, _MAIL_DATE, "$3|$2|$1|$4|$5|$6|$7|$8|$9"))
-        either = mail.when(text.rlike(_ISO_DATE), F.regexp_replace(text, _ISO_DATE, "$1|$2|$3|$4|$5|$6|$7|$8|"))
+        mail = F.when(text.rlike(mail_date), F.regexp_replace(text, mail_date, "$3|$2|$1|$4|$5|$6|$7|$8|$9"))
+        either = mail.when(text.rlike(iso_date), F.regexp_replace(text, iso_date, "$1|$2|$3|$4|$5|$6|$7|$8|"))
         return F.split(F.lower(either), r"\|")
 
     return bind(bind(header, fields), _instant)
@@ -49,12 +61,12 @@ def _instant(fields: Column) -> Column:
         _number(day),
         _number(hour),
         _number(minute),
-        _number(second),
+        F.concat(F.lit("0"), F.translate(second, ",", ".")).cast("decimal(16, 6)"),
         F.lit("UTC"),
     )
     hours = F.coalesce(_look_up(ZONE_HOURS, zone_name), _number(zone_hours))
     minutes = F.when(zone_hours.startswith("-"), -1).otherwise(1) * _number(zone_minutes)
-    return F.timestamp_seconds(F.unix_seconds(local) - hours * 3600 - minutes * 60)
+    return F.timestamp_micros(F.unix_micros(local) - (hours * 60 + minutes).cast("long") * 60_000_000)
 
 
 def _number(digits: Column) -> Column:

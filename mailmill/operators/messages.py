@@ -70,7 +70,7 @@ def parse_messages(files: DataFrame, unicode: bool = False, quote_aware: bool =
     """
     parsed = headers_to_columns(files, list(STORED_HEADERS), body=mime.decode_body(F.col("content")))
     return parsed.select(
-        parse_date(F.col("date")).alias("sent_at"),
+        parse_date(F.col("date"), lenient=True).alias("sent_at"),
         F.col("from").alias("sender"),
         *(split_recipients(F.col(header), quote_aware).alias(name) for header, name in RECIPIENT_LISTS.items()),
         "subject",

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from mailmill.operators.joins import join_skewed, without_ids
 from mailmill.operators.messages import assign_ids, only_mail, parse_messages, screen_messages
 from mailmill.operators.ordering import mark_order, number_marked, number_rows
-from mailmill.operators.partitioning import spread
-from mailmill.sources.files import list_files, read_files
+from mailmill.operators.partitioning import estimated_bytes, spread
+from mailmill.sources.files import list_files, mail_entries, read_files
 from mailmill.sources.scratch import Workspace, stage
 from mailmill.sources.store import MailStore
 
 log = logging.getLogger(__name__)
 
 FILES_PER_APPEND = 200_000_000
+# Up to this size, a batch is parsed sooner than it is dealt out.
+_ONE_TASK_BYTES = 1 << 20
 
 
 class FileCounts(NamedTuple):
@@ -24,14 +26,22 @@ class FileCounts(NamedTuple):
     refused: int
 
 
-def ingest_directory(store: MailStore, source: str, files_per_append: int = FILES_PER_APPEND, **parsing) -> FileCounts:
+def ingest_directory(
+    store: MailStore,
+    source: str,
+    files_per_append: int = FILES_PER_APPEND,
+    manifest: DataFrame | None = None,
+    **parsing,
+) -> FileCounts:
     """Load the files under `source` whose path isn't stored yet; the others aren't even opened.
 
     Only paths are shuffled: each task reads a range of them, which already is the order of the ids.
     A very large load is appended in instalments, in that order too, so a stop costs only one.
+    A `manifest` of `(filepath, n_bytes)` rows takes the place of listing the folders.
     """
     with Workspace(store.spark) as work:
-        listing = _not_stored(list_files(store.spark, source), store, work)
+        listing = list_files(store.spark, source) if manifest is None else mail_entries(manifest).distinct()
+        listing = _not_stored(listing, store, work)
         counts = [
             _load(store, parse_messages(read_files(files, source), **parsing), label="")
             for files in _instalments(listing, files_per_append)
@@ -48,38 +58,48 @@ def _instalments(listing: DataFrame, size: int) -> list[DataFrame]:
 
 
 def ingest_files(store: MailStore, files: DataFrame, label: str = "", **parsing) -> FileCounts:
-    """Load the `(filepath, content)` rows whose path isn't stored yet, once per path."""
+    """Load the `(filepath, content)` rows whose path isn't stored yet, once per path.
+
+    Files are parsed where they lie, and only what is stored of them is put in order: no attachment is.
+    """
     with Workspace(store.spark) as work:
         new = only_mail(_not_stored(files.select("filepath", "content"), store, work))
-        ranged = new.repartitionByRange("filepath").dropDuplicates(["filepath"])
-        return _load(store, parse_messages(ranged, **parsing), label)
+        if estimated_bytes(files) > _ONE_TASK_BYTES:
+            new = spread(new, "filepath")
+        parsed = work.stage(parse_messages(new, **parsing))
+        return _load(store, parsed.repartitionByRange("filepath").dropDuplicates(["filepath"]), label)
 
 
 def _not_stored(files: DataFrame, store: MailStore, work: Workspace) -> DataFrame:
     """The files whose path no stored email has.
 
-    The paths in common are found from the paths alone and staged. They are usually few, and then
-    Spark, knowing their size, removes them without shuffling any content.
+    Paths are matched on their own and staged, so that Spark knows their size. A small batch is then
+    broadcast to a scan of the stored paths in its range, and neither those nor any content is shuffled.
     """
     if not store.create().emails.parts():
         return files
-    known = store.emails.read().select("filepath").distinct().join(files, "filepath", "left_semi")
+    offered = work.stage(files.select("filepath"))
+    first, last = offered.agg(F.min("filepath"), F.max("filepath")).first()
+    stored = store.emails.read().select("filepath").where(F.col("filepath").between(first, last))
+    known = stored.join(offered, "filepath", "left_semi").distinct()
     return files.join(work.stage(known), "filepath", "left_anti")
 
 
 def _load(store: MailStore, messages: DataFrame, label: str) -> FileCounts:
     """Set aside the parsed files that have no sender, and append the rest under the next ids.
 
-    `messages` is partitioned by ranges of `filepath`. The append comes last and is all-or-nothing,
-    so a restart gives every file the same id.
+    `messages` is partitioned by ranges of `filepath`. The append is all-or-nothing, and all that
+    precedes it can be repeated, so a restart gives every file the same id.
     """
     with Workspace(store.spark) as work:
         # Accepted files, whose reason is null, sort ahead of the refused ones in each range.
         parsed = work.stage(mark_order(messages, "reason", "filepath"))
         counts = _set_aside(store, parsed)
         if counts.accepted:
-            accepted = parsed.where(F.col("reason").isNull())
-            store.emails.append(number_marked(accepted, "id", store.last_id() + 1), label)
+            last_id = store.last_id()
+            store.drop_analyses_above(last_id)
+            store.emails.append(number_marked(parsed.where(F.col("reason").isNull()), "id", last_id + 1), label)
+            store.note_last_id(last_id + counts.accepted)
     return counts
 
 

@@ -12,7 +12,8 @@ from mailmill.functions.dates import utc_month
 from mailmill.operators.integrity import find_reloads, find_violations, load_digests, summarise_violations
 from mailmill.operators.joins import without_ids
 from mailmill.operators.partitioning import estimated_bytes, rebalance, spread
-from mailmill.sources.scratch import Workspace
+from mailmill.operators.views import once
+from mailmill.sources.scratch import Workspace, stage
 from mailmill.sources.store import MailStore
 from mailmill.sources.tables import Table
 
@@ -48,6 +49,31 @@ def remove_reloaded_emails(store: MailStore) -> DataFrame:
     return removed
 
 
+def repair_analyses(store: MailStore) -> DataFrame:
+    """Leave each analysis table with one row per id, and only with the ids of stored emails.
+
+    Rows of other ids go, repeats included, to the table `<name>_set_aside` before they are deleted,
+    once for each version of their table, so a restart neither loses nor repeats one. A sound table
+    isn't rewritten. Returns `(table_name, id, n_before, n_after, n_set_aside)` per id that a table held.
+    """
+    emails, reports = store.emails.read().select("id"), []
+    for name, table in store.analyses.items():
+        rows, label = table.read(), f"version-{table.version}"
+        counted = rows.groupBy("id").agg(F.count("*").alias("n_before"))
+        counted = stage(counted.join(emails.withColumn("is_known", F.lit(True)), "id", "left"))
+        n_unknown, n_repeated = counted.agg(*map(F.count_if, (F.isnull("is_known"), F.col("n_before") > 1))).first()
+        set_aside = store.table(f"{name}_set_aside", table.schema).create()
+        if n_unknown and not set_aside.has_written(label):
+            set_aside.append(without_ids(rows, emails), label)
+        if n_unknown or n_repeated:
+            table.replace(once(rows).join(emails, "id", "left_semi"))
+        after = table.read().groupBy("id").agg(F.count("*").alias("n_after"))
+        n_set_aside = F.when(F.isnull("is_known"), F.col("n_before")).otherwise(0).alias("n_set_aside")
+        report = counted.join(after, "id", "left").fillna({"n_after": 0})
+        reports.append(report.select(F.lit(name).alias("table_name"), "id", "n_before", "n_after", n_set_aside))
+    return reduce(DataFrame.union, reports)
+
+
 def merge_small_files(table: Table) -> None:
     """Rewrite a table that has grown by many appends as one part, in files of a good size."""
     table.replace(rebalance(table.read()), table.label or "")

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailmill.models.language import OPENING_CHARS
 from mailmill.operators import archive_reports, views
 from mailmill.plans.analyses import publish_views
 from mailmill.plans.catalog import publish_bucketed
+from mailmill.plans.ingest import ingest_files
+from mailmill.plans.sender_index import SenderIndex
 from mailmill.queries import _sql_terms as sql
 from mailmill.queries._inputs import copy_of_store
 from mailmill.sources.archive import read_table, read_tables
@@ -21,6 +24,7 @@ EXAMPLE_SENDERS = (
     "gudrealma.vadevulk@tessivane.example",
     "nobody@tessivane.example",
 )
+INDEXED_SENDERS = (*EXAMPLE_SENDERS, "Mail Delivery System")
 EXAMPLE_SEARCH = {
     "any_word": ("contract", "invoice", "budget"),
     "sent_from": datetime(2021, 1, 1, tzinfo=UTC),
@@ -92,6 +96,19 @@ SELECT id, sender, sent_at, to_addrs, cc_addrs, subject, filepath FROM emails WH
 """
 
 
+def maintain_sender_index(spark: SparkSession, archive: str, senders: Sequence[str] = INDEXED_SENDERS) -> DataFrame:
+    """The given senders' mail by the sender index, after new files were loaded and added to it.
+
+    A lookup then reads a few files of the index and no body. `is_new` marks the loaded mail.
+    """
+    store = copy_of_store(spark, archive)
+    index, last_id = SenderIndex(store), store.last_id()
+    index.update()
+    ingest_files(store, read_table(spark, archive, "mail_files"))
+    index.update()
+    return index.look_up(senders).withColumn("is_new", F.col("id") > last_id)
+
+
 def search_enriched_emails(spark: SparkSession, archive: str, **criteria) -> DataFrame:
     """Search by words, dates and all three analyses at once; `criteria` override `EXAMPLE_SEARCH`."""
     return views.search_emails(*read_tables(spark, archive, *STORE_TABLES), **{**EXAMPLE_SEARCH, **criteria})

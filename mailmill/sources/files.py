@@ -99,8 +99,16 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
             break
         folders = unopened.repartition(4 * spark.sparkContext.defaultParallelism, "filepath")
     entries = reduce(DataFrame.union, passes)
-    is_mail = ~F.col("is_folder") & (F.col("n_bytes") > 0) & ~is_hidden(F.col("filepath"))
-    return entries.where(is_mail).drop("is_folder")
+    return mail_entries(entries.where("not is_folder"))
+
+
+def mail_entries(manifest: DataFrame) -> DataFrame:
+    """The `(filepath, n_bytes)` rows of a listing that are neither empty nor hidden files.
+
+    One folder can be listed only by one task. For a folder of many millions of files, pass the
+    storage's own inventory to the scans and loads as their `manifest`, and nothing is listed.
+    """
+    return manifest.where((F.col("n_bytes") > 0) & ~is_hidden(F.col("filepath"))).select("filepath", "n_bytes")
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
@@ -160,18 +168,20 @@ def write_files(files: DataFrame, root: str) -> None:
     rows.mapInArrow(write, "filepath string").write.format("noop").mode("append").save()
 
 
-def scan_maildir(spark: SparkSession, root: str) -> DataFrame:
-    """One `(filepath, content)` row per mail file under `root`, byte for byte."""
-    return read_files(list_files(spark, root), root)
+def scan_maildir(spark: SparkSession, root: str, manifest: DataFrame | None = None) -> DataFrame:
+    """One `(filepath, content)` row per mail file under `root`, or in its `manifest`, byte for byte."""
+    return read_files(list_files(spark, root) if manifest is None else mail_entries(manifest), root)
 
 
-def scan_labeled(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def scan_labeled(
+    spark: SparkSession, folders: Mapping[str, str], manifests: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """One corpus `(filepath, label, text)` from a folder of whole UTF-8 texts per label.
 
     Each path starts with its label. Equal texts stay separate rows, and a missing folder adds none.
     """
     corpora = (
-        scan_maildir(spark, folder).select(
+        scan_maildir(spark, folder, (manifests or {}).get(label)).select(
             F.concat(F.lit(f"{label}/"), "filepath").alias("filepath"),
             F.lit(label).alias("label"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("text"),

@@ -1,5 +1,7 @@
 """The mail store: the emails table and one table per analysis, all keyed by the email's id."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,9 +58,28 @@ class MailStore:
         return self
 
     def last_id(self) -> int:
-        """The largest stored id, 0 in an empty store."""
+        """The largest stored id, 0 in an empty store. The emails are read only if no load has noted it."""
+        if (note := self._last_id_note()).exists():
+            return int(note.read_text())
         return self.emails.read().agg(F.max("id")).first()[0] or 0
 
+    def note_last_id(self, last_id: int) -> None:
+        """Remember the largest id of the emails as they are now. Any later write outdates the note."""
+        self._last_id_note().create_text(str(last_id))
+
+    def _last_id_note(self) -> SharedPath:
+        return self.folder / f"_last_ids/{self.emails.version}"
+
+    def drop_analyses_above(self, last_id: int) -> None:
+        """Delete what deleted emails left under ids that are about to be given out again.
+
+        Parquet's statistics answer the usual case, in which there is nothing, without reading rows.
+        """
+        is_left_over = F.col("id") > last_id
+        found = (table.read().where(is_left_over).select(F.lit(name)) for name, table in self.analyses.items())
+        for (name,) in reduce(DataFrame.union, found).distinct().collect():
+            self.analyses[name].replace(self.analyses[name].read().where(~is_left_over))
+
     def add_emails(self, emails: DataFrame) -> None:
         """Append emails that already have ids; all are refused if one breaks the table's rules."""
         offered = emails.select("id", F.lit(True).alias("is_new"), F.col("sender").isNull().alias("no_sender"))

@@ -65,6 +65,13 @@ class Table:
         base = self._declared()["base"]
         return [*parts, base] if base else parts
 
+    def appended_since(self, version: int) -> list[str] | None:
+        """The parts added after that `version`, or None if the table was replaced since."""
+        later = [written for written in self._versions.committed() if written.number > version]
+        if any(written.kind == "replace" for written in later):
+            return None
+        return [f"{self.folder}/{written.name}" for written in later]
+
     def superseded(self) -> list[str]:
         """The subfolders from before the last replacement. Only frames read earlier still need them."""
         last = next((version for version in self._versions.committed() if version.kind == "replace"), None)
