@@ -28,13 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def archive() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_archive() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def archive(data_folder) -> str:
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_archive(data_folder) -> str:
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")

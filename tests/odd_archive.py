@@ -24,14 +24,14 @@ OFFSETS = [0, 0, 0.5, 600, 1200, 1800.000001, 14 * DAY, 28 * DAY + 1800.5, 31 *
 INSTANTS = [*map(after, OFFSETS), None, datetime(1969, 12, 31, 23, 59, 59, 500, UTC), datetime(2044, 2, 29, tzinfo=UTC)]
 
 
-def _write(folder: Path, tables: dict[str, list]) -> str:
+def write_archive(folder: Path, tables: dict[str, list]) -> str:
     for name, schema in ARCHIVE_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet", row_group_size=50)
     return str(folder)
 
 
 def write_empty_archive(folder: Path) -> str:
-    return _write(folder, {})
+    return write_archive(folder, {})
 
 
 def write_odd_archive(folder: Path) -> str:
@@ -72,7 +72,7 @@ def write_odd_archive(folder: Path) -> str:
         "binary": bytes(range(256)),
         "x:[1]*.gz": b"Subject: no sender\n\n",
     }
-    return _write(
+    return write_archive(
         folder,
         {
             "mail_files": [(path, None, after(0), content) for path, content in files.items()],
