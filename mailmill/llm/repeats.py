@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh32_intdigest
 
 from mailmill.llm.arrays import (
     binary_array,
@@ -40,12 +41,14 @@ from mailmill.llm.tasks import WholeGroups, columns_but, group_count, group_of,
 
 _BLOCKS_PER_BUCKET = 8
 _SHARD_SEGMENTS = 6000
+# Digests of 16 bits tell this many segments apart well enough.
+_MAX_CROWD = 1 << 14
 # Where one anchor keeps recurring, a segment ends after about this many windows.
 _SEGMENT_WINDOWS = 256
 # Anchors are chosen for this many windows at a time: their arrays fit a cache, and a place fits 16 bits.
 _TILE = 1 << 15
 
-_COUNTS = "bucket int, block int, anchors binary, counts binary"
+_COUNTS = "bucket int, block int, anchors binary, counts binary, digests binary"
 _SHARED = "block int, anchors binary, crowded binary"
 _SEGMENTS = "anchor long, bytes binary, recurs boolean, doc_id long, block int, start long, length long"
 _SPANS = "block int, start long, length long"
@@ -61,11 +64,13 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 <<
     last, and rows that share an id follow each other in an arbitrary but repeatable order, so the
     second of two equal rows loses its text. `kept_text` also lacks any character that a cut divides.
 
-    `block_bytes` and `crowd`, the number of segments beyond which an anchor is split, bound what a
-    task holds.
+    `block_bytes` and `crowd`, the number of different segments beyond which an anchor is split, bound
+    what a task holds and don't change the result.
     """
     if not 1 <= min_bytes <= _TILE:
         raise ValueError(f"min_bytes must be between 1 and {_TILE}")
+    if not 1 <= crowd <= _MAX_CROWD:
+        raise ValueError(f"crowd must be between 1 and {_MAX_CROWD}")
     added = StructType.fromDDL(_ADDED)
     n_blocks = group_count(docs, block_bytes)
     finder = _Finder(min_bytes, crowd, n_buckets=-(-n_blocks // _BLOCKS_PER_BUCKET))
@@ -113,20 +118,32 @@ class _Finder:
     n_buckets: int
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        *_, anchors, recurs = self._segments(_Block(rows))
+        """Each of a block's anchors once, with its number of segments and a short digest of one of them."""
+        block = _Block(rows)
+        starts, n_windows, anchors, recurs = self._segments(block)
+        anchors, first, same = np.unique(anchors, return_index=True, return_inverse=True)
         # A segment in which the anchor recurs can repeat itself, so it counts twice.
-        anchors, counts = np.unique(np.concatenate((anchors, anchors[recurs])), return_counts=True)
+        counts = np.minimum(np.bincount(same, 1 + recurs), 0xFFFF).astype(np.uint16)
+        samples = _pieces(block.data.tobytes(), starts[first], n_windows[first] + self.window - 1)
+        digests = np.fromiter(map(xxh32_intdigest, samples), np.uint32, len(first)).astype(np.uint16)
         buckets = ((anchors >> 16) % self.n_buckets).astype(np.int32)
-        buckets, columns = _packed_by(buckets, anchors=anchors, counts=np.minimum(counts, 0xFFFF).astype(np.uint16))
+        buckets, columns = _packed_by(buckets, anchors=anchors, counts=counts, digests=digests)
         return pa.table({"bucket": buckets, "block": pa.repeat(rows["block"][0], len(buckets)), **columns})
 
     def shared_anchors(self, reports: pa.Table) -> pa.Table:
-        anchors, counts = _unpacked(reports["anchors"], np.int64), _unpacked(reports["counts"], np.uint16)
+        """Per block, its anchors that occur more than once, and whether they have too many different segments.
+
+        Copies of one passage have one digest, so a passage isn't split for being popular.
+        """
+        anchors = _unpacked(reports["anchors"], np.int64)
+        counts, digests = (_unpacked(reports[name], np.uint16) for name in ("counts", "digests"))
         blocks = np.repeat(reports["block"].to_numpy(), pc.binary_length(reports["counts"]).to_numpy() // 2)
         same = np.unique(anchors, return_inverse=True)[1]
-        totals = np.bincount(same, counts)[same]
-        shared = totals > 1
-        blocks, columns = _packed_by(blocks[shared], anchors=anchors[shared], crowded=totals[shared] > self.crowd)
+        shared = np.bincount(same, counts)[same] > 1
+        forms = np.sort(same << 16 | digests)
+        n_different = np.bincount(forms[changes(forms)] >> 16) + np.bincount(same, counts - 1)
+        crowded = n_different[same[shared]] > self.crowd
+        blocks, columns = _packed_by(blocks[shared], anchors=anchors[shared], crowded=crowded)
         return pa.table({"block": blocks, **columns})
 
     def send_segments(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
