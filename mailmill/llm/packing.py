@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.llm.tasks import chunks, group_count, group_of, ids_and_texts, key_runs
-from mailmill.llm.tokens import TOKEN, Encoder, shared_encoder
+from mailmill.llm.tokens import ENCODING_BYTES, TOKEN, Encoder, shared_encoder
 from mailmill.operators.partitioning import task_count
 
 _BATCH_TOKENS = 1 << 19
@@ -147,7 +147,7 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def _documents(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, ENCODING_BYTES):
         encoded = encoder.encode(chunk["text"]).ended_by(end_id)
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), np.split(encoded.ids, encoded.bounds[1:-1])):
             yield Piece(doc_id, 0, len(ids), ids)

@@ -38,11 +38,11 @@ def chunks(batches: Iterable, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Recor
             yield batch[part]
 
 
-def per_text(kernel: Callable[..., dict], schema: str, *more: Column) -> Column:
+def per_text(kernel: Callable[..., dict], schema: str, *more: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A struct column computed from `text` by `kernel(texts, *more)`, which returns an array per field."""
 
     def compute(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, inputs)):
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, inputs), chunk_bytes):
             yield pa.record_batch(kernel(*chunk.columns)).to_struct_array()
 
     # Otherwise a filter on the result would make the optimiser run the kernel a second time.

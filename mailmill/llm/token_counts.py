@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailmill.llm.arrays import flat_bytes, owners, ranges, struct_lists
 from mailmill.llm.tasks import per_text, with_fields
-from mailmill.llm.tokens import Encoder, character_offsets, shared_encoder
+from mailmill.llm.tokens import ENCODING_BYTES, Encoder, character_offsets, shared_encoder
 
 # A section's share of a token that crosses its edge, from the token's span and their overlap.
 RULES = {
@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, sections: Column, rule: str = "middle", tokeni
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     kernel = partial(_attribute, shared_encoder(docs.sparkSession, tokenizer, with_offsets=True), RULES[rule])
-    return with_fields(docs, per_text(kernel, _COUNTS, F.array_compact(sections.cast(_SECTIONS)).alias("sections")))
+    sections = F.array_compact(sections.cast(_SECTIONS)).alias("sections")
+    return with_fields(docs, per_text(kernel, _COUNTS, sections, chunk_bytes=ENCODING_BYTES))
 
 
 def consecutive_sections(lengths: Mapping[str, Column]) -> Column:

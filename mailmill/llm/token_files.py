@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mailmill.llm import pfor
 from mailmill.llm.arrays import binary_array, bounds, slices
 from mailmill.llm.tasks import chunks, ids_and_texts
-from mailmill.llm.tokens import TOKEN, Encoded, shared_encoder
+from mailmill.llm.tokens import ENCODING_BYTES, TOKEN, Encoded, shared_encoder
 from mailmill.operators.joins import Lookup
 from mailmill.operators.ordering import running
 
@@ -77,7 +77,8 @@ def write_token_files(
     encoder = shared_encoder(spark, tokenizer)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((chunk, encoder().encode(chunk["text"]).ended_by(end_id)) for chunk in chunks(batches))
+        texts = chunks(batches, ENCODING_BYTES)
+        encoded = ((chunk, encoder().encode(chunk["text"]).ended_by(end_id)) for chunk in texts)
         for number, (part, doc_ids, tokens) in enumerate(_file_loads(encoded, file_tokens)):
             content = _file_bytes(part << 32 | number, doc_ids, tokens, percentile)
             yield pa.record_batch({"content": pa.array([content], pa.binary())})

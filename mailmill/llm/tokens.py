@@ -8,18 +8,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from mailmill.llm.arrays import binary_array, flat_bytes
+from mailmill.llm.arrays import binary_array, bounds, flat_bytes
 from mailmill.sources.filesystem import SharedPath
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
-_MARKS = b".,;:!?"
+# A word that recurs within a chunk is looked up once, so encoding takes larger chunks than other work.
+ENCODING_BYTES = 4 << 20
+
+_CACHE_BYTES = 80 << 20
+_CACHE_PARTS = 128
+_WORDS_PER_CALL = 1024
+_MARKS = b".,;:!?#$%&*)"
 # The next-to-last bytes of all white space characters beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = b"\xc2\x9a\xa0\x80\x81"
 
@@ -52,8 +57,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _words_are_independent(json.loads(definition))
         self._with_offsets = with_offsets
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.table({name: pa.array([], pa.large_binary()) for name in ("word", "tokens")})
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = flat_bytes(texts)
@@ -61,7 +65,7 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        packed, at = flat_bytes(self._look_up(pieces.dictionary.to_pylist()).take(pieces.indices))
+        packed, at = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         tokens = packed.view(TOKEN).reshape(-1, 3 if self._with_offsets else 1)
         at = at // (TOKEN.itemsize * tokens.shape[1])
         encoded = Encoded(tokens[:, 0], at[np.searchsorted(cuts, text_bounds)])
@@ -70,25 +74,35 @@ class Encoder:
         origins = np.repeat(character_offsets(data, cuts[:-1]), np.diff(at))
         return encoded._replace(starts=origins + tokens[:, 1], ends=origins + tokens[:, 2])
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._forget()
-        known = self._known
-        missing = [piece for piece in pieces if piece not in known]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed tokens of distinct words. Only those that aren't remembered go to the tokenizer."""
+        # Hashing the few words at hand and scanning the many remembered ones needs no large hash table.
+        places = pc.index_in(self._known["word"], words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new = words.filter(is_new)
+        learned = pa.table({"word": new, "tokens": self._tokenise(new)})
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learned])["tokens"].combine_chunks()
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known.nbytes > _CACHE_BYTES or self._known["word"].num_chunks > _CACHE_PARTS:
+            # Frequent words are met early, so the older ones are worth keeping.
+            n_kept = len(self._known) * _CACHE_BYTES // max(2 * self._known.nbytes, _CACHE_BYTES)
+            self._known = self._known.take(np.arange(n_kept))
+        return found.take(np.argsort(np.concatenate((known, np.flatnonzero(is_new)))))
+
+    def _tokenise(self, words: pa.Array) -> pa.Array:
+        """Per word, the bytes of its ids, each followed by its start and end if offsets are wanted."""
         encode = self._tokenizer.encode_batch if self._with_offsets else self._tokenizer.encode_batch_fast
-        for piece, encoding in zip(missing, encode([piece.decode() for piece in missing], add_special_tokens=False)):
-            values = encoding.ids
-            if self._with_offsets:
-                values = [value for id_, span in zip(values, encoding.offsets) for value in (id_, *span)]
-            known[piece] = array("I", values).tobytes()
-            self._known_bytes += len(piece) + TOKEN.itemsize * len(values) + _ENTRY_BYTES
-        return pa.array([known[piece] for piece in pieces], pa.large_binary())
-
-    def _forget(self) -> None:
-        """Keep the older half: frequent words are met early."""
-        entries = list(self._known.items())[: len(self._known) // 2]
-        self._known = dict(entries)
-        self._known_bytes = sum(len(piece) + len(packed) + _ENTRY_BYTES for piece, packed in entries)
+        values, sizes = array("I"), []
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            for encoding in encode(some, add_special_tokens=False):
+                own = encoding.ids
+                if self._with_offsets:
+                    own = [value for token, span in zip(own, encoding.offsets) for value in (token, *span)]
+                values.fromlist(own)
+                sizes.append(len(own))
+        return binary_array(np.array(values, TOKEN), bounds(sizes) * TOKEN.itemsize)
 
 
 def character_offsets(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
@@ -128,14 +142,17 @@ def _words_are_independent(definition: dict) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a space or line end follows a character that is no white space, or a mark follows a letter."""
+    """Where no token can continue: at a space after a word, around a lone line end, and between a letter and a mark."""
 
     def among(values: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(bytes(byte in values for byte in range(256))), bool)
 
     raw, is_end = data.tobytes(), np.zeros(len(data) + 1, bool)
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[1:] >= 0x80) & ~among(_IN_WIDE_SPACES)[:-1]
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_end[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A)) | is_letter[:-1] & among(_MARKS)[1:]
+    is_ascii = (data > 0x20) & (data < 0x7F)
+    is_visible, is_letter = is_ascii.copy(), (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible[1:] |= (data[1:] >= 0x80) & ~among(_IN_WIDE_SPACES)[:-1]
+    # The characters that begin with this byte are the letters of Latin-1, and the signs × and ÷.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_end[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A)) | is_letter[:-1] & among(_MARKS)[1:]
+    is_end[2:-1] |= is_visible[:-2] & (data[1:-1] == 0x0A) & is_ascii[2:]
     return is_end

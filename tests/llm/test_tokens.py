@@ -20,7 +20,7 @@ from mailmill.llm.token_counts import count_field_tokens, count_tokens
 from mailmill.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import encodings, frame, odd_rows, ordered, prose, stored, tokenizer_path, with_clashes
 
-FRAGMENTS = [*" \n\t\r.,!'é日😀a1 \u0085  　  \x1c", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!#)'é×÷日😀a1 \u0085  　  \x1c", "'s", "the", "<|endoftext|>"]
 
 
 @cache
