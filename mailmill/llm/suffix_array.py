@@ -1,13 +1,16 @@
 """Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009), and their common prefixes.
 
-An induction scan is usually written one suffix at a time. Here it takes, in one step, all suffixes
-up to the first slot that is still to be filled: they are final, and what they induce lies beyond them.
+An induction scan goes one suffix at a time, but all suffixes up to the first slot that is still to be
+filled are final, and what they induce lies beyond them. Where they are many, one array step takes them all.
 """
 
 import numpy as np
 
 from mailmill.llm.arrays import ranges
 
+# Fewer suffixes than this are induced sooner by a loop than by an array step.
+_FEW = 200
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of `data`, bytes, in ascending order of the suffixes."""
@@ -98,13 +101,20 @@ def _scan(order: np.ndarray, buckets: np.ndarray, free: np.ndarray, n_due: np.nd
     is_due = np.frombuffer(due, bool)
     is_due[ranges(free, n_due)] = True
     bucket_before, done = np.append(np.int32(-1), buckets[:-1]), 0
+    order_view, bucket_view, free_view = memoryview(order), memoryview(bucket_before), memoryview(free)
     while (stop := due.find(1, done)) >= 0:
-        suffixes = order[done:stop]
-        wanted = bucket_before[suffixes]
-        places = np.flatnonzero(wanted >= 0)
-        keyed = np.sort(wanted[places].astype(np.int64) << 32 | places)
-        wanted = keyed >> 32
-        slots = free[wanted] + np.arange(len(wanted)) - np.searchsorted(wanted, wanted)
-        order[slots], is_due[slots] = suffixes[keyed & 0xFFFFFFFF] - 1, False
-        np.maximum.at(free, wanted, slots + 1)
+        if stop - done < _FEW:
+            stop = done + _FEW
+            for suffix in order_view[done:stop]:
+                if (bucket := bucket_view[suffix]) >= 0:
+                    slot = free_view[bucket]
+                    order_view[slot], due[slot], free_view[bucket] = suffix - 1, False, slot + 1
+        else:
+            wanted = bucket_before[order[done:stop]]
+            places = np.flatnonzero(wanted >= 0)
+            keyed = np.sort(wanted[places].astype(np.int64) << 32 | places)
+            wanted = keyed >> 32
+            slots = free[wanted] + np.arange(len(wanted)) - np.searchsorted(wanted, wanted)
+            order[slots], is_due[slots] = order[done + (keyed & 0xFFFFFFFF)] - 1, False
+            np.maximum.at(free, wanted, slots + 1)
         done = stop
