@@ -59,11 +59,14 @@ class HashedNgrams:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. A feature's rate is alpha / (beta + the root of its squared gradients)."""
+    """The learner's settings. A feature's rate is alpha / (beta + the root of its squared gradients).
 
-    alpha: float = 1.0
+    A text's vector has length 1, so its values are small and useful weights large; hence the high rate.
+    """
+
+    alpha: float = 8.0
     beta: float = 0.1
-    l1: float = 0.02
+    l1: float = 0.05
     l2: float = 0.01
     epochs: int = 3
 

@@ -44,9 +44,10 @@ class DecisionList:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, **options) -> "DecisionList":
         """`learn` from a `labelled_sample` of `max_examples`; label 0 marks a document to reject.
 
-        Only the sample's statistics reach the driver, a few numbers per example.
+        Examples that fail the base test are left out: rules never decide such texts, and would only
+        be bent to cover them. Nothing but the others' statistics is collected, a few numbers each.
         """
-        counted = with_fields(labelled_sample(docs, labels, max_examples), text_counts())
+        counted = with_fields(labelled_sample(docs, labels, max_examples), text_counts()).where(~_base_failed())
         columns = [column.alias(name) for name, column in statistics().items()]
         sample = counted.select(F.xxhash64("doc_id", F.lit(1)).alias("order"), "label", *columns)
         sample = sample.toArrow().sort_by("order")
@@ -89,9 +90,7 @@ class DecisionList:
         The base test comes before any rule: at least ten words, and at most a fifth of them in
         repeated runs. A null or empty text fails it.
         """
-        n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
-        base_failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEATED_PERCENT * n_words)
-        verdicts = {"base_failed": base_failed, "rule": self.first_rule(statistics())}
+        verdicts = {"base_failed": _base_failed(), "rule": self.first_rule(statistics())}
         judged = with_fields(docs, text_counts()).withColumns(verdicts)
         return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
@@ -100,6 +99,11 @@ class DecisionList:
         return self.judge(docs.select("text", F.struct(docs["*"]).alias("row"))).where("kept").select("row.*")
 
 
+def _base_failed() -> Column:
+    n_words = F.col("n_words")
+    return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+
+
 def _rows(values: Mapping[str, np.ndarray], chosen: np.ndarray) -> dict[str, np.ndarray]:
     return {name: column[chosen] for name, column in values.items()}
 
