@@ -6,6 +6,8 @@ the last return the columns of `documents`. How a stage treats null and empty te
 repeated rows is said by the operator that it calls; an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from mailmill.llm.quality_rules import DecisionList
 from mailmill.llm.queries import packed_pieces, quality_labels, read_corpus_table
 from mailmill.llm.repeats import drop_repeats
 from mailmill.llm.simhash import drop_near_duplicates
+from mailmill.session import build_session
 from mailmill.sources.scratch import Workspace, stage
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             docs = work.stage(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of Parquet tables")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
