@@ -8,16 +8,19 @@ reach the bound are aligned. The filter loses no match.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.llm.arrays import changes, flat_bytes, gram_hashes, owners, ranges, slices, struct_lists
-from mailmill.llm.tasks import per_text, whole_text, with_fields
+from mailmill.llm.tasks import columns_but, per_text, whole_text, with_fields
 from mailmill.llm.tokens import character_offsets
+from mailmill.operators.joins import Lookup
+from mailmill.sources.scratch import Workspace, stage
 
 _SPACE = ord(" ")
 _FILTER_BITS = 22
@@ -56,36 +59,46 @@ class Tolerance:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 400_000
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 1_000_000
 ) -> DataFrame:
     """Add `contaminated` and `matches`: each item with a passage in the text, and the fewest edits it took.
 
     `benchmark` has `item_id` and `text`. Null, empty and too short texts on either side match
-    nothing. Items that share an id, or have none, are reported as one. The benchmark is indexed in
-    blocks of about `block_chars`, each shipped to all tasks, and the documents are never shuffled.
-    """
-    matches = F.flatten(F.array(*_block_matches(benchmark, tolerance, block_chars)))
-    found = with_fields(docs, F.struct(F.array_sort(matches).alias("matches")))
-
-    def is_best(match: Column, place: Column) -> Column:
-        return (place == 0) | ~match["item_id"].eqNullSafe(F.get("matches", place - 1)["item_id"])
+    nothing. Items that share an id, or have none, are reported as one.
 
-    return found.withColumns({"matches": F.filter("matches", is_best), "contaminated": F.size("matches") > 0})
+    The benchmark is taken in blocks of about `block_chars`. One block's index at a time is shipped
+    to the tasks, for one pass over the documents. The matches are then joined back by a digest of
+    the text, which shuffles the documents only if they are too many to broadcast.
+    """
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    with Workspace(docs.sparkSession) as work:
+        passes = []
+        for index in _block_indexes(benchmark, tolerance, block_chars, work):
+            searched = with_fields(docs.select("text"), per_text(index.search, _MATCHES)).where("size(matches) > 0")
+            passes.append(work.stage(searched.select(digest, F.inline("matches"))))
+        best = reduce(DataFrame.union, passes).groupBy("digest", "item_id").agg(F.min("edits").alias("edits"))
+        listed = F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("matches")
+        leaks = Lookup(stage(best.groupBy("digest").agg(listed)), "digest")
+    rows = docs.select(columns_but(docs, "matches", "contaminated").alias("row"), "doc_id", digest)
+    found = leaks.join(rows, "left", spread_by=["doc_id"])
+    matches = F.coalesce("matches", F.array().cast(found.schema["matches"].dataType))
+    return found.select("row.*", matches.alias("matches"), F.col("matches").isNotNull().alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds nothing, unchanged."""
-    wrapped = docs.select("text", F.struct(docs["*"]).alias("row"))
-    return find_contamination(wrapped, benchmark, **options).where("not contaminated").select("row.*")
+    wrapped = docs.select("doc_id", "text", columns_but(docs).alias("original"))
+    return find_contamination(wrapped, benchmark, **options).where("not contaminated").select("original.*")
 
 
-def _block_matches(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> Iterator[Column]:
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text")).distinct()
+def _block_indexes(
+    benchmark: DataFrame, tolerance: Tolerance, block_chars: int, work: Workspace
+) -> Iterator["PassageIndex"]:
+    items = work.stage(benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct())
     n_blocks = max(1, -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars))
     for block in range(n_blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = PassageIndex(some["item_id"].combine_chunks(), some["text"].combine_chunks(), tolerance)
-        yield per_text(index.search, _MATCHES)["matches"]
+        yield PassageIndex(some["item_id"].combine_chunks(), some["text"].combine_chunks(), tolerance)
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +136,7 @@ class PassageIndex:
         passages, places = owners(n_grams), ranges(self.starts, n_grams)
         hashes = gram_hashes(self.chars, tolerance.q)[places]
         order = np.argsort(hashes)
-        self.passages, self.places = passages[order].astype(np.int32), (places - self.starts[passages])[order]
+        self.passages, self.places = np.stack((passages, places - self.starts[passages]), dtype=np.int32)[:, order]
         first = np.flatnonzero(changes(hashes[order]))
         self.grams, self.postings = hashes[order][first], np.append(first, len(order))
         self.maybe_known = np.zeros(1 << _FILTER_BITS, bool)
