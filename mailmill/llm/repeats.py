@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh32_intdigest
 
@@ -88,7 +89,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 <<
     shards = segments.withColumn("anchor", F.coalesce("anchor", own_hash)).repartition("anchor")
     shards = shards.sortWithinPartitions("anchor", "bytes", F.asc_nulls_last("doc_id"), "block", "start")
     spans = shards.mapInArrow(finder.repeated_spans, _SPANS)
-    cut = blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_spans, StructType([rows.schema["others"], *added]))
+    result, others_type = StructType([rows.schema["others"], *added]), to_arrow_type(rows.schema["others"].dataType)
+    marked = blocks.cogroup(spans.groupBy("block"))
+    cut = marked.applyInArrow(lambda block, repeated: _cut_spans(block, repeated, others_type), result)
     return cut.select("others.*", *added.names)
 
 
@@ -270,7 +273,7 @@ def _first_occurrences(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> n
     return changes(np.maximum.accumulate(values.indices.to_numpy()))
 
 
-def _cut_spans(rows: pa.Table, spans: pa.Table) -> pa.Table:
+def _cut_spans(rows: pa.Table, spans: pa.Table, others_type: pa.DataType) -> pa.Table:
     block = _Block(rows)
     data, at = block.data, block.bounds
     starts = spans["start"].to_numpy()
@@ -296,7 +299,8 @@ def _cut_spans(rows: pa.Table, spans: pa.Table) -> pa.Table:
 
     return pa.table(
         {
-            "others": block.rows["others"],
+            # Instants arrive in the session's time zone, but must be handed back in UTC.
+            "others": block.rows["others"].cast(others_type),
             "n_bytes": np.diff(at),
             "removed": struct_lists(doc, len(rows), start=starts - at[doc], length=ends - starts),
             "kept_bytes": remaining(kept),
