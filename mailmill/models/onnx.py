@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 
 from mailmill.models.mentions import OUTSIDE
 from mailmill.models.pretrained import PretrainedDetector, PretrainedEncoder, PretrainedTagger
-from mailmill.sources.files import open_location, read_file
+from mailmill.sources.files import read_file
 from mailmill.sources.filesystem import SharedPath
+from mailmill.sources.locations import Location
 
 _USUAL_MAX_TOKENS = 512
 
@@ -23,11 +24,11 @@ _USUAL_MAX_TOKENS = 512
 class _Session:
     """A model and its tokenizer, inside one task."""
 
-    def __init__(self, uri: str, max_tokens: int, overlap: int = 0):
+    def __init__(self, location: Location, max_tokens: int, overlap: int = 0):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        system, folder = open_location(uri)
+        system, folder = location.open()
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
@@ -76,12 +77,12 @@ def onnx_tagger(spark: SparkSession, path: str, max_tokens: int | None = None, *
     the most context on its shorter side decides.
     """
     folder = SharedPath(spark, path)
-    uri, (labels, max_tokens) = folder.uri(), _settings(folder, max_tokens)
-    edition = repr((uri, (folder / "model.onnx").modified_millis(), max_tokens, sorted(options.items())))
+    location, (labels, max_tokens) = Location.of(folder), _settings(folder, max_tokens)
+    edition = repr((location.uri, (folder / "model.onnx").modified_millis(), max_tokens, sorted(options.items())))
     options.setdefault("identity", f"onnx-{hashlib.sha256(edition.encode()).hexdigest()[:16]}")
 
     def load():
-        session = _Session(uri, max_tokens, overlap=max_tokens // 4)
+        session = _Session(location, max_tokens, overlap=max_tokens // 4)
 
         def tag(windows: list[list[str]]) -> Iterator[list[str]]:
             for window, pieces in zip(windows, session.run(windows), strict=True):
@@ -101,10 +102,10 @@ def onnx_tagger(spark: SparkSession, path: str, max_tokens: int | None = None, *
 def onnx_encoder(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedEncoder:
     """A sentence encoder; per-token outputs are averaged."""
     folder = SharedPath(spark, path)
-    uri, (_, max_tokens) = folder.uri(), _settings(folder, max_tokens)
+    location, (_, max_tokens) = Location.of(folder), _settings(folder, max_tokens)
 
     def load():
-        session = _Session(uri, max_tokens)
+        session = _Session(location, max_tokens)
         return lambda windows: [_pooled(pieces) for pieces in session.run(windows)]
 
     return PretrainedEncoder(load, **options)
@@ -113,10 +114,10 @@ def onnx_encoder(spark: SparkSession, path: str, max_tokens: int | None = None,
 def onnx_detector(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedDetector:
     """A sequence classifier whose labels are language codes."""
     folder = SharedPath(spark, path)
-    uri, (codes, max_tokens) = folder.uri(), _settings(folder, max_tokens)
+    location, (codes, max_tokens) = Location.of(folder), _settings(folder, max_tokens)
 
     def load():
-        session = _Session(uri, max_tokens)
+        session = _Session(location, max_tokens)
 
         def detect(windows: list[list[str]]) -> Iterator[tuple[str, float]]:
             for logits in map(_pooled, session.run(windows)):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mailmill.functions.paths import is_hidden
 from mailmill.schemas import SPAM_CORPUS
 from mailmill.sources.filesystem import SharedPath
+from mailmill.sources.locations import Location
 from mailmill.sources.scratch import stage
 from mailmill.sources.tables import empty_frame
 
@@ -38,12 +39,6 @@ _LISTING = pa.schema({"filepath": pa.string(), "n_bytes": pa.int64(), "is_folder
 _CONTENTS = pa.schema({"filepath": pa.string(), "content": pa.binary()})
 
 
-def open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a `SharedPath.uri()`, for use inside tasks."""
-    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return system, path.rstrip("/")
-
-
 def read_file(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_file(path) as file:
         return file.read()
@@ -60,9 +55,8 @@ def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, boo
             yield info.base_name, info.size or 0, info.type == fs.FileType.Directory
 
 
-def _walk(uri: str, start: str, max_entries: int) -> Iterator[tuple[str, int, bool]]:
+def _walk(system: fs.FileSystem, root: str, start: str, max_entries: int) -> Iterator[tuple[str, int, bool]]:
     """The files below `start`, then the folders still unopened when the task has seen its share."""
-    system, root = open_location(uri)
     pending, n_seen = deque([start]), 0
     while pending and n_seen < max_entries:
         folder = pending.popleft()
@@ -83,11 +77,12 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
     Paths are relative to `root`. A task walks only so far and hands the folders it didn't reach to
     the next pass, so one huge mailbox is listed by many tasks.
     """
-    uri = SharedPath(spark, root).require().uri()
+    location = Location.of(SharedPath(spark, root).require())
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = location.open()
         starts = (folder for batch in batches for folder in batch["filepath"].to_pylist())
-        entries = (entry for start in starts for entry in _walk(uri, start, entries_per_walk))
+        entries = (entry for start in starts for entry in _walk(system, top, start, entries_per_walk))
         while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
 
@@ -114,14 +109,14 @@ def mail_entries(manifest: DataFrame) -> DataFrame:
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """`(filepath, content)` of the listed files, partitioned by ranges of `filepath`."""
     spark = listing.sparkSession
-    uri = SharedPath(spark, root).uri()
+    location = Location.of(SharedPath(spark, root))
     n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
     needed = max((n_bytes or 0) / BYTES_PER_TASK, n_files / FILES_PER_TASK, 1)
     cores = spark.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(needed / cores)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = open_location(uri)
+        system, folder = location.open()
 
         def contents(paths: list[str]) -> list[bytes]:
             return [read_file(system, f"{folder}/{path}") for path in paths]
@@ -149,10 +144,10 @@ def write_files(files: DataFrame, root: str) -> None:
     if target.exists():
         raise FileExistsError(str(target))
     target.make_folder()
-    uri = target.uri()
+    location = Location.of(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = open_location(uri)
+        system, folder = location.open()
         for batch in batches:
             paths = batch["filepath"].to_pylist()
             if outside := next((path for path in paths if path.startswith("/") or ".." in path.split("/")), None):
