@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mailmill.models.features import token_rows
 from mailmill.models.labels import count_labels, label_name, per_label
-from mailmill.models.scoring import best_label, weight_lookup
+from mailmill.models.scoring import best_label, weight_lookup, weight_lookup_bytes
 from mailmill.operators.joins import Lookup
 from mailmill.sources.scratch import stage
 
@@ -24,12 +24,22 @@ def count_tokens(rows: DataFrame, labels: list[str], min_count: int) -> DataFram
 
 
 class NaiveBayes:
-    """`weights` has one row per label and vocabulary token, with add-one smoothing."""
+    """`weights` has one row per label and vocabulary token, with add-one smoothing.
 
-    def __init__(self, weights: DataFrame, log_priors: Mapping[str, float], preparation: str = "tokens"):
+    `lookup_bytes` bounds its size as a broadcast. Training measures it, which spares scoring a job.
+    """
+
+    def __init__(
+        self,
+        weights: DataFrame,
+        log_priors: Mapping[str, float],
+        preparation: str = "tokens",
+        lookup_bytes: int | None = None,
+    ):
         self.weights = weights
         self.log_priors = dict(log_priors)
         self.preparation = preparation
+        self.lookup_bytes = lookup_bytes
 
     @classmethod
     def fit(cls, examples: DataFrame, preparation: str = "tokens", min_files: int = 5) -> "NaiveBayes":
@@ -39,7 +49,8 @@ class NaiveBayes:
         log_priors = {label: math.log(size / n_texts) for label, size in sizes.items()}
         rows = token_rows(examples, preparation)
         counts = count_tokens(rows, labels, min_files)
-        n_tokens, *masses = counts.agg(F.count("*"), *(F.sum(F.col("counts")[i]) for i in range(len(labels)))).first()
+        sums = (F.sum(F.col("counts")[i]) for i in range(len(labels)))
+        n_tokens, lookup_bytes, *masses = counts.agg(F.count("*"), weight_lookup_bytes(len(labels)), *sums).first()
 
         index = F.col("index")
         denominator = per_label(index, [(mass or 0) + n_tokens for mass in masses])
@@ -50,11 +61,12 @@ class NaiveBayes:
             F.ln((F.col("n_files") + 1) / denominator).alias("log_prob"),
             per_label(index, log_priors.values()).alias("log_prior"),
         )
-        return cls(weights, log_priors, preparation)
+        return cls(weights, log_priors, preparation, lookup_bytes)
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return weight_lookup(self.weights.withColumnRenamed("log_prob", "weight"), list(self.log_priors))
+        weights = self.weights.withColumnRenamed("log_prob", "weight")
+        return weight_lookup(weights, list(self.log_priors), self.lookup_bytes)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `prediction`, its `best_total` and `n_known`. Without known tokens the priors decide."""
@@ -62,7 +74,7 @@ class NaiveBayes:
 
     def write(self, folder: str) -> dict:
         self.weights.write.parquet(f"{folder}/weights")
-        return {"log_priors": self.log_priors, "preparation": self.preparation}
+        return {"log_priors": self.log_priors, "preparation": self.preparation, "lookup_bytes": self.lookup_bytes}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, **settings) -> "NaiveBayes":

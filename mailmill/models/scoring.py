@@ -6,17 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.models.labels import label_name
-from mailmill.operators.joins import Lookup
+from mailmill.operators.joins import Lookup, broadcast_bytes
 
 # Weights are added as whole numbers, so a total is the same in any order and on any partitioning.
 _SCALE = 10**10
+# The most that one column of a `weight_lookup` adds to a row's `broadcast_bytes`.
+_COLUMN_BYTES = 32
 
 
-def weight_lookup(weights: DataFrame, labels: Sequence[str]) -> Lookup:
+def weight_lookup_bytes(n_labels: int) -> Column:
+    """An aggregate over one row per token that bounds the size of their `weight_lookup`."""
+    return broadcast_bytes() + F.count("*") * (n_labels + 1) * _COLUMN_BYTES
+
+
+def weight_lookup(weights: DataFrame, labels: Sequence[str], n_bytes: int | None = None) -> Lookup:
     """Turn `(label, token, weight)` rows into one row per token, with a column per label."""
     scaled = F.rint(F.col("weight") * _SCALE).cast("bigint")
     columns = (F.max(F.when(F.col("label") == label, scaled)).alias(f"w{i}") for i, label in enumerate(sorted(labels)))
-    return Lookup(weights.groupBy("token").agg(F.lit(True).alias("is_known"), *columns), "token")
+    return Lookup(weights.groupBy("token").agg(F.lit(True).alias("is_known"), *columns), "token", n_bytes)
 
 
 def best_label(rows: DataFrame, weights: Lookup, priors: Mapping[str, float]) -> DataFrame:
