@@ -3,8 +3,11 @@
 One tree over a whole corpus would prune little, and could be neither built nor broadcast. So the
 64 bits are cut into blocks. Two fingerprints within the radius differ in at most that many blocks
 and agree on all others, so for some choice of blocks they fall into one shard (Manku, Jain and
-Das Sarma, 2007). Every shard gets a tree, and no link is missed. A crowded shard is cut into trees
-of bounded size, which are broadcast to its fingerprints instead of gathering them in one task.
+Das Sarma, 2007). Every shard gets a tree, and no link is missed.
+
+A crowded shard is cut into trees of bounded size. Crowds are near copies, so the links within those
+trees already join most of a shard into one component, whose members need not be compared again. The
+trees are then broadcast, and searched only by the fingerprints that are still outside it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,7 +33,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 _TYPICAL_SHARD = 64
 _FOREST_NODES = 1 << 15
 _LINKS = "a long, b long"
-_TREES = "shard long, tree long, prints array<long>, edges array<long>, children array<long>"
+_TREES = "shard long, tree long, components array<long>, prints array<long>, edges array<long>, children array<long>"
 
 
 def near_duplicate_groups(
@@ -52,9 +55,8 @@ def near_duplicate_groups(
     prints = stage(with_fields(docs.select("doc_id", "text"), fingerprint).drop("text"))
     with Workspace(docs.sparkSession) as work:
         distinct = work.stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        links = work.stage(_links(distinct, max_bits, tree_size, work))
-        members = distinct.join(work.stage(_components(links, task_links)), "fingerprint", "left")
-        members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+        links = work.stage(_links(distinct, max_bits, tree_size, task_links, work))
+        members = _with_component(distinct, work.stage(_components(links, task_links)))
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = join_skewed(members, names, ["component"], spread_by=["fingerprint"])
         named = stage(named.select("fingerprint", "component_id"))
@@ -103,22 +105,37 @@ def _shard_masks(n_prints: int, max_bits: int) -> list[int]:
     return [(sum(agreeing) + 2**63) % 2**64 - 2**63 for agreeing in combinations(blocks, n_blocks - max_bits)]
 
 
-def _links(distinct: DataFrame, max_bits: int, tree_size: int, work: Workspace) -> DataFrame:
+def _links(distinct: DataFrame, max_bits: int, tree_size: int, task_links: int, work: Workspace) -> DataFrame:
     """Pairs of fingerprints that connect all that are linked, without listing every linked pair."""
     masks = _shard_masks(distinct.count(), max_bits)
     shards = [F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(mask)) for n, mask in enumerate(masks)]
     entries = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     crowded = work.stage(entries.groupBy("shard").count().where(F.col("count") > tree_size))
     if crowded.isEmpty():
-        return _links_within(entries, max_bits)
+        return _links_within(entries.repartition("shard"), max_bits)
     entries = Lookup(crowded, "shard").join(entries, "left", spread_by=["fingerprint"])
-    tree = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
-    large = entries.where(F.col("count").isNotNull()).withColumn("tree", tree)
-    trees = work.stage(large.groupBy("shard", "tree").applyInArrow(_plant_tree, _TREES))
-    return _links_within(entries.where(F.col("count").isNull()), max_bits).union(_links_across(trees, max_bits))
+    cut = entries.withColumn("shard", F.xxhash64("shard", _tree_among(F.coalesce("count", F.lit(1)), tree_size)))
+    # Full trees are much work for their few bytes, so Spark must not merge their partitions by size.
+    cut = cut.select("shard", "fingerprint").repartition(task_count(distinct.sparkSession), "shard")
+    known = work.stage(_components(work.stage(_links_within(cut, max_bits)), task_links))
+    members = work.stage(_with_component(entries.where(F.col("count").isNotNull()).drop("count"), known))
+    trees = work.stage(_undecided_trees(members, tree_size, work))
+    return known.toDF("a", "b").union(_links_across(trees, max_bits))
+
+
+def _tree_among(n_prints: Column, tree_size: int) -> Column:
+    """An entry's tree, from 0. Each shard deals differently, so a fingerprint meets other neighbours in each."""
+    return F.pmod(F.xxhash64("fingerprint", "shard"), F.ceil(n_prints / tree_size))
+
+
+def _with_component(prints: DataFrame, components: DataFrame) -> DataFrame:
+    joined = prints.join(components, "fingerprint", "left")
+    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _links_within(entries: DataFrame, max_bits: int) -> DataFrame:
+    """Links from one tree per `shard`, by which `entries` must be partitioned."""
+
     def link(shards: pa.RecordBatch) -> pa.RecordBatch:
         prints, opens = shards["fingerprint"].to_numpy(), changes(shards["shard"].to_numpy())
         roots = np.flatnonzero(opens)[np.cumsum(opens) - 1]
@@ -130,34 +147,48 @@ def _links_within(entries: DataFrame, max_bits: int) -> DataFrame:
             yield from map(link, shards.add(batch))
         yield from map(link, shards.rest())
 
-    gathered = entries.select("shard", "fingerprint").repartition("shard").sortWithinPartitions("shard")
-    return gathered.mapInArrow(search, _LINKS)
+    return entries.sortWithinPartitions("shard").mapInArrow(search, _LINKS)
+
+
+def _undecided_trees(members: DataFrame, tree_size: int, work: Workspace) -> DataFrame:
+    """The trees of the shards that hold several components. Those of the largest have numbers below 0."""
+    sizes = members.groupBy("shard", "component").count()
+    largest = F.max(F.struct("count", "component")).alias("largest")
+    shards = sizes.groupBy("shard").agg(largest, (F.sum("count") - F.max("count")).alias("n_others"))
+    members = Lookup(work.stage(shards.where("n_others > 0")), "shard").join(members, spread_by=["fingerprint"])
+    inside, outside = _tree_among(F.col("largest.count"), tree_size), _tree_among(F.col("n_others"), tree_size)
+    tree = F.when(F.col("component") == F.col("largest.component"), -1 - inside).otherwise(outside)
+    dealt = members.select("shard", tree.alias("tree"), "fingerprint", "component")
+    return dealt.groupBy("shard", "tree").applyInArrow(_plant_tree, _TREES)
 
 
 def _plant_tree(entries: pa.Table) -> pa.Table:
     prints = entries["fingerprint"].to_numpy()
     tree = Forest.plant(prints, np.zeros(len(prints), np.int64))
-    arrays = {name: pa.array([values], pa.list_(pa.int64())) for name, values in tree._asdict().items()}
+    columns = {"components": entries["component"].to_numpy(), **tree._asdict()}
+    arrays = {name: pa.array([values], pa.list_(pa.int64())) for name, values in columns.items()}
     return pa.table({"shard": entries["shard"][:1], "tree": entries["tree"][:1], **arrays})
 
 
 def _links_across(trees: DataFrame, max_bits: int) -> DataFrame:
-    """Search each tree of a crowded shard with its own fingerprints and those of the later trees."""
+    """Links between components. The fingerprints of each tree from 0 on search it and all earlier ones."""
+    columns = "probes", "probe_components", "components", *Forest._fields
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                probes, *arrays = (batch[name][row].values.to_numpy() for name in ("probes", *Forest._fields))
-                tree = Forest(*arrays)
-                found = tree.search(probes, np.zeros(len(probes), np.int64), max_bits)
-                vertices = np.concatenate((probes, tree.prints))
-                yield _spanning_links(vertices, ((probe, len(probes) + node) for probe, node in found))
-
-    probes = trees.select("shard", F.col("tree").alias("part"), F.col("prints").alias("probes"))
+                probes, asking, asked, *arrays = (batch[name][row].values.to_numpy() for name in columns)
+                found = Forest(*arrays).search(probes, np.zeros(len(probes), np.int64), max_bits)
+                components, vertex = np.unique(np.concatenate((asking, asked)), return_inverse=True)
+                pairs = ((vertex[probe], vertex[len(probes) + node]) for probe, node in found)
+                yield _spanning_links(components, pairs)
+
+    probes = trees.where("tree >= 0").select("shard", "tree", "prints", "components")
+    probes = probes.toDF("shard", "part", "probes", "probe_components")
     probes = probes.repartition(task_count(trees.sparkSession), "shard", "part")
     # Lookup broadcasts the trees after measuring them, and replicates them by a join if they are too many.
     pairs = Lookup(trees, "shard").join(probes, spread_by=["part"]).where("tree <= part")
-    return pairs.select("probes", *Forest._fields).mapInArrow(search, _LINKS)
+    return pairs.select(*columns).mapInArrow(search, _LINKS).distinct()
 
 
 def _merge(n_vertices: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

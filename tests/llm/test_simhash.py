@@ -6,6 +6,7 @@ from xxhash import xxh64_intdigest
 
 from mailmill.llm import queries, simhash
 from mailmill.llm.bktree import Forest
+from mailmill.sources.scratch import Workspace
 from tests.llm.corpus import fold, frame, odd_rows, ordered, prose, split_words, stored, with_clashes
 
 
@@ -74,6 +75,25 @@ def test_crowded_shards_and_many_links_take_other_plans_to_the_same_groups(spark
     assert found == all_pairs_groups(rows, size=2, max_bits=3)
 
 
+def test_a_crowd_of_near_copies_keeps_its_stragglers_and_its_outsiders(spark):
+    words, rng = split_words(prose(80, 2)), random.Random(2)
+    edited = ((n, rng.randrange(len(words))) for n in range(600))
+    rows = [(n, " ".join([*words[:at], f"edit{n}", *words[at + 1 :]])) for n, at in edited]
+    expected = all_pairs_groups(rows)
+    assert 20 < len({component for _, _, component in expected}) < 300
+    assert found_groups(frame(spark, rows), tree_size=8) == expected
+
+
+def test_only_fingerprints_outside_a_shards_largest_component_search_again(spark):
+    joined = [(shard, value, 0) for shard in (1, 2) for value in range(40)]
+    members = frame(spark, [*joined, (2, 64, 64), (2, -1, -1)], "shard long, fingerprint long, component long")
+    with Workspace(spark) as work:
+        trees = simhash._undecided_trees(members, 8, work)
+        assert {row.shard for row in trees.collect()} == {2}
+        assert [sorted(row.prints) for row in trees.where("tree >= 0").collect()] == [[-1, 64]]
+        assert ordered(simhash._links_across(trees, 4).collect()) == [(64, 0)]
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, prose(99, 1)), (1, prose(99, 1)), (1, prose(99, 1)), (2, prose(99, 2)), (4, None), (5, ""), (None, "x")]
     docs = with_clashes(frame(spark, rows), "copy", "first")
