@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 
 TURN, BODY, TURN_END = "<turn>", "<body>", "</turn>\n"
+_MAX_ATTACHMENT_TOKENS = 2**31 - 1
 _CONTROL = r"(?=\\*+(?:/?turn|body|image|audio|document)>)"
 
 
@@ -31,7 +32,7 @@ class PartVisitor:
     """Turns a typed part into a piece of output. Subclass it for a model that counts tokens otherwise.
 
     A part without a type is text, and one of an unknown type is a document. An attachment whose size
-    is missing or not positive expands to `default_tokens`.
+    is missing, not positive or absurd (2 ** 31 tokens or more) expands to `default_tokens`.
     """
 
     patch_pixels: int = 28
@@ -58,7 +59,7 @@ class PartVisitor:
         return self.placeholder("document", part, part["pages"].cast("long") * self.tokens_per_page)
 
     def placeholder(self, kind: str, part: Column, n_tokens: Column) -> Column:
-        expanded = F.when(n_tokens > 0, n_tokens).otherwise(self.default_tokens)
+        expanded = F.when(n_tokens.between(1, _MAX_ATTACHMENT_TOKENS), n_tokens).otherwise(self.default_tokens)
         return _piece(F.lit(f"<{kind}>"), kind, part["uri"], expanded)
 
 

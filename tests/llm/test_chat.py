@@ -61,6 +61,13 @@ def test_parts_become_placeholders_in_order(spark):
     assert (row.n_turns, row.attachment_tokens) == (3, 1565)
 
 
+def test_absurd_sizes_get_the_default_expansion(spark):
+    lengths = [float("inf"), float("inf"), float("nan"), 1e300, -1.0]
+    clips = [("audio", None, "a", None, None, seconds, None) for seconds in lengths]
+    turns = frame(spark, [(1, 0, "user", clips)], f"conv_id long, turn long, role string, content {PARTS}")
+    assert format_conversations(turns, F.col("content")).first().attachment_tokens == 256 * len(lengths)
+
+
 def test_a_long_conversation_is_split_into_bounded_segments(spark):
     turns = spark.range(1000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text")
     assert sorted(row.n_turns for row in format_conversations(turns).collect()) == [232, 256, 256, 256]
