@@ -4,19 +4,21 @@ The learner follows the regularised leader with a learning rate per feature (McM
 2013). Its L1 term leaves most weights at exactly zero.
 """
 
+import json
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mailmill.llm.arrays import MIXER, WHITE_SPACE, Words, binary_array, byte_kinds
 from mailmill.llm.tasks import labelled_sample, per_text, with_fields
+from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.scratch import Workspace
 
 _WORDS_AND_MARKS = byte_kinds(WHITE_SPACE, string.punctuation.encode())
@@ -128,6 +130,18 @@ class QualityClassifier:
             model = epochs.coalesce(1).mapInArrow(train, "bucket long, weight double").toArrow()
         return cls(features, model["bucket"].to_numpy(), model["weight"].to_numpy())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. Its settings go last, so an unfinished save can't be loaded."""
+        weights = pa.table({"bucket": self.buckets, "weight": self.weights})
+        spark.createDataFrame(weights).write.parquet(f"{path}/weights")
+        SharedPath(spark, f"{path}/features.json").create_text(json.dumps(asdict(self.features)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        features = HashedNgrams(**json.loads(SharedPath(spark, f"{path}/features.json").require().read_text()))
+        model = spark.read.parquet(f"{path}/weights").toArrow().sort_by("bucket")
+        return cls(features, model["bucket"].to_numpy(), model["weight"].to_numpy())
+
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add `score`, the probability of label 1, and `predicted`, 1 from `threshold` on.
 

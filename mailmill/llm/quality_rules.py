@@ -5,6 +5,7 @@ threshold at a time, on two thirds of the examples that no earlier rule covers,
 the part that does best on the other third.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,11 +13,12 @@ from operator import and_
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.llm.tasks import labelled_sample, with_fields
 from mailmill.llm.text_statistics import statistics, text_counts
+from mailmill.sources.filesystem import SharedPath
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -77,6 +79,19 @@ class DecisionList:
             values, is_bad = _rows(values, ~covered), is_bad[~covered]
         return cls(tuple(rules))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules to a new JSON file, which can be reviewed and edited by hand."""
+        rules = [[condition._asdict() for condition in rule] for rule in self.rules]
+        SharedPath(spark, path).create_text(json.dumps(rules, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DecisionList":
+        saved = json.loads(SharedPath(spark, path).require().read_text())
+        rules = tuple(tuple(Condition(**condition) for condition in rule) for rule in saved)
+        if unknown := {condition.statistic for rule in rules for condition in rule} - statistics().keys():
+            raise ValueError(f"{path} tests unknown statistics: {', '.join(sorted(unknown))}")
+        return cls(rules)
+
     def first_rule(self, values: Mapping[str, Column]) -> Column:
         """A conditional expression for the wording of the first rule that fits, else null."""
         verdict = F.when(F.lit(False), F.lit(""))
