@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from mailmill.models.labels import TooFewLabelsError
 from mailmill.models.language import OPENING_CHARS, LanguageDetector
+from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.neural import NeuralClassifier, Training
 from mailmill.models.persistence import has_model, load_model, save_model
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
 from mailmill.operators.evaluation import recall_by_label, split_train_test
+from mailmill.operators.joins import broadcast_bytes
 from mailmill.plans import training
 from mailmill.queries._inputs import word_vectors
 from mailmill.sources.archive import read_table
@@ -51,6 +53,14 @@ def test_a_model_of_one_label_is_neither_saved_nor_deployed(spark, store, tmp_pa
     assert store.spam.version == 0 and not has_model(spark, str(tmp_path / "model"))
 
 
+def test_the_size_noted_in_training_bounds_the_broadcast_and_is_saved(spark, tmp_path):
+    examples = frame(spark, [(f"label{n % 12}", f"word{n} common") for n in range(60)], "label string, text string")
+    model = NaiveBayes.fit(examples, min_files=1)
+    assert 0 < model._lookup.table.agg(broadcast_bytes()).first()[0] <= model.lookup_bytes
+    save_model(spark, model, str(tmp_path / "model"))
+    assert load_model(spark, str(tmp_path / "model")).lookup_bytes == model.lookup_bytes
+
+
 def test_the_network_is_the_same_on_any_cluster_and_knows_its_settings(spark, archive, tmp_path):
     corpus, settings, models = read_table(spark, archive, "spam_corpus"), Training(epochs=2, shards=3), []
     for partitions in ("4", "200"):
