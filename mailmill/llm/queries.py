@@ -1,17 +1,20 @@
 """Ready-made runs of the corpus operators. Each takes `(spark, corpus)`, a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text, ...), `labels` (doc_id, quality) and `benchmark` (item_id,
-text). Where an operator returns texts or token ids, its query reports their sizes and checksums.
+The tables are `documents` (doc_id, text, ...), `labels` (doc_id, quality), `benchmark` (item_id, text)
+and `embeddings` (vec_id, embedding). Where an operator returns texts or token ids, its query reports
+their sizes and checksums.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmill.llm.arrays import WHITE_SPACE
 from mailmill.llm.chat import masked_text, parse_turns
 from mailmill.llm.classifier import QualityClassifier
 from mailmill.llm.decontamination import find_contamination
 from mailmill.llm.license_templates import FAMILY_NAMES
 from mailmill.llm.licenses import scan_licenses
+from mailmill.llm.lines import drop_common_lines
 from mailmill.llm.packing import pack_sequences, sequence_pieces
 from mailmill.llm.quality_rules import DecisionList
 from mailmill.llm.repeats import find_repeats
@@ -19,8 +22,9 @@ from mailmill.llm.simhash import near_duplicate_groups
 from mailmill.llm.tasks import ids_and_texts
 from mailmill.llm.token_counts import consecutive_sections, count_tokens
 from mailmill.llm.token_files import read_token_files, write_token_files
+from mailmill.llm.whitening import Whitening, is_usable
 from mailmill.operators.partitioning import estimated_bytes, spread
-from mailmill.sources.scratch import scratch_path
+from mailmill.sources.scratch import Workspace, scratch_path
 
 # A table this small is often one row group, which a single task would read.
 _ONE_TASK_BYTES = 24 << 20
@@ -34,7 +38,7 @@ def quality_labels(spark: SparkSession, corpus: str) -> DataFrame:
     return read_corpus_table(spark, corpus, "labels").select("doc_id", F.col("quality").alias("label"))
 
 
-def _documents(spark: SparkSession, corpus: str) -> DataFrame:
+def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
     docs = read_corpus_table(spark, corpus, "documents")
     return spread(ids_and_texts(docs), "doc_id") if estimated_bytes(docs) < _ONE_TASK_BYTES else ids_and_texts(docs)
 
@@ -45,7 +49,7 @@ def _sum(values: Column) -> Column:
 
 def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and its group of fingerprints linked within 4 bits."""
-    groups = near_duplicate_groups(_documents(spark, corpus), shingle_words=4, max_bits=4)
+    groups = near_duplicate_groups(read_documents(spark, corpus), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -86,7 +90,7 @@ def tokens_by_section(spark: SparkSession, corpus: str) -> DataFrame:
     first = F.least(F.length(F.substring_index("text", "\n", 1)) + 1, size)
     last = F.least(F.length(F.substring_index("text", "\n", -1)), size - first)
     lengths = {"first_line": first, "body": size - first - last, "last_line": last}
-    counted = count_tokens(_documents(spark, corpus), consecutive_sections(lengths), rule="middle")
+    counted = count_tokens(read_documents(spark, corpus), consecutive_sections(lengths), rule="middle")
     shares = [F.col("sections")[n]["tokens"].cast("long").alias(f"{name}_tokens") for n, name in enumerate(lengths)]
     return counted.select("doc_id", "n_tokens", *shares, _sum(F.col("sections.crossing")).alias("n_crossings"))
 
@@ -123,14 +127,14 @@ def token_file_contents(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's quality score. A quarter of the ids is held out of training, to judge the model by."""
-    docs, held_out = _documents(spark, corpus), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs, held_out = read_documents(spark, corpus), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = QualityClassifier.fit(docs, quality_labels(spark, corpus).where(~held_out))
     return model.score(docs, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
     """For every document, whether it quotes the benchmark, which items, and how closely."""
-    found = find_contamination(_documents(spark, corpus), read_corpus_table(spark, corpus, "benchmark"))
+    found = find_contamination(read_documents(spark, corpus), read_corpus_table(spark, corpus, "benchmark"))
     return found.select(
         "doc_id",
         "contaminated",
@@ -142,7 +146,7 @@ def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
 
 def license_mentions(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's licences. The base columns cover only the plain names of four licence families."""
-    found = scan_licenses(_documents(spark, corpus))
+    found = scan_licenses(read_documents(spark, corpus))
     found = found.withColumn("base", F.filter("matches", lambda match: match.template < len(FAMILY_NAMES)))
     return found.select(
         "doc_id",
@@ -158,7 +162,81 @@ def license_mentions(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's counts, and whether the base test and the rules learned from the labels keep it."""
-    docs = _documents(spark, corpus)
+    docs = read_documents(spark, corpus)
     judged = DecisionList.fit(docs, quality_labels(spark, corpus)).judge(docs)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document of `find_periodic_runs`: its longest run, and checksums of all runs and of the kept words.
+
+    Among runs of one length the earliest counts as the longest, and then that with the shortest period.
+    """
+    ranked = F.transform("runs", lambda run: F.struct((-run.length).alias("rank"), run.alias("run")))
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    kept_words = F.regexp_replace(F.btrim("collapsed", F.lit(WHITE_SPACE.decode())), r"\s{2,}|[\t-\r]", " ")
+    return found.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each usable vector's first four whitened components, with the variance they explain.
+
+    Entries are rounded down to 256ths, and vectors that are then equal count once in the fit, so that
+    copies can't pull the components their way. `deviation` is n squared times a vector's squared distance
+    from the mean, as an exact whole number; it is null where 64 bits can't hold it.
+    """
+    usable = read_corpus_table(spark, corpus, "embeddings").where(is_usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
+    vectors = usable.select("vec_id", steps.alias("embedding"))
+    with Workspace(spark) as work:
+        distinct = work.stage(vectors.select("embedding").distinct())
+        whitening = Whitening.fit(distinct, n_components=4)
+        identity_error = whitening.identity_error(distinct)
+
+    n = F.lit(whitening.moments.n).cast("long")
+    sums = F.lit(whitening.moments.sums.tolist()).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.nvl(x, F.lit(0))), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whitening.transform(vectors).select("vec_id", deviation.alias("deviation"), "whitened")
+    # The plain explode would add a filter on the list, and so compute it twice.
+    components = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos is not null")
+    return components.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def common_line_removal(spark: SparkSession, corpus: str) -> DataFrame:
+    """How many of each document's lines stand in ten or more documents, and a checksum of the others."""
+    cleaned = drop_common_lines(read_documents(spark, corpus), min_docs=10, min_chars=1)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+UNCOMMON_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, line, place,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+          FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))
+), common AS (
+    SELECT key, true AS is_common FROM lines WHERE key <> '' GROUP BY key HAVING count(DISTINCT doc_id) >= 10
+)
+SELECT doc_id, count(*) AS n_lines, count(is_common) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_common IS NULL), '')) AS kept_sha256
+FROM lines LEFT JOIN common USING (key)
+GROUP BY doc_id
+"""
