@@ -1,5 +1,7 @@
 """Embeddings, which are lists of numbers of one length."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +26,19 @@ def unit_vector(vector: Column) -> Column:
     return bind(length, lambda size: F.when(size > 0, F.transform(vector, lambda x: x / size)))
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether a vector is there and has no null, infinite or undefined entry."""
+    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry) < float("inf")), F.lit(False))
+
+
+def where_present(values: pa.Array, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+    """`compute` of the values that aren't null, and null for the others; for use inside tasks."""
+    if values.null_count == len(values):
+        return pa.nulls(len(values), kind)
+    is_null = values.is_null().to_numpy(zero_copy_only=False)
+    return compute(values.drop_null()).take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of non-null vectors with one row per vector, for use inside tasks."""
     values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)

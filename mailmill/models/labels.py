@@ -29,7 +29,7 @@ def require_labels(examples: DataFrame, at_least: int) -> dict[str, int]:
 
 
 def label_index(label: Column, labels: Sequence[str]) -> Column:
-    return F.array_position(F.lit(list(labels)), label).cast("int") - 1
+    return F.array_position(F.lit(list(labels)).cast("array<string>"), label).cast("int") - 1
 
 
 def label_name(index: Column, labels: Sequence[str]) -> Column:

@@ -1,192 +1,35 @@
-"""A small neural classifier on text embeddings, trained in parallel.
+"""A neural classifier of texts, on their mean word vectors. `mailmill.ml` has one on a sentence encoder."""
 
-MLlib's perceptron has neither mini-batches nor dropout. Here each task runs an epoch of Adam over
-its own shard and Spark averages the results, so only the parameters ever leave the executors.
-"""
-
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.functions.vectors import as_matrix
 from mailmill.models.embedding import WordVectors
 from mailmill.models.features import key_columns
-from mailmill.models.labels import label_index, require_labels
-from mailmill.sources.scratch import Workspace
-
-
-@dataclass(frozen=True)
-class Training:
-    """The spam model's hyperparameters, which alone decide the model, whatever the cluster.
-
-    Each batch is divided among the `shards`, so an epoch has as many steps with any number of them.
-    For a very large corpus, raise both.
-    """
-
-    batch_size: int = 64
-    epochs: int = 10
-    learning_rate: float = 0.005
-    dropout: float = 0.5
-    hidden_units: int = 128
-    seed: int = 42
-    shards: int = 8
-
-    def __post_init__(self):
-        if not 1 <= self.shards <= self.batch_size:
-            raise ValueError("there must be at least one shard, and no more than a batch has rows")
-
-
-@dataclass(frozen=True)
-class _Network:
-    """One hidden layer of rectified units. The parameters are one flat vector, easy to average."""
-
-    n_inputs: int
-    n_hidden: int
-    n_labels: int
-
-    def layers(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Both weight matrices; the last row of each is its bias."""
-        split = (self.n_inputs + 1) * self.n_hidden
-        return parameters[:split].reshape(-1, self.n_hidden), parameters[split:].reshape(-1, self.n_labels)
-
-    def initial(self, seed: int) -> np.ndarray:
-        first = np.random.default_rng(seed).normal(0, (2 / self.n_inputs) ** 0.5, self.n_inputs * self.n_hidden)
-        return np.concatenate([first, np.zeros(self.n_hidden + (self.n_hidden + 1) * self.n_labels)])
-
-    def forward(self, parameters: np.ndarray, inputs: np.ndarray, mask=1.0) -> tuple[np.ndarray, np.ndarray]:
-        first, second = self.layers(parameters)
-        hidden = np.maximum(inputs @ first[:-1] + first[-1], 0) * mask
-        return hidden, hidden @ second[:-1] + second[-1]
-
-    def gradient(self, parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """Of the mean cross-entropy of a batch, with `mask` applied to the hidden units."""
-        hidden, logits = self.forward(parameters, inputs, mask)
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (error / error.sum(axis=1, keepdims=True) - np.eye(self.n_labels)[labels]) / len(labels)
-        back = error @ self.layers(parameters)[1][:-1].T * mask * (hidden > 0)
-        parts = (inputs.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))
-        return np.concatenate([part.ravel() for part in parts])
-
-
-class _Standardiser(NamedTuple):
-    """Gives every dimension of the embeddings mean 0 and deviation 1."""
-
-    means: list[float]
-    deviations: list[float]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, dimensions: int) -> "_Standardiser":
-        values = [F.col("embedding")[i] for i in range(dimensions)]
-        means, deviations = rows.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))).first()
-        return cls(means, [deviation if deviation > 1e-12 else 1.0 for deviation in deviations])
-
-    def apply(self, embeddings: pa.Array) -> np.ndarray:
-        return (as_matrix(embeddings) - self.means) / self.deviations
+from mailmill.models.network import Network, Training
 
 
 class NeuralClassifier:
-    """Word vectors, then standardised embeddings, then the network."""
+    """Word vectors, then the `Network`."""
 
-    def __init__(self, encoder: WordVectors, labels: list[str], scaling: list, training: Training, parameters: list):
+    def __init__(self, encoder: WordVectors, network: Network):
         self.encoder = encoder
-        self.labels = labels
-        self.training = training
-        self._scaling = _Standardiser(*scaling)
-        self._network = _Network(len(self._scaling.means), training.hidden_units, len(labels))
-        self._parameters = np.array(parameters)
+        self.network = network
 
     @classmethod
-    def fit(cls, examples: DataFrame, encoder: WordVectors, training: Training = Training()) -> "NeuralClassifier":
+    def fit(
+        cls, examples: DataFrame, encoder: WordVectors, training: Training = Training(), n_tasks: int | None = None
+    ) -> "NeuralClassifier":
         """Learn from `label` and `text`."""
-        spark, draw = examples.sparkSession, F.xxhash64(*key_columns(examples)).alias("draw")
-        with Workspace(spark) as work:
-            rows = work.stage(encoder.features(examples.dropna(subset="label")).select(draw, "label", "embedding"))
-            sizes = require_labels(rows, at_least=2)
-            scaling = _Standardiser.fit(rows, encoder.dimensions)
-            network = _Network(encoder.dimensions, training.hidden_units, len(sizes))
-
-            shards = rows.withColumn("label", label_index(F.col("label"), list(sizes)))
-            shards = shards.repartition(training.shards, "draw").persist()
-            optimiser = _Adam.starting_at(network.initial(training.seed))
-            try:
-                for epoch in range(training.epochs):
-                    optimiser = _run_epoch(shards, scaling, network, optimiser, training, epoch)
-            finally:
-                shards.unpersist()
-        return cls(encoder, list(sizes), scaling, training, optimiser.parameters)
+        return cls(encoder, Network.fit(encoder.features(examples.dropna(subset="label")), training, n_tasks))
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        network, parameters, scaling, labels = self._network, self._parameters, self._scaling, np.array(self.labels)
-
-        @F.arrow_udf("string")
-        def classify(embeddings: pa.Array) -> pa.Array:
-            _, logits = network.forward(parameters, scaling.apply(embeddings))
-            return pa.array(labels[logits.argmax(axis=1)], pa.string())
-
-        return self.encoder.features(texts).select(*key_columns(texts), classify("embedding").alias("prediction"))
+        prediction = self.network.classify(F.col("embedding")).alias("prediction")
+        return self.encoder.features(texts).select(*key_columns(texts), prediction)
 
     def write(self, folder: str) -> dict:
         self.encoder.write(folder)
-        return {
-            "labels": self.labels,
-            "scaling": self._scaling,
-            "training": asdict(self.training),
-            "parameters": self._parameters.tolist(),
-        }
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str, training: dict, **settings) -> "NeuralClassifier":
-        return cls(WordVectors.read(spark, folder), training=Training(**training), **settings)
-
-
-class _Adam:
-    """The optimiser (Kingma and Ba, 2015). Its `state` is the parameters, two moments and the step."""
-
-    def __init__(self, state: np.ndarray):
-        self.state = state.copy()
-        self.parameters, self._momentum, self._energy = self.state[:-1].reshape(3, -1)
+        return self.network.settings()
 
     @classmethod
-    def starting_at(cls, parameters: np.ndarray) -> "_Adam":
-        return cls(np.concatenate([parameters, np.zeros(2 * len(parameters) + 1)]))
-
-    def step(self, gradient: np.ndarray, learning_rate: float) -> None:
-        self.state[-1] += 1
-        self._momentum += 0.1 * (gradient - self._momentum)
-        self._energy += 0.001 * (gradient**2 - self._energy)
-        momentum, energy = self._momentum / (1 - 0.9 ** self.state[-1]), self._energy / (1 - 0.999 ** self.state[-1])
-        self.parameters -= learning_rate * momentum / (np.sqrt(energy) + 1e-8)
-
-
-def _run_epoch(
-    shards: DataFrame, scaling: _Standardiser, network: _Network, optimiser: _Adam, training: Training, epoch: int
-) -> _Adam:
-    """Train every shard once from the same state, and return the mean of where they ended."""
-    start, step = optimiser.state, training.batch_size // training.shards
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Order and dropout depend only on the seed, epoch and shard, so a retried task repeats itself.
-        random = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
-        adam, n_rows = _Adam(start), 0
-        for batch in batches:
-            inputs, labels = scaling.apply(batch["embedding"]), np.asarray(batch["label"])
-            for at in range(0, len(batch), step):
-                rows = slice(at, at + step)
-                kept = random.random((len(labels[rows]), network.n_hidden)) >= training.dropout
-                gradient = network.gradient(adam.parameters, inputs[rows], labels[rows], kept / (1 - training.dropout))
-                adam.step(gradient, training.learning_rate)
-            n_rows += len(batch)
-        yield pa.record_batch({"n_rows": [n_rows], "state": [adam.state]})
-
-    shuffled = shards.sortWithinPartitions(F.xxhash64("draw", F.lit(epoch)))
-    ended = shuffled.mapInArrow(train, "n_rows bigint, state array<double>")
-    mean = F.sum(F.col("n_rows") * F.col("col")) / F.sum("n_rows")
-    # One row per parameter, whatever the number of texts and shards.
-    means = ended.select("n_rows", F.posexplode_outer("state")).groupBy("pos").agg(mean.alias("mean")).toArrow()
-    return _Adam(means.sort_by("pos")["mean"].to_numpy())
+    def read(cls, spark: SparkSession, folder: str, **settings) -> "NeuralClassifier":
+        return cls(WordVectors.read(spark, folder), Network.from_settings(**settings))

@@ -1,6 +1,5 @@
 """The models on small made-up texts."""
 
-import numpy as np
 import pytest
 
 from mailmill import schemas
@@ -76,19 +75,6 @@ def test_telling_labels_apart_needs_two_of_them(spark):
         TfidfBayes.fit(labelled(spark, [("ham", "a"), (None, "b")]))
 
 
-def test_the_gradient_is_that_of_the_loss():
-    random, network = np.random.default_rng(0), neural._Network(3, 5, 2)
-    parameters = random.normal(size=len(network.initial(0)))
-    inputs, labels, mask = random.normal(size=(7, 3)), random.integers(0, 2, 7), 2.0 * (random.random((7, 5)) > 0.5)
-
-    def loss(at):
-        _, logits = network.forward(at, inputs, mask)
-        return np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(7), labels])
-
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
-    assert network.gradient(parameters, inputs, labels, mask) == pytest.approx(slopes, abs=1e-6)
-
-
 @pytest.mark.parametrize("preparation", ["words", "trigrams"])
 def test_the_detector_reads_raw_and_cleaned_text_and_admits_ignorance(spark, tmp_path, preparation):
     samples = [("de", "Schöne Grüße"), ("en", "kind regards"), ("ru", "Добрый день"), (None, "xyz"), ("fr", " ")]
