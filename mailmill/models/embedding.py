@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.models.features import key_columns, token_rows
+from mailmill.models.mentions import content_id
 from mailmill.operators.joins import Lookup
 from mailmill.schemas import TOKEN_VECTORS
 
@@ -21,6 +22,10 @@ class WordVectors:
         sizes = self._vectors.table.select(F.size("embedding")).first()
         return sizes[0] if sizes else 1
 
+    @cached_property
+    def identity(self) -> str:
+        return f"vectors-{self._vectors.table.agg(content_id(self._vectors.table)).first()[0]}"
+
     def embed(self, texts: DataFrame) -> DataFrame:
         """Add `n_known` tokens and the `embedding`, which is null when there are none."""
         keys = key_columns(texts)

@@ -1,128 +1,146 @@
-"""Transformer models exported to ONNX, as taggers, encoders and language detectors.
+"""Transformer models exported to ONNX, as taggers, encoders and language detectors of texts of any length.
 
-A model is a shared folder with `model.onnx`, `tokenizer.json` and `config.json`. That gives the names
-of the scores, as `labels` or `id2label`, and may give `max_pieces`, the most tokens that the model
-takes at once. Executors need the optional `onnxruntime` and `tokenizers` packages.
+`path` is a model's folder, as `onnx_runtime` describes it; `max_tokens` overrides its `max_pieces`.
 """
 
-import hashlib
-import json
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import SparkSession
-
-from mailmill.models.mentions import OUTSIDE
-from mailmill.models.pretrained import PretrainedDetector, PretrainedEncoder, PretrainedTagger
-from mailmill.sources.files import read_file
-from mailmill.sources.filesystem import SharedPath
-from mailmill.sources.locations import Location
-
-_USUAL_MAX_TOKENS = 512
-
-
-class _Session:
-    """A model and its tokenizer, inside one task."""
-
-    def __init__(self, location: Location, max_tokens: int, overlap: int = 0):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        system, folder = location.open()
-        options = onnxruntime.SessionOptions()
-        # Spark already runs one task per core.
-        options.intra_op_num_threads = 1
-        graph = read_file(system, f"{folder}/model.onnx")
-        self._session = onnxruntime.InferenceSession(graph, options, onnxruntime.get_available_providers())
-        self._tokenizer = Tokenizer.from_str(read_file(system, f"{folder}/tokenizer.json").decode())
-        self._tokenizer.enable_truncation(max_tokens, stride=overlap)
-        self._padding_id = (self._tokenizer.padding or {}).get("pad_id", 0)
-        self._tokenizer.no_padding()
-
-    def run(self, windows: list[list[str]]) -> Iterator[list[tuple]]:
-        """Per window, its `(encoding, output)` pieces: several if it has more tokens than fit at once."""
-        # One at a time, because a batch would start a thread per core in every task.
-        encoded = (self._tokenizer.encode(window, is_pretokenized=True) for window in windows)
-        groups = [[first, *first.overflowing] for first in encoded]
-        pieces = [piece for group in groups for piece in group]
-        shape = (len(pieces), max(1, *map(len, pieces)))
-        ids, mask = np.full(shape, self._padding_id, np.int64), np.zeros(shape, np.int64)
-        for row, piece in enumerate(pieces):
-            ids[row, : len(piece)], mask[row, : len(piece)] = piece.ids, 1
-        inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        needed = {port.name: inputs[port.name] for port in self._session.get_inputs()}
-        outputs = iter(self._session.run(None, needed)[0])
-        return ([(piece, next(outputs)) for piece in group] for group in groups)
-
-
-def _settings(folder: SharedPath, max_tokens: int | None) -> tuple[list[str], int]:
-    """A model's labels, and how many tokens it is given at once."""
-    file = folder.require() / "config.json"
-    config = json.loads(file.read_text()) if file.exists() else {}
-    names = config.get("id2label", {})
-    labels = config.get("labels") or [names[str(index)] for index in range(len(names))]
-    return labels, max_tokens or config.get("max_pieces") or _USUAL_MAX_TOKENS
-
-
-def _pooled(pieces: list[tuple]) -> np.ndarray:
-    """The mean output over a window's tokens, from per-token or per-piece outputs."""
-    means = [output[: max(len(piece), 1)].mean(axis=0) if output.ndim == 2 else output for piece, output in pieces]
-    return np.average(means, axis=0, weights=[max(len(piece), 1) for piece, _ in pieces])
-
-
-def onnx_tagger(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedTagger:
-    """A token classifier; a word gets the tag of its first token.
-
-    A window with too many tokens is read in overlapping pieces, and the one in which that token has
-    the most context on its shorter side decides.
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from mailmill.models.features import key_columns
+from mailmill.models.language import UNDETERMINED
+from mailmill.models.mentions import OUTSIDE, merge_tags
+from mailmill.models.onnx_runtime import ModelFolder, Runtime
+from mailmill.models.pretrained import PretrainedDetector
+from mailmill.operators.partitioning import spread, task_count
+
+BATCH_SIZE = 32
+# How many texts or windows a task turns into Python objects at a time.
+_ROWS_AT_ONCE = 512
+_NUMBERS = pa.list_(pa.int32())
+_WINDOWS = pa.schema(
+    {"id": pa.int64(), "pieces": _NUMBERS, "firsts": _NUMBERS, "places": _NUMBERS, "words": pa.list_(pa.string())}
+)
+
+
+class OnnxTagger:
+    """A token classifier. Texts are split at white space, and a word gets the tag of its first piece.
+
+    Each window shares its first `overlap` pieces, by default a quarter, with the window before. The
+    earlier window tags the first half of those and the later one the rest, so every word has context
+    on both sides. Names are formed over the whole text, and no window's edge splits or repeats one.
     """
-    folder = SharedPath(spark, path)
-    location, (labels, max_tokens) = Location.of(folder), _settings(folder, max_tokens)
-    edition = repr((location.uri, (folder / "model.onnx").modified_millis(), max_tokens, sorted(options.items())))
-    options.setdefault("identity", f"onnx-{hashlib.sha256(edition.encode()).hexdigest()[:16]}")
 
-    def load():
-        session = _Session(location, max_tokens, overlap=max_tokens // 4)
-
-        def tag(windows: list[list[str]]) -> Iterator[list[str]]:
-            for window, pieces in zip(windows, session.run(windows), strict=True):
-                best = {}
-                for piece, logits in pieces:
-                    size, tokens = len(piece), zip(piece.word_ids, piece.offsets, logits.argmax(axis=1).tolist())
-                    for at, (word, (start, _), label) in enumerate(tokens):
-                        vote = -start, min(at, size - 1 - at), label
-                        best[word] = max(vote, best.get(word, vote))
-                yield [labels[best[word][-1]] if word in best else OUTSIDE for word in range(len(window))]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_tokens: int | None = None,
+        overlap: int | None = None,
+        batch_size: int = BATCH_SIZE,
+    ):
+        self.folder, self._batch_size = ModelFolder(spark, path, max_tokens), batch_size
+        self._overlap = self.folder.max_pieces // 4 if overlap is None else overlap
+        if not 0 <= 2 * self._overlap <= self.folder.max_pieces:
+            raise ValueError("windows can share at most half of their pieces")
+
+    @cached_property
+    def identity(self) -> str:
+        return self.folder.identity(self._overlap)
+
+    def tag(self, texts: DataFrame) -> DataFrame:
+        """The mentions in `(id, text)` rows."""
+        runtime, overlap, labels = self.folder.runtime(self._batch_size), self._overlap, self.folder.labels
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch["id"].to_pylist(), batch["words"]))
+            windows = ((n, *window) for n, words in rows for window in _windows(runtime, words.as_py(), overlap))
+            for some in batched(windows, _ROWS_AT_ONCE):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_WINDOWS)))
+
+        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    yield _named_words(runtime, batch.slice(start, _ROWS_AT_ONCE), labels)
+
+        words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\P{IsWhite_Space}+"), 0).alias("words")
+        windows = spread(texts, "id").select("id", words).mapInArrow(cut, from_arrow_schema(_WINDOWS))
+        # Inference dwarfs this shuffle, which keeps one long text from holding up a task.
+        dealt = windows.repartition(task_count(texts.sparkSession), "id", F.col("places")[0])
+        return merge_tags(dealt.mapInArrow(infer, "id bigint, pos int, word string, tag string"))
+
+
+def _windows(runtime: Runtime, words: list[str], overlap: int) -> Iterator[tuple]:
+    """Per window: its pieces, and the words that it tags by first piece, by place in the text and as written."""
+    encoding, size = runtime.split(words), runtime.window_pieces
+    pieces, (places, firsts) = encoding.ids, np.unique(np.array(encoding.word_ids, np.int32), return_index=True)
+    starts = np.arange(0, max(len(pieces) - overlap, 1), size - overlap)
+    edges = [0, *np.searchsorted(firsts, starts[1:] + overlap // 2), len(firsts)]
+    for start, low, high in zip(starts, edges, edges[1:]):
+        if low < high:
+            own = places[low:high]
+            yield pieces[start : start + size], np.int32(firsts[low:high] - start), own, [words[n] for n in own]
+
+
+def _named_words(runtime: Runtime, windows: pa.RecordBatch, labels: list[str]) -> pa.RecordBatch:
+    """`(id, pos, word, tag)` for the words of these windows that belong to a name."""
+    scores = runtime.run(windows["pieces"].to_pylist(), pooled=False)
+    best = [window[firsts.values.to_numpy()].argmax(axis=1) for window, firsts in zip(scores, windows["firsts"])]
+    tags = pa.array(labels).take(np.concatenate(best))
+    ids = windows["id"].take(pc.list_parent_indices(windows["places"]))
+    columns = {"id": ids, "pos": windows["places"].flatten(), "word": windows["words"].flatten(), "tag": tags}
+    return pa.record_batch(columns).filter(pc.not_equal(tags, OUTSIDE))
+
+
+class OnnxEncoder:
+    """A sentence encoder. A text's pieces are cut into consecutive windows that fill the model.
+
+    Its vector is the mean of theirs, weighted by their pieces; outputs per piece are averaged first.
+    """
 
-        return tag
+    def __init__(self, spark: SparkSession, path: str, max_tokens: int | None = None, batch_size: int = BATCH_SIZE):
+        self.folder, self._batch_size = ModelFolder(spark, path, max_tokens), batch_size
 
-    return PretrainedTagger(load, **options)
+    @cached_property
+    def identity(self) -> str:
+        return self.folder.identity()
 
+    def vector(self, text: Column) -> Column:
+        """Each text's vector, computed where the text lies; null for a text without a piece."""
+        runtime = self.folder.runtime(self._batch_size)
 
-def onnx_encoder(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedEncoder:
-    """A sentence encoder; per-token outputs are averaged."""
-    folder = SharedPath(spark, path)
-    location, (_, max_tokens) = Location.of(folder), _settings(folder, max_tokens)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for start in range(0, len(texts), _ROWS_AT_ONCE):
+                    vectors = runtime.mean_outputs(texts.slice(start, _ROWS_AT_ONCE).to_pylist())
+                    yield pa.array(vectors, pa.list_(pa.float64()))
 
-    def load():
-        session = _Session(location, max_tokens)
-        return lambda windows: [_pooled(pieces) for pieces in session.run(windows)]
+        # Otherwise a later filter on the vector would make the optimiser run the model a second time.
+        return F.arrow_udf(encode, "array<double>").asNondeterministic()(F.make_valid_utf8(text))
 
-    return PretrainedEncoder(load, **options)
+    def embed(self, texts: DataFrame) -> DataFrame:
+        """Replace `text` by its `embedding`."""
+        keys = key_columns(texts)
+        return spread(texts, *keys).select(*keys, self.vector(F.col("text")).alias("embedding"))
 
 
 def onnx_detector(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedDetector:
     """A sequence classifier whose labels are language codes."""
-    folder = SharedPath(spark, path)
-    location, (codes, max_tokens) = Location.of(folder), _settings(folder, max_tokens)
-
-    def load():
-        session = _Session(location, max_tokens)
-
-        def detect(windows: list[list[str]]) -> Iterator[tuple[str, float]]:
-            for logits in map(_pooled, session.run(windows)):
-                yield codes[logits.argmax()], float(1 / np.exp(logits - logits.max()).sum())
+    folder = ModelFolder(spark, path, max_tokens)
+    runtime, codes = folder.runtime(BATCH_SIZE), folder.labels
 
-        return detect
+    def detect(windows: list[list[str]]) -> Iterator[tuple[str, float]]:
+        for scores in runtime.mean_outputs([" ".join(words) for words in windows]):
+            if scores is None:
+                yield UNDETERMINED, 0.0
+            else:
+                yield codes[scores.argmax()], float(1 / np.exp(scores - scores.max()).sum())
 
-    return PretrainedDetector(load, **options)
+    return PretrainedDetector(lambda: detect, **options)

@@ -77,7 +77,12 @@ class PretrainedTagger(_WindowedModel):
 
 @dataclass(frozen=True)
 class PretrainedEncoder(_WindowedModel):
-    """The model gives each window a vector; a text gets the mean, weighted by the windows' words."""
+    """The model gives each window a vector; a text gets the mean, weighted by the windows' words.
+
+    `identity` names the model and its version; vectors computed under it are not computed again.
+    """
+
+    identity: str | None = None
 
     def embed(self, texts: DataFrame) -> DataFrame:
         """Add `embedding`, which is null for a text without words."""

@@ -34,9 +34,6 @@ class SharedPath:
             raise FileNotFoundError(str(self))
         return self
 
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def names(self) -> list[str]:
         """The entries of a folder; none when it doesn't exist."""
         if not self.exists():
@@ -61,6 +58,20 @@ class SharedPath:
         finally:
             stream.close()
 
+    def checksum(self) -> str:
+        """The SHA-256 of a file of any size, which is streamed."""
+        stream = self._system.open(self._path)
+        try:
+            return self.spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+        finally:
+            stream.close()
+
+    def copy_to(self, target: "SharedPath") -> None:
+        """Copy a file to a path that doesn't exist yet, on any file system."""
+        settings, remove_source, overwrite = self.spark._jsc.hadoopConfiguration(), False, False
+        files = self.spark._jvm.org.apache.hadoop.fs.FileUtil
+        files.copy(self._system, self._path, target._system, target._path, remove_source, overwrite, settings)
+
     def create_text(self, text: str) -> None:
         """Create a new file that is either whole or absent, however the run ends."""
         if self.exists():

@@ -9,6 +9,7 @@ from mailmill.operators.joins import MAX_BROADCAST_SETTING
 from mailmill.session import build_session
 from mailmill.sources.store import MailStore
 from tests.odd_archive import write_empty_archive, write_odd_archive
+from tests.support import stored, write_tree
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +46,21 @@ def large_archive(data_folder) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_archive(tmp_path_factory) -> str:
-    return write_odd_archive(tmp_path_factory.mktemp("odd"))
+def model_folders(tmp_path_factory, archive) -> dict[str, str]:
+    """The archive's pretrained models as real files."""
+    files = {row["filepath"]: row["content"] for row in stored(archive, "model_files")}
+    root = write_tree(tmp_path_factory.mktemp("models"), files)
+    return {name: f"{root}/{name}" for name in ("tagger", "encoder", "detector")}
 
 
 @pytest.fixture(scope="session")
-def empty_archive(tmp_path_factory) -> str:
-    return write_empty_archive(tmp_path_factory.mktemp("empty"))
+def odd_archive(tmp_path_factory, archive) -> str:
+    return write_odd_archive(tmp_path_factory.mktemp("odd"), stored(archive, "model_files"))
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory, archive) -> str:
+    return write_empty_archive(tmp_path_factory.mktemp("empty"), stored(archive, "model_files"))
 
 
 @pytest.fixture

@@ -30,11 +30,11 @@ def write_archive(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
-def write_empty_archive(folder: Path) -> str:
-    return write_archive(folder, {})
+def write_empty_archive(folder: Path, model_files: list[dict]) -> str:
+    return write_archive(folder, {"model_files": model_files})
 
 
-def write_odd_archive(folder: Path) -> str:
+def write_odd_archive(folder: Path, model_files: list[dict]) -> str:
     draw = random.Random(7)
 
     def some(values: list, most: int = 3):
@@ -86,5 +86,6 @@ def write_odd_archive(folder: Path) -> str:
             "gazetteer": [(phrase, draw.choice(["LOC", "ORG", "PER", "MISC"])) for phrase in phrases * 2],
             "spam_weights": [(t, draw.choice([None, -3, 3]), draw.choice([None, -2, -1, 0, 1, 2])) for t in tokens],
             "token_vectors": [(token, [draw.uniform(-1, 1) for _ in range(16)]) for token in tokens],
+            "model_files": model_files,
         },
     )

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
-from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
+from mailmill.models.onnx import OnnxEncoder, OnnxTagger, onnx_detector
 from mailmill.models.pretrained import PretrainedDetector, PretrainedEncoder, PretrainedTagger
 from mailmill.plans import analyses
 from mailmill.queries import entities, pretrained
+from tests.plain_models import PlainModel
 from tests.support import emails_frame, mapping, stored, texts_frame, tuples, words
 
 
@@ -40,8 +41,8 @@ def test_tags_are_merged_by_type_and_adjacency(spark):
 def test_an_embedding_covers_the_whole_text(spark, store):
     encoder = PretrainedEncoder(lambda: lambda windows: [[np.mean(list(map(int, w))), 1.0] for w in windows], 4)
     store.add_emails(emails_frame(spark, {"body": " ".join(map(str, range(11)))}, {"body": " "}, {"body": None}))
-    vectors = analyses.add_embeddings(store, encoder).read()
-    assert mapping(vectors, "id", "embedding") == {1: [5.0, 1.0], 2: None, 3: None}
+    analyses.add_embeddings(store, encoder)
+    assert mapping(store.embeddings.read(), "id", "embedding") == {1: [5.0, 1.0], 2: None, 3: None}
 
 
 def test_the_language_of_most_of_the_text_wins(spark):
@@ -83,7 +84,7 @@ def export(folder, outputs: dict[str, list[float]], labels: list[str]) -> str:
 
 def test_an_onnx_tagger_reads_first_pieces_and_overflowing_tokens(spark, tmp_path):
     pieces = {"[UNK]": [1, 0, 0], "[CLS]": [0, 1, 0], "A": [0, 1, 0], "##da": [1, 0, 0], "Marsh": [0, 0, 1]}
-    tagger = onnx_tagger(spark, export(tmp_path, pieces, ["O", "B-PER", "I-PER"]), max_tokens=4)
+    tagger = OnnxTagger(spark, export(tmp_path, pieces, ["O", "B-PER", "I-PER"]), max_tokens=4)
     found = tagger.tag(texts_frame(spark, "x x Ada Marsh " * 100, "x"))
     assert set(tuples(found)) == {(0, 4 * n + 2, 2, "Ada Marsh", "PER") for n in range(100)}
 
@@ -91,7 +92,7 @@ def test_an_onnx_tagger_reads_first_pieces_and_overflowing_tokens(spark, tmp_pat
 def test_onnx_encoders_and_detectors_pool_all_tokens_but_no_padding(spark, tmp_path):
     path = export(tmp_path, {"[UNK]": [9, 9], "the": [3, 0], "der": [0, 3]}, ["en", "de"])
     texts = texts_frame(spark, "the " * 100 + "der " * 200, "the")
-    vectors = mapping(onnx_encoder(spark, path, max_tokens=7).embed(texts), "id", "embedding")
+    vectors = mapping(OnnxEncoder(spark, path, max_tokens=7).embed(texts), "id", "embedding")
     assert vectors == {0: pytest.approx([1, 2], abs=1e-5), 1: [3, 0]}
     codes = onnx_detector(spark, path, window_words=10).predict(texts)
     assert mapping(codes, "id", "prediction") == {0: "de", 1: "en"}
@@ -114,6 +115,27 @@ def test_the_archives_tagger_finds_most_known_names_where_they_stand(spark, arch
     assert max(start for _, start, *_ in found) > 1000
 
 
+def test_the_tagger_equals_one_that_reads_window_by_window(spark, archive):
+    tagger = PlainModel(archive, "tagger")
+    expected = [(row["id"], *chunk) for row in stored(archive, "emails") for chunk in tagger.chunks(row["body"])]
+    assert sorted(tuples(pretrained.tag_entities_pretrained(spark, archive))) == sorted(expected)
+
+
+def test_texts_that_end_at_or_next_to_a_windows_edge(spark, archive, model_folders):
+    words = ["Tessivane", "Works", "and", "Port"] * 90
+    tagger, texts = PlainModel(archive, "tagger"), ["\u2003".join(words[:size]) for size in range(1, len(words))]
+    found = OnnxTagger(spark, model_folders["tagger"]).tag(texts_frame(spark, *texts, None, " "))
+    assert sorted(tuples(found)) == [(n, *chunk) for n, text in enumerate(texts) for chunk in tagger.chunks(text)]
+
+
+def test_a_model_is_known_by_its_content_and_settings_and_not_by_its_place(spark, tmp_path):
+    identities = []
+    for name, score, max_tokens in [("first", 1, 8), ("copy", 1, 8), ("other", 2, 8), ("shorter", 1, 4)]:
+        (tmp_path / name).mkdir()
+        identities.append(OnnxEncoder(spark, export(tmp_path / name, {"[UNK]": [score]}, []), max_tokens).identity)
+    assert identities[0] == identities[1] and len(set(identities)) == 3
+
+
 def test_the_archives_encoder_gives_equal_bodies_equal_vectors(spark, archive):
     found, by_body = mapping(pretrained.embed_emails_pretrained(spark, archive), "id", "embedding"), {}
     for row in stored(archive, "emails"):
