@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_token
+from mailmill.models.constant import ConstantModel
 from mailmill.models.features import key_columns
+from mailmill.models.labels import TooFewLabelsError
 
 
 class Classifier(Protocol):
@@ -15,6 +17,10 @@ class Classifier(Protocol):
 
 
 class Encoder(Protocol):
+    """`identity` names the model and its version; with None, its vectors are never reused."""
+
+    identity: str | None
+
     def embed(self, texts: DataFrame) -> DataFrame:
         """The texts' other columns and an `embedding`, one row per text."""
 
@@ -30,6 +36,8 @@ class Tagger(Protocol):
 
 def flag_spam(texts: DataFrame, model: Classifier, positive: str = "spam") -> DataFrame:
     """Replace `text` by `is_spam`, which is null for a text without a token."""
+    if isinstance(model, ConstantModel):
+        raise TooFewLabelsError("this model was trained on one label at most, and would flag all mail alike")
     predictions = model.predict(texts.withColumn("has_token", has_token(F.col("text"))))
     is_spam = F.when(F.col("has_token"), F.col("prediction").eqNullSafe(positive))
     return predictions.select(*key_columns(texts), is_spam.alias("is_spam"))

@@ -1,21 +1,27 @@
 """Saving and loading models. Saving again adds a version; loading takes the newest finished one.
 
 A kind of model takes part by having `write(folder)`, which stores its tables and returns its
-settings, and a class method `read(spark, folder, **settings)`.
+settings, and a class method `read(spark, folder, **settings)`. Spark ML pipelines are taken as they are.
 """
 
 import json
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from mailmill.ml.pipelines import PipelineClassifier
+from mailmill.models.constant import ConstantModel
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
 from mailmill.models.language import LanguageDetector
+from mailmill.models.latent_semantics import LatentSemantics
 from mailmill.models.linear import LinearSpamModel
 from mailmill.models.logistic import EmbeddingLogistic
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.neural import NeuralClassifier
+from mailmill.models.open_set import OpenSetDetector
+from mailmill.models.sequence_tagger import SequenceTagger
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
 from mailmill.sources.filesystem import SharedPath
@@ -24,12 +30,17 @@ from mailmill.sources.versions import Versions
 _KINDS = {
     kind.__name__: kind
     for kind in (
+        ConstantModel,
         EmbeddingLogistic,
         Gazetteer,
         LanguageDetector,
+        LatentSemantics,
         LinearSpamModel,
         NaiveBayes,
         NeuralClassifier,
+        OpenSetDetector,
+        PipelineClassifier,
+        SequenceTagger,
         TfidfBayes,
         WordTagger,
         WordVectors,
@@ -39,6 +50,7 @@ _KINDS = {
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
     """Write a model's tables as Parquet and its settings, text preparation included, as JSON."""
+    model = PipelineClassifier(model) if isinstance(model, PipelineModel) else model
     kind = type(model).__name__
     if kind not in _KINDS:
         raise TypeError(f"a {kind} cannot be saved")
@@ -52,11 +64,15 @@ def has_model(spark: SparkSession, path: str) -> bool:
     return Versions(SharedPath(spark, path)).latest() is not None
 
 
-def load_model(spark: SparkSession, path: str) -> Any:
-    """The newest model that was saved at `path`, whatever its kind."""
+def load_model(spark: SparkSession, path: str, **settings) -> Any:
+    """The newest model that was saved at `path`, whatever its kind; `settings` override the saved ones.
+
+    A `PipelineModel` that MLlib saved there comes as a `PipelineClassifier`.
+    """
     folder = SharedPath(spark, path)
-    version = Versions(folder).latest()
-    if version is None:
-        raise FileNotFoundError(f"no saved model at {folder}")
-    saved = json.loads((folder / f"{version.name}/model.json").read_text())
-    return _KINDS[saved["kind"]].read(spark, f"{folder}/{version.name}", **saved["settings"])
+    if version := Versions(folder).latest():
+        saved = json.loads((folder / f"{version.name}/model.json").read_text())
+        return _KINDS[saved["kind"]].read(spark, f"{folder}/{version.name}", **saved["settings"] | settings)
+    if (folder / "metadata").exists():
+        return PipelineClassifier.load(spark, path, **settings)
+    raise FileNotFoundError(f"no saved model at {folder}")
