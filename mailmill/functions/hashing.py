@@ -10,6 +10,11 @@ def split_bucket(key: Column, seed: int = 42) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of one text, as 32 bytes; null for null."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def digest(*values: Column) -> Column:
     """SHA-256 over several values, so that rows can be grouped without shuffling their texts.
 

@@ -3,14 +3,14 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from mailmill import schemas
 from mailmill.models.inference import Classifier, Encoder, Tagger, detect_language, find_mentions, flag_spam
 from mailmill.operators.entities import annotations_to_entities, explode_entities, pivot_entities
 from mailmill.operators.spam_reports import spam_ratio
 from mailmill.operators.views import enriched_emails, once, register_views, text_input
+from mailmill.plans.incremental import BODIES_PER_COMMIT, AnswerCache, Derivation
 from mailmill.sources.scratch import Workspace
 from mailmill.sources.store import MailStore
 from mailmill.sources.tables import Table
@@ -33,23 +33,49 @@ def add_spam_flags(store: MailStore, model: Classifier) -> Row:
     return report
 
 
-def add_entities(store: MailStore, tagger: Tagger) -> None:
-    """Stage every email's mentions, then replace the entities table with the lists built from them.
+def add_entities(store: MailStore, tagger: Tagger, bodies_per_commit: int = BODIES_PER_COMMIT) -> int:
+    """Bring the staged mentions up to date with the emails, and then the entities table with those.
 
-    Tagging is the costly step. Mentions staged for the same emails by the same tagger are reused.
+    Tagging is the costly step, so the tagger gets only the bodies that it has never seen, and a stop loses
+    at most `bodies_per_commit` of them. Returns how many it tagged.
     """
-    mentions = store.mentions
-    label = f"emails-{store.emails.version}-{tagger.identity}" if tagger.identity else ""
-    if not label or mentions.label != label:
-        mentions.replace(find_mentions(text_input(store.emails.read()), tagger), label)
-    store.entities.replace(pivot_entities(mentions.read()))
-
-
-def add_embeddings(store: MailStore, encoder: Encoder) -> Table:
-    """Replace the table of one vector per email, and return it."""
-    embeddings = store.table("email_embeddings", schemas.EMBEDDINGS)
-    embeddings.replace(encoder.embed(text_input(store.emails.read())))
-    return embeddings
+
+    def tag(texts: DataFrame) -> DataFrame:
+        mention = F.struct("pos", "chunk", "entity_type")
+        return find_mentions(texts, tagger).groupBy("id").agg(F.collect_list(mention).alias("mentions"))
+
+    cache = AnswerCache(store.mentions_by_body, tagger.identity, tag, bodies_per_commit)
+    n_tagged = _keep_current(store, store.mentions, cache, F.inline("mentions"))
+    Derivation(store.mentions, store.entities).catch_up(pivot_entities)
+    return n_tagged
+
+
+def add_embeddings(store: MailStore, encoder: Encoder, bodies_per_commit: int = BODIES_PER_COMMIT) -> int:
+    """Bring the table of one vector per email up to date, sparing the encoder as `add_entities` does the tagger."""
+
+    def embed(texts: DataFrame) -> DataFrame:
+        return encoder.embed(texts).select("id", "embedding")
+
+    cache = AnswerCache(store.embeddings_by_body, encoder.identity, embed, bodies_per_commit)
+    return _keep_current(store, store.embeddings, cache, F.col("embedding"))
+
+
+def refresh(
+    store: MailStore, tagger: Tagger, encoder: Encoder, bodies_per_commit: int = BODIES_PER_COMMIT
+) -> dict[str, int]:
+    """Bring entities and vectors up to date after mail was added or rewritten; how many bodies each model ran on."""
+    return {
+        "tagged": add_entities(store, tagger, bodies_per_commit),
+        "embedded": add_embeddings(store, encoder, bodies_per_commit),
+    }
+
+
+def _keep_current(store: MailStore, table: Table, cache: AnswerCache, columns: Column) -> int:
+    with Workspace(store.spark) as work:
+        derivation = Derivation(store.emails, table, cache.identity)
+        derivation.catch_up(lambda emails: cache.answers(text_input(emails), work).select("id", columns))
+    log.info("analysed %d unseen bodies for %s", cache.n_analysed, table.name)
+    return cache.n_analysed
 
 
 def _backfill(store: MailStore, table: Table, column: str, analyse: Callable[[DataFrame], DataFrame]) -> None:

@@ -122,7 +122,7 @@ def quarantine_bad_mail(store: MailStore, files: DataFrame) -> FileCounts:
 
 
 def merge_files(store: MailStore, files: DataFrame, **parsing) -> DataFrame:
-    """Refresh the emails whose file is among `files`, insert the other files, and drop stale analyses.
+    """Refresh the emails whose file is among `files`, insert the others, and drop stale analyses and vectors.
 
     Returns `(id, action)` for the emails that were 'updated' or 'inserted'. The emails table changes
     last: until it does, a restart finds the same changes and repeats only deletions.
@@ -136,9 +136,9 @@ def merge_files(store: MailStore, files: DataFrame, **parsing) -> DataFrame:
         updated = join_skewed(stored.select("id", "filepath"), loadable, ["filepath"], spread_by=["id"])
         inserted = assign_ids(_not_stored(loadable, store, work), store.last_id())
         changes = stage(_with_action(updated, "updated").unionByName(_with_action(inserted, "inserted")))
-    # An analysis that outlived its email must not pass to a new email with the same id either.
-    for analysis in store.analyses.values():
-        analysis.replace(without_ids(analysis.read(), changes))
+    # A result that outlived its email must not pass to a new email with the same id either.
+    for table in store.results().values():
+        table.replace(without_ids(table.read(), changes))
     store.emails.replace(stored.join(changes, "id", "left_anti").unionByName(changes.drop("action")))
     return changes.select("id", "action")
 

@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mailmill import schemas
 from mailmill.functions.dates import utc_month
@@ -29,7 +28,7 @@ def check_constraints(store: MailStore) -> DataFrame:
 
 
 def remove_reloaded_emails(store: MailStore) -> DataFrame:
-    """Delete, with their analyses, the rows that repeat an earlier load of the same file.
+    """Delete, with their analyses and vectors, the rows that repeat an earlier load of the same file.
 
     Returns `(id, kept_id, n_analyses)` per deleted email. That list is written before anything is
     deleted and the emails go last, so a restart finishes the same repair.
@@ -44,20 +43,22 @@ def remove_reloaded_emails(store: MailStore) -> DataFrame:
             log.replace(reloads.join(n_analyses, "id", "left").fillna({"n_analyses": 0}), label)
     removed = log.read()
     if not removed.isEmpty():
-        for table in (*store.analyses.values(), store.emails):
+        for table in (*store.results().values(), store.emails):
             table.replace(without_ids(table.read(), removed))
     return removed
 
 
 def repair_analyses(store: MailStore) -> DataFrame:
-    """Leave each analysis table with one row per id, and only with the ids of stored emails.
+    """Leave each analysis table, and any stored vectors, with one row per id and only with ids of stored emails.
 
     Rows of other ids go, repeats included, to the table `<name>_set_aside` before they are deleted,
     once for each version of their table, so a restart neither loses nor repeats one. A sound table
     isn't rewritten. Returns `(table_name, id, n_before, n_after, n_set_aside)` per id that a table held.
     """
     emails, reports = store.emails.read().select("id"), []
-    for name, table in store.analyses.items():
+    for name, table in store.results().items():
+        if table is store.mentions:
+            continue
         rows, label = table.read(), f"version-{table.version}"
         counted = rows.groupBy("id").agg(F.count("*").alias("n_before"))
         counted = stage(counted.join(emails.withColumn("is_known", F.lit(True)), "id", "left"))
@@ -79,6 +80,16 @@ def merge_small_files(table: Table) -> None:
     table.replace(rebalance(table.read()), table.label or "")
 
 
+def tidy(store: MailStore) -> list[str]:
+    """Merge the parts of every table whose order doesn't matter, and return all folders that are no longer read."""
+    unordered = [table for table in (store.emails, *store.results().values(), *store.answer_caches) if table.exists()]
+    for table in unordered:
+        if len(table.parts()) > 1:
+            merge_small_files(table)
+    tables = (*unordered, store.sender_index, store.emails_by_month)
+    return [folder for table in tables for folder in table.superseded()]
+
+
 def compact_emails(store: MailStore, file_bytes: int = FILE_BYTES, n_files: int | None = None) -> Table:
     """Rewrite the emails to the table `emails_by_month`: a folder per UTC month, sorted by sender.
 
@@ -91,7 +102,5 @@ def compact_emails(store: MailStore, file_bytes: int = FILE_BYTES, n_files: int
     n_ranges = n_files or max(math.ceil(estimated_bytes(emails) / file_bytes), cores)
     order = ("sent_month", "sender", "id")
     arranged = emails.withColumn("sent_month", utc_month(F.col("sent_at"))).repartitionByRange(n_ranges, *order)
-    schema = StructType([*schemas.EMAILS, *schemas.schema(sent_month=schemas.TEXT)])
-    by_month = Table(store.spark, f"{store.folder}/emails_by_month", schema, partition_by=["sent_month"])
-    by_month.replace(arranged.sortWithinPartitions(*order))
-    return by_month
+    store.emails_by_month.replace(arranged.sortWithinPartitions(*order))
+    return store.emails_by_month

@@ -4,50 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mailmill import schemas
 from mailmill.operators.views import by_sender
+from mailmill.plans.incremental import Derivation
 from mailmill.sources.store import MailStore
 
-_LABEL = "emails-"
-
 
 class SenderIndex:
     """The columns that a lookup shows, without the bodies, in files that each hold a range of senders.
 
     Parquet's statistics let a lookup skip all other ranges, and a busy sender simply spans several
-    files. Each write is labelled with the version of the emails that it brings the index up to, so
-    after a stop the index knows exactly what it lacks. `merge_small_files` would lose the order;
-    after many updates, `rebuild` instead.
+    files. The index knows which version of the emails it reflects, so it may be updated and asked while
+    mail is being loaded. `merge_small_files` would lose the order; after many updates, `rebuild` instead.
     """
 
     def __init__(self, store: MailStore):
-        self._emails = store.create().emails
-        self.table = store.table("sender_index", schemas.SENDER_INDEX).create()
+        self._emails, self.table = store.create().emails, store.sender_index
+        self._derivation = Derivation(self._emails, self.table)
 
     def update(self) -> None:
         """Add the emails appended since the last update. Only a replaced emails table is indexed anew."""
-        lacking = self._lacking()
-        if lacking is None:
-            self.rebuild()
-        elif lacking:
-            self.table.append(self._arranged(self._emails.read(lacking)), self._current_label())
+        self._derivation.catch_up(self._arranged)
 
     def rebuild(self) -> None:
-        self.table.replace(self._arranged(self._emails.read()), self._current_label())
+        self._derivation.catch_up(self._arranged, anew=True)
+
+    def confirm(self) -> None:
+        """Declare the index current, for a job that has just made the same change to it and to the emails."""
+        self.table.append(self.table.read([]), self._derivation.label(self._emails.snapshot()))
 
     def look_up(self, senders: Sequence[str]) -> DataFrame:
         """The emails of exactly these senders, as the table has them now, whether or not the index is current."""
-        lacking = self._lacking()
-        rows = self._emails.read(lacking).select(*self.table.schema.names)
-        return by_sender(rows if lacking is None else self.table.read().union(rows), senders)
-
-    def _lacking(self) -> list[str] | None:
-        """The parts of the emails table that aren't indexed, or None if the index is of no use."""
-        label = self.table.label
-        return self._emails.appended_since(int(label.removeprefix(_LABEL))) if label else None
-
-    def _current_label(self) -> str:
-        return f"{_LABEL}{self._emails.version}"
+        # In this order, the index can only lag behind the emails that are seen and never be ahead of them.
+        index, emails = self.table.snapshot(), self._emails.snapshot()
+        lacking = self._derivation.lacking(emails, index)
+        indexed, unindexed = ([], emails.parts) if lacking is None else (index.parts, lacking)
+        rows = self._emails.read(unindexed).select(*self.table.schema.names)
+        return by_sender(self.table.read(indexed).union(rows), senders)
 
     def _arranged(self, emails: DataFrame) -> DataFrame:
         return emails.select(*self.table.schema.names).repartitionByRange("sender", "id").sortWithinPartitions("sender")

@@ -5,21 +5,45 @@ table `model_files` holds. Every body goes through the model whole, in windows t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
-from mailmill.plans import analyses
+from mailmill.functions.hashing import text_digest
+from mailmill.models.onnx import OnnxEncoder, OnnxTagger, onnx_detector
+from mailmill.operators.joins import join_skewed
+from mailmill.plans import analyses, ingest
 from mailmill.queries._inputs import copy_of_store, email_texts, unpack_model
+from mailmill.sources.archive import read_table
 
 
 def tag_entities_pretrained(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """Every person, organisation and place that a neural tagger finds, with its position in the body."""
-    return onnx_tagger(spark, model or unpack_model(spark, archive, "tagger")).tag(email_texts(spark, archive))
+    return OnnxTagger(spark, model or unpack_model(spark, archive, "tagger")).tag(email_texts(spark, archive))
 
 
 def embed_emails_pretrained(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """The stored table of a sentence encoder's vector for each email, the mean over its windows."""
-    encoder = onnx_encoder(spark, model or unpack_model(spark, archive, "encoder"))
-    return analyses.add_embeddings(copy_of_store(spark, archive), encoder).read()
+    store = copy_of_store(spark, archive)
+    analyses.add_embeddings(store, OnnxEncoder(spark, model or unpack_model(spark, archive, "encoder")))
+    return store.embeddings.read()
+
+
+def refresh_changed_mail(spark: SparkSession, archive: str) -> DataFrame:
+    """Every email's entities and vector after mail files were merged into an analysed store and it was refreshed.
+
+    The models run only on the bodies that the store never held before, which `new_body` marks.
+    """
+    store = copy_of_store(spark, archive)
+    tagger = OnnxTagger(spark, unpack_model(spark, archive, "tagger"))
+    encoder = OnnxEncoder(spark, unpack_model(spark, archive, "encoder"))
+    analyses.refresh(store, tagger, encoder)
+    cache, version = store.embeddings_by_body, store.embeddings_by_body.version
+    ingest.merge_files(store, read_table(spark, archive, "mail_files"))
+    analyses.refresh(store, tagger, encoder)
+
+    analysed = cache.read(cache.snapshot().appended_since(version)).select("digest", F.lit(True).alias("new_body"))
+    bodies = store.emails.read().select("id", text_digest(F.col("body")).alias("digest"))
+    marked = join_skewed(bodies, analysed, ["digest"], "left", spread_by=["id"]).drop("digest").fillna(False)
+    return marked.join(store.entities.read(), "id", "left").join(store.embeddings.read(), "id", "left")
 
 
 def detect_language_pretrained(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:

@@ -55,6 +55,9 @@ EMAIL_ENTITIES = schema(id=LONG, loc=TEXTS, org=TEXTS, per=TEXTS)
 SPAM_SCORES = schema(id=LONG, score=LONG, is_spam=FLAG)
 MENTIONS = schema(id=LONG, pos=INT, chunk=TEXT, entity_type=TEXT)
 EMBEDDINGS = schema(id=LONG, embedding=ArrayType(DoubleType()))
+MENTIONS_BY_BODY = schema(model=TEXT, digest=BinaryType(), mentions=ArrayType(MENTIONS[1:]))
+EMBEDDINGS_BY_BODY = schema(model=TEXT, digest=BinaryType(), embedding=ArrayType(DoubleType()))
+EMAILS_BY_MONTH = StructType([*EMAILS, *schema(sent_month=TEXT)])
 QUARANTINE = schema(filepath=TEXT, reason=TEXT, content=BinaryType())
 VIOLATIONS = schema(table_name=TEXT, rule=TEXT, id=LONG, n_rows=LONG)
 SENDER_INDEX = schema(id=LONG, sender=TEXT, sent_at=INSTANT, to_addrs=TEXTS, subject=TEXT, filepath=TEXT)

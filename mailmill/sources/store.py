@@ -19,7 +19,8 @@ class MailStore:
     """The tables under one location. Jobs on a store must not write the same table at once.
 
     `emails` holds the messages; `language`, `spam` and `entities` each hold at most one answer per
-    email and may lag behind it, since every analysis runs when its model is ready.
+    email and may lag behind it, since every analysis runs when its model is ready. The other tables
+    exist only once the job that fills them has run.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -31,6 +32,17 @@ class MailStore:
         self.entities = self.table("email_entities", schemas.EMAIL_ENTITIES)
         self.analyses = {"email_language": self.language, "email_spam": self.spam, "email_entities": self.entities}
         self.tables = {"emails": self.emails, **self.analyses}
+        self.embeddings = self.table("email_embeddings", schemas.EMBEDDINGS)
+        self.mentions = self.table("entity_mentions", schemas.MENTIONS)
+        self.sender_index = self.table("sender_index", schemas.SENDER_INDEX)
+        self.emails_by_month = Table(spark, f"{self.folder}/emails_by_month", schemas.EMAILS_BY_MONTH, ["sent_month"])
+        self.mentions_by_body = self.table("mentions_by_body", schemas.MENTIONS_BY_BODY)
+        self.embeddings_by_body = self.table("embeddings_by_body", schemas.EMBEDDINGS_BY_BODY)
+        self.answer_caches = (self.mentions_by_body, self.embeddings_by_body)
+
+    def results(self) -> dict[str, Table]:
+        """Every existing table of what a model made of an email, by id. None may outlive the email's body."""
+        return self.analyses | {table.name: table for table in (self.embeddings, self.mentions) if table.exists()}
 
     def table(self, name: str, schema: StructType) -> Table:
         """A table in the store, such as a job's staging table or log."""
@@ -41,11 +53,6 @@ class MailStore:
         """The files that were refused, with their bytes and the reason."""
         return self.table("quarantine", schemas.QUARANTINE).create()
 
-    @property
-    def mentions(self) -> Table:
-        """The staged entity mentions that the entities table is built from."""
-        return self.table("entity_mentions", schemas.MENTIONS).create()
-
     def create(self, base: str | None = None) -> "MailStore":
         """Create those of the four tables that are absent.
 
@@ -75,10 +82,10 @@ class MailStore:
 
         Parquet's statistics answer the usual case, in which there is nothing, without reading rows.
         """
-        is_left_over = F.col("id") > last_id
-        found = (table.read().where(is_left_over).select(F.lit(name)) for name, table in self.analyses.items())
+        is_left_over, tables = F.col("id") > last_id, self.results()
+        found = (table.read().where(is_left_over).select(F.lit(name)) for name, table in tables.items())
         for (name,) in reduce(DataFrame.union, found).distinct().collect():
-            self.analyses[name].replace(self.analyses[name].read().where(~is_left_over))
+            tables[name].replace(tables[name].read().where(~is_left_over))
 
     def add_emails(self, emails: DataFrame) -> None:
         """Append emails that already have ids; all are refused if one breaks the table's rules."""

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailmill.sources.filesystem import SharedPath
-from mailmill.sources.versions import Versions
+from mailmill.sources.versions import Version, Versions
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -17,6 +18,39 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A table's finished writes at one moment, newest first. Later writes change none of its answers."""
+
+    folder: str
+    writes: list[Version]
+    base: str | None
+
+    @property
+    def version(self) -> int:
+        return self.writes[0].number if self.writes else 0
+
+    @property
+    def label(self) -> str | None:
+        return self.writes[0].label if self.writes else None
+
+    @property
+    def parts(self) -> list[str]:
+        parts = []
+        for write in self.writes:
+            parts.append(f"{self.folder}/{write.name}")
+            if write.kind == "replace":
+                return parts
+        return [*parts, self.base] if self.base else parts
+
+    def appended_since(self, version: int) -> list[str] | None:
+        """The parts added after that `version`, or None if the table was replaced since."""
+        later = [write for write in self.writes if write.number > version]
+        if any(write.kind == "replace" for write in later):
+            return None
+        return [f"{self.folder}/{write.name}" for write in later]
+
+
 class Table:
     """A folder of Parquet data under a declared schema.
 
@@ -29,6 +63,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = SharedPath(spark, path)
+        self.name = str(self.folder).rpartition("/")[2]
         self.schema = schema
         self.partition_by = list(partition_by)
         self._versions = Versions(self.folder)
@@ -55,22 +90,13 @@ class Table:
             raise FileNotFoundError(f"no table at {self.folder}")
         return json.loads(self._declaration.read_text())
 
+    def snapshot(self) -> Snapshot:
+        """For a reader that needs several facts about the table to agree while another job writes it."""
+        return Snapshot(str(self.folder), self._versions.committed(), self._declared()["base"])
+
     def parts(self) -> list[str]:
         """The Parquet folders that hold the current rows, newest first."""
-        parts = []
-        for version in self._versions.committed():
-            parts.append(f"{self.folder}/{version.name}")
-            if version.kind == "replace":
-                return parts
-        base = self._declared()["base"]
-        return [*parts, base] if base else parts
-
-    def appended_since(self, version: int) -> list[str] | None:
-        """The parts added after that `version`, or None if the table was replaced since."""
-        later = [written for written in self._versions.committed() if written.number > version]
-        if any(written.kind == "replace" for written in later):
-            return None
-        return [f"{self.folder}/{written.name}" for written in later]
+        return self.snapshot().parts
 
     def superseded(self) -> list[str]:
         """The subfolders from before the last replacement. Only frames read earlier still need them."""
