@@ -9,7 +9,7 @@ from mailmill.models.labels import label_name
 from mailmill.operators.joins import Lookup, broadcast_bytes
 
 # Weights are added as whole numbers, so a total is the same in any order and on any partitioning.
-_SCALE = 10**10
+SCALE = 10**10
 # The most that one column of a `weight_lookup` adds to a row's `broadcast_bytes`.
 _COLUMN_BYTES = 32
 
@@ -21,23 +21,31 @@ def weight_lookup_bytes(n_labels: int) -> Column:
 
 def weight_lookup(weights: DataFrame, labels: Sequence[str], n_bytes: int | None = None) -> Lookup:
     """Turn `(label, token, weight)` rows into one row per token, with a column per label."""
-    scaled = F.rint(F.col("weight") * _SCALE).cast("bigint")
+    scaled = F.rint(F.col("weight") * SCALE).cast("bigint")
     columns = (F.max(F.when(F.col("label") == label, scaled)).alias(f"w{i}") for i, label in enumerate(sorted(labels)))
     return Lookup(weights.groupBy("token").agg(F.lit(True).alias("is_known"), *columns), "token", n_bytes)
 
 
-def best_label(rows: DataFrame, weights: Lookup, priors: Mapping[str, float]) -> DataFrame:
-    """For each text in `rows`, which hold its keys and a `token`, the label with the highest total.
+def label_totals(rows: DataFrame, weights: Lookup, priors: Mapping[str, float], *others: Column) -> DataFrame:
+    """For each text in `rows`, which hold its keys and a `token`, its `totals` and any other aggregates.
 
-    Gives `prediction`, with ties going to the first label, `best_total`, and `n_known` tokens.
+    A label's total is its prior plus its weights, times `SCALE`; the labels are in sorted order.
     """
     keys, labels = [name for name in rows.columns if name != "token"], sorted(priors)
 
     def total(index: int) -> Column:
-        return F.coalesce(F.sum(f"w{index}"), F.lit(0)) + int(priors[labels[index]] * _SCALE)
+        return F.coalesce(F.sum(f"w{index}"), F.lit(0)) + int(priors[labels[index]] * SCALE)
 
     totals = F.array(*map(total, range(len(labels)))).cast("array<bigint>").alias("totals")
-    texts = weights.join(rows, "left", spread_by=keys).groupBy(*keys).agg(totals, F.count("is_known").alias("n_known"))
-    best = F.array_max("totals")
-    prediction = label_name(F.array_position("totals", best) - 1, labels)
-    return texts.select(*keys, prediction.alias("prediction"), (best / _SCALE).alias("best_total"), "n_known")
+    return weights.join(rows, "left", spread_by=keys).groupBy(*keys).agg(totals, *others)
+
+
+def best_label(rows: DataFrame, weights: Lookup, priors: Mapping[str, float]) -> DataFrame:
+    """For each text, the label with the highest of its `label_totals`.
+
+    Gives `prediction`, with ties going to the first label, `best_total`, and `n_known` tokens.
+    """
+    keys, best = [name for name in rows.columns if name != "token"], F.array_max("totals")
+    texts = label_totals(rows, weights, priors, F.count("is_known").alias("n_known"))
+    prediction = label_name(F.array_position("totals", best) - 1, sorted(priors))
+    return texts.select(*keys, prediction.alias("prediction"), (best / SCALE).alias("best_total"), "n_known")

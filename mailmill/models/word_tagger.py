@@ -8,37 +8,45 @@ so it also finds names that it has never seen.
 import math
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import words
-from mailmill.models.labels import count_labels, label_name, per_label
+from mailmill.models.labels import label_index, label_name, per_label
 from mailmill.models.mentions import OUTSIDE, content_id, drop_overlapped, merge_tags, phrase_ahead, phrase_starts
-from mailmill.models.naive_bayes import count_tokens
-from mailmill.models.scoring import best_label, weight_lookup
+from mailmill.models.scoring import best_label, label_totals, weight_lookup
 from mailmill.operators.entities import list_mentions
 from mailmill.operators.joins import Lookup
 from mailmill.operators.partitioning import spread
 from mailmill.sources.scratch import Workspace, stage
 
-# A clue's counts are mixed with this many average words, so a rare clue says little.
-_SMOOTHING = 2.0
-# A word's clues overlap heavily, so each counts for only this share of its evidence.
-_CLUE_WEIGHT = 0.3
-# A clue that was seen once says nothing about another word.
-_MIN_COUNT = 2
+# A clue's counts are mixed with this many average words of its shape, so a rare clue says little.
+_SMOOTHING = 0.5
+# Clues overlap, so each counts for only a share of its evidence: the shape, two of spelling, seven of context.
+_CLUE_WEIGHTS = (1.0, *[1.0] * 2, *[0.5] * 7)
+
+
+class LabelledWords(NamedTuple):
+    """Each training word's tag as `label`, the `previous` word's, its `shape` and its `clues`."""
+
+    words: DataFrame
+    common_words: DataFrame
+    near_capitals: bool
 
 
 class WordTagger:
     """`weights` has a row per tag and hashed clue; `common_words` are those also seen in lower case.
 
-    With `near_capitals`, only capitalised words and their neighbours can belong to a name, which
-    spares most of the work. Turn it off for mail in which names are written in lower case.
+    Every word is read. With `near_capitals`, only capitalised words and their neighbours are, which
+    spares most of the work where names are never written in lower case.
     """
 
     def __init__(
-        self, weights: DataFrame, common_words: DataFrame, log_priors: Mapping[str, float], near_capitals: bool = True
+        self, weights: DataFrame, common_words: DataFrame, log_priors: Mapping[str, float], near_capitals: bool = False
     ):
         self.weights = weights
         self.near_capitals = near_capitals
@@ -46,28 +54,41 @@ class WordTagger:
         self._common = _common_lookup(common_words)
 
     @classmethod
-    def fit(cls, examples: DataFrame, near_capitals: bool = True) -> "WordTagger":
-        """Learn from one `(id, text, loc, org, per)` row per email."""
+    def fit(cls, examples: DataFrame, near_capitals: bool = False, min_count: int = 1) -> "WordTagger":
+        """Learn from one `(id, text, loc, org, per)` row per email, and from the clues seen `min_count` times."""
         with Workspace(examples.sparkSession) as work:
-            examples = work.stage(examples)
-            texts = examples.select("id", "text")
-            vocabulary = _word_rows(spread(texts, "id")).select(F.col("word").alias("lowered")).distinct()
-            common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
-            labelled = _clues(texts, common, near_capitals).join(_word_tags(examples), ["id", "pos"], "left")
-            labelled = work.stage(labelled.select(F.coalesce("tag", F.lit(OUTSIDE)).alias("label"), "clues"))
-            sizes = count_labels(labelled)
-            n_words = sum(sizes.values())
-            rows = labelled.select("label", F.explode("clues").alias("token"))
-            counts = count_tokens(rows, list(sizes), _MIN_COUNT)
-
-        priors = {label: size / n_words for label, size in sizes.items()}
-        n_seen = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
-        cells = counts.withColumn("n_seen", n_seen).select("*", F.posexplode("counts").alias("index", "count"))
-        prior = per_label(F.col("index"), priors.values())
-        share = (F.col("count") + _SMOOTHING * prior) / (F.col("n_seen") + _SMOOTHING)
-        label = label_name(F.col("index"), list(priors))
-        weights = cells.select(label.alias("label"), "token", (_CLUE_WEIGHT * F.ln(share / prior)).alias("weight"))
-        return cls(weights, common.table, {label: math.log(prior) for label, prior in priors.items()}, near_capitals)
+            return cls.from_labelled(label_words(examples, work, near_capitals), min_count)
+
+    @classmethod
+    def from_labelled(cls, labelled: LabelledWords, min_count: int) -> "WordTagger":
+        """A word's shape is weighed against all words, and its other clues against the words of that shape.
+
+        Otherwise each clue of a capitalised word would count the capital again.
+        """
+        # One row per shape and tag.
+        seen = {(shape, tag): n for shape, tag, n in labelled.words.groupBy("shape", "label").count().collect()}
+        shapes, tags = (sorted({pair[side] for pair in seen}) for side in (0, 1))
+        sizes = np.array([seen.get(pair, 0) for pair in product(shapes, tags)]).reshape(len(shapes), len(tags))
+        priors = dict(zip(tags, (sizes.sum(axis=0) / sizes.sum()).tolist()))
+        by_shape = (sizes + list(priors.values())) / (sizes.sum(axis=1, keepdims=True) + 1)
+
+        clues = labelled.words.select("label", "shape", F.posexplode("clues").alias("kind", "token"))
+        per_tag = F.array(*(F.count_if(F.col("label") == tag) for tag in tags)).cast("array<bigint>")
+        counts = clues.groupBy("shape", "kind", "token").agg(per_tag.alias("counts"), F.count("*").alias("n"))
+        counts = stage(counts.where(F.col("n") >= min_count))
+        index, kind = F.col("index"), F.col("kind")
+        usual = per_label(label_index(F.col("shape"), shapes) * len(tags) + index, by_shape.ravel())
+        share = (F.col("count") + _SMOOTHING * usual) / (F.col("n") + _SMOOTHING)
+        evidence = F.ln(share / F.when(kind == 0, per_label(index, priors.values())).otherwise(usual))
+        weights = counts.select("*", F.posexplode("counts").alias("index", "count")).select(
+            label_name(index, tags).alias("label"), "token", (per_label(kind, _CLUE_WEIGHTS) * evidence).alias("weight")
+        )
+        log_priors = {label: math.log(prior) for label, prior in priors.items()}
+        return cls(weights, labelled.common_words, log_priors, labelled.near_capitals)
+
+    @property
+    def tags(self) -> list[str]:
+        return sorted(self.log_priors)
 
     @cached_property
     def identity(self) -> str:
@@ -79,10 +100,16 @@ class WordTagger:
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows."""
+        tagged = best_label(self._clue_rows(texts), self._lookup, self.log_priors)
+        return merge_tags(tagged.withColumnRenamed("prediction", "tag"), mixed_types=True)
+
+    def tag_scores(self, texts: DataFrame) -> DataFrame:
+        """`(id, pos, word, totals)`: what each word's clues say for each of the `tags`, priors aside."""
+        return label_totals(self._clue_rows(texts), self._lookup, dict.fromkeys(self.tags, 0.0))
+
+    def _clue_rows(self, texts: DataFrame) -> DataFrame:
         clues = _clues(texts, self._common, self.near_capitals)
-        rows = clues.select("id", "pos", "word", F.explode_outer("clues").alias("token"))
-        tagged = best_label(rows, self._lookup, self.log_priors).withColumnRenamed("prediction", "tag")
-        return merge_tags(tagged, mixed_types=True)
+        return clues.select("id", "pos", "word", F.explode_outer("clues").alias("token"))
 
     def write(self, folder: str) -> dict:
         self.weights.write.parquet(f"{folder}/weights")
@@ -95,6 +122,24 @@ class WordTagger:
         return cls(weights, spark.read.schema("lowered string").parquet(f"{folder}/common_words"), **settings)
 
 
+def label_words(examples: DataFrame, work: Workspace, near_capitals: bool = False) -> LabelledWords:
+    """Locate each email's listed names in its text. The words are staged in `work`."""
+    examples = work.stage(examples)
+    texts = examples.select("id", "text")
+    vocabulary = _word_rows(spread(texts, "id")).select(F.col("word").alias("lowered")).distinct()
+    common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
+    # Each tag is joined to its own word and, as `previous`, to the next.
+    is_next = F.explode(F.array(F.lit(False), F.lit(True))).alias("is_next")
+    tags = _word_tags(examples).select("*", is_next).withColumn("pos", F.col("pos") + F.col("is_next").cast("int"))
+    tags = tags.groupBy("id", "pos").agg(
+        F.max(F.when(~F.col("is_next"), F.col("tag"))).alias("label"),
+        F.max(F.when(F.col("is_next"), F.col("tag"))).alias("previous"),
+    )
+    labelled = _clues(texts, common, near_capitals).join(tags, ["id", "pos"], "left")
+    staged = work.stage(labelled.select("label", "previous", "shape", "clues").fillna(OUTSIDE))
+    return LabelledWords(staged, common.table, near_capitals)
+
+
 def _word_rows(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.posexplode(words(F.col("text"))).alias("pos", "word"))
 
@@ -122,7 +167,7 @@ def _word_tags(examples: DataFrame) -> DataFrame:
 
 
 def _clues(texts: DataFrame, common: Lookup, near_capitals: bool) -> DataFrame:
-    """`(id, pos, word, clues)` for every word, or for those that are capitalised or next to one that is."""
+    """`(id, pos, word, shape, clues)` for every word, or for those that are capitalised or next to one that is."""
     word = F.col("word")
     is_capitalised = F.ascii(word).between(ord("A"), ord("Z"))
     shape = (
@@ -151,11 +196,12 @@ def _clues(texts: DataFrame, common: Lookup, near_capitals: bool) -> DataFrame:
         return F.right(name, F.lit(length))
 
     templates = (
+        ("shape",),
         ("word",),
+        ("shape", ending("word", 3)),
         ("shape", "word_before"),
         ("shape", "word_after"),
         ("shape_before", "shape", "shape_after"),
-        ("shape", ending("word", 3)),
         ("shape", "shape_before", ending("word_before", 2)),
         ("shape", "shape_after", ending("word_after", 2)),
         ("shape", "shape_after", "word_beyond"),
@@ -165,4 +211,4 @@ def _clues(texts: DataFrame, common: Lookup, near_capitals: bool) -> DataFrame:
     wanted = F.lit(not near_capitals)
     for name in ("shape_before", "shape", "shape_after"):
         wanted |= F.col(name).isin("Initial", "Common", "Upper", "Rare")
-    return context.where(wanted).select("id", "pos", "word", clues.alias("clues"))
+    return context.where(wanted).select("id", "pos", "word", "shape", clues.alias("clues"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.models.inference import find_mentions
+from mailmill.models.sequence_tagger import SequenceTagger
 from mailmill.operators import entities, entity_reports
 from mailmill.operators.views import enriched_emails
 from mailmill.plans import analyses, training
@@ -76,7 +77,17 @@ def train_entity_tagger(spark: SparkSession, archive: str) -> DataFrame:
 
     A gazetteer finds only what is on its list; this tagger generalises from context to new names.
     """
-    return training.train_entity_tagger(copy_of_store(spark, archive), scratch_path(spark, "model")).held_out
+    trained = training.train_entity_tagger(copy_of_store(spark, archive), scratch_path(spark, "model"))
+    return trained.held_out.select("id", "entity_type", "chunk").distinct()
+
+
+def train_sequence_tagger(spark: SparkSession, archive: str) -> DataFrame:
+    """Where a learned tagger that decides all tags of a body together finds names in held-out emails.
+
+    A name then has one type and no stray beginnings. Precision and recall per type are logged.
+    """
+    store = copy_of_store(spark, archive)
+    return training.train_entity_tagger(store, scratch_path(spark, "model"), SequenceTagger.fit).held_out
 
 
 def explode_entity_annotations(spark: SparkSession, archive: str) -> DataFrame:

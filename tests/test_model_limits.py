@@ -1,5 +1,7 @@
 """Models drop nothing for being rare or long, and don't depend on the cluster. All texts are made up."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,17 +9,19 @@ from pyspark.sql import functions as F
 from mailmill.models.labels import TooFewLabelsError
 from mailmill.models.language import OPENING_CHARS, LanguageDetector
 from mailmill.models.naive_bayes import NaiveBayes
-from mailmill.models.neural import NeuralClassifier, Training
+from mailmill.models.network import Training
+from mailmill.models.neural import NeuralClassifier
 from mailmill.models.persistence import has_model, load_model, save_model
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
 from mailmill.operators.evaluation import recall_by_label, split_train_test
 from mailmill.operators.joins import broadcast_bytes
-from mailmill.plans import training
+from mailmill.plans import analyses, training
 from mailmill.queries._inputs import word_vectors
+from mailmill.schemas import EMAIL_ENTITIES
 from mailmill.sources.archive import read_table
 from tests.conftest import configured
-from tests.support import frame, mapping, texts_frame, tuples
+from tests.support import emails_frame, frame, mapping, texts_frame, tuples
 
 LISTED = "id bigint, text string, loc array<string>, org array<string>, per array<string>"
 
@@ -46,6 +50,24 @@ def test_long_and_lower_case_names_are_learned(spark, name, near_capitals):
     assert tuples(found) == [(0, 3, len(name.split()), name, "ORG")]
 
 
+def test_the_training_job_reads_lower_case_words_and_keeps_clues_seen_once(spark, store, tmp_path):
+    bodies = [f"we wrote to von der heide about item{n}" for n in range(40)]
+    store.add_emails(emails_frame(spark, *({"body": body} for body in bodies)))
+    store.entities.append(frame(spark, [(n, [], ["von der heide"], []) for n in range(1, 41)], EMAIL_ENTITIES))
+    trained = training.train_entity_tagger(store, str(tmp_path / "all"))
+    assert trained.report == [("ORG", 1.0, 1.0)]
+    pruned = training.train_entity_tagger(store, str(tmp_path / "common"), partial(WordTagger.fit, min_count=2))
+    assert pruned.model.weights.count() < trained.model.weights.count()
+
+
+def test_a_saved_model_of_one_label_flags_no_mail(spark, store, tmp_path):
+    corpus = frame(spark, [(n, "spam", f"free {n}") for n in range(20)], "n int, label string, text string")
+    trained = training.train_classifier(corpus, training.lenient(TfidfBayes.fit), str(tmp_path / "model"))
+    assert [(row.label, row.recall) for row in trained.report] == [("spam", 1.0)]
+    with pytest.raises(TooFewLabelsError):
+        analyses.add_spam_flags(store, load_model(spark, str(tmp_path / "model")))
+
+
 def test_a_model_of_one_label_is_neither_saved_nor_deployed(spark, store, tmp_path):
     corpus = frame(spark, [("spam", f"free {n}") for n in range(20)], "label string, text string")
     with pytest.raises(TooFewLabelsError):
@@ -62,16 +84,16 @@ def test_the_size_noted_in_training_bounds_the_broadcast_and_is_saved(spark, tmp
 
 
 def test_the_network_is_the_same_on_any_cluster_and_knows_its_settings(spark, archive, tmp_path):
-    corpus, settings, models = read_table(spark, archive, "spam_corpus"), Training(epochs=2, shards=3), []
+    corpus, settings, models = read_table(spark, archive, "spam_corpus"), Training(epochs=2), []
     for partitions in ("4", "200"):
         with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
             models.append(NeuralClassifier.fit(corpus, word_vectors(spark, archive), settings))
-    assert np.allclose(models[0]._parameters, models[1]._parameters, atol=1e-9)
+    assert np.array_equal(models[0].network.parameters, models[1].network.parameters)
     save_model(spark, models[0], str(tmp_path / "model"))
-    assert load_model(spark, str(tmp_path / "model")).training == settings
+    assert load_model(spark, str(tmp_path / "model")).network.training == settings
 
 
-def test_recall_holds_with_many_shards(spark, large_archive):
+def test_recall_holds_with_more_tasks_than_a_batch_has_rows(spark, large_archive):
     train, test = split_train_test(read_table(spark, large_archive, "spam_corpus"))
-    model = NeuralClassifier.fit(train, word_vectors(spark, large_archive), Training(shards=32))
+    model = NeuralClassifier.fit(train, word_vectors(spark, large_archive), n_tasks=72)
     assert min(mapping(recall_by_label(model.predict(test)), "label", "recall").values()) >= 0.85

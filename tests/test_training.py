@@ -143,8 +143,10 @@ def test_the_learned_tagger_reproduces_held_out_entities(spark, sized):
     "query",
     [
         entities.train_entity_tagger,
+        entities.train_sequence_tagger,
         language.add_language,
         language.backfill_language,
+        language.reject_unknown_languages,
         language.train_language_detector,
         spam_training.retrain_spam_from_flags,
         spam_training.train_spam_classifier,
@@ -154,8 +156,8 @@ def test_the_learned_tagger_reproduces_held_out_entities(spark, sized):
 @pytest.mark.parametrize("name", ["odd_archive", "empty_archive"])
 def test_training_copes_with_odd_rows_and_none(spark, request, as_if_huge, query, name):
     rows = records(query(spark, request.getfixturevalue(name)))
-    # The odd archive's entities have nothing to do with its bodies, so the tagger may rightly find none.
-    assert not rows if name == "empty_archive" else rows or query is entities.train_entity_tagger
+    # The odd archive's entities have nothing to do with its bodies, so a tagger may rightly find none.
+    assert not rows if name == "empty_archive" else rows or query.__module__ == entities.__name__
 
 
 def test_deploying_copes_with_odd_rows_and_refuses_an_empty_corpus(spark, odd_archive, empty_archive, as_if_huge):
