@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_letter, has_token
-from mailmill.models.inference import Classifier
-from mailmill.models.labels import TooFewLabelsError, require_labels
-from mailmill.models.language import LanguageDetector
-from mailmill.models.naive_bayes import NaiveBayes
+from mailmill.ml.classifiers import NetworkClassifier, NetworkModel
+from mailmill.ml.pipelines import fit_on_encoder
+from mailmill.models.constant import ConstantModel
+from mailmill.models.inference import Classifier, Tagger
+from mailmill.models.labels import TooFewLabelsError, count_labels, require_labels
+from mailmill.models.language import UNDETERMINED, LanguageDetector
+from mailmill.models.network import Training
+from mailmill.models.open_set import OpenSetDetector
 from mailmill.models.persistence import has_model, load_model, save_model
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
@@ -38,14 +42,14 @@ class Trained(NamedTuple):
 
 
 def lenient(learner: Learner) -> Learner:
-    """A learner that doesn't fail on texts of one label only, but always answers with that label."""
+    """A learner that doesn't fail on texts of one label only, but gives a `ConstantModel`."""
 
     def fit(examples: DataFrame) -> Classifier:
         try:
             return learner(examples)
         except TooFewLabelsError as error:
             log.warning("%s; the model will give every text the same answer", error)
-            return NaiveBayes.fit(examples)
+            return ConstantModel(min(count_labels(examples), default=None))
 
     return fit
 
@@ -63,11 +67,16 @@ def _logged(report: DataFrame) -> list[Row]:
     return rows
 
 
-def _evaluated(model: Classifier, test: DataFrame) -> Trained:
-    predictions = stage(model.predict(test))
+def measured(model: object, predictions: DataFrame) -> Trained:
+    """A model with its `prediction` for each labelled row, and its recall per label."""
+    predictions = stage(predictions)
     return Trained(model, predictions, _logged(recall_by_label(predictions)))
 
 
+def _evaluated(model: Classifier, test: DataFrame) -> Trained:
+    return measured(model, model.predict(test))
+
+
 def train_classifier(examples: DataFrame, learner: Learner, model_path: str, key: str = "text") -> Trained:
     """Fit `learner` on labelled texts and report recall per label. Equal keys share a side."""
     train, test = split_train_test(examples, key)
@@ -99,6 +108,33 @@ def train_and_deploy(
     return trained
 
 
+def deploy_on_encoder(
+    store: MailStore,
+    corpus: DataFrame,
+    encoder_path: str,
+    model_path: str,
+    training: Training = Training(),
+    n_tasks: int | None = None,
+) -> Trained:
+    """`train_and_deploy` a network on a pretrained sentence encoder, which is saved as part of the model."""
+    learner = partial(fit_on_encoder, encoder_path=encoder_path, training=training, n_tasks=n_tasks)
+    return train_and_deploy(store, corpus, model_path, learner)
+
+
+def train_on_stored_vectors(store: MailStore, model_path: str, n_tasks: int | None = None) -> Trained:
+    """Train a `NetworkModel` on the store's vectors and flags. Equal vectors share a side of the split.
+
+    It is saved as a Spark ML stage, to follow the encoder that made the vectors in a `PipelineModel`.
+    """
+    flagged = enriched_emails(store.embeddings.read().dropna(), [store.spam.read().dropna()], "inner")
+    label = F.when(F.col("is_spam"), "spam").otherwise("ham").alias("label")
+    rows = flagged.select("id", label, "embedding", F.xxhash64("embedding").alias("vector_hash"))
+    train, test = split_train_test(rows, key="vector_hash")
+    NetworkClassifier(numTasks=n_tasks).fit(train).save(model_path)
+    model = NetworkModel.read().session(store.spark).load(model_path)
+    return measured(model, model.transform(test).select("id", "label", "prediction"))
+
+
 def retrain_from_flags(store: MailStore, model_path: str, learner: Learner = TfidfBayes.fit) -> Trained:
     """Train a spam model on the store's own flagged mail, where spam is rare and flags are noisy."""
     texts = text_input(store.emails.read()).where(has_token(F.col("text")))
@@ -119,6 +155,29 @@ def train_language_detector(samples: DataFrame, model_path: str, max_chars: int
     return train_classifier(labelled_samples(samples), partial(LanguageDetector.fit, max_chars=max_chars), model_path)
 
 
+def train_open_set_detector(samples: DataFrame, model_path: str, **settings) -> Trained:
+    """Train a detector that rejects unknown languages, and test that by leaving out each language in turn.
+
+    Every held-out sample gets a row for each language `left_out`. The report has, for each, the share of its
+    own samples that are `rejected` and the share of the others that are `recognised`. Languages are
+    learned apart, so one training and one scoring serve all those detectors.
+    """
+    examples = labelled_samples(samples)
+    train, test = split_train_test(examples)
+    detector = _saved(samples.sparkSession, OpenSetDetector.fit(train, **settings), model_path)
+    known = set(detector.languages)
+    trials = (F.struct(F.lit(code), detector.verdict(known - {code})) for code in count_labels(examples))
+    verdicts = F.array(*trials).cast("array<struct<left_out: string, prediction: string>>")
+    answers = stage(detector.fits(test).select("*", F.inline(verdicts)).drop("fits"))
+
+    is_unknown, prediction = F.col("label") == F.col("left_out"), F.col("prediction")
+    report = answers.groupBy("left_out").agg(
+        F.avg(F.when(is_unknown, prediction == UNDETERMINED).cast("int")).alias("rejected"),
+        F.avg(F.when(~is_unknown, prediction == F.col("label")).cast("int")).alias("recognised"),
+    )
+    return Trained(detector, answers, _logged(report))
+
+
 def learn_stored_languages(store: MailStore, max_chars: int | None = None) -> LanguageDetector:
     """A detector learned from the codes already stored, leaving out the emails held out by id."""
     coded = enriched_emails(text_input(store.emails.read(), max_chars), [store.language.read().dropna()], "inner")
@@ -126,12 +185,17 @@ def learn_stored_languages(store: MailStore, max_chars: int | None = None) -> La
     return LanguageDetector.fit(train, max_chars=max_chars, also_cleaned=False)
 
 
-def train_entity_tagger(store: MailStore, model_path: str) -> Trained:
-    """Learn a tagger from the stored entities; report precision and recall per type on held-out mail."""
+def train_entity_tagger(
+    store: MailStore, model_path: str, learner: Callable[[DataFrame], Tagger] = WordTagger.fit
+) -> Trained:
+    """Learn a tagger from the stored entities, and find the mentions in held-out mail.
+
+    The report has precision and recall per type, of each email's distinct names.
+    """
     listed = enriched_emails(text_input(store.emails.read()), [store.entities.read()], "inner")
     train, test = split_train_test(listed, key="id")
-    tagger = _saved(store.spark, WordTagger.fit(train), model_path)
+    tagger = _saved(store.spark, learner(train), model_path)
     name = ["id", "entity_type", "chunk"]
-    found = stage(tagger.tag(test.select("id", "text")).select(*name).distinct())
+    mentions = stage(tagger.tag(test.select("id", "text")))
     expected = list_mentions(test.drop("text")).select(*name)
-    return Trained(tagger, found, _logged(precision_and_recall(found, expected, "entity_type")))
+    return Trained(tagger, mentions, _logged(precision_and_recall(mentions.select(*name), expected, "entity_type")))

@@ -50,6 +50,16 @@ def train_language_detector(spark: SparkSession, archive: str) -> DataFrame:
     return trained.held_out.select("sample_id", F.col("label").alias("lang"), "prediction")
 
 
+def reject_unknown_languages(spark: SparkSession, archive: str) -> DataFrame:
+    """The held-out samples as judged by a detector that never saw one of the languages, for each in turn.
+
+    It shows whether mail in a language without samples would get 'und' or be passed off as another.
+    """
+    samples = read_table(spark, archive, "language_samples")
+    trained = training.train_open_set_detector(samples, scratch_path(spark, "model"), max_chars=OPENING_CHARS)
+    return trained.held_out.select("left_out", "sample_id", F.col("label").alias("lang"), "prediction")
+
+
 def language_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Emails per detected language, largest first."""
     return archive_reports.language_counts(read_table(spark, archive, "email_language"))
