@@ -147,8 +147,12 @@ def _read_attachments(content: bytes) -> list[tuple]:
     return found
 
 
-def decode_header(value: Column) -> Column:
-    """An unfolded header value with its RFC 2047 encoded words decoded, trimmed."""
+def decode_header(value: Column, pass_filters: bool = False) -> Column:
+    """An unfolded header value with its RFC 2047 encoded words decoded, trimmed.
+
+    Unless told to `pass_filters`, it lets Spark move no later filter ahead of it, since Spark would copy
+    the whole parse into any filter on its result.
+    """
 
     @F.arrow_udf("string")
     def decode_words(values: pa.Array) -> pa.Array:
@@ -156,8 +160,7 @@ def decode_header(value: Column) -> Column:
         decoded = [_decode_words(text) for text in values.filter(encoded).to_pylist()]
         return pc.replace_with_mask(values, encoded, pa.array(decoded, values.type))
 
-    # The flag keeps Spark from copying the whole parse into every filter on its result.
-    return strip(decode_words.asNondeterministic()(value))
+    return strip((decode_words if pass_filters else decode_words.asNondeterministic())(value))
 
 
 def decode_body(content: Column) -> Column:

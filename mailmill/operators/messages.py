@@ -29,13 +29,15 @@ def only_mail(files: DataFrame) -> DataFrame:
     return files.where((F.octet_length("content") > 0) & ~is_hidden(F.col("filepath")))
 
 
-def headers_to_columns(files: DataFrame, names: Sequence[str], **others: Column) -> DataFrame:
+def headers_to_columns(
+    files: DataFrame, names: Sequence[str], pass_filters: bool = False, **others: Column
+) -> DataFrame:
     """Add one decoded column per lower-case header name, null when absent; the last repeat wins.
 
     Also adds `n_headers`, and any `others`, which share the one trip to Python.
     """
     fields = F.col("_fields")
-    decoded = {name: mime.decode_header(last_header(fields, name)) for name in names}
+    decoded = {name: mime.decode_header(last_header(fields, name), pass_filters) for name in names}
     return (
         files.withColumn("_fields", header_fields(F.col("content")))
         .withColumns({**decoded, **others, "n_headers": F.size(fields)})
@@ -62,13 +64,16 @@ def screen_messages(files: DataFrame) -> DataFrame:
     return headers_to_columns(files, ["from"]).select("filepath", *_verdict())
 
 
-def parse_messages(files: DataFrame, unicode: bool = False, quote_aware: bool = False) -> DataFrame:
+def parse_messages(
+    files: DataFrame, unicode: bool = False, quote_aware: bool = False, pass_filters: bool = False
+) -> DataFrame:
     """Every column of the emails table but `id`, one row per file, and no row ever fails.
 
     A file without a sender has a `reason` and keeps its `content`; both are null for the others.
     `unicode` keeps accents and other scripts in bodies; `quote_aware` keeps quoted recipients whole.
+    With `pass_filters`, a later condition on `filepath` is applied before the parsing.
     """
-    parsed = headers_to_columns(files, list(STORED_HEADERS), body=mime.decode_body(F.col("content")))
+    parsed = headers_to_columns(files, list(STORED_HEADERS), pass_filters, body=mime.decode_body(F.col("content")))
     return parsed.select(
         parse_date(F.col("date"), lenient=True).alias("sent_at"),
         F.col("from").alias("sender"),

@@ -7,6 +7,7 @@ from mailmill.operators import messages
 from mailmill.operators.graphs import chain_roots
 from mailmill.queries._inputs import mail_files, unpack_mail
 from mailmill.sources.files import scan_maildir
+from mailmill.sources.mail_directory import mail_directory
 
 
 def scan_mail_directory(spark: SparkSession, archive: str) -> DataFrame:
@@ -25,6 +26,11 @@ WHERE octet_length(content) > 0 AND string_split(filepath, '/')[-1][1] NOT IN ('
 """
 
 
+def query_mail_directory(spark: SparkSession, archive: str, mailbox: str = "quoddrin-y") -> DataFrame:
+    """One mailbox's parsed messages, straight from the raw directory and without opening any other file."""
+    return mail_directory(spark, unpack_mail(spark, archive)).where(F.col("filepath").startswith(f"{mailbox}/"))
+
+
 def parse_messages(spark: SparkSession, archive: str) -> DataFrame:
     """What loading would make of each mail file, or why it would refuse it, without storing anything."""
     return messages.parse_messages(messages.only_mail(mail_files(spark, archive))).drop("content")

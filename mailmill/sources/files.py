@@ -9,7 +9,7 @@ import math
 import os
 import posixpath
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import chain, groupby, islice
@@ -17,8 +17,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.paths import is_hidden
@@ -34,6 +35,8 @@ FILES_PER_TASK = 20_000
 _BYTES_PER_BATCH = 16 << 20
 _ENTRIES_PER_BATCH = 10_000
 _FETCHERS = 8
+# How many entries a task looks at in each pass of `walk_files` before it hands the rest on.
+_LAZY_WALKS = (1, 1000, ENTRIES_PER_WALK, math.inf)
 
 _LISTING = pa.schema({"filepath": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
 _CONTENTS = pa.schema({"filepath": pa.string(), "content": pa.binary()})
@@ -55,7 +58,7 @@ def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, boo
             yield info.base_name, info.size or 0, info.type == fs.FileType.Directory
 
 
-def _walk(system: fs.FileSystem, root: str, start: str, max_entries: int) -> Iterator[tuple[str, int, bool]]:
+def _walk(system: fs.FileSystem, root: str, start: str, max_entries: float) -> Iterator[tuple[str, int, bool]]:
     """The files below `start`, then the folders still unopened when the task has seen its share."""
     pending, n_seen = deque([start]), 0
     while pending and n_seen < max_entries:
@@ -71,6 +74,26 @@ def _walk(system: fs.FileSystem, root: str, start: str, max_entries: int) -> Ite
         yield folder, 0, True
 
 
+def _open_folders(folders: DataFrame, location: Location, max_entries: float) -> DataFrame:
+    """Replace each folder of a listing by what `_walk` finds in it. Files are passed on."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = location.open()
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"])).cast(_LISTING)
+            starts = batch["filepath"].filter(batch["is_folder"]).to_pylist()
+            entries = (entry for start in starts for entry in _walk(system, top, start, max_entries))
+            while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
+
+    return folders.mapInArrow(walk, "filepath string, n_bytes bigint, is_folder boolean")
+
+
+def _top_folder(spark: SparkSession) -> DataFrame:
+    columns = F.lit("").alias("filepath"), F.col("id").alias("n_bytes"), F.lit(True).alias("is_folder")
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:
     """`(filepath, n_bytes)` of every non-empty, non-hidden file under `root`, at any depth.
 
@@ -78,18 +101,10 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
     the next pass, so one huge mailbox is listed by many tasks.
     """
     location = Location.of(SharedPath(spark, root).require())
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, top = location.open()
-        starts = (folder for batch in batches for folder in batch["filepath"].to_pylist())
-        entries = (entry for start in starts for entry in _walk(system, top, start, entries_per_walk))
-        while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LISTING)))
-
-    passes, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("filepath"))
+    passes, folders = [], _top_folder(spark)
     while True:
-        passes.append(stage(folders.mapInArrow(walk, "filepath string, n_bytes bigint, is_folder boolean")))
-        unopened = passes[-1].where("is_folder").select("filepath")
+        passes.append(stage(_open_folders(folders, location, entries_per_walk)))
+        unopened = passes[-1].where("is_folder")
         if unopened.isEmpty():
             break
         folders = unopened.repartition(4 * spark.sparkContext.defaultParallelism, "filepath")
@@ -97,6 +112,19 @@ def list_files(spark: SparkSession, root: str, entries_per_walk: int = ENTRIES_P
     return mail_entries(entries.where("not is_folder"))
 
 
+def walk_files(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of `list_files`, but listed anew at each use and never stored.
+
+    The number of passes is therefore fixed, and the last one walks to the end of what is left.
+    """
+    location = Location.of(SharedPath(spark, root).require())
+    entries = _open_folders(_top_folder(spark), location, _LAZY_WALKS[0])
+    for max_entries in _LAZY_WALKS[1:]:
+        dealt = entries.repartition(spark.sparkContext.defaultParallelism, "filepath")
+        entries = _open_folders(dealt, location, max_entries)
+    return mail_entries(entries)
+
+
 def mail_entries(manifest: DataFrame) -> DataFrame:
     """The `(filepath, n_bytes)` rows of a listing that are neither empty nor hidden files.
 
@@ -115,20 +143,33 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     n_tasks = cores * math.ceil(needed / cores)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = location.open()
+    ranges = listing.repartitionByRange(n_tasks, "filepath")
+    return ranges.mapInArrow(lambda batches: _fetch(location, batches), "filepath string, content binary")
+
+
+def file_content(spark: SparkSession, root: str) -> Column:
+    """The bytes of the file that a listing's row names. As a column, it lets conditions on the listing pass."""
+    location = Location.of(SharedPath(spark, root))
+
+    @F.arrow_udf("binary")
+    def read(entries: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (files["content"] for files in _fetch(location, map(pa.RecordBatch.from_struct_array, entries)))
+
+    return read(F.struct("filepath", "n_bytes"))
+
 
-        def contents(paths: list[str]) -> list[bytes]:
-            return [read_file(system, f"{folder}/{path}") for path in paths]
+def _fetch(location: Location, listings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = location.open()
 
-        # On a remote file system the time goes into waiting, so several files are fetched at once.
-        with ThreadPoolExecutor(_FETCHERS) as pool:
-            for paths in (paths for batch in batches for paths in _portions(batch)):
-                share = math.ceil(len(paths) / _FETCHERS)
-                fetched = pool.map(contents, (paths[at : at + share] for at in range(0, len(paths), share)))
-                yield pa.record_batch([paths, list(chain.from_iterable(fetched))], schema=_CONTENTS)
+    def contents(paths: list[str]) -> list[bytes]:
+        return [read_file(system, f"{folder}/{path}") for path in paths]
 
-    return listing.repartitionByRange(n_tasks, "filepath").mapInArrow(read, "filepath string, content binary")
+    # On a remote file system the time goes into waiting, so several files are fetched at once.
+    with ThreadPoolExecutor(_FETCHERS) as pool:
+        for paths in (paths for listing in listings for paths in _portions(listing)):
+            share = math.ceil(len(paths) / _FETCHERS)
+            fetched = pool.map(contents, (paths[at : at + share] for at in range(0, len(paths), share)))
+            yield pa.record_batch([paths, list(chain.from_iterable(fetched))], schema=_CONTENTS)
 
 
 def _portions(listing: pa.RecordBatch) -> Iterator[list[str]]:
