@@ -11,25 +11,35 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill import queries, schemas
+from mailmill.ml.pipelines import lexicon_baseline
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
+from mailmill.models.latent_semantics import LatentSemantics
 from mailmill.models.linear import LinearSpamModel
-from mailmill.models.neural import NeuralClassifier, Training
-from mailmill.models.onnx import onnx_detector, onnx_encoder, onnx_tagger
+from mailmill.models.network import Training
+from mailmill.models.neural import NeuralClassifier
+from mailmill.models.onnx import OnnxEncoder, OnnxTagger, onnx_detector
 from mailmill.models.persistence import load_model, save_model
-from mailmill.plans import analyses, catalog, chain, database, ingest, maintenance, training
+from mailmill.models.sequence_tagger import SequenceTagger
+from mailmill.models.word_tagger import WordTagger
+from mailmill.operators.evaluation import compare_models, split_train_test
+from mailmill.operators.views import sql_views, text_input
+from mailmill.plans import analyses, catalog, chain, database, ingest, maintenance, retention, training
+from mailmill.plans.incremental import BODIES_PER_COMMIT
 from mailmill.plans.sender_index import SenderIndex
 from mailmill.session import build_session
 from mailmill.sources.archive import stream_folder
 from mailmill.sources.files import scan_labeled, scan_maildir
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.jdbc import Database
+from mailmill.sources.mail_directory import mail_directory
 from mailmill.sources.scratch import stage
 from mailmill.sources.store import MailStore
 from mailmill.streaming import mail
@@ -48,7 +58,7 @@ def _model(spark: SparkSession, path: str, from_onnx: Callable):
 
 
 def _models(spark: SparkSession, detector: str, tagger: str, spam_model: str) -> tuple:
-    return _model(spark, detector, onnx_detector), _model(spark, tagger, onnx_tagger), load_model(spark, spam_model)
+    return _model(spark, detector, onnx_detector), _model(spark, tagger, OnnxTagger), load_model(spark, spam_model)
 
 
 @command
@@ -95,22 +105,40 @@ def add_language(spark: SparkSession, store: str, model: str, missing_only: bool
 
 
 @command
-def add_entities(spark: SparkSession, store: str, model: str):
+def add_entities(spark: SparkSession, store: str, model: str, bodies_per_commit: int = BODIES_PER_COMMIT):
     """List each stored email's persons, organisations and places, by a saved tagger or an ONNX one."""
-    analyses.add_entities(MailStore(spark, store), _model(spark, model, onnx_tagger))
+    analyses.add_entities(MailStore(spark, store), _model(spark, model, OnnxTagger), bodies_per_commit)
 
 
 @command
-def add_spam_flags(spark: SparkSession, store: str, model: str, missing_only: bool = False):
-    """Flag the stored emails with a saved spam model."""
+def add_spam_flags(
+    spark: SparkSession,
+    store: str,
+    model: str,
+    missing_only: bool = False,
+    prediction: str | None = None,
+    labels: str | None = None,
+):
+    """Flag the stored emails with a saved spam model, or with any Spark ML pipeline that reads `text`.
+
+    For a pipeline, --prediction names its column of labels; if that holds numbers, --labels names them: ham,spam.
+    """
+    given = {"prediction": prediction, "labels": labels and labels.split(",")}
     job = analyses.backfill_spam_flags if missing_only else analyses.add_spam_flags
-    job(MailStore(spark, store), load_model(spark, model))
+    job(MailStore(spark, store), load_model(spark, model, **{name: value for name, value in given.items() if value}))
 
 
 @command
-def add_embeddings(spark: SparkSession, store: str, model: str):
-    """Store a vector for each email, by saved word vectors or an ONNX encoder."""
-    analyses.add_embeddings(MailStore(spark, store), _model(spark, model, onnx_encoder))
+def add_embeddings(spark: SparkSession, store: str, model: str, bodies_per_commit: int = BODIES_PER_COMMIT):
+    """Store a vector for each email, by a saved encoder or an ONNX one."""
+    analyses.add_embeddings(MailStore(spark, store), _model(spark, model, OnnxEncoder), bodies_per_commit)
+
+
+@command
+def refresh(spark: SparkSession, store: str, tagger: str, encoder: str, bodies_per_commit: int = BODIES_PER_COMMIT):
+    """Bring entities and vectors up to date, running the models only on bodies that they haven't seen."""
+    models = _model(spark, tagger, OnnxTagger), _model(spark, encoder, OnnxEncoder)
+    return analyses.refresh(MailStore(spark, store), *models, bodies_per_commit)
 
 
 @command
@@ -151,14 +179,47 @@ def train_spam(
     epochs: int = Training.epochs,
     learning_rate: float = Training.learning_rate,
     dropout: float = Training.dropout,
-    shards: int = Training.shards,
+    tasks: int | None = None,
 ):
     """Train the neural spam model on two folders of texts, and compare it with a saved baseline."""
-    settings = Training(batch_size, epochs, learning_rate, dropout, shards=shards)
-    learner = partial(NeuralClassifier.fit, encoder=load_model(spark, vectors), training=settings)
+    settings = Training(batch_size, epochs, learning_rate, dropout)
+    learner = partial(NeuralClassifier.fit, encoder=load_model(spark, vectors), training=settings, n_tasks=tasks)
     return training.train_spam_classifier(spark, ham, spam, model, learner, load_model(spark, baseline))
 
 
+@command
+def train_spam_on_encoder(
+    spark: SparkSession,
+    store: str,
+    ham: str,
+    spam: str,
+    encoder: str,
+    model: str,
+    batch_size: int = Training.batch_size,
+    epochs: int = Training.epochs,
+    learning_rate: float = Training.learning_rate,
+    dropout: float = Training.dropout,
+    tasks: int | None = None,
+):
+    """Train a spam model on an ONNX sentence encoder, unless one is saved there, and flag the stored emails."""
+    corpus = stage(scan_labeled(spark, {"ham": ham, "spam": spam}))
+    settings = Training(batch_size, epochs, learning_rate, dropout)
+    training.deploy_on_encoder(MailStore(spark, store), corpus, encoder, model, settings, tasks)
+
+
+@command
+def assemble_baseline(spark: SparkSession, table: str, encoder: str, model: str, column: str = "weight"):
+    """Save a spam model made of an ONNX sentence encoder and a table of word weights, without any training."""
+    save_model(spark, lexicon_baseline(spark.read.parquet(table), encoder, column), model)
+
+
+@command
+def compare_spam(spark: SparkSession, ham: str, spam: str, old: str, new: str):
+    """Show two saved spam models' recall per label on the held-out texts of two folders."""
+    _, test = split_train_test(stage(scan_labeled(spark, {"ham": ham, "spam": spam})))
+    return compare_models(test, load_model(spark, old), load_model(spark, new))
+
+
 @command
 def deploy_spam(spark: SparkSession, store: str, ham: str, spam: str, model: str):
     """Train a word-based spam model, unless one is saved there, and flag the stored emails with it."""
@@ -179,9 +240,31 @@ def train_language(spark: SparkSession, samples: str, model: str, max_chars: int
 
 
 @command
-def train_tagger(spark: SparkSession, store: str, model: str):
-    """Train an entity tagger on the store's own entities."""
-    training.train_entity_tagger(MailStore(spark, store), model)
+def train_language_open_set(
+    spark: SparkSession, samples: str, model: str, max_chars: int | None = None, also_cleaned: bool = False
+):
+    """Train a detector that answers 'und' for other languages; --also-cleaned suits it to ASCII-cleaned bodies."""
+    rows = spark.read.schema(schemas.LANGUAGE_SAMPLES).parquet(samples)
+    training.train_open_set_detector(rows, model, max_chars=max_chars, also_cleaned=also_cleaned)
+
+
+@command
+def train_tagger(spark: SparkSession, store: str, model: str, near_capitals: bool = False, min_count: int = 1):
+    """Train a tagger of single words on the store's own entities; both options trade recall for speed."""
+    learner = partial(WordTagger.fit, near_capitals=near_capitals, min_count=min_count)
+    training.train_entity_tagger(MailStore(spark, store), model, learner)
+
+
+@command
+def train_sequence_tagger(spark: SparkSession, store: str, model: str, min_count: int = 1):
+    """Train a tagger that decides all tags of a body together, on the store's own entities."""
+    training.train_entity_tagger(MailStore(spark, store), model, partial(SequenceTagger.fit, min_count=min_count))
+
+
+@command
+def learn_embeddings(spark: SparkSession, store: str, model: str, dimensions: int = 16):
+    """Learn an encoder from the stored emails' own words, for `add-embeddings`."""
+    save_model(spark, LatentSemantics.fit(text_input(MailStore(spark, store).emails.read()), dimensions), model)
 
 
 @command
@@ -215,14 +298,17 @@ def remove_reloads(spark: SparkSession, store: str):
     return f"removed {maintenance.remove_reloaded_emails(MailStore(spark, store)).count()} emails"
 
 
+@command
+def delete_expired(spark: SparkSession, store: str, sent_before: str):
+    """Delete the mail sent before an instant, as in 2022-01-01T00:00Z, and all that was derived from it."""
+    n_deleted = retention.delete_expired_mail(MailStore(spark, store), datetime.fromisoformat(sent_before))
+    return f"deleted {n_deleted} emails"
+
+
 @command
 def tidy(spark: SparkSession, store: str):
     """Merge the small files of the store's tables, and list the folders that are no longer read."""
-    tables = MailStore(spark, store).tables.values()
-    for table in tables:
-        if len(table.parts()) > 1:
-            maintenance.merge_small_files(table)
-    return "\n".join(folder for table in tables for folder in table.superseded())
+    return "\n".join(maintenance.tidy(MailStore(spark, store)))
 
 
 @command
@@ -251,6 +337,12 @@ def sql(spark: SparkSession, store: str, question: str, output: str | None = Non
     return _shown_or_written(spark.sql(question), output)
 
 
+@command
+def sql_on_files(spark: SparkSession, source: str, question: str, output: str | None = None):
+    """Answer Spark SQL over a raw mail directory as the view `mail`; a condition on filepath spares other files."""
+    return _shown_or_written(sql_views(spark, question, {"mail": mail_directory(spark, source)}), output)
+
+
 @command
 def query(spark: SparkSession, name: str, archive: str, output: str | None = None):
     """Run one of the ready-made queries in `mailmill.queries` over an exported archive."""

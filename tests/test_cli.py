@@ -82,3 +82,35 @@ def test_every_command_explains_itself(capsys):
         with pytest.raises(SystemExit):
             cli.main([name, "--help"])
         assert function.__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_pretrained_models_from_training_to_retention(spark, run, archive, model_folders, tmp_path):
+    store, model, baseline = (tmp_path / name for name in ("store", "model", "baseline"))
+    corpus = {row["filepath"]: row["text"].encode() for row in stored(archive, "spam_corpus")}
+    folders = {label: f"{write_tree(tmp_path, corpus)}/{label}" for label in ("ham", "spam")}
+    mail = {"a/old": message("Old news", Date="1 Jan 2020 0:00 +0000"), "b/new": message("To Tessivane Works")}
+    source, encoder = write_tree(tmp_path / "mail", mail), model_folders["encoder"]
+    assert "Old news" in run("sql-on-files", source=source, question="SELECT body FROM mail WHERE filepath LIKE 'a/%'")
+    run("load", store=store, source=source)
+    assert "as spam" in run("train-spam-on-encoder", store=store, **folders, encoder=encoder, model=model, epochs=2)
+    weights = {"table": f"{archive}/spam_weights.parquet", "column": "baseline_weight"}
+    run("assemble-baseline", **weights, encoder=encoder, model=baseline)
+    assert "ratio_new" in run("compare-spam", **folders, old=baseline, new=model)
+    as_mllib_saved_it = model / "000001-model/pipeline"
+    assert "as spam" in run("add-spam-flags", store=store, model=as_mllib_saved_it, prediction="prediction")
+    assert "'tagged': 2" in run("refresh", store=store, tagger=model_folders["tagger"], encoder=encoder)
+    assert "deleted 1 emails" in run("delete-expired", store=store, sent_before="2022-01-01T00:00Z")
+    assert "embeddings_by_body/000001-append" in run("tidy", store=store)
+
+
+def test_models_learned_from_the_store_alone(spark, run, odd_archive, tmp_path):
+    store, model = tmp_path / "store", tmp_path / "model"
+    run("create-store", store=store, base=odd_archive)
+    run("learn-embeddings", store=store, model=model, dimensions=2)
+    assert "unseen bodies" in run("add-embeddings", store=store, model=model)
+    run("train-sequence-tagger", store=store, model=model)
+    assert "unseen bodies" in run("add-entities", store=store, model=model)
+    samples = f"{odd_archive}/language_samples.parquet"
+    assert "rejected" in run("train-language-open-set", samples=samples, model=model, also_cleaned=True)
+    run("add-language", store=store, model=model)
+    assert MailStore(spark, str(store)).language.read().count() == len(stored(odd_archive, "emails"))
