@@ -78,7 +78,12 @@ def cluster_embeddings(embeddings: DataFrame, k: int = 8, seed: int = 42) -> Dat
 
 
 def nearest_examples(
-    queries: DataFrame, examples: DataFrame, k: int = 3, reach: float = 1.0, rows_per_block: int = ROWS_PER_BLOCK
+    queries: DataFrame,
+    examples: DataFrame,
+    k: int = 3,
+    reach: float = 1.0,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    max_cells: int = MAX_CENTRES,
 ) -> DataFrame:
     """For each `(id, embedding)`, the `k` most similar `(filepath, label, embedding)` by cosine.
 
@@ -87,6 +92,9 @@ def nearest_examples(
     border lies within that distance. The result is exact; a `reach` below 1 skips the outer cells,
     and at 0.3 a query meets about 2√n of n examples for a recall of 0.96 on averaged word vectors.
     Null and zero embeddings are left out.
+
+    There are 2√n cells, but no more than `max_cells`, since every task holds their centres. Every example
+    is in a cell however few there are, so that bound affects only which neighbours a `reach` below 1 misses.
     """
     spark, direction = queries.sparkSession, unit_vector(F.col("embedding")).alias("embedding")
     with Workspace(spark) as work:
@@ -95,7 +103,7 @@ def nearest_examples(
         examples = examples.select("filepath", "label", direction).withColumn("twin_no", twin_no)
         examples = work.stage(examples.where(F.col("twin_no") <= k).drop("twin_no")).dropna(subset="embedding")
         if n_examples := examples.count():
-            n_cells = min(max(2 * math.isqrt(n_examples), 2), MAX_CENTRES)
+            n_cells = min(max(2 * math.isqrt(n_examples), 2), max_cells)
             centres = _fit_centres(examples, n_cells, seed=42, initMode="random", maxIter=4)
             centres = _well_filled(examples, centres, k)
             cells = _Cells(work.stage(examples.withColumn("cell", _nearest_centre(centres))), centres, rows_per_block)

@@ -4,6 +4,7 @@ The tables hold nulls, a reloaded email, repeated analysis rows, an id without a
 """
 
 from datetime import UTC, datetime
+from math import log
 
 import pytest
 
@@ -12,7 +13,7 @@ from mailmill.queries import entities, language, lookups, people, spam, spam_tra
 from mailmill.queries._inputs import baseline_model, deployed_model
 from mailmill.sources.archive import read_table
 from tests.odd_archive import write_archive
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, held_out, tuples
 
 JAN, FEB, APR = (datetime(2022, month, 1, tzinfo=UTC) for month in (1, 2, 4))
 ANN, BOB, CY = "ann@x.example", "bob@x.example", "cy@y.example"
@@ -94,6 +95,36 @@ EXPECTED = {
         ("unknown", 1, 0, 1, 0, 0),
     ],
     lookups.search_enriched_emails: [(1, JAN, f"Ann <{ANN.upper()}>", None, 2, ["Ada"])],
+    spam.spam_flag_changes: [
+        ("ham", "ham", 1, 1),
+        ("spam", "spam", 1, 2),
+        ("unknown", "spam", 1, 3),
+        ("missing", "ham", 2, 4),
+        ("spam", "unknown", 1, 5),
+    ],
+    lookups.sql_over_views: [
+        ("year", "en", "2022", 2, 0, 0.0),
+        ("year", "de", "2022", 1, 1, 1.0),
+        ("year", "none", "2022", 2, 0, 0.0),
+        ("year", "none", "unknown", 1, 1, 1.0),
+        ("lang", "en", "*", 2, 0, 0.0),
+        ("lang", "de", "*", 1, 1, 1.0),
+        ("lang", "none", "*", 3, 1, 1 / 3),
+        ("all", "*", "*", 6, 2, 1 / 3),
+    ],
+    spam_training.assemble_documents: [
+        ("corpus", "ham/1", ["budget"], 1, 1),
+        ("corpus", "ham/2", ["free", "budget"], 2, 2),
+        ("corpus", "spam/1", ["free", "free"], 2, 1),
+        ("corpus", "spam/2", ["free"], 1, 1),
+        ("corpus", "spam/3", [], 0, 0),
+        ("mail", "1", ["budget", "budget"], 2, 1),
+        ("mail", "2", ["free"], 1, 1),
+        ("mail", "3", ["free"], 1, 1),
+        ("mail", "4", ["invoice"], 1, 1),
+        ("mail", "5", [], 0, 0),
+        ("mail", "6", ["invoice"], 1, 1),
+    ],
 }
 
 
@@ -111,3 +142,25 @@ def test_recall_of_two_models(spark, worked):
     files = read_table(spark, worked, "spam_corpus")
     compared = compare_models(files, baseline_model(spark, worked), deployed_model(spark, worked))
     assert_same_rows(compared, [("ham", 2, 0.0, 1 / 2), ("spam", 3, 0.0, 2 / 3)])
+
+
+def test_emails_with_their_language(spark, worked):
+    found = lookups.emails_with_language(spark, worked).select("id", "body", "lang")
+    assert tuples(found) == [(1, "budget budget", "en"), (2, "free", "de"), (4, "invoice", None), (6, "invoice", "en")]
+
+
+def test_naive_bayes_weights_and_predictions(spark, tmp_path):
+    def on_side(text: str, is_test: bool) -> str:
+        """Marks add no token, but move a text's hash."""
+        return text if held_out(text) == is_test else on_side(f"{text}!", is_test)
+
+    training = [("spam", "free free win")] * 4 + [("ham", "Free plan")] + [("ham", "plan")] * 5
+    files = [(f"{label}/{n}", label, on_side(text, False)) for n, (label, text) in enumerate(training)]
+    files += [("ham/a", "ham", on_side("free win", True)), ("spam/b", "spam", on_side("win", True))]
+    archive = write_archive(tmp_path, {"spam_corpus": files})
+    weights = [("ham", "free", 1, 2 / 9, 0.6), ("ham", "plan", 6, 7 / 9, 0.6)]
+    weights += [("spam", "free", 4, 5 / 6, 0.4), ("spam", "plan", 0, 1 / 6, 0.4)]
+    expected = [(*row[:3], *map(log, row[3:])) for row in weights]
+    assert_same_rows(spam_training.train_naive_bayes_weights(spark, archive), expected)
+    predictions = [("ham/a", "ham", "spam", log(0.4 * 5 / 6)), ("spam/b", "spam", "ham", log(0.6))]
+    assert_same_rows(spam_training.classify_held_out_files(spark, archive), predictions)
