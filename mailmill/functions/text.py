@@ -12,7 +12,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _LOWERED_INTO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 # Thai, Lao, kana and Han are written without spaces, so each of their letters counts as a word.
-_UNSPACED_LETTER = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
+UNSPACED_LETTER = r"[\u0E00-\u0EFF\u3040-\u9FFF]"
 
 
 def strip(text: Column) -> Column:
@@ -53,7 +53,7 @@ def tokens(text: Column) -> Column:
 def natural_words(text: Column) -> Column:
     """The lower-cased runs of letters in any script; numbers and punctuation are left out."""
     is_ascii = F.length(text) == F.octet_length(text)
-    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, _UNSPACED_LETTER, " $0 "))
+    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, UNSPACED_LETTER, " $0 "))
     return F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0)
 
 
