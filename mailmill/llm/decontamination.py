@@ -1,53 +1,59 @@
 """Finding benchmark passages in documents, allowing for edits, by q-gram filtering.
 
 The q-gram lemma: a passage of m characters and a text within k edits of it share at least
-m + 1 - q(k + 1) of its q-grams, and those lie on k + 1 neighbouring diagonals. Shared q-grams are
-counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and only bands that
-reach the bound are aligned. The filter loses no match.
+m + 1 - q(k + 1) of its q-grams, and those lie on k + 1 neighbouring diagonals. Each q-gram of an item is
+indexed once. Shared ones are counted in overlapping bands of diagonals, in a window that slides along
+the item (Rasmussen, Stoye and Myers, 2006), and only windows that reach the bound are aligned. So a
+passage is found wherever in its item it starts, and the filter loses no match.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailmill.llm.arrays import changes, flat_bytes, gram_hashes, owners, ranges, slices, struct_lists
+from mailmill.functions.text import UNSPACED_LETTER
+from mailmill.llm.arrays import changes, flat_bytes, gram_hashes, merge_spans, ranges, slices, struct_lists
 from mailmill.llm.tasks import columns_but, per_text, whole_text, with_fields
 from mailmill.llm.tokens import character_offsets
 from mailmill.operators.joins import Lookup
 from mailmill.sources.scratch import Workspace, stage
 
 _SPACE = ord(" ")
-_FILTER_BITS = 22
 _MAX_HITS = 1 << 19
 _MAX_ALIGNMENTS = 1 << 13
-_MATCHES = "matches array<struct<item_id: long, edits: int>>"
+# A character, its place, its q-gram's hash and first posting, and up to 16 slots of the filter.
+_INDEX_BYTES_PER_CHAR = 4 + 4 + 8 + 4 + 16
+_FOUND = "found array<struct<item_id: long, edits: int, is_short: boolean, is_evidence: boolean>>"
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a leak, on texts that are lower-cased and have one space between words.
 
-    An item is cut into passages of `passage_chars`, one every `stride` and one at its end, so any
-    quotation of `passage_chars + stride - 1` characters holds a whole passage. A shorter item is
-    one passage, and one under `min_chars` is no evidence of anything. A passage is found where
-    a document has it within `error_rate` edits per character.
+    Any `passage_chars` consecutive characters of an item are a passage, and a shorter item is one. A
+    passage is found where a document has it within `error_rate` edits per character.
+
+    An item under `min_chars` is short: it is found only whole, unchanged and between word boundaries.
+    If it has fewer than `evidence_bytes` of UTF-8, as "yes" has, it is listed but condemns no document.
     """
 
     passage_chars: int = 64
-    stride: int = 16
     error_rate: float = 0.08
     q: int = 9
     min_chars: int = 32
+    evidence_bytes: int = 20
 
     def __post_init__(self):
-        if not (1 <= self.min_chars <= self.passage_chars and self.stride >= 1 and self.q >= 1):
-            raise ValueError("stride, q and min_chars must be positive, and min_chars at most passage_chars")
+        if not (1 <= self.min_chars <= self.passage_chars and self.q >= 1):
+            raise ValueError("q and min_chars must be positive, and min_chars at most passage_chars")
         if self.min_shared(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
             raise ValueError("q is too long for this error rate: a match could share no q-gram")
 
@@ -57,45 +63,58 @@ class Tolerance:
     def min_shared(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.max_edits(length) + 1)
 
+    def fewest_edits(self, length: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
+        """The lemma the other way round: a passage that shares only so many q-grams needs this many edits."""
+        return np.maximum(length - n_shared, 0) // self.q
+
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_bytes: int = 256 << 20
 ) -> DataFrame:
-    """Add `contaminated` and `matches`: each item with a passage in the text, and the fewest edits it took.
+    """Add `matches`, each item with a passage in the text and its fewest edits, `short_matches` and `contaminated`.
 
-    `benchmark` has `item_id` and `text`. Null, empty and too short texts on either side match
-    nothing. Items that share an id, or have none, are reported as one.
+    `benchmark` has `item_id` and `text`; both lists are in order of id. Texts without a letter or digit,
+    null ones included, match nothing on either side. Items that share an id, or have none, are reported as
+    one. Repeated rows are judged alike, an empty benchmark flags nothing, and an empty table gives an
+    empty table. A task holds a long text whole, at up to 40 times its size.
 
-    The benchmark is taken in blocks of about `block_chars`. One block's index at a time is shipped
-    to the tasks, for one pass over the documents. The matches are then joined back by a digest of
-    the text, which shuffles the documents only if they are too many to broadcast.
+    The benchmark's index is shipped to the tasks, for one pass over the documents. The default of
+    `index_bytes` holds seven million characters, and each further such block costs another pass. The
+    matches are joined back by a digest of the text, which shuffles the documents only if they are too many
+    to broadcast.
     """
-    digest = F.sha2(whole_text(), 256).alias("digest")
+    digest, is_short = F.sha2(whole_text(), 256).alias("digest"), F.col("is_short")
     with Workspace(docs.sparkSession) as work:
         passes = []
-        for index in _block_indexes(benchmark, tolerance, block_chars, work):
-            searched = with_fields(docs.select("text"), per_text(index.search, _MATCHES)).where("size(matches) > 0")
-            passes.append(work.stage(searched.select(digest, F.inline("matches"))))
-        best = reduce(DataFrame.union, passes).groupBy("digest", "item_id").agg(F.min("edits").alias("edits"))
-        listed = F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("matches")
-        leaks = Lookup(stage(best.groupBy("digest").agg(listed)), "digest")
-    rows = docs.select(columns_but(docs, "matches", "contaminated").alias("row"), "doc_id", digest)
-    found = leaks.join(rows, "left", spread_by=["doc_id"])
-    matches = F.coalesce("matches", F.array().cast(found.schema["matches"].dataType))
-    return found.select("row.*", matches.alias("matches"), F.col("matches").isNotNull().alias("contaminated"))
+        for index in _block_indexes(benchmark, tolerance, index_bytes, work):
+            searched = with_fields(docs.select("text"), per_text(index.search, _FOUND)).where("size(found) > 0")
+            passes.append(work.stage(searched.select(digest, F.inline("found"))))
+        best = reduce(DataFrame.union, passes).groupBy("digest", "item_id", "is_short")
+        best = best.agg(F.min("edits").alias("edits"), F.max("is_evidence").alias("is_evidence"))
+        listed = best.groupBy("digest").agg(
+            F.sort_array(F.collect_list(F.when(~is_short, F.struct("item_id", "edits")))).alias("matches"),
+            F.sort_array(F.collect_list(F.when(is_short, F.struct("item_id"))))["item_id"].alias("short_matches"),
+            F.max("is_evidence").alias("contaminated"),
+        )
+        leaks = Lookup(stage(listed), "digest")
+    nothing = {"matches": F.array(), "short_matches": F.array(), "contaminated": F.lit(False)}
+    rows = docs.select(columns_but(docs, *nothing).alias("row"), "doc_id", digest)
+    verdict = F.struct(*(F.coalesce(name, value).alias(name) for name, value in nothing.items())).alias("verdict")
+    return leaks.join(rows, "left", spread_by=["doc_id"]).select("row", verdict).select("row.*", "verdict.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` in which `find_contamination` finds nothing, unchanged."""
+    """The rows of `docs` that `find_contamination` doesn't call contaminated, unchanged."""
     wrapped = docs.select("doc_id", "text", columns_but(docs).alias("original"))
     return find_contamination(wrapped, benchmark, **options).where("not contaminated").select("original.*")
 
 
 def _block_indexes(
-    benchmark: DataFrame, tolerance: Tolerance, block_chars: int, work: Workspace
+    benchmark: DataFrame, tolerance: Tolerance, index_bytes: int, work: Workspace
 ) -> Iterator["PassageIndex"]:
     items = work.stage(benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct())
-    n_blocks = max(1, -(-(items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars))
+    n_chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    n_blocks = max(1, -(-n_chars * _INDEX_BYTES_PER_CHAR // index_bytes))
     for block in range(n_blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
         yield PassageIndex(some["item_id"].combine_chunks(), some["text"].combine_chunks(), tolerance)
@@ -118,54 +137,83 @@ def _is_alphanumeric(bits: int) -> np.ndarray:
     return np.strings.isalnum(np.arange(min(1 << bits, 0x110000), dtype="<u4").view("<U1"))
 
 
+def _as_text(chars: np.ndarray) -> str:
+    return chars.tobytes().decode("utf-32-le")
+
+
 class PassageIndex:
-    """The q-grams of some items' passages, each with the passages and places at which it stands."""
+    """The q-grams of some items, each with the places at which it stands, and the short items whole."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, tolerance: Tolerance):
         self.item_ids, self.tolerance = item_ids, tolerance
-        self.chars, at = normalise(texts)
-        sizes = np.maximum(np.diff(at) - 1, 0)
-        slack = np.maximum(sizes - tolerance.passage_chars, 0)
-        n_passages = np.where(sizes >= tolerance.min_chars, -(-slack // tolerance.stride) + 1, 0)
-        self.item = owners(n_passages)
-        offsets = ranges(np.zeros(len(sizes), np.int64), n_passages) * tolerance.stride
-        self.starts = at[self.item] + np.minimum(offsets, slack[self.item])
-        self.lengths = np.minimum(sizes, tolerance.passage_chars)[self.item]
-
-        n_grams = self.lengths - tolerance.q + 1
-        passages, places = owners(n_grams), ranges(self.starts, n_grams)
+        self.chars, self.starts = normalise(texts)
+        self.sizes = np.maximum(np.diff(self.starts) - 1, 0)
+        self.lengths = np.minimum(self.sizes, tolerance.passage_chars)
+        self.is_short = self.sizes < tolerance.min_chars
+
+        places = ranges(self.starts[:-1], np.where(self.is_short, 0, self.sizes - tolerance.q + 1)).astype(np.int32)
         hashes = gram_hashes(self.chars, tolerance.q)[places]
         order = np.argsort(hashes)
-        self.passages, self.places = np.stack((passages, places - self.starts[passages]), dtype=np.int32)[:, order]
-        first = np.flatnonzero(changes(hashes[order]))
-        self.grams, self.postings = hashes[order][first], np.append(first, len(order))
-        self.maybe_known = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe_known[_filter_slots(self.grams)] = True
+        self.places, hashes = places[order], hashes[order]
+        first = np.flatnonzero(changes(hashes))
+        self.grams, self.postings = hashes[first], np.append(first, len(order)).astype(np.int32)
+        self.filter_bits = max(22, len(self.grams).bit_length() + 3)
+        self.maybe_known = np.zeros(1 << self.filter_bits, bool)
+        self.maybe_known[self._filter_slots(self.grams)] = True
         # A match touches at most this many neighbouring diagonals, so it lies within two cells of this width.
         self.cell = int(tolerance.max_edits(tolerance.passage_chars)) + 1
 
+        self.is_evidence, self.short_items = ~self.is_short, ahocorasick.Automaton()
+        for item in np.flatnonzero(self.is_short & (self.sizes > 0)).tolist():
+            text = _as_text(self.chars[self.starts[item] : self.starts[item + 1] - 1])
+            self.is_evidence[item] = len(text.encode()) >= tolerance.evidence_bytes
+            # In a script without spaces, a word can end after any letter.
+            before, after = ("" if re.match(UNSPACED_LETTER, edge) else " " for edge in (text[0], text[-1]))
+            self.short_items.add_word(before + text + after, [*self.short_items.get(before + text + after, ()), item])
+        self.short_items.make_automaton()
+
     def search(self, texts: pa.Array) -> dict:
         chars, at = normalise(texts)
-        # Gaps between the texts keep every band, and every alignment, within one of them.
-        gap = self.tolerance.passage_chars + 4 * self.cell
-        found = [np.empty((3, 0), np.int64)]
-        for passages, diagonals in self._bands(chars, at, gap):
-            docs = np.searchsorted(at + gap * np.arange(len(at)), diagonals + 2 * self.cell, "right") - 1
-            docs = np.minimum(docs, len(texts) - 1)
-            for part in slices(np.ones(len(docs), np.int64), _MAX_ALIGNMENTS):
-                doc, passage = docs[part], passages[part]
-                edits = self._align(passage, diagonals[part] - gap * (doc + 1), chars, at[doc], at[doc + 1] - 1)
-                near = edits <= self.tolerance.max_edits(self.lengths[passage])
-                found.append(np.unique(np.stack((doc, self.item[passage], edits))[:, near], axis=1))
+        found = [self._whole_matches(chars, at), *self._passage_matches(chars, at)]
         docs, items, edits = np.unique(np.hstack(found), axis=1)
-        best = changes(docs) | changes(items)
-        entries = {"item_id": self.item_ids.take(items[best]), "edits": edits[best].astype(np.int32)}
-        return {"matches": struct_lists(docs[best], len(texts), **entries)}
-
-    def _bands(self, chars: np.ndarray, at: np.ndarray, gap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band, two cells wide, with enough shared q-grams."""
+        docs, items, edits = np.stack((docs, items, edits))[:, changes(docs) | changes(items)]
+        entries = {"item_id": self.item_ids.take(items), "edits": edits.astype(np.int32)}
+        kinds = {"is_short": self.is_short[items], "is_evidence": self.is_evidence[items]}
+        return {"found": struct_lists(docs, len(texts), **entries, **kinds)}
+
+    def _whole_matches(self, chars: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Text, item and 0 edits, for the short items."""
+        found = set()
+        for doc in range(len(at) - 1) if len(self.short_items) else ():
+            for _, items in self.short_items.iter(" " + _as_text(chars[at[doc] : at[doc + 1]])):
+                found.update((doc, item, 0) for item in items)
+        return np.array(list(found), np.int64).reshape(-1, 3).T
+
+    def _passage_matches(self, chars: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
+        """Text, item and edits of matching passages, among them the best of each item in each text."""
+        # Gaps between the texts keep every window, and every alignment, within one of them.
+        gap = self.tolerance.passage_chars + 4 * self.cell
+        for passages, diagonals, n_shared in self._candidates(chars, at, gap):
+            docs = np.searchsorted(at + gap * np.arange(len(at)), passages + diagonals, "right") - 1
+            items, origins = self._item_at(passages), passages + diagonals - gap * (docs + 1)
+            lengths = self.lengths[items]
+            edits = self.tolerance.max_edits(lengths) + 1
+            work = np.stack((passages, lengths, origins, at[docs], at[docs + 1] - 1))
+
+            # Each text and item first tries its likeliest passage, and then only those that could beat it.
+            order = np.lexsort((-n_shared, items, docs))
+            opens = changes(docs[order]) | changes(items[order])
+            likeliest = order[opens]
+            edits[likeliest] = np.minimum(edits[likeliest], self._align(chars, work[:, likeliest]))
+            to_beat = edits[likeliest][np.cumsum(opens) - 1]
+            rivals = order[~opens & (self.tolerance.fewest_edits(lengths, n_shared)[order] < to_beat)]
+            edits[rivals] = self._align(chars, work[:, rivals])
+            yield np.unique(np.stack((docs, items, edits))[:, edits <= self.tolerance.max_edits(lengths)], axis=1)
+
+    def _candidates(self, chars: np.ndarray, at: np.ndarray, gap: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each passage's start, with the first diagonal of a band in which it shares enough q-grams, and how many."""
         hashes = gram_hashes(chars, self.tolerance.q)
-        positions = np.flatnonzero(self.maybe_known[_filter_slots(hashes)])
+        positions = np.flatnonzero(self.maybe_known[self._filter_slots(hashes)])
         grams = np.minimum(np.searchsorted(self.grams, hashes[positions]), len(self.grams) - 1)
         known = self.grams[grams] == hashes[positions]
         positions, grams = positions[known], grams[known]
@@ -175,25 +223,45 @@ class PassageIndex:
         for part in slices(n_hits, _MAX_HITS):
             # Each part reaches far enough into the next to hold all hits of a match that begins in it.
             part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + gap))
-            postings = ranges(first[part], n_hits[part])
-            cells = (np.repeat(positions[part], n_hits[part]) - self.places[postings]) // self.cell
-            keys, counts = np.unique(self.passages[postings].astype(np.int64) << 40 | cells, return_counts=True)
-            counts[:-1] += np.where(np.diff(keys) == 1, counts[1:], 0)
-            keys = keys[counts >= self.tolerance.min_shared(self.lengths)[keys >> 40]]
-            yield keys >> 40, (keys & (2**40 - 1)) * self.cell
-
-    def _align(self, passages, diagonals, chars, text_starts, text_ends) -> np.ndarray:
-        """The fewest edits that turn each passage into a substring of its text, near its band."""
-        reach = self.cell - 1
+            places = self.places[ranges(first[part], n_hits[part])]
+            cells = (np.repeat(positions[part], n_hits[part]) - places) // self.cell
+            # A band is two cells wide, so a hit lies in that of its own cell and in the one before.
+            yield self._slide(np.sort(np.concatenate(((cells - 1 << 32) + places, (cells << 32) + places))))
+
+    def _slide(self, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """`_candidates` from sorted hits, each with its band in the high half and its place in the low one."""
+        q, least = self.tolerance.q, self.tolerance.min_shared(self.lengths[~self.is_short]).min()
+        # Nearly all hits are too far from others to count for any item.
+        spans = hits[least - 1 :] - hits[: max(len(hits) - least + 1, 0)]
+        first = np.flatnonzero(spans <= self.tolerance.passage_chars - q)
+        items = self._item_at(hits[first] & 0xFFFFFFFF)
+        last = first + self.tolerance.min_shared(self.lengths[items]) - 1
+        first, last, items = np.stack((first, last, items))[:, last < len(hits)]
+
+        origins, lengths = (hits[first] >> 32 << 32) + self.starts[items], self.lengths[items]
+        earliest = np.maximum(hits[last] + q - lengths, origins)
+        latest = np.minimum(hits[first], origins + self.sizes[items] - lengths)
+        starts, ends = merge_spans(earliest[earliest <= latest], latest[earliest <= latest] + 1)
+        windows = ranges(starts, ends - starts)
+        passages = windows & 0xFFFFFFFF
+        reach = self.lengths[self._item_at(passages)] - q
+        n_shared = np.searchsorted(hits, windows + reach, "right") - np.searchsorted(hits, windows)
+        return passages, (windows >> 32) * self.cell, n_shared
+
+    def _align(self, chars: np.ndarray, work: np.ndarray) -> np.ndarray:
+        parts = np.split(work, range(_MAX_ALIGNMENTS, work.shape[1], _MAX_ALIGNMENTS), axis=1)
+        return np.concatenate([self._banded_edits(chars, *part) for part in parts])
+
+    def _banded_edits(self, chars, passages, lengths, origins, text_starts, text_ends) -> np.ndarray:
+        """The fewest edits that turn each passage into a substring of its text, near the band at its origin."""
+        reach, longest = self.cell - 1, lengths.max(initial=0)
         shifts = np.arange(2 * self.cell + 2 * reach, dtype=np.int16)[:, None]
-        longest = self.tolerance.passage_chars
-        columns = diagonals - reach + np.arange(longest + len(shifts))[:, None]
+        columns = origins - reach + np.arange(longest + len(shifts))[:, None]
         inside = (columns >= text_starts) & (columns < text_ends)
         text = np.where(inside, chars.take(columns, mode="clip"), 0)
-        pattern = self.chars.take(self.starts[passages] + np.arange(longest)[:, None], mode="clip")
+        pattern = self.chars.take(passages + np.arange(longest)[:, None], mode="clip")
 
-        costs = np.zeros((len(shifts), len(passages)), np.int16)
-        edits, lengths = np.zeros(len(passages), np.int64), self.lengths[passages]
+        costs, edits = np.zeros((len(shifts), len(passages)), np.int16), np.zeros(len(passages), np.int64)
         for row in range(longest):
             replaced = costs + (text[row : row + len(shifts)] != pattern[row])
             np.minimum(replaced[:-1], costs[1:] + 1, out=replaced[:-1])
@@ -202,6 +270,8 @@ class PassageIndex:
                 edits[ending] = costs[:, ending].min(axis=0)
         return edits
 
+    def _item_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, "right") - 1
 
-def _filter_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+    def _filter_slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self.filter_bits)).view(np.int64)

@@ -141,6 +141,7 @@ def benchmark_leaks(spark: SparkSession, corpus: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.array_join("matches.item_id", ",").alias("items"),
         F.array_min("matches.edits").alias("fewest_edits"),
+        F.array_join("short_matches", ",").alias("short_items"),
     )
 
 
