@@ -1,9 +1,11 @@
 """A corpus as compressed binary files of token ids, with random access to every document.
 
-A token folder holds `shards`, the files, and `manifest`, a Parquet table that is written last and
-says where in the corpus each file starts. A file is, with all arrays as little-endian 64-bit integers:
+A token folder holds `shards`, the files, and `manifest`, a Parquet table that is written last. It says
+where in the corpus each file starts, which ids it holds, and its size and checksum. A file is, with all
+arrays as little-endian 64-bit integers:
 
-    header        one line of ASCII: PFOR1 and the file's number, tokens, documents and documents with an id
+    header        one line of ASCII: PFOR2, the file's number, its tokens, documents and documents with an id,
+                  and the first and last of those ids
     doc ids       one per document with an id, ascending; documents without one follow them
     doc bounds    the token at which each document starts, and the end of the last
     block starts  the byte at which each block starts, counted from the first, and the end of the last
@@ -14,6 +16,7 @@ Files go through Spark's text writer, which stores bytes as they are. So they re
 that Spark does, a retried task leaves none behind, and their names end in `.txt`.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,9 +31,9 @@ from mailmill.llm.tokens import ENCODING_BYTES, TOKEN, Encoded, shared_encoder
 from mailmill.operators.joins import Lookup
 from mailmill.operators.ordering import running
 
-_MAGIC = b"PFOR1"
-_HEADER_FIELDS = ("shard", "n_tokens", "n_docs", "n_named")
-_FIELD_BYTES = 20
+_MAGIC = b"PFOR2"
+_HEADER_FIELDS = ("shard", "n_tokens", "n_docs", "n_named", "first_id", "last_id")
+_FIELD_BYTES = 21
 _HEADER_BYTES = len(_MAGIC) + len(_HEADER_FIELDS) * _FIELD_BYTES + 1
 # Coding works on this many tokens at a time, a whole number of blocks.
 _STEP = 1024 * pfor.BLOCK
@@ -44,7 +47,7 @@ class TokenFile:
         magic, *fields = bytes(content[:_HEADER_BYTES]).split()
         if magic != _MAGIC:
             raise ValueError("not a token file")
-        self.shard, n_tokens, n_docs, n_named = map(int, fields)
+        self.shard, n_tokens, n_docs, n_named, _, _ = map(int, fields)
         n_blocks = -(-n_tokens // pfor.BLOCK)
         index = np.frombuffer(content, "<i8", n_named + n_docs + n_blocks + 2, _HEADER_BYTES).copy()
         named, self.doc_bounds, self.block_starts = np.split(index, [n_named, n_named + n_docs + 1])
@@ -53,6 +56,9 @@ class TokenFile:
         if len(self.blocks) != self.block_starts[-1]:
             raise ValueError("the token file is cut short")
 
+    def places_of(self, doc_id: int) -> list[slice]:
+        return [slice(at, at + 1) for at in np.flatnonzero(self.doc_ids.drop_null().to_numpy() == doc_id).tolist()]
+
     def tokens(self, start: int, stop: int) -> np.ndarray:
         first = start // pfor.BLOCK
         decoded = pfor.decode(self.blocks, self.block_starts[first : -(-stop // pfor.BLOCK)])
@@ -72,6 +78,7 @@ def write_token_files(
     A null or empty text is that one token. Rows that share an id are all written, ordered by a hash
     of their text, and rows without an id come last. Other columns are not stored. A file is closed
     once it has `file_tokens`; each block is packed wide enough for `percentile` per cent of its ids.
+    An empty table gives a folder without documents. A task holds a long text whole, at up to 40 times its size.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer)
@@ -89,36 +96,53 @@ def write_token_files(
     writer = contents.select(F.col("content").cast("string")).write
     writer.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(f"{path}/shards")
 
-    sizes = _files(spark, path).select("path", *map(_header_field, _HEADER_FIELDS[:3]))
+    checks = _file_name(), F.col("length").alias("n_bytes"), F.crc32("content").alias("checksum")
+    sizes = _files(spark, f"{path}/shards").select(*checks, *map(_header_field, _HEADER_FIELDS))
     placed = running(sizes.withColumn("end", F.col("n_tokens")), ["shard"], end=F.sum)
-    name, start = F.substring_index("path", "/", -1), F.col("end") - F.col("n_tokens")
-    placed.select("shard", name.alias("file"), start.alias("start"), "n_tokens", "n_docs").write.parquet(
-        f"{path}/manifest"
-    )
+    placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{path}/manifest")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """`(doc_id, start, n_tokens, token_ids)` for each document of a token folder.
 
     `start` counts the tokens of all documents before it, and `token_ids` are little-endian 32-bit
-    integers. A folder whose writing didn't finish has no manifest, and fails to be read.
+    integers. It is all of the corpus or an error: a folder whose writing didn't finish has no manifest,
+    and one with a missing, added or altered file doesn't agree with it.
     """
+    manifest, files = spark.read.parquet(f"{path}/manifest"), _files(spark, f"{path}/shards")
+    compared = manifest.join(files.select(_file_name(), "length"), "file", "full")
+    if odd := compared.where(~F.col("length").eqNullSafe(F.col("n_bytes"))).first():
+        raise ValueError(f"the token file {odd.file} has {odd.length} bytes, but the manifest says {odd.n_bytes}")
+    return _decoded(files, manifest)
+
+
+def fetch_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
+    """The rows of `read_token_files` that have this id. Only their files are opened, and their blocks decoded."""
+    holds_it = (F.col("n_named") > 0) & F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))
+    manifest = spark.read.parquet(f"{path}/manifest").where(holds_it)
+    paths = [f"{path}/shards/{row.file}" for row in manifest.collect()]
+    return _decoded(_files(spark, paths), manifest, doc_id) if paths else spark.createDataFrame([], _DOCUMENTS)
 
+
+def _decoded(files: DataFrame, manifest: DataFrame, doc_id: int | None = None) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, start in zip(batch["content"], batch["start"].to_pylist()):
-                if start is None:
-                    raise ValueError("a token file is not in the manifest")
-                yield from _documents(TokenFile(content.as_buffer()), start)
+            for content, entry in zip(batch["content"], batch.drop_columns("content").to_pylist()):
+                if zlib.crc32(content.as_buffer()) != entry["checksum"]:
+                    raise ValueError(f"the token file {entry['file']} doesn't have the manifest's checksum")
+                yield from _documents(TokenFile(content.as_buffer()), entry["start"], doc_id)
 
-    starts = Lookup(spark.read.parquet(f"{path}/manifest").select("shard", "start"), "shard")
-    files = _files(spark, path).select(_header_field("shard"), "content")
-    return starts.join(files, "left", spread_by=["shard"]).select("content", "start").mapInArrow(documents, _DOCUMENTS)
+    entries = Lookup(manifest.select("file", "start", "checksum"), "file")
+    return entries.join(files.select(_file_name(), "content"), spread_by=["file"]).mapInArrow(documents, _DOCUMENTS)
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
+def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     # The writer leaves one empty file when its first task has no rows.
-    return spark.read.format("binaryFile").load(f"{path}/shards").where("length > 0")
+    return spark.read.format("binaryFile").load(paths).where("length > 0")
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file")
 
 
 def _header_field(name: str) -> Column:
@@ -149,14 +173,14 @@ def _file_loads(encoded: Iterable[tuple[pa.RecordBatch, Encoded]], file_tokens:
 def _file_bytes(shard: int, doc_ids: pa.Array, tokens: Encoded, percentile: float) -> bytes:
     coded = [pfor.encode(tokens.ids[at : at + _STEP], percentile) for at in range(0, len(tokens.ids), _STEP)]
     named, block_sizes = doc_ids.drop_null().to_numpy(), np.concatenate([sizes for _, sizes in coded])
-    fields = shard, len(tokens.ids), len(doc_ids), len(named)
+    fields = shard, len(tokens.ids), len(doc_ids), len(named), *(named[[0, -1]] if len(named) else (0, 0))
     header = _MAGIC + "".join(f"{value:{_FIELD_BYTES}d}" for value in fields).encode() + b"\n"
     index = np.concatenate((named, tokens.bounds, bounds(block_sizes))).astype("<i8")
     return b"".join((header, index, *(blocks for blocks, _ in coded)))
 
 
-def _documents(file: TokenFile, file_start: int) -> Iterator[pa.RecordBatch]:
-    for part in slices(np.diff(file.doc_bounds), _STEP):
+def _documents(file: TokenFile, file_start: int, doc_id: int | None) -> Iterator[pa.RecordBatch]:
+    for part in slices(np.diff(file.doc_bounds), _STEP) if doc_id is None else file.places_of(doc_id):
         at = file.doc_bounds[part.start : part.stop + 1]
         ids = binary_array(file.tokens(at[0], at[-1]), (at - at[0]) * TOKEN.itemsize).cast(pa.binary())
         columns = {"start": file_start + at[:-1], "n_tokens": np.diff(at), "token_ids": ids}

@@ -1,5 +1,6 @@
 """Encoding, attribution to sections, packing and token files, against the tokenizer run on whole texts."""
 
+import shutil
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 from mailmill.llm import pfor, queries, tokens
 from mailmill.llm.packing import Piece, SumOfSquaresPacker, pack_sequences
 from mailmill.llm.token_counts import count_field_tokens, count_tokens
-from mailmill.llm.token_files import TokenFile, read_token_files, write_token_files
+from mailmill.llm.token_files import TokenFile, fetch_document, read_token_files, write_token_files
 from tests.llm.corpus import encodings, frame, odd_rows, ordered, prose, stored, tokenizer_path, with_clashes
 
 FRAGMENTS = [*" \n\t\r.,!#)'é×÷日😀a1 \u0085  　  \x1c", "'s", "the", "<|endoftext|>"]
@@ -94,6 +95,17 @@ def test_the_sections_of_the_corpus_add_up(spark, archive):
     assert all(row.first_line_tokens + row.body_tokens + row.last_line_tokens == row.n_tokens for row in rows)
 
 
+def test_each_token_counts_for_the_section_that_holds_its_middle(spark, tmp_path):
+    texts = [text or "" for _, text in odd_rows()] + [f"{prose(n, n)} \n\n {prose(9, n)}.\n end" for n in range(12)]
+    frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.tokens_by_section(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, text, encoding in zip(rows, texts, encodings(texts), strict=True):
+        body, last_line = (text.find("\n") + 1, text.rfind("\n") + 1) if "\n" in text else (len(text),) * 2
+        middles = [(start + end - 1) // 2 for start, end in encoding.offsets]
+        sections = [(middle >= body) + (middle >= last_line) for middle in middles]
+        assert [row.first_line_tokens, row.body_tokens, row.last_line_tokens] == list(map(sections.count, range(3)))
+
+
 @given(st.lists(st.integers(1, 12), max_size=80))
 @settings(deadline=None)
 def test_every_placement_minimises_the_sum_of_squares(sizes):
@@ -176,6 +188,32 @@ def test_a_file_is_read_without_spark_and_from_the_middle(spark, tmp_path):
         TokenFile(content[:-5])
 
 
+@pytest.mark.parametrize("damage", ["missing", "added", "altered"])
+def test_a_folder_that_differs_from_its_manifest_is_refused(spark, tmp_path, damage):
+    write_token_files(frame(spark, [(n, prose(50, n)) for n in range(9)]), str(tmp_path / "t"))
+    victim = max((tmp_path / "t/shards").glob("part-*"), key=lambda path: path.stat().st_size)
+    left_out = shutil.ignore_patterns("*.crc", *[victim.name] * (damage != "added"))
+    shutil.copytree(tmp_path / "t", tmp_path / "copy", ignore=left_out)
+    if damage != "missing":
+        # Deliberately corrupted, for the test.
+        content = bytearray(victim.read_bytes())
+        content[-9] ^= 1
+        (tmp_path / "copy/shards" / (victim.name if damage == "altered" else "part-x")).write_bytes(content)
+    with pytest.raises(Exception, match="the token file part-.* manifest"):
+        read_token_files(spark, str(tmp_path / "copy")).collect()
+
+
+def test_a_document_is_fetched_from_its_own_file_alone(spark, tmp_path, as_if_huge):
+    rows = [*((2 * n, prose(40, n)) for n in range(60)), (30, "again"), (None, "no id"), (-(2**63), "least")]
+    write_token_files(frame(spark, rows), path := str(tmp_path / "t"))
+    everything = read_token_files(spark, path).collect()
+    for doc_id in (30, 31, 1000, -(2**63)):
+        fetched = fetch_document(spark, path, doc_id)
+        assert ordered(fetched.collect()) == ordered(row for row in everything if row.doc_id == doc_id)
+        assert sum("/shards/" in file for file in fetched.inputFiles()) <= 1
+    assert len(list((tmp_path / "t/shards").glob("part-*"))) > 4
+
+
 def test_an_empty_corpus_gives_an_empty_folder(spark, tmp_path):
     write_token_files(frame(spark, []), str(tmp_path / "t"))
     assert read_token_files(spark, str(tmp_path / "t")).collect() == []
