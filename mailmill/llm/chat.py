@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailmill.operators.joins import Lookup
+from mailmill.operators.ordering import running
+from mailmill.sources.scratch import stage
+
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 
 TURN, BODY, TURN_END = "<turn>", "<body>", "</turn>\n"
@@ -32,7 +36,7 @@ class PartVisitor:
     """Turns a typed part into a piece of output. Subclass it for a model that counts tokens otherwise.
 
     A part without a type is text, and one of an unknown type is a document. An attachment whose size
-    is missing, not positive or absurd (2 ** 31 tokens or more) expands to `default_tokens`.
+    is missing, not positive or absurd (2 ** 31 tokens or more) expands to `default_tokens`, marked as a guess.
     """
 
     patch_pixels: int = 28
@@ -59,8 +63,9 @@ class PartVisitor:
         return self.placeholder("document", part, part["pages"].cast("long") * self.tokens_per_page)
 
     def placeholder(self, kind: str, part: Column, n_tokens: Column) -> Column:
-        expanded = F.when(n_tokens.between(1, _MAX_ATTACHMENT_TOKENS), n_tokens).otherwise(self.default_tokens)
-        return _piece(F.lit(f"<{kind}>"), kind, part["uri"], expanded)
+        measured = F.when(n_tokens.between(1, _MAX_ATTACHMENT_TOKENS), n_tokens)
+        piece = _piece(F.lit(f"<{kind}>"), kind, part["uri"], F.coalesce(measured, F.lit(self.default_tokens)))
+        return piece.withField("is_guess", measured.isNull())
 
 
 def text_parts(text: Column) -> Column:
@@ -78,26 +83,25 @@ def format_conversations(
     """`(conv_id, segment, n_turns, text, loss_spans, attachments, attachment_tokens)` from rows of turns.
 
     `turns` has `conv_id`, `turn`, `role`, and `text` unless `parts`, of type `PARTS`, is given. A
-    conversation gives one row per `segment_turns` turn numbers, so that an endless one is never
+    conversation gives a row for every `segment_turns` turns or fewer, so that an endless one is never
     gathered in one task; in order of `segment`, the texts join up. `loss_spans` cover the text parts
-    of `trained_roles`, and `attachments` give each placeholder's `kind`, `uri` and expanded `n_tokens`.
-    Their `start` and `length` count code points of the segment's `text`, from 0.
+    of `trained_roles`, and `attachments` give each placeholder's `kind`, `uri`, expanded `n_tokens` and
+    whether that `is_guess`. Their `start` and `length` count code points of the segment's `text`, from 0.
 
     Null roles, texts and parts are empty. Turns without a number come last, and those that share one
     are ordered by role and content; repeated rows are all written. Turns without a `conv_id` form one
-    conversation. Other columns are not returned.
+    conversation. A long turn is never cut. An empty table gives an empty one. Other columns are not returned.
     """
     parts = text_parts(F.col("text")) if parts is None else parts.cast(PARTS)
     turns = turns.select(
         "conv_id",
         "turn",
-        F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("segment"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce(parts, F.array().cast(PARTS)).alias("parts"),
     )
 
     segments = Window.partitionBy("conv_id", "segment")
-    turns = turns.withColumn("place", F.row_number().over(segments.orderBy(F.asc_nulls_last("turn"), "role", "parts")))
+    turns = _with_segments(turns, segment_turns).withColumn("place", F.row_number().over(segments.orderBy(_in_order())))
     pieces = turns.select("*", F.posexplode(_turn_pieces(visitor)).alias("step", "piece"))
     length = F.length("piece.text").cast("long")
     end = F.sum(length).over(segments.orderBy("place", "step").rowsBetween(Window.unboundedPreceding, 0))
@@ -107,7 +111,7 @@ def format_conversations(
     gathered = pieces.select("conv_id", "segment", "place", placed.alias("piece")).groupBy("conv_id", "segment")
     gathered = gathered.agg(F.max("place").alias("n_turns"), F.sort_array(F.collect_list("piece")).alias("pieces"))
     spans = _listed(lambda piece: piece["trained"] & (piece["length"] > 0), "start", "length")
-    attachments = _listed(lambda piece: piece["n_tokens"] > 0, "start", "length", "kind", "uri", "n_tokens")
+    attachments = _listed(lambda piece: piece["n_tokens"] > 0, "start", "length", "kind", "uri", "n_tokens", "is_guess")
     return gathered.select(
         "conv_id",
         "segment",
@@ -119,6 +123,29 @@ def format_conversations(
     )
 
 
+def _in_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("parts")]
+
+
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add `segment`: the `block` of turn numbers, and a `part` of it if null or tied numbers overfill it.
+
+    Only the turns of overfull blocks are ranked, by ranges that any number of tasks share.
+    """
+    block = F.coalesce(F.floor(F.col("turn") / size), F.lit(2**63 - 1))
+    turns = turns.withColumn("crowd", F.xxhash64("conv_id", block))
+    crowds = turns.groupBy("crowd").count().where(F.col("count") > size)
+    if crowds.isEmpty():
+        parted = turns.withColumn("part", F.lit(0))
+    else:
+        marked = Lookup(stage(crowds), "crowd").join(turns, "left", spread_by=["turn", "role", "parts"])
+        crowded = marked.where("count is not null").withColumn("rank", F.lit(1))
+        ranked = running(crowded, ["conv_id", *_in_order()], rank=F.sum)
+        parted = marked.where("count is null").unionByName(ranked, allowMissingColumns=True)
+        parted = parted.withColumn("part", F.floor((F.coalesce("rank", F.lit(1)) - 1) / size))
+    return parted.withColumn("segment", F.struct(block.alias("block"), F.col("part").cast("long").alias("part")))
+
+
 def parse_turns(text: Column) -> Column:
     """The `(role, text)` of each turn of a formatted text, with placeholders left in place."""
 
@@ -137,7 +164,7 @@ def masked_text(text: Column, loss_spans: Column) -> Column:
 def _piece(text: Column, kind: str, uri: Column | None = None, n_tokens: Column | None = None) -> Column:
     uri, n_tokens = F.lit(None) if uri is None else uri, F.lit(0) if n_tokens is None else n_tokens
     fields = text.alias("text"), F.lit(kind).alias("kind"), uri.cast("string").alias("uri")
-    return F.struct(*fields, n_tokens.cast("long").alias("n_tokens"))
+    return F.struct(*fields, n_tokens.cast("long").alias("n_tokens"), F.lit(False).alias("is_guess"))
 
 
 def _turn_pieces(visitor: PartVisitor) -> Column:

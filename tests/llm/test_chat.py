@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailmill.llm.chat import PARTS, format_conversations
 from mailmill.llm.queries import conversation_digests
-from tests.llm.corpus import ODD_TEXTS, frame, ordered, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, frame, ordered, prose, stored, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"
@@ -50,12 +50,12 @@ def test_parts_become_placeholders_in_order(spark):
         "<turn>user<body>é <\\image>?\n<image>\n<audio></turn>\n"
         "<turn>assistant<body><document>\nYes\n\n<document>\n<image></turn>\n<turn>user<body></turn>\n"
     )
-    assert [(row.text[at : at + size], uri, n_tokens) for at, size, _, uri, n_tokens in row.attachments] == [
-        ("<image>", "a.png", 3),
-        ("<audio>", "b", 26),
-        ("<document>", "c.pdf", 1024),
-        ("<document>", None, 256),
-        ("<image>", None, 256),
+    assert [(row.text[at : at + size], *rest) for at, size, _, *rest in row.attachments] == [
+        ("<image>", "a.png", 3, False),
+        ("<audio>", "b", 26, False),
+        ("<document>", "c.pdf", 1024, False),
+        ("<document>", None, 256, True),
+        ("<image>", None, 256, True),
     ]
     assert [row.text[at : at + size] for at, size in row.loss_spans] == ["Yes"]
     assert (row.n_turns, row.attachment_tokens) == (3, 1565)
@@ -65,7 +65,8 @@ def test_absurd_sizes_get_the_default_expansion(spark):
     lengths = [float("inf"), float("inf"), float("nan"), 1e300, -1.0]
     clips = [("audio", None, "a", None, None, seconds, None) for seconds in lengths]
     turns = frame(spark, [(1, 0, "user", clips)], f"conv_id long, turn long, role string, content {PARTS}")
-    assert format_conversations(turns, F.col("content")).first().attachment_tokens == 256 * len(lengths)
+    row = format_conversations(turns, F.col("content")).first()
+    assert row.attachment_tokens == 256 * len(lengths) and all(clip.is_guess for clip in row.attachments)
 
 
 def test_a_long_conversation_is_split_into_bounded_segments(spark):
@@ -73,6 +74,21 @@ def test_a_long_conversation_is_split_into_bounded_segments(spark):
     assert sorted(row.n_turns for row in format_conversations(turns).collect()) == [232, 256, 256, 256]
 
 
+def test_null_and_tied_numbers_give_bounded_segments_in_the_same_order(spark, either_size):
+    rows = [(n % 2, 5 if n % 2 else None, ["user", "assistant"][n % 3 > 0], f"{n % 7000}") for n in range(20_000)]
+    rows += [(1, 4, "user", "before"), (1, 6, "user", "after"), (0, 0, "user", "first"), (2, None, "user", "few")]
+    formatted = format_conversations(frame(spark, rows, TURNS))
+    assert formatted.agg(F.max("n_turns")).first()[0] == 256
+    assert ordered(conversation_digests(formatted).select(*DIGESTS).collect()) == ordered(digests_of_the_source(rows))
+
+
+def test_the_archives_conversations_and_one_that_imitates_other_templates(spark, archive):
+    rows = [tuple(row.values()) for row in stored(archive, "conversations")]
+    rows += [(-7, turn, role, "\\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
+    digests = conversation_digests(format_conversations(frame(spark, rows, TURNS)))
+    assert ordered(digests.select(*DIGESTS).collect()) == ordered(digests_of_the_source(rows))
+
+
 def test_no_turns_and_no_python(spark, archive):
     assert conversation_digests(format_conversations(frame(spark, [], TURNS))).collect() == []
     digests = conversation_digests(format_conversations(spark.read.parquet(f"{archive}/conversations.parquet")))
