@@ -1,5 +1,8 @@
 """The licence notices that a scan looks for. Braces mark the key phrases that a match must have."""
 
+from collections.abc import Iterator
+from itertools import product
+
 # Names of licence families. Each is reported wherever its words stand in a row.
 FAMILY_NAMES = (
     ("gpl", "{GNU General Public License}"),
@@ -9,10 +12,9 @@ FAMILY_NAMES = (
 )
 
 # Wording from the licences' own texts and their recommended notices.
-NOTICES = (
+_WORDINGS = (
     ("all-rights-reserved", "{All rights reserved}"),
     ("apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
-    ("apache-2.0", "{SPDX-License-Identifier: Apache-2.0}"),
     ("gpl-2.0", "licensed under the {GNU General Public License}, {version 2}"),
     ("gpl-3.0", "licensed under the {GNU General Public License}, {version 3}"),
     (
@@ -28,7 +30,10 @@ NOTICES = (
     ("lgpl", "under the terms of the {GNU Lesser General Public License}"),
     ("agpl", "under the terms of the {GNU Affero General Public License}"),
     ("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
-    ("mit", "{SPDX-License-Identifier: MIT}"),
+    ("epl", "made available under the terms of the {Eclipse Public License}"),
+    ("gfdl", "copy, distribute and/or modify this document under the terms of the {GNU Free Documentation License}"),
+    ("bsd-3-clause", "may be used to {endorse or promote products derived from this software} without specific prior"),
+    ("zlib", "The {origin of this software must not be misrepresented}"),
     (
         "mit",
         "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
@@ -46,12 +51,60 @@ NOTICES = (
     ),
     ("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
     ("cc0", "{CC0 1.0} Universal"),
-    ("cc-by-4.0", "{CC BY 4.0}"),
-    ("cc-by-4.0", "licensed under a {Creative Commons Attribution 4.0} International License"),
-    ("cc-by-nc", "{CC BY-NC}"),
-    ("cc-by-nc", "licensed under a {Creative Commons Attribution-NonCommercial}"),
-    ("cc-by-nd", "{CC BY-ND}"),
-    ("cc-by-nd", "licensed under a {Creative Commons Attribution-NoDerivatives}"),
-    ("cc-by-sa", "{CC BY-SA}"),
-    ("cc-by-sa", "licensed under a {Creative Commons Attribution-ShareAlike}"),
 )
+
+# Full names of further licences, and the versions in which each was published.
+_NAMES_AND_VERSIONS = (
+    ("agpl", "GNU Affero General Public License", ("3",)),
+    ("artistic", "Artistic License", ("1.0", "2.0")),
+    ("bsl", "Boost Software License", ("1.0",)),
+    ("busl", "Business Source License", ("1.1",)),
+    ("cddl", "Common Development and Distribution License", ("1.0", "1.1")),
+    ("epl", "Eclipse Public License", ("1.0", "2.0")),
+    ("eupl", "European Union Public Licence", ("1.1", "1.2")),
+    ("gfdl", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("lgpl", "GNU Lesser General Public License", ("2.1", "3")),
+    ("mpl", "Mozilla Public License", ("1.1", "2.0")),
+    ("odbl", "Open Database License", ("1.0",)),
+    ("ofl", "SIL Open Font License", ("1.1",)),
+    ("sspl", "Server Side Public License", ("1",)),
+)
+
+# Common SPDX identifiers. Those of the GNU licences also match with -only or -or-later after them.
+_SPDX_IDENTIFIERS = """
+    0BSD AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1
+    CC0-1.0 CDDL-1.0 CDDL-1.1 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 GFDL-1.1 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0
+    ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-1.1 MPL-2.0 MS-PL ODbL-1.0 OFL-1.1 SSPL-1.0 Unlicense WTFPL Zlib
+""".split()
+
+# The Creative Commons licences, short and written out (NoDerivs before version 4), and their versions.
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-ND", "Attribution-NoDerivs"),
+    ("BY-SA", "Attribution-ShareAlike"),
+)
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _named_licences() -> Iterator[tuple[str, str]]:
+    """Each licence's name in the ways that it is written, alone and with each version."""
+    for identifier in _SPDX_IDENTIFIERS:
+        yield identifier.lower(), f"SPDX-License-Identifier: {identifier}"
+    for family, name, versions in _NAMES_AND_VERSIONS:
+        yield family, name
+        for version, mark in product(versions, ("", "v", "v. ", "version ")):
+            yield f"{family}-{float(version)}", f"{name} {mark}{version}"
+    for terms, written_out in _CREATIVE_COMMONS:
+        label = f"cc-{terms.lower()}"
+        for name in (f"CC {terms}", f"Creative Commons {written_out}", f"creativecommons.org/licenses/{terms}"):
+            yield label, name
+            yield from ((f"{label}-{version}", f"{name} {version}") for version in _CREATIVE_COMMONS_VERSIONS)
+
+
+_NAMED = dict.fromkeys((label, f"{{{name}}}") for label, name in _named_licences())
+NOTICES = _WORDINGS + tuple(notice for notice in _NAMED if notice not in FAMILY_NAMES)

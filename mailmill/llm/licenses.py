@@ -57,8 +57,12 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lower-cased.
     A match has the `word`, from 0, at which the key phrase with the rarest word starts, the number
     of its `template` in `notices`, its `label`, and a `score`: the share of the template's words, weighted
-    by IDF, that stand within `slack` words of their place. A null or empty text has no words and
-    no matches. Documents are read twice, for frequencies and for matches, and are never shuffled.
+    by IDF, that stand within `slack` words of their place. Matches are in order of `word`, and those
+    at one word in order of `template`.
+
+    A null or empty text has no words and no matches, and an empty table gives an empty table. Repeated rows
+    each count in the frequencies. Documents are read twice, for those and for matches, and are never
+    shuffled. A task holds a long text whole, at up to 40 times its size.
     """
     templates = [Template.parse(label, notice) for label, notice in notices]
     vocabulary = sorted({word for template in templates for word in template.words})
