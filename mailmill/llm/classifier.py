@@ -145,15 +145,17 @@ class QualityClassifier:
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add `score`, the probability of label 1, and `predicted`, 1 from `threshold` on.
 
-        Only the text is read. A null or empty one gets the bias alone, and a model that was fitted
-        on no example gives 0.5 to all.
+        Only the text is read. One without a word, null included, has nothing of value and scores 0; a model
+        that was fitted on no example gives 0.5 to all others. An empty table gives an empty table.
+        A task holds a long text whole, at up to 40 times its size.
         """
         features, dense = self.features, np.zeros(2**self.features.bits + 1, np.float32)
         dense[self.buckets] = self.weights
 
         def scores(texts: pa.Array) -> dict:
             text, buckets, values = features.of(texts)
-            return {"score": _sigmoid(np.bincount(text, dense[buckets] * values, len(texts)) + float(dense[-1]))}
+            margins = np.bincount(text, dense[buckets] * values, len(texts)) + float(dense[-1])
+            return {"score": _sigmoid(margins) * (np.bincount(text, minlength=len(texts)) > 0)}
 
         scored = with_fields(docs, per_text(scores, "score double"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -107,6 +107,7 @@ def pack_sequences(
     A document is its tokens and `end_id`, so a null or empty text is that one token. Each row is
     packed, also a repeated one or one without an id; other columns are not returned. `token_ids`
     are little-endian 32-bit integers, padded to `capacity` unless their number is a power of two.
+    An empty table gives no sequence. A task holds a long text whole, at up to 40 times its size.
 
     Documents are dealt by hash into streams of about `stream_bytes` of text and packed in order of
     id, so the result doesn't depend on the cluster. Only when a stream ends are documents that fit a

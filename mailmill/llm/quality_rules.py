@@ -103,7 +103,8 @@ class DecisionList:
         """Add the `text_counts`, `base_failed`, the `rule` that rejects the text or null, and `kept`.
 
         The base test comes before any rule: at least ten words, and at most a fifth of them in
-        repeated runs. A null or empty text fails it.
+        repeated runs. A null or empty text fails it, and an empty table gives an empty table.
+        A task holds a long text whole, at up to 40 times its size.
         """
         verdicts = {"base_failed": _base_failed(), "rule": self.first_rule(statistics())}
         judged = with_fields(docs, text_counts()).withColumns(verdicts)

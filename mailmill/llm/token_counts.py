@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, sections: Column, rule: str = "middle", tokeni
     characters. By any `rule`, sections that tile a text add up to `n_tokens`.
 
     A null text has no tokens and a null list no sections. Bounds are clipped to the text, a null
-    bound is that end of the text, and a section that ends before it starts is empty.
+    bound is that end of the text, and a section that ends before it starts is empty. An empty table gives
+    an empty table. A task holds a long text whole, at up to 40 times its size.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
