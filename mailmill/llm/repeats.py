@@ -8,6 +8,7 @@ form a segment, and sharding segments by anchor brings all copies of a window in
 2. An anchor that occurs once can be in no repeat. The others are sent back to their blocks.
 3. Blocks send the segments of those anchors to the shards, equal segments only once. The windows of
    a crowded anchor are sent singly, by their own hash, so no shard grows with a popular phrase.
+   A segment that very many blocks hold is first reduced to its earliest copy in each range of blocks.
 4. In a shard's suffix array, equal windows are neighbours. All but the earliest are reported.
 5. Blocks cut the reported spans out of their documents.
 
@@ -15,14 +16,13 @@ Hashes only route bytes. Whether two windows are equal is always decided on the
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh32_intdigest
 
@@ -37,6 +37,7 @@ from mailmill.llm.arrays import (
     ranges,
     struct_lists,
 )
+from mailmill.llm.parcels import Parcels
 from mailmill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from mailmill.llm.tasks import WholeGroups, columns_but, group_count, group_of, whole_text
 
@@ -49,14 +50,27 @@ _SEGMENT_WINDOWS = 256
 # Anchors are chosen for this many windows at a time: their arrays fit a cache, and a place fits 16 bits.
 _TILE = 1 << 15
 
-_COUNTS = "bucket int, block int, anchors binary, counts binary, digests binary"
-_SHARED = "block int, anchors binary, crowded binary"
-_SEGMENTS = "anchor long, bytes binary, recurs boolean, doc_id long, block int, start long, length long"
-_SPANS = "block int, start long, length long"
+_COUNTS = {"block": np.int32, "anchor": np.int64, "count": np.uint16, "digest": np.uint16}
+_REPLIES = {"anchor": np.int64, "crowded": bool, "popular": bool}
+# A segment with its bytes or, without them, a span that is known to repeat.
+_PIECES = pa.schema(
+    {
+        "anchor": pa.int64(),
+        "bytes": pa.binary(),
+        "recurs": pa.bool_(),
+        "popular": pa.bool_(),
+        "doc_id": pa.int64(),
+        "block": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+    }
+)
 _ADDED = "n_bytes long, removed array<struct<start: long, length: long>>, kept_bytes binary, kept_text string"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 << 20, crowd: int = 4096) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 << 20, crowd: int = 4096, fan_out: int = 512
+) -> DataFrame:
     """Replace `text` by `n_bytes`, `removed` (maximal spans of its UTF-8 bytes), `kept_bytes` and `kept_text`.
 
     A byte is removed if it lies in a string of `min_bytes` bytes that also starts earlier: in a
@@ -64,9 +78,11 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 <<
     documents, and all are judged on the input. A null text has no bytes. Rows without an id come
     last, and rows that share an id follow each other in an arbitrary but repeatable order, so the
     second of two equal rows loses its text. `kept_text` also lacks any character that a cut divides.
+    An empty table gives an empty table. A task holds a long text whole, at up to 40 times its size.
 
-    `block_bytes` and `crowd`, the number of different segments beyond which an anchor is split, bound
-    what a task holds and don't change the result.
+    The other settings bound what a task holds and don't change the result. An anchor is split once it has
+    over `crowd` different segments, and salted once it is in over `crowd` blocks. A block reports its anchors
+    in at most `fan_out` rows, however large the corpus.
     """
     if not 1 <= min_bytes <= _TILE:
         raise ValueError(f"min_bytes must be between 1 and {_TILE}")
@@ -74,21 +90,28 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 <<
         raise ValueError(f"crowd must be between 1 and {_MAX_CROWD}")
     added = StructType.fromDDL(_ADDED)
     n_blocks = group_count(docs, block_bytes)
-    finder = _Finder(min_bytes, crowd, n_buckets=-(-n_blocks // _BLOCKS_PER_BUCKET))
+    finder = _Finder(min_bytes, crowd, n_blocks, fan_out)
+    counts, replies = finder.counts, finder.replies
     others = columns_but(docs, "text", *added.names)
     rows = docs.select(others.alias("others"), F.col("doc_id").cast("long"), whole_text().alias("text"))
     # All three passes over the blocks read the same shuffle.
     blocks = rows.withColumn("block", group_of(n_blocks)).groupBy("block")
 
     # Spark would count a method's `self` as a parameter, hence the lambdas.
-    counts = blocks.applyInArrow(lambda block: finder.count_anchors(block), _COUNTS)
-    shared = counts.groupBy("bucket").applyInArrow(lambda reports: finder.shared_anchors(reports), _SHARED)
-    answered = blocks.cogroup(shared.groupBy("block"))
-    segments = answered.applyInArrow(lambda block, replies: finder.send_segments(block, replies), _SEGMENTS)
+    reports = counts.deliver(blocks.applyInArrow(lambda block: finder.count_anchors(block), counts.schema))
+    shared = replies.deliver(reports.applyInArrow(lambda arrived: finder.shared_anchors(arrived), replies.schema))
+    schema = from_arrow_schema(_PIECES)
+    pieces = blocks.cogroup(shared).applyInArrow(lambda block, arrived: finder.send_segments(block, arrived), schema)
+
     own_hash = F.when(F.col("bytes").isNull(), F.xxhash64("block", "start")).otherwise(F.xxhash64("bytes"))
-    shards = segments.withColumn("anchor", F.coalesce("anchor", own_hash)).repartition("anchor")
-    shards = shards.sortWithinPartitions("anchor", "bytes", F.asc_nulls_last("doc_id"), "block", "start")
-    spans = shards.mapInArrow(finder.repeated_spans, _SPANS)
+    salted = F.when(F.col("popular"), F.xxhash64("bytes", F.floor(F.col("block") / crowd)))
+    shard = F.coalesce(salted, "anchor", own_hash)
+    # Popular segments need a second round, and only a corpus of that many blocks can have any.
+    for _ in range(1 + (n_blocks > crowd)):
+        shards = pieces.repartition(shard).withColumn("shard", shard)
+        shards = shards.sortWithinPartitions("shard", "bytes", F.asc_nulls_last("doc_id"), "block", "start")
+        pieces = shards.mapInArrow(finder.repeated_spans, schema)
+    spans = pieces.select("block", "start", "length")
     result, others_type = StructType([rows.schema["others"], *added]), to_arrow_type(rows.schema["others"].dataType)
     marked = blocks.cogroup(spans.groupBy("block"))
     cut = marked.applyInArrow(lambda block, repeated: _cut_spans(block, repeated, others_type), result)
@@ -114,11 +137,11 @@ class _Block:
         self.data, self.bounds = flat_bytes(self.rows["text"].combine_chunks())
 
 
-@dataclass(frozen=True)
 class _Finder:
-    window: int
-    crowd: int
-    n_buckets: int
+    def __init__(self, window: int, crowd: int, n_blocks: int, fan_out: int):
+        self.window, self.crowd, self.n_buckets = window, crowd, -(-n_blocks // _BLOCKS_PER_BUCKET)
+        self.counts = Parcels(_COUNTS, self.n_buckets, fan_out)
+        self.replies = Parcels(_REPLIES, n_blocks, _BLOCKS_PER_BUCKET * fan_out)
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
         """Each of a block's anchors once, with its number of segments and a short digest of one of them."""
@@ -129,32 +152,30 @@ class _Finder:
         counts = np.minimum(np.bincount(same, 1 + recurs), 0xFFFF).astype(np.uint16)
         samples = _pieces(block.data.tobytes(), starts[first], n_windows[first] + self.window - 1)
         digests = np.fromiter(map(xxh32_intdigest, samples), np.uint32, len(first)).astype(np.uint16)
-        buckets = ((anchors >> 16) % self.n_buckets).astype(np.int32)
-        buckets, columns = _packed_by(buckets, anchors=anchors, counts=counts, digests=digests)
-        return pa.table({"bucket": buckets, "block": pa.repeat(rows["block"][0], len(buckets)), **columns})
+        number, buckets = rows["block"][0].as_py(), (anchors >> 16) % self.n_buckets
+        records = {"block": np.full(len(anchors), number), "anchor": anchors, "count": counts, "digest": digests}
+        return self.counts.pack(number, {"target": buckets, **records})
 
     def shared_anchors(self, reports: pa.Table) -> pa.Table:
         """Per block, its anchors that occur more than once, and whether they have too many different segments.
 
         Copies of one passage have one digest, so a passage isn't split for being popular.
         """
-        anchors = _unpacked(reports["anchors"], np.int64)
-        counts, digests = (_unpacked(reports[name], np.uint16) for name in ("counts", "digests"))
-        blocks = np.repeat(reports["block"].to_numpy(), pc.binary_length(reports["counts"]).to_numpy() // 2)
+        _, blocks, anchors, counts, digests = self.counts.unpack(reports).values()
         same = np.unique(anchors, return_inverse=True)[1]
         shared = np.bincount(same, counts)[same] > 1
         forms = np.sort(same << 16 | digests)
         n_different = np.bincount(forms[changes(forms)] >> 16) + np.bincount(same, counts - 1)
-        crowded = n_different[same[shared]] > self.crowd
-        blocks, columns = _packed_by(blocks[shared], anchors=anchors[shared], crowded=crowded)
-        return pa.table({"block": blocks, **columns})
+        crowded, popular = (numbers[same[shared]] > self.crowd for numbers in (n_different, np.bincount(same)))
+        records = {"target": blocks[shared], "anchor": anchors[shared], "crowded": crowded, "popular": popular}
+        return self.replies.pack(reports["address"][0].as_py(), records)
 
     def send_segments(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         """A block's distinct segments with shared anchors and, without bytes, the spans of their copies."""
         block = _Block(rows)
         starts, n_windows, anchors, recurs = self._segments(block)
-        shared = _unpacked(replies["anchors"], np.int64)
-        crowded = np.isin(anchors, shared[_unpacked(replies["crowded"], bool)])
+        _, shared, *marks = self.replies.unpack(replies).values()
+        crowded, popular = (np.isin(anchors, shared[marked]) for marked in marks)
         wanted = np.flatnonzero(np.isin(anchors, shared))
         raw, lengths = block.data.tobytes(), n_windows + self.window - 1
 
@@ -164,46 +185,45 @@ class _Finder:
         windows = ranges(starts[split], n_windows[split])
         is_first = _first_occurrences(raw, windows, np.full(len(windows), self.window))
         singles, repeated = windows[is_first], windows[~is_first]
+        popular_singles = np.repeat(popular[split], n_windows[split])[is_first]
         span_starts, span_ends = merge_spans(
             np.concatenate((starts[copies], repeated)),
             np.concatenate((starts[copies] + lengths[copies], repeated + self.window)),
         )
 
-        def as_rows(starts: np.ndarray, lengths: np.ndarray, **given: pa.Array) -> pa.Table:
-            columns = {
-                "anchor": pa.nulls(len(starts), pa.int64()),
-                "bytes": pa.nulls(len(starts), pa.binary()),
-                "recurs": np.zeros(len(starts), bool),
-                "doc_id": block.rows["doc_id"].take(np.searchsorted(block.bounds, starts, "right") - 1),
-                "block": pa.repeat(rows["block"][0], len(starts)),
-            }
-            return pa.table(columns | given | {"start": starts, "length": lengths})
-
-        def with_bytes(starts: np.ndarray, lengths: np.ndarray, **given: pa.Array) -> pa.Table:
-            return as_rows(starts, lengths, bytes=pa.array(_pieces(raw, starts, lengths), pa.binary()), **given)
+        def with_bytes(starts: np.ndarray, lengths: np.ndarray, **given: np.ndarray) -> pa.RecordBatch:
+            doc_ids = block.rows["doc_id"].combine_chunks().take(np.searchsorted(block.bounds, starts, "right") - 1)
+            contents = pa.array(_pieces(raw, starts, lengths), pa.binary())
+            return _as_rows(pa.repeat(number, len(starts)), starts, lengths, bytes=contents, doc_id=doc_ids, **given)
 
-        return pa.concat_tables(
+        number = rows["block"][0]
+        known = {"anchor": anchors[whole], "recurs": recurs[whole], "popular": popular[whole]}
+        return pa.Table.from_batches(
             [
-                with_bytes(starts[whole], lengths[whole], anchor=anchors[whole], recurs=recurs[whole]),
-                with_bytes(singles, np.full(len(singles), self.window)),
-                as_rows(span_starts, span_ends - span_starts),
+                with_bytes(starts[whole], lengths[whole], **known),
+                with_bytes(singles, np.full(len(singles), self.window), popular=popular_singles),
+                _as_rows(pa.repeat(number, len(span_starts)), span_starts, span_ends - span_starts),
             ]
         )
 
     def repeated_spans(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Equal segments arrive together, earliest first, and only that one enters a suffix array."""
-        shards, before = WholeGroups("anchor", _SHARD_SEGMENTS), pa.nulls(1, pa.binary())
+        """Equal segments arrive together, earliest first, and only that one enters a suffix array.
+
+        A popular one has met only the copies in its own range of blocks, and goes on to the next round.
+        """
+        shards, before = WholeGroups("shard", _SHARD_SEGMENTS), None
         for batch in filter(len, batches):
-            pieces = batch["bytes"].cast(pa.binary())
-            repeats = pc.equal(pieces, pa.concat_arrays([before, pieces[:-1]])).fill_null(False)
-            is_copy, before = pc.or_(repeats, pieces.is_null()), pieces[-1:]
-            yield batch.select(["block", "start", "length"]).filter(is_copy)
-            yield from map(self._search_shard, shards.add(batch.filter(pc.invert(is_copy))))
+            is_copy = batch["bytes"].is_null().to_numpy(zero_copy_only=False) | _equals_previous(batch, before)
+            copies, earliest, before = batch.filter(is_copy), batch.filter(~is_copy), batch[-1:]
+            yield _as_rows(copies["block"], copies["start"], copies["length"])
+            onward = earliest.filter(earliest["popular"]).select(_PIECES.names)
+            yield onward.set_column(_PIECES.names.index("popular"), "popular", pc.invert(onward["popular"]))
+            yield from map(self._search_shard, shards.add(earliest.filter(pc.invert(earliest["popular"]))))
         yield from map(self._search_shard, shards.rest())
 
     def _search_shard(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        opens = changes(shard["anchor"].to_numpy())
-        alone = opens & np.append(opens[1:], True) & ~shard["recurs"].to_numpy(zero_copy_only=False)
+        opens = changes(shard["shard"].to_numpy())
+        alone = opens & np.append(opens[1:], True) & ~shard["recurs"].fill_null(False).to_numpy(zero_copy_only=False)
         shard = shard.filter(~alone).sort_by([(name, "ascending") for name in ("doc_id", "block", "start")])
         # No UTF-8 text holds the byte 255, so it ends every common prefix soon after a segment does.
         nothing, stop = (pa.scalar(value, shard["bytes"].type) for value in (b"", b"\xff"))
@@ -220,7 +240,7 @@ class _Finder:
         starts, ends = merge_spans(later, later + self.window)
         segment = np.searchsorted(at, starts, "right") - 1
         in_block = shard["start"].to_numpy()[segment] + starts - at[segment]
-        return pa.record_batch({"block": shard["block"].take(segment), "start": in_block, "length": ends - starts})
+        return _as_rows(shard["block"].take(segment), in_block, ends - starts)
 
     def _segments(self, block: _Block) -> tuple[np.ndarray, ...]:
         """Each segment's start, number of windows and anchor, and whether the anchor recurs within it."""
@@ -252,16 +272,18 @@ class _Finder:
         return np.concatenate(moves), np.concatenate(anchors)
 
 
-def _packed_by(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """One row per key, with its values as raw bytes: far cheaper to shuffle than a row per value."""
-    order = np.argsort(keys, kind="stable")
-    at = np.append(np.flatnonzero(changes(keys[order])), len(keys))
-    packed = {name: binary_array(values[order], at * values.itemsize) for name, values in columns.items()}
-    return keys[order][at[:-1]], {name: values.cast(pa.binary()) for name, values in packed.items()}
+def _as_rows(block, start, length, **others) -> pa.RecordBatch:
+    """Columns as `_PIECES`; those that aren't given are null."""
+    given = {"block": block, "start": start, "length": length, **others}
+    columns = [given.get(field.name, pa.nulls(len(start), field.type)) for field in _PIECES]
+    return pa.record_batch(columns, schema=_PIECES)
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(flat_bytes(column.combine_chunks())[0].tobytes(), dtype)
+def _equals_previous(batch: pa.RecordBatch, before: pa.RecordBatch | None) -> np.ndarray:
+    """Whether each row has the shard and bytes of the row above it, which for the first is `before`."""
+    rows = batch if before is None else pa.concat_batches([before, batch])
+    same = pc.and_(*(pc.equal(rows[name][1:], rows[name][:-1]) for name in ("shard", "bytes"))).fill_null(False)
+    return np.append(False, same.to_numpy(zero_copy_only=False))[-len(batch) :]
 
 
 def _pieces(raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:

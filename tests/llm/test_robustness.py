@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailmill.llm import queries
+from mailmill.llm.periodic_runs import find_periodic_runs
 from mailmill.llm.repeats import drop_repeats
 from tests.llm.corpus import frame, ordered, prose
 from tests.test_scaling import losing_shuffle_output
@@ -18,6 +19,7 @@ QUERIES = [
     queries.benchmark_leaks,
     queries.license_mentions,
     queries.quality_verdicts,
+    queries.common_line_removal,
 ]
 each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
@@ -39,6 +41,16 @@ def test_extreme_texts_each_get_their_row(spark, extreme, query):
     assert {row.doc_id for row in query(spark, extreme).collect()} == set(range(5))
 
 
+def test_extreme_texts_are_read_to_their_ends(spark, extreme):
+    def by_id(result, *columns):
+        return [tuple(row) for row in result.where("doc_id < 3").orderBy("doc_id").select(*columns).collect()]
+
+    runs = find_periodic_runs(queries.read_documents(spark, extreme))
+    assert by_id(runs, "runs") == [([],), ([(0, 800_000, 2)],), ([],)]
+    assert by_id(queries.license_mentions(spark, extreme), "n_base", "last_word")[1] == (400_000, 799_998)
+    assert by_id(queries.repeated_bytes(spark, extreme), "n_removed") == [(1_199_999,), (2_399_994,), (1_199_999,)]
+
+
 def test_columns_of_any_type_survive_the_trip_through_tasks(spark):
     extras = {"at": "timestamp'2024-03-10 02:30:00.5Z'", "tags": "map('k', array(1.5))", "nothing": "NULL"}
     docs = frame(spark, [(1, prose(50, 1)), (2, "x")]).withColumns({name: F.expr(sql) for name, sql in extras.items()})
@@ -47,7 +59,13 @@ def test_columns_of_any_type_survive_the_trip_through_tasks(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.simhash_groups, queries.repeated_bytes, queries.packing_layout, queries.token_file_contents],
+    [
+        queries.simhash_groups,
+        queries.repeated_bytes,
+        queries.packing_layout,
+        queries.token_file_contents,
+        queries.common_line_removal,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_results_are_the_same_when_executors_are_lost(spark, data_folder, as_if_huge, query):
