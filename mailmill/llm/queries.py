@@ -8,6 +8,7 @@ their sizes and checksums.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailmill.functions.vectors import is_finite
 from mailmill.llm.arrays import WHITE_SPACE
 from mailmill.llm.chat import masked_text, parse_turns
 from mailmill.llm.classifier import QualityClassifier
@@ -22,7 +23,7 @@ from mailmill.llm.simhash import near_duplicate_groups
 from mailmill.llm.tasks import ids_and_texts
 from mailmill.llm.token_counts import consecutive_sections, count_tokens
 from mailmill.llm.token_files import read_token_files, write_token_files
-from mailmill.llm.whitening import Whitening, is_usable
+from mailmill.llm.whitening import Whitening
 from mailmill.operators.partitioning import estimated_bytes, spread
 from mailmill.sources.scratch import Workspace, scratch_path
 
@@ -194,7 +195,7 @@ def whitened_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
     copies can't pull the components their way. `deviation` is n squared times a vector's squared distance
     from the mean, as an exact whole number; it is null where 64 bits can't hold it.
     """
-    usable = read_corpus_table(spark, corpus, "embeddings").where(is_usable(F.col("embedding")))
+    usable = read_corpus_table(spark, corpus, "embeddings").where(is_finite(F.col("embedding")))
     steps = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
     vectors = usable.select("vec_id", steps.alias("embedding"))
     with Workspace(spark) as work:

@@ -12,9 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailmill.functions.vectors import is_finite
 from mailmill.llm.arrays import owners, ranges
 from mailmill.llm.spectrum import leading_eigenpairs
 
@@ -22,11 +23,6 @@ from mailmill.llm.spectrum import leading_eigenpairs
 MAX_DIMENSIONS = 4096
 
 
-def is_usable(vector: Column) -> Column:
-    """Whether a vector is there and has only finite entries."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
-
-
 class Moments(NamedTuple):
     """The number of vectors, their sum, and their covariance with divisor `n`."""
 
@@ -41,7 +37,7 @@ class Moments(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, column: str = "embedding") -> "Moments":
         """Measure the usable vectors. They are centred before they are multiplied, so a large mean costs no digits."""
-        vectors = rows.select(F.col(column).cast("array<double>").alias("vector")).where(is_usable(F.col("vector")))
+        vectors = rows.select(F.col(column).cast("array<double>").alias("vector")).where(is_finite(F.col("vector")))
         entries = vectors.select(F.posexplode(F.array_prepend("vector", 1.0)))
         totals = sorted(entries.groupBy("pos").sum("col").take(MAX_DIMENSIONS + 2))
         if len(totals) > MAX_DIMENSIONS + 1:
@@ -90,7 +86,7 @@ class Whitening:
             return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())
 
         vector = F.col(column).cast("array<double>")
-        return rows.withColumn("whitened", whiten(F.when(is_usable(vector), vector)))
+        return rows.withColumn("whitened", whiten(F.when(is_finite(vector), vector)))
 
     def identity_error(self, rows: DataFrame, column: str = "embedding") -> float:
         """The largest difference between the identity and the covariance of the whitened rows.
