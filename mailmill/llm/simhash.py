@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from mailmill.llm.arrays import Words, bounds, changes, owners, ranges
 from mailmill.llm.bktree import Forest
-from mailmill.llm.tasks import WholeGroups, per_text, with_fields
+from mailmill.llm.tasks import WholeGroups, columns_but, per_text, with_fields
 from mailmill.operators.graphs import connected_components
 from mailmill.operators.joins import Lookup, join_skewed
 from mailmill.operators.partitioning import task_count
@@ -46,6 +46,7 @@ def near_duplicate_groups(
     is one shingle; one with none, or null, has fingerprint 0 and links like any other. Fingerprints
     link at `max_bits` or fewer differing bits, and `component_id` is the smallest id that links lead
     to. Repeated rows each get a row; a row without an id links others but names no component.
+    An empty table gives an empty table. A task holds a long text whole, at up to 40 times its size.
 
     `tree_size` and `task_links` bound what one task holds, and don't change the result.
     """
@@ -68,13 +69,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """The document with the smallest id of each of the `near_duplicate_groups`, with all its columns.
 
     Rows that share an id stay or go together and rows without an id stay, but rows that are equal
-    in both id and text are kept only once.
+    in both id and text are kept only once. Only those rows are ever sorted, and the others aren't even
+    shuffled while the ids to drop are few enough to broadcast.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    later = groups.groupBy("doc_id").agg(F.max("component_id").alias("first")).where("first < doc_id")
-    kept = docs.join(later.select("doc_id"), "doc_id", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
-    return kept.select(F.struct(docs["*"]).alias("row"), copy.alias("copy")).where("copy = 1").select("row.*")
+    by_id = near_duplicate_groups(docs, shingle_words, max_bits).groupBy("doc_id")
+    is_later = F.coalesce(F.max("component_id") < F.col("doc_id"), F.lit(False))
+    is_shared = (F.count("*") > 1) | F.col("doc_id").isNull()
+    unusual = stage(by_id.agg(is_later.alias("later"), is_shared.alias("shared")).where("later or shared"))
+    rows = docs.select("doc_id", "text", columns_but(docs).alias("row"))
+    named, shared = rows.where("doc_id is not null"), unusual.where("not later")
+    kept = named.join(unusual, "doc_id", "left_anti")
+    if not shared.isEmpty():
+        twins = named.join(shared, "doc_id", "left_semi").union(rows.where("doc_id is null"))
+        copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
+        kept = kept.union(twins.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("row.*")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict:

@@ -51,3 +51,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_odd_and_empty_corpora(spark, tmp_path, rows, survivors):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect()
     assert {piece.doc_id for piece in pieces} == survivors
+
+
+def test_the_later_stages_cope_with_texts_that_the_first_would_have_removed(spark, tmp_path):
+    corpus = write_corpus(spark, tmp_path, [(1, None), (2, ""), (3, CLEAN[100]), (3, CLEAN[100]), (None, ITEM)])
+    docs, stages = spark.read.parquet(f"{corpus}/documents.parquet"), dict(corpus_pipeline.STAGES)
+    for name, survivors in {
+        "simhash_near_dedup": [1, 3, None],
+        "suffix_array_dedup": [1, 2, 3, None],
+        "benchmark_decontamination": [1, 2, 3, 3],
+        "packing": [1, 2, 3, 3, None],
+    }.items():
+        kept = stages[name](spark, docs, corpus).where("start = 0" if name == "packing" else "true")
+        assert sorted((row.doc_id for row in kept.collect()), key=str) == survivors, name

@@ -111,3 +111,11 @@ def test_the_query_on_the_corpus(spark, archive):
     assert ordered(queries.simhash_groups(spark, archive).collect()) == ordered(
         (doc_id, f"{value:016x}", component) for doc_id, value, component in expected
     )
+
+
+def test_dropping_neither_sorts_nor_shuffles_rows_whose_id_is_unique(spark):
+    docs = spark.createDataFrame([(n, prose(60, n % 5)) for n in range(9)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 4]
