@@ -18,6 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from mailmill import queries, schemas
+from mailmill.ml.classifiers import NetworkModel
 from mailmill.ml.pipelines import lexicon_baseline
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
@@ -207,6 +208,21 @@ def train_spam_on_encoder(
     training.deploy_on_encoder(MailStore(spark, store), corpus, encoder, model, settings, tasks)
 
 
+@command
+def retrain_spam_on_vectors(spark: SparkSession, store: str, encoder: str, model: str, tasks: int | None = None):
+    """Train a spam network on the store's own flags and its vectors by that encoder."""
+    mail_store = MailStore(spark, store)
+    analyses.add_embeddings(mail_store, _model(spark, encoder, OnnxEncoder))
+    training.train_on_stored_vectors(mail_store, model, tasks)
+
+
+@command
+def flag_vectors(spark: SparkSession, store: str, encoder: str, model: str):
+    """Flag the stored emails by their stored vectors, with a network from `retrain-spam-on-vectors`."""
+    network = NetworkModel.read().session(spark).load(model)
+    analyses.flag_stored_vectors(MailStore(spark, store), _model(spark, encoder, OnnxEncoder), network)
+
+
 @command
 def assemble_baseline(spark: SparkSession, table: str, encoder: str, model: str, column: str = "weight"):
     """Save a spam model made of an ONNX sentence encoder and a table of word weights, without any training."""

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,7 +28,21 @@ def add_language(store: MailStore, detector: Classifier) -> None:
 
 def add_spam_flags(store: MailStore, model: Classifier) -> Row:
     """Replace the spam table with a flag for every email, and report the written table's spam ratio."""
-    store.spam.replace(flag_spam(text_input(store.emails.read()), model))
+    return _replace_flags(store, flag_spam(text_input(store.emails.read()), model))
+
+
+def flag_stored_vectors(store: MailStore, encoder: Encoder, model: Transformer) -> Row:
+    """`add_spam_flags` by a stage that gives each `embedding` of that encoder a `prediction`.
+
+    The stored vectors are brought up to date and used, so a new model flags the archive without embedding it.
+    """
+    add_embeddings(store, encoder)
+    is_spam = (F.col("prediction") == "spam").alias("is_spam")
+    return _replace_flags(store, model.transform(store.embeddings.read()).select("id", is_spam))
+
+
+def _replace_flags(store: MailStore, flags: DataFrame) -> Row:
+    store.spam.replace(flags)
     report = spam_ratio(store.spam.read()).first()
     log.info("flagged %s of %s emails as spam, a ratio of %s", report.n_spam, report.n_emails, report.ratio)
     return report

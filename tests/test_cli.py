@@ -108,6 +108,9 @@ def test_models_learned_from_the_store_alone(spark, run, odd_archive, tmp_path):
     run("create-store", store=store, base=odd_archive)
     run("learn-embeddings", store=store, model=model, dimensions=2)
     assert "unseen bodies" in run("add-embeddings", store=store, model=model)
+    assert "recall" in run("retrain-spam-on-vectors", store=store, encoder=model, model=tmp_path / "net", tasks=2)
+    flagging = run("flag-vectors", store=store, encoder=model, model=tmp_path / "net")
+    assert "analysed 0 unseen bodies" in flagging and "as spam" in flagging
     run("train-sequence-tagger", store=store, model=model)
     assert "unseen bodies" in run("add-entities", store=store, model=model)
     samples = f"{odd_archive}/language_samples.parquet"
