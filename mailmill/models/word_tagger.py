@@ -28,6 +28,7 @@ from mailmill.sources.scratch import Workspace, stage
 _SMOOTHING = 0.5
 # Clues overlap, so each counts for only a share of its evidence: the shape, two of spelling, seven of context.
 _CLUE_WEIGHTS = (1.0, *[1.0] * 2, *[0.5] * 7)
+_CLUE_BYTES, _WEIGHT_BYTES = 96, 8
 
 
 class LabelledWords(NamedTuple):
@@ -96,7 +97,9 @@ class WordTagger:
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return weight_lookup(self.weights, list(self.log_priors))
+        # Clues are numbers of one size, so counting them is enough to bound the table.
+        n_clues = self.weights.count() // max(len(self.tags), 1)
+        return weight_lookup(self.weights, self.tags, n_clues * (_CLUE_BYTES + _WEIGHT_BYTES * len(self.tags)))
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows."""
