@@ -69,7 +69,7 @@ _ADDED = "n_bytes long, removed array<struct<start: long, length: long>>, kept_b
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 << 20, crowd: int = 4096, fan_out: int = 512
+    docs: DataFrame, min_bytes: int = 100, block_bytes: int = 2 << 20, crowd: int = 4096, fan_out: int = 4096
 ) -> DataFrame:
     """Replace `text` by `n_bytes`, `removed` (maximal spans of its UTF-8 bytes), `kept_bytes` and `kept_text`.
 
