@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailmill.functions.hashing import text_digest
 from mailmill.operators.joins import join_skewed
-from mailmill.sources.scratch import Workspace
+from mailmill.sources.scratch import Workspace, scratch_path
 from mailmill.sources.tables import Snapshot, Table
 
 BODIES_PER_COMMIT = 20_000_000
@@ -50,7 +50,7 @@ class AnswerCache:
     `table` has `model`, `digest` and one column for the answer, which `analyse` gives for `(id, text)`
     rows; a text that it leaves out has the answer null. Copies, reloaded files and unchanged mail cost no
     inference. New texts are committed about `texts_per_commit` at a time, which is all that a stop can lose.
-    A model without an `identity` can't be recognised again, and starts from nothing each time.
+    A model without an `identity` can't be recognised again, so its answers aren't kept.
     """
 
     def __init__(
@@ -62,8 +62,11 @@ class AnswerCache:
     ):
         if texts_per_commit < 1:
             raise ValueError("a commit takes at least one text")
+        if not identity:
+            identity = f"unnamed-{uuid.uuid4().hex}"
+            table = Table(table.spark, scratch_path(table.spark, "answers"), table.schema)
         self._table, self._analyse, self._texts_per_commit = table.create(), analyse, texts_per_commit
-        self.identity = identity or f"unnamed-{uuid.uuid4().hex}"
+        self.identity = identity
         self.n_analysed = 0
 
     def answers(self, texts: DataFrame, work: Workspace) -> DataFrame:
