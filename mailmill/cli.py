@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailmill import queries, schemas
 from mailmill.ml.classifiers import NetworkModel
 from mailmill.ml.pipelines import lexicon_baseline
+from mailmill.models.crf import CrfTagger
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
 from mailmill.models.latent_semantics import LatentSemantics
@@ -277,6 +278,13 @@ def train_sequence_tagger(spark: SparkSession, store: str, model: str, min_count
     training.train_entity_tagger(MailStore(spark, store), model, partial(SequenceTagger.fit, min_count=min_count))
 
 
+@command
+def adapt_tagger(spark: SparkSession, store: str, tagger: str, model: str):
+    """Adapt an ONNX tagger to the store's own entities, with a layer that decides all tags of a body together."""
+    learner = partial(CrfTagger.fit, base=_model(spark, tagger, OnnxTagger))
+    training.train_entity_tagger(MailStore(spark, store), model, learner)
+
+
 @command
 def learn_embeddings(spark: SparkSession, store: str, model: str, dimensions: int = 16):
     """Learn an encoder from the stored emails' own words, for `add-embeddings`."""

@@ -1,10 +1,11 @@
 """Transformer models exported to ONNX, as taggers, encoders and language detectors of texts of any length.
 
 `path` is a model's folder, as `onnx_runtime` describes it; `max_tokens` overrides its `max_pieces`.
+A saved tagger or encoder holds a copy of that folder.
 """
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from itertools import batched
 
 import numpy as np
@@ -57,7 +58,17 @@ class OnnxTagger:
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows."""
-        runtime, overlap, labels = self.folder.runtime(self._batch_size), self._overlap, self.folder.labels
+        named = partial(_named_words, self.folder.labels)
+        return merge_tags(self._run(texts, named, "id bigint, pos int, word string, tag string"))
+
+    def window_scores(self, texts: DataFrame) -> DataFrame:
+        """Per window of each text: `id`, the `places` and `words` that it tags, and their `scores` for all labels."""
+        columns = "id bigint, places array<int>, words array<string>, scores array<array<float>>"
+        return self._run(texts, _scored_windows, columns)
+
+    def _run(self, texts: DataFrame, report: Callable[..., pa.RecordBatch], columns: str) -> DataFrame:
+        """The rows of `report(windows, scores)`, where `scores` has a row for each word that the windows tag."""
+        runtime, overlap = self.folder.runtime(self._batch_size), self._overlap
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(batch["id"].to_pylist(), batch["words"]))
@@ -68,13 +79,21 @@ class OnnxTagger:
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
-                    yield _named_words(runtime, batch.slice(start, _ROWS_AT_ONCE), labels)
+                    some = batch.slice(start, _ROWS_AT_ONCE)
+                    yield report(some, _word_scores(runtime, some))
 
         words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\P{IsWhite_Space}+"), 0).alias("words")
         windows = spread(texts, "id").select("id", words).mapInArrow(cut, from_arrow_schema(_WINDOWS))
         # Inference dwarfs this shuffle, which keeps one long text from holding up a task.
         dealt = windows.repartition(task_count(texts.sparkSession), "id", F.col("places")[0])
-        return merge_tags(dealt.mapInArrow(infer, "id bigint, pos int, word string, tag string"))
+        return dealt.mapInArrow(infer, columns)
+
+    def write(self, folder: str) -> dict:
+        return {**self.folder.write(folder), "overlap": self._overlap, "batch_size": self._batch_size}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, **settings) -> "OnnxTagger":
+        return cls(spark, folder, **settings)
 
 
 def _windows(runtime: Runtime, words: list[str], overlap: int) -> Iterator[tuple]:
@@ -89,11 +108,20 @@ def _windows(runtime: Runtime, words: list[str], overlap: int) -> Iterator[tuple
             yield pieces[start : start + size], np.int32(firsts[low:high] - start), own, [words[n] for n in own]
 
 
-def _named_words(runtime: Runtime, windows: pa.RecordBatch, labels: list[str]) -> pa.RecordBatch:
-    """`(id, pos, word, tag)` for the words of these windows that belong to a name."""
+def _word_scores(runtime: Runtime, windows: pa.RecordBatch) -> np.ndarray:
     scores = runtime.run(windows["pieces"].to_pylist(), pooled=False)
-    best = [window[firsts.values.to_numpy()].argmax(axis=1) for window, firsts in zip(scores, windows["firsts"])]
-    tags = pa.array(labels).take(np.concatenate(best))
+    return np.concatenate([window[firsts.values.to_numpy()] for window, firsts in zip(scores, windows["firsts"])])
+
+
+def _scored_windows(windows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
+    by_word = pa.ListArray.from_arrays(np.arange(len(scores) + 1) * scores.shape[1], np.float32(scores).ravel())
+    by_window = pa.ListArray.from_arrays(np.append(0, np.cumsum(pc.list_value_length(windows["places"]))), by_word)
+    return windows.select(["id", "places", "words"]).append_column("scores", by_window)
+
+
+def _named_words(labels: list[str], windows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
+    """`(id, pos, word, tag)` for the words of these windows that belong to a name."""
+    tags = pa.array(labels).take(scores.argmax(axis=1))
     ids = windows["id"].take(pc.list_parent_indices(windows["places"]))
     columns = {"id": ids, "pos": windows["places"].flatten(), "word": windows["words"].flatten(), "tag": tags}
     return pa.record_batch(columns).filter(pc.not_equal(tags, OUTSIDE))
@@ -130,6 +158,13 @@ class OnnxEncoder:
         keys = key_columns(texts)
         return spread(texts, *keys).select(*keys, self.vector(F.col("text")).alias("embedding"))
 
+    def write(self, folder: str) -> dict:
+        return {**self.folder.write(folder), "batch_size": self._batch_size}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, **settings) -> "OnnxEncoder":
+        return cls(spark, folder, **settings)
+
 
 def onnx_detector(spark: SparkSession, path: str, max_tokens: int | None = None, **options) -> PretrainedDetector:
     """A sequence classifier whose labels are language codes."""

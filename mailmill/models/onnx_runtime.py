@@ -41,6 +41,11 @@ class ModelFolder:
         for name, file in self._files.items():
             file.copy_to(target / name)
 
+    def write(self, folder: str) -> dict:
+        """Copy the files into a saved model's folder, and return the settings to open them with."""
+        self.copy_to(SharedPath(self._folder.spark, folder))
+        return {"max_tokens": self.max_pieces}
+
     def runtime(self, batch_size: int) -> "Runtime":
         return Runtime(Location.of(self._folder), self.max_pieces, batch_size)
 

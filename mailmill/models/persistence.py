@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from mailmill.ml.pipelines import PipelineClassifier
 from mailmill.models.constant import ConstantModel
+from mailmill.models.crf import CrfTagger
 from mailmill.models.embedding import WordVectors
 from mailmill.models.gazetteer import Gazetteer
 from mailmill.models.language import LanguageDetector
@@ -20,6 +21,7 @@ from mailmill.models.linear import LinearSpamModel
 from mailmill.models.logistic import EmbeddingLogistic
 from mailmill.models.naive_bayes import NaiveBayes
 from mailmill.models.neural import NeuralClassifier
+from mailmill.models.onnx import OnnxEncoder, OnnxTagger
 from mailmill.models.open_set import OpenSetDetector
 from mailmill.models.sequence_tagger import SequenceTagger
 from mailmill.models.tfidf import TfidfBayes
@@ -31,6 +33,7 @@ _KINDS = {
     kind.__name__: kind
     for kind in (
         ConstantModel,
+        CrfTagger,
         EmbeddingLogistic,
         Gazetteer,
         LanguageDetector,
@@ -38,6 +41,8 @@ _KINDS = {
         LinearSpamModel,
         NaiveBayes,
         NeuralClassifier,
+        OnnxEncoder,
+        OnnxTagger,
         OpenSetDetector,
         PipelineClassifier,
         SequenceTagger,

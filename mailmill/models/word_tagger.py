@@ -133,7 +133,7 @@ def label_words(examples: DataFrame, work: Workspace, near_capitals: bool = Fals
     common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
     # Each tag is joined to its own word and, as `previous`, to the next.
     is_next = F.explode(F.array(F.lit(False), F.lit(True))).alias("is_next")
-    tags = _word_tags(examples).select("*", is_next).withColumn("pos", F.col("pos") + F.col("is_next").cast("int"))
+    tags = word_tags(examples).select("*", is_next).withColumn("pos", F.col("pos") + F.col("is_next").cast("int"))
     tags = tags.groupBy("id", "pos").agg(
         F.max(F.when(~F.col("is_next"), F.col("tag"))).alias("label"),
         F.max(F.when(F.col("is_next"), F.col("tag"))).alias("previous"),
@@ -151,7 +151,7 @@ def _common_lookup(common_words: DataFrame) -> Lookup:
     return Lookup(common_words.select("lowered", F.lit(True).alias("is_common")), "lowered")
 
 
-def _word_tags(examples: DataFrame) -> DataFrame:
+def word_tags(examples: DataFrame) -> DataFrame:
     """`(id, pos, tag)` for the words that belong to one of their email's listed names."""
     names = list_mentions(examples.drop("text")).select("id", "entity_type", words(F.col("chunk")).alias("name"))
     longest = names.agg(F.max(F.size("name"))).first()[0] or 1

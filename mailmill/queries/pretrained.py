@@ -4,15 +4,19 @@
 table `model_files` holds. Every body goes through the model whole, in windows that fit it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.hashing import text_digest
+from mailmill.models.crf import CrfTagger
 from mailmill.models.onnx import OnnxEncoder, OnnxTagger, onnx_detector
 from mailmill.operators.joins import join_skewed
-from mailmill.plans import analyses, ingest
+from mailmill.plans import analyses, ingest, training
 from mailmill.queries._inputs import copy_of_store, email_texts, unpack_model
 from mailmill.sources.archive import read_table
+from mailmill.sources.scratch import scratch_path
 
 
 def tag_entities_pretrained(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
@@ -20,6 +24,16 @@ def tag_entities_pretrained(spark: SparkSession, archive: str, model: str | None
     return OnnxTagger(spark, model or unpack_model(spark, archive, "tagger")).tag(email_texts(spark, archive))
 
 
+def adapt_pretrained_tagger(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+    """Where a neural tagger finds names in held-out emails, once it is adapted to the archive's stored entities.
+
+    A layer learned on top of its scores decides all tags of a body together. Both are saved as one model,
+    and the precision and recall per type of that model, as loaded again, are logged.
+    """
+    learner = partial(CrfTagger.fit, base=OnnxTagger(spark, model or unpack_model(spark, archive, "tagger")))
+    return training.train_entity_tagger(copy_of_store(spark, archive), scratch_path(spark, "model"), learner).held_out
+
+
 def embed_emails_pretrained(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """The stored table of a sentence encoder's vector for each email, the mean over its windows."""
     store = copy_of_store(spark, archive)
