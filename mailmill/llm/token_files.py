@@ -4,8 +4,8 @@ A token folder holds `shards`, the files, and `manifest`, a Parquet table that i
 where in the corpus each file starts, which ids it holds, and its size and checksum. A file is, with all
 arrays as little-endian 64-bit integers:
 
-    header        one line of ASCII: PFOR2, the file's number, its tokens, documents and documents with an id,
-                  and the first and last of those ids
+    header        one line of ASCII: PFOR3, the file's number, its tokens, documents and documents with an id,
+                  the first and last of those ids, and the CRC-32 of all that follows
     doc ids       one per document with an id, ascending; documents without one follow them
     doc bounds    the token at which each document starts, and the end of the last
     block starts  the byte at which each block starts, counted from the first, and the end of the last
@@ -13,15 +13,17 @@ arrays as little-endian 64-bit integers:
     a line feed
 
 Files go through Spark's text writer, which stores bytes as they are. So they reach any file system
-that Spark does, a retried task leaves none behind, and their names end in `.txt`.
+that Spark does, a retried task leaves none behind, and their names end in `.txt`. Tasks list
+and open them, except on a file system that Arrow doesn't know, where Spark's driver has to list them.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.llm import pfor
@@ -30,13 +32,17 @@ from mailmill.llm.tasks import chunks, ids_and_texts
 from mailmill.llm.tokens import ENCODING_BYTES, TOKEN, Encoded, shared_encoder
 from mailmill.operators.joins import Lookup
 from mailmill.operators.ordering import running
+from mailmill.sources.files import list_files
+from mailmill.sources.filesystem import SharedPath
+from mailmill.sources.locations import Location
 
-_MAGIC = b"PFOR2"
-_HEADER_FIELDS = ("shard", "n_tokens", "n_docs", "n_named", "first_id", "last_id")
+_MAGIC = b"PFOR3"
+_HEADER_FIELDS = ("shard", "n_tokens", "n_docs", "n_named", "first_id", "last_id", "checksum")
 _FIELD_BYTES = 21
 _HEADER_BYTES = len(_MAGIC) + len(_HEADER_FIELDS) * _FIELD_BYTES + 1
 # Coding works on this many tokens at a time, a whole number of blocks.
 _STEP = 1024 * pfor.BLOCK
+_FILES_PER_TASK = 16
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
@@ -44,10 +50,7 @@ class TokenFile:
     """One file's bytes. Only the blocks that are asked for are decoded."""
 
     def __init__(self, content: bytes | pa.Buffer):
-        magic, *fields = bytes(content[:_HEADER_BYTES]).split()
-        if magic != _MAGIC:
-            raise ValueError("not a token file")
-        self.shard, n_tokens, n_docs, n_named, _, _ = map(int, fields)
+        self.shard, n_tokens, n_docs, n_named, *_ = _header(content).values()
         n_blocks = -(-n_tokens // pfor.BLOCK)
         index = np.frombuffer(content, "<i8", n_named + n_docs + n_blocks + 2, _HEADER_BYTES).copy()
         named, self.doc_bounds, self.block_starts = np.split(index, [n_named, n_named + n_docs + 1])
@@ -96,8 +99,11 @@ def write_token_files(
     writer = contents.select(F.col("content").cast("string")).write
     writer.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(f"{path}/shards")
 
-    checks = _file_name(), F.col("length").alias("n_bytes"), F.crc32("content").alias("checksum")
-    sizes = _files(spark, f"{path}/shards").select(*checks, *map(_header_field, _HEADER_FIELDS))
+    def described(entry: dict, opening: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist([{"file": entry["file"], "n_bytes": entry["length"], **_header(opening)}])
+
+    shards, columns = _Shards(spark, path), ", ".join(f"{name} long" for name in ("n_bytes", *_HEADER_FIELDS))
+    sizes = shards.visit(shards.listing(), described, f"file string, {columns}", first_bytes=_HEADER_BYTES)
     placed = running(sizes.withColumn("end", F.col("n_tokens")), ["shard"], end=F.sum)
     placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{path}/manifest")
 
@@ -109,45 +115,81 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     integers. It is all of the corpus or an error: a folder whose writing didn't finish has no manifest,
     and one with a missing, added or altered file doesn't agree with it.
     """
-    manifest, files = spark.read.parquet(f"{path}/manifest"), _files(spark, f"{path}/shards")
-    compared = manifest.join(files.select(_file_name(), "length"), "file", "full")
+    manifest, shards = spark.read.parquet(f"{path}/manifest"), _Shards(spark, path)
+    compared = manifest.join(shards.listing(), "file", "full")
     if odd := compared.where(~F.col("length").eqNullSafe(F.col("n_bytes"))).first():
         raise ValueError(f"the token file {odd.file} has {odd.length} bytes, but the manifest says {odd.n_bytes}")
-    return _decoded(files, manifest)
+    return shards.visit(manifest, _documents, _DOCUMENTS)
 
 
 def fetch_document(spark: SparkSession, path: str, doc_id: int) -> DataFrame:
     """The rows of `read_token_files` that have this id. Only their files are opened, and their blocks decoded."""
     holds_it = (F.col("n_named") > 0) & F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))
     manifest = spark.read.parquet(f"{path}/manifest").where(holds_it)
-    paths = [f"{path}/shards/{row.file}" for row in manifest.collect()]
-    return _decoded(_files(spark, paths), manifest, doc_id) if paths else spark.createDataFrame([], _DOCUMENTS)
-
-
-def _decoded(files: DataFrame, manifest: DataFrame, doc_id: int | None = None) -> DataFrame:
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, entry in zip(batch["content"], batch.drop_columns("content").to_pylist()):
-                if zlib.crc32(content.as_buffer()) != entry["checksum"]:
-                    raise ValueError(f"the token file {entry['file']} doesn't have the manifest's checksum")
-                yield from _documents(TokenFile(content.as_buffer()), entry["start"], doc_id)
-
-    entries = Lookup(manifest.select("file", "start", "checksum"), "file")
-    return entries.join(files.select(_file_name(), "content"), spread_by=["file"]).mapInArrow(documents, _DOCUMENTS)
-
-
-def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    # The writer leaves one empty file when its first task has no rows.
-    return spark.read.format("binaryFile").load(paths).where("length > 0")
-
-
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file")
-
-
-def _header_field(name: str) -> Column:
-    start = len(_MAGIC) + _HEADER_FIELDS.index(name) * _FIELD_BYTES + 1
-    return F.substring("content", start, _FIELD_BYTES).cast("string").cast("long").alias(name)
+    names = [row.file for row in manifest.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], _DOCUMENTS)
+    return _Shards(spark, path, names).visit(manifest, partial(_documents, doc_id=doc_id), _DOCUMENTS)
+
+
+class _Shards:
+    """The files of a token folder. With `names`, Spark's own reader is spared listing the others."""
+
+    def __init__(self, spark: SparkSession, path: str, names: Iterable[str] = ()):
+        self._spark, self._root = spark, f"{path}/shards"
+        self._paths = [f"{self._root}/{name}" for name in names] or [self._root]
+        self._location = _location_for_tasks(SharedPath(spark, self._root))
+
+    def listing(self) -> DataFrame:
+        """Each `file` with its `length`."""
+        if self._location is None:
+            return self._read_by_spark().drop("content")
+        return list_files(self._spark, self._root).toDF("file", "length")
+
+    def visit(self, entries: DataFrame, visitor: Callable, columns: str, first_bytes: int | None = None) -> DataFrame:
+        """The batches of `visitor(entry, content)` for each row of `entries` and the `file` that it names."""
+        location = self._location
+
+        def opened(batch: pa.RecordBatch) -> Iterator[pa.Buffer]:
+            system, folder = location.open()
+            for name in batch["file"].to_pylist():
+                with system.open_input_file(f"{folder}/{name}") as file:
+                    yield file.read_buffer(first_bytes)
+
+        def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                contents = opened(batch) if location else (content.as_buffer() for content in batch["content"])
+                for entry, content in zip(batch.select(fields).to_pylist(), contents, strict=True):
+                    yield from visitor(entry, content)
+
+        fields = entries.columns
+        if location is None:
+            files = Lookup(entries, "file").join(self._read_by_spark().drop("length"), spread_by=["file"])
+        else:
+            cores = self._spark.sparkContext.defaultParallelism
+            files = entries.repartition(max(cores, entries.count() // _FILES_PER_TASK))
+        return files.mapInArrow(visit_all, columns)
+
+    def _read_by_spark(self) -> DataFrame:
+        # The writer leaves one empty file when its first task has no rows.
+        files = self._spark.read.format("binaryFile").load(self._paths).where("length > 0")
+        return files.select(F.substring_index("path", "/", -1).alias("file"), "length", "content")
+
+
+def _location_for_tasks(folder: SharedPath) -> Location | None:
+    location = Location.of(folder)
+    try:
+        location.open()
+    except (pa.ArrowException, OSError):
+        return None
+    return location
+
+
+def _header(content: bytes | pa.Buffer) -> dict[str, int]:
+    magic, *fields = bytes(memoryview(content)[:_HEADER_BYTES]).split() or [b""]
+    if magic != _MAGIC:
+        raise ValueError("not a token file")
+    return dict(zip(_HEADER_FIELDS, map(int, fields), strict=True))
 
 
 def _file_loads(encoded: Iterable[tuple[pa.RecordBatch, Encoded]], file_tokens: int) -> Iterator[tuple]:
@@ -173,15 +215,21 @@ def _file_loads(encoded: Iterable[tuple[pa.RecordBatch, Encoded]], file_tokens:
 def _file_bytes(shard: int, doc_ids: pa.Array, tokens: Encoded, percentile: float) -> bytes:
     coded = [pfor.encode(tokens.ids[at : at + _STEP], percentile) for at in range(0, len(tokens.ids), _STEP)]
     named, block_sizes = doc_ids.drop_null().to_numpy(), np.concatenate([sizes for _, sizes in coded])
-    fields = shard, len(tokens.ids), len(doc_ids), len(named), *(named[[0, -1]] if len(named) else (0, 0))
-    header = _MAGIC + "".join(f"{value:{_FIELD_BYTES}d}" for value in fields).encode() + b"\n"
     index = np.concatenate((named, tokens.bounds, bounds(block_sizes))).astype("<i8")
-    return b"".join((header, index, *(blocks for blocks, _ in coded)))
-
-
-def _documents(file: TokenFile, file_start: int, doc_id: int | None) -> Iterator[pa.RecordBatch]:
+    body = b"".join((index, *(blocks for blocks, _ in coded)))
+    # The writer adds the line feed.
+    id_range, checksum = named[[0, -1]] if len(named) else (0, 0), zlib.crc32(b"\n", zlib.crc32(body))
+    fields = shard, len(tokens.ids), len(doc_ids), len(named), *id_range, checksum
+    return _MAGIC + "".join(f"{value:{_FIELD_BYTES}d}" for value in fields).encode() + b"\n" + body
+
+
+def _documents(entry: dict, content: pa.Buffer, doc_id: int | None = None) -> Iterator[pa.RecordBatch]:
+    """A file's documents, or those with one id, once the file has proved to be that of its manifest entry."""
+    if zlib.crc32(content[_HEADER_BYTES:]) != entry["checksum"] or not _header(content).items() <= entry.items():
+        raise ValueError(f"the token file {entry['file']} doesn't have the manifest's counts and checksum")
+    file = TokenFile(content)
     for part in slices(np.diff(file.doc_bounds), _STEP) if doc_id is None else file.places_of(doc_id):
         at = file.doc_bounds[part.start : part.stop + 1]
         ids = binary_array(file.tokens(at[0], at[-1]), (at - at[0]) * TOKEN.itemsize).cast(pa.binary())
-        columns = {"start": file_start + at[:-1], "n_tokens": np.diff(at), "token_ids": ids}
+        columns = {"start": entry["start"] + at[:-1], "n_tokens": np.diff(at), "token_ids": ids}
         yield pa.record_batch({"doc_id": file.doc_ids[part], **columns})

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mailmill.llm import pfor, queries, tokens
+from mailmill.llm import pfor, queries, token_files, tokens
 from mailmill.llm.packing import Piece, SumOfSquaresPacker, pack_sequences
 from mailmill.llm.token_counts import count_field_tokens, count_tokens
 from mailmill.llm.token_files import TokenFile, fetch_document, read_token_files, write_token_files
@@ -169,6 +169,14 @@ def test_an_outlier_becomes_an_exception_and_not_the_width():
     assert pfor.encode(values)[1].tolist() == [7 + 256 * 3 // 8 + 1 + 4]
 
 
+@pytest.fixture(params=["tasks", "spark"])
+def either_reader(request, monkeypatch):
+    """Who lists and opens token files: tasks, or Spark's reader as on a file system that Arrow doesn't know."""
+    if request.param == "spark":
+        monkeypatch.setattr(token_files.Location, "of", lambda folder: token_files.Location("unknown://host/folder"))
+    return request.param
+
+
 def test_token_files_give_back_odd_rows_in_order(spark, tmp_path, either_size):
     rows = odd_rows() + [(n, prose(n * 30, n)) for n in range(100, 130)]
     write_token_files(with_clashes(frame(spark, rows), "part", "start"), str(tmp_path / "t"), 9, file_tokens=500)
@@ -188,8 +196,8 @@ def test_a_file_is_read_without_spark_and_from_the_middle(spark, tmp_path):
         TokenFile(content[:-5])
 
 
-@pytest.mark.parametrize("damage", ["missing", "added", "altered"])
-def test_a_folder_that_differs_from_its_manifest_is_refused(spark, tmp_path, damage):
+@pytest.mark.parametrize("damage", ["missing", "added", "altered", "miscounted"])
+def test_a_folder_that_differs_from_its_manifest_is_refused(spark, tmp_path, either_reader, damage):
     write_token_files(frame(spark, [(n, prose(50, n)) for n in range(9)]), str(tmp_path / "t"))
     victim = max((tmp_path / "t/shards").glob("part-*"), key=lambda path: path.stat().st_size)
     left_out = shutil.ignore_patterns("*.crc", *[victim.name] * (damage != "added"))
@@ -197,13 +205,14 @@ def test_a_folder_that_differs_from_its_manifest_is_refused(spark, tmp_path, dam
     if damage != "missing":
         # Deliberately corrupted, for the test.
         content = bytearray(victim.read_bytes())
-        content[-9] ^= 1
-        (tmp_path / "copy/shards" / (victim.name if damage == "altered" else "part-x")).write_bytes(content)
+        last_digit_of_token_count = 46
+        content[last_digit_of_token_count if damage == "miscounted" else -9] ^= 1
+        (tmp_path / "copy/shards" / ("part-x" if damage == "added" else victim.name)).write_bytes(content)
     with pytest.raises(Exception, match="the token file part-.* manifest"):
         read_token_files(spark, str(tmp_path / "copy")).collect()
 
 
-def test_a_document_is_fetched_from_its_own_file_alone(spark, tmp_path, as_if_huge):
+def test_a_document_is_fetched_from_its_own_file_alone(spark, tmp_path, as_if_huge, either_reader):
     rows = [*((2 * n, prose(40, n)) for n in range(60)), (30, "again"), (None, "no id"), (-(2**63), "least")]
     write_token_files(frame(spark, rows), path := str(tmp_path / "t"))
     everything = read_token_files(spark, path).collect()
@@ -212,6 +221,12 @@ def test_a_document_is_fetched_from_its_own_file_alone(spark, tmp_path, as_if_hu
         assert ordered(fetched.collect()) == ordered(row for row in everything if row.doc_id == doc_id)
         assert sum("/shards/" in file for file in fetched.inputFiles()) <= 1
     assert len(list((tmp_path / "t/shards").glob("part-*"))) > 4
+    assert any("/shards/" in file for file in read_token_files(spark, path).inputFiles()) == (either_reader == "spark")
+
+    for file in (tmp_path / "t/shards").glob("part-*"):
+        if file.stat().st_size and not TokenFile(file.read_bytes()).places_of(30):
+            file.write_text("deliberately ruined, for the test")
+    assert fetch_document(spark, path, 30).count() == 2
 
 
 def test_an_empty_corpus_gives_an_empty_folder(spark, tmp_path):
