@@ -5,6 +5,7 @@ kept direction counts the same in a distance. Spark adds up the mean and the cov
 that shuffle no vector. Only that square matrix, whose size the number of rows doesn't affect, is collected.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.vectors import is_finite
 from mailmill.llm.arrays import owners, ranges
 from mailmill.llm.spectrum import leading_eigenpairs
+from mailmill.sources.filesystem import SharedPath
 
 # A covariance of this many dimensions takes 128 MiB.
 MAX_DIMENSIONS = 4096
@@ -46,6 +48,18 @@ class Moments(NamedTuple):
         scatter = _scatter(vectors, np.array(sums) / n) / n if sums else np.empty((0, 0))
         return cls(int(n), np.array(sums), (scatter + scatter.T) / 2)
 
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together (Chan, Golub and LeVeque, 1983)."""
+        width, n = max(len(self.sums), len(other.sums)), self.n + other.n
+        first, second, share = self._widened(width), other._widened(width), other.n / max(n, 1)
+        gap = second.mean - first.mean
+        within = (1 - share) * first.covariance + share * second.covariance
+        return Moments(n, first.sums + second.sums, within + share * (1 - share) * np.outer(gap, gap))
+
+    def _widened(self, width: int) -> "Moments":
+        padding = 0, width - len(self.sums)
+        return Moments(self.n, np.pad(self.sums, padding), np.pad(self.covariance, padding))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -67,6 +81,27 @@ class Whitening:
         moments = Moments.of(rows, column)
         return cls(moments, *leading_eigenpairs(moments.covariance, n_components))
 
+    def refit(self, more_rows: DataFrame, n_components: int, column: str = "embedding") -> "Whitening":
+        """What `fit` gives on the earlier rows and these together. The earlier ones aren't read again."""
+        moments = self.moments.merged(Moments.of(more_rows, column))
+        return Whitening(moments, *leading_eigenpairs(moments.covariance, n_components))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. Its sizes go last, so an unfinished save can't be loaded."""
+        rows = np.vstack((self.moments.sums, self.moments.covariance, self.components))
+        table = pa.table({"row": np.arange(len(rows)), "entries": pa.array(list(rows), pa.list_(pa.float64()))})
+        spark.createDataFrame(table).write.parquet(f"{path}/rows")
+        sizes = {"n": self.moments.n, "width": rows.shape[1], "variances": self.variances.tolist()}
+        SharedPath(spark, f"{path}/sizes.json").create_text(json.dumps(sizes))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The saved model to the last bit, so that vectors whitened by different jobs can be compared."""
+        sizes = json.loads(SharedPath(spark, f"{path}/sizes.json").require().read_text())
+        entries = spark.read.parquet(f"{path}/rows").toArrow().sort_by("row")["entries"].combine_chunks()
+        (sums,), covariance, components = np.split(_padded(entries, sizes["width"]), [1, 1 + sizes["width"]])
+        return cls(Moments(sizes["n"], sums, covariance), np.array(sizes["variances"]), components)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

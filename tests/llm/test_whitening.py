@@ -83,6 +83,23 @@ def test_short_vectors_are_padded_and_tied_variances_are_whitened(spark):
     assert longer.first().whitened == [0, 0]
 
 
+def test_refitting_a_saved_model_batch_by_batch_equals_fitting_all_rows(spark, tmp_path):
+    random = np.random.default_rng(3)
+    narrow, wide = random.normal(size=(40, 2)) * [3, 1] + 1e6, random.normal(size=(25, 3)) + [1e6 + 4, 1e6, 2]
+    whitening = Whitening.fit(frame(spark, [], VECTORS), 2)
+    for n, vectors in enumerate([narrow.tolist(), UNUSABLE, wide.tolist()]):
+        whitening.save(spark, f"{tmp_path}/{n}")
+        loaded = Whitening.load(spark, f"{tmp_path}/{n}")
+        for part in ("components", "variances"):
+            assert np.array_equal(getattr(loaded, part), getattr(whitening, part))
+        whitening = loaded.refit(frame(spark, enumerate(vectors), VECTORS), 2)
+
+    points = np.vstack((np.pad(narrow, ((0, 0), (0, 1))), wide))
+    assert whitening.moments.n == 65 and whitening.moments.mean == pytest.approx(points.mean(axis=0), rel=1e-12)
+    assert whitening.moments.covariance == pytest.approx(np.cov(points.T, bias=True), abs=1e-8)
+    assert whitening.identity_error(frame(spark, enumerate(points.tolist()), VECTORS)) < 1e-8
+
+
 def test_the_query_fits_distinct_vectors_and_reports_every_usable_row(spark, archive, tmp_path):
     vectors = [row["embedding"] for row in stored(archive, "embeddings")]
     vectors += [vectors[0]] * 250
