@@ -14,10 +14,13 @@ import string
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from mailmill.functions.arrays import bind
 from mailmill.llm.arrays import WHITE_SPACE
@@ -26,10 +29,13 @@ from mailmill.operators.joins import join_skewed
 from mailmill.operators.partitioning import task_count
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.scratch import Workspace, scratch_path, stage
+from mailmill.sources.tables import Table, empty_frame
 from mailmill.sources.versions import Versions
+from mailmill.streaming.sinks import write_batches
 
 _HASH = ["high", "low"]
 _RUN_COLUMNS = "high long, low long, n_docs long"
+_LOSS_COLUMNS = "document long, content long, dropped array<int>"
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, n_batches: int = 5) -> DataFrame:
@@ -147,21 +153,32 @@ class LineIndex:
         lines = self.hashed_lines(docs) if lines is None else lines
         with Workspace(self.spark) as work:
             common = work.stage(self.common_lines().select(*_HASH))
-            found = join_skewed(lines, common, _HASH, spread_by=["document", "place"])
-            losses = stage(found.groupBy("document", "content").agg(F.collect_set("place").alias("dropped")))
-        others = columns_but(docs, "n_lines", "n_dropped", "kept_text").alias("row")
-        rows = docs.select(others, *_identity()).join(losses, ["document", "content"], "left")
-        rows = rows.select("row", "row.text", F.coalesce("dropped", F.array()).alias("dropped"))
-
-        def outcome(all_lines: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
-            return F.struct(
-                F.size(all_lines).cast("long").alias("n_lines"),
-                F.size("dropped").cast("long").alias("n_dropped"),
-                F.array_join(F.transform(kept, lambda place: all_lines[place]), "\n").alias("kept_text"),
-            )
-
-        return rows.select("row", bind(F.split(whole_text(), "\n"), outcome).alias("new")).select("row.*", "new.*")
+            return _without(docs, stage(_losses(lines, common)))
+
+    def follow(self, docs: DataFrame, path: str, name: str, every: str | None = None) -> tuple[StreamingQuery, Table]:
+        """Add each micro-batch of a stream, and append it as `clean` then gives it to the table at `path`.
+
+        A line so leaves the batch in which it becomes common, and all later ones. Only a batch's own hashes
+        are looked up, by merge joins that shuffle no run. A batch is counted and written once, wherever the
+        stream stops. `name` tells this stream's batches from those of others that filled the index before.
+        """
+        no_losses = empty_frame(self.spark, StructType.fromDDL(_LOSS_COLUMNS))
+        table = Table(self.spark, path, _without(empty_frame(self.spark, docs.schema), no_losses).schema)
+
+        def write(batch: DataFrame, label: str) -> None:
+            with Workspace(self.spark) as work:
+                lines = work.stage(self.hashed_lines(batch))
+                self.add_lines(lines, label)
+                common = work.stage(self._common_among(lines, work))
+                table.append(_without(batch, work.stage(_losses(lines, common))), label)
+
+        return write_batches(docs, table, write, name, every), table
+
+    def _common_among(self, lines: DataFrame, work: Workspace) -> DataFrame:
+        hashes = work.stage(lines.select(*_HASH).distinct())
+        entries = (work.stage(self._read(run).join(hashes.hint("merge"), _HASH, "left_semi")) for run in self.runs())
+        counts = reduce(DataFrame.union, entries).groupBy(*_HASH).agg(F.sum("n_docs").alias("n_docs"))
+        return counts.where(F.col("n_docs") >= self.min_docs).select(*_HASH)
 
     def _compact(self) -> None:
         while runs := self.runs():
@@ -197,6 +214,28 @@ class LineIndex:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _losses(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """For each document that has common lines, their places."""
+    found = join_skewed(lines, common, _HASH, spread_by=["document", "place"])
+    return found.groupBy("document", "content").agg(F.collect_set("place").alias("dropped"))
+
+
+def _without(docs: DataFrame, losses: DataFrame) -> DataFrame:
+    others = columns_but(docs, "n_lines", "n_dropped", "kept_text").alias("row")
+    rows = docs.select(others, *_identity()).join(losses, ["document", "content"], "left")
+    rows = rows.select("row", "row.text", F.coalesce("dropped", F.array()).alias("dropped"))
+
+    def outcome(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
+        return F.struct(
+            F.size(all_lines).cast("long").alias("n_lines"),
+            F.size("dropped").cast("long").alias("n_dropped"),
+            F.array_join(F.transform(kept, lambda place: all_lines[place]), "\n").alias("kept_text"),
+        )
+
+    return rows.select("row", bind(F.split(whole_text(), "\n"), outcome).alias("new")).select("row.*", "new.*")
+
+
 def _identity() -> tuple[Column, Column]:
     """Two hashes that tell rows apart without relying on their ids, and that spread copies of a text by id."""
     return F.xxhash64("doc_id", whole_text()).alias("document"), F.xxhash64(F.lit(1), whole_text()).alias("content")

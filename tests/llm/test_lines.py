@@ -8,6 +8,7 @@ import pytest
 
 from mailmill.llm import queries
 from mailmill.llm.lines import LineIndex, drop_common_lines
+from mailmill.sources.tables import Table
 from tests.llm.corpus import fold, frame, odd_rows, ordered, with_clashes
 from tests.support import plan_of, stopping_at
 
@@ -95,3 +96,24 @@ def test_the_query_equals_its_sql(spark, archive):
     expected = database.sql(queries.UNCOMMON_LINES_SQL).fetchall()
     assert any(n_dropped for _, _, n_dropped, _ in expected)
     assert ordered(queries.common_line_removal(spark, archive).collect()) == ordered(expected)
+
+
+def test_a_stream_cleans_each_batch_by_all_so_far_and_counts_it_once_across_a_stop(spark, tmp_path):
+    index, landing = LineIndex(spark, f"{tmp_path}/index", min_docs=4, fan_in=2), f"{tmp_path}/landing"
+    rows, expected = [*odd_rows(), *pages(60)], []
+
+    def run():
+        stream = spark.readStream.schema("doc_id long, text string").parquet(landing)
+        query, table = index.follow(stream, f"{tmp_path}/clean", "crawl")
+        query.awaitTermination()
+        return table
+
+    for start, stop in [(0, 30), (30, 50), (50, len(rows))]:
+        frame(spark, rows[start:stop]).write.mode("append").parquet(landing)
+        expected += list(by_counting(rows[:stop], 4))[start:]
+        if start == 30:
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+                patch.setattr(Table, "append", lambda *_: 1 / 0)
+                run()
+        assert ordered(run().read().select(*RESULT).collect()) == ordered(expected)
+    assert [found.level for found in index.runs()] == [0, 1]
