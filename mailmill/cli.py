@@ -13,6 +13,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -209,6 +210,24 @@ def train_spam_on_encoder(
     training.deploy_on_encoder(MailStore(spark, store), corpus, encoder, model, settings, tasks)
 
 
+@command
+def tune_spam(
+    spark: SparkSession,
+    ham: str,
+    spam: str,
+    encoder: str,
+    model: str,
+    learning_rates: str = "0.001,0.005,0.02",
+    dropouts: str = "0.2,0.5",
+    folds: int = 3,
+):
+    """Cross-validate every pair of settings for a spam model on an ONNX sentence encoder, and save the best."""
+    pairs = product(learning_rates.split(","), dropouts.split(","))
+    candidates = [Training(learning_rate=float(rate), dropout=float(dropout)) for rate, dropout in pairs]
+    corpus = stage(scan_labeled(spark, {"ham": ham, "spam": spam}))
+    return training.tune_spam_model(corpus, encoder, model, candidates, folds)
+
+
 @command
 def retrain_spam_on_vectors(spark: SparkSession, store: str, encoder: str, model: str, tasks: int | None = None):
     """Train a spam network on the store's own flags and its vectors by that encoder."""

@@ -1,16 +1,19 @@
 """Training jobs. Each fits on one side of a fixed split, saves, and measures the model as loaded again."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_letter, has_token
 from mailmill.ml.classifiers import NetworkClassifier, NetworkModel
 from mailmill.ml.pipelines import fit_on_encoder
+from mailmill.ml.tuning import USUAL_CANDIDATES, MeanRecall, tune_on_encoder
 from mailmill.models.constant import ConstantModel
 from mailmill.models.inference import Classifier, Tagger
 from mailmill.models.labels import TooFewLabelsError, count_labels, require_labels
@@ -121,6 +124,25 @@ def deploy_on_encoder(
     return train_and_deploy(store, corpus, model_path, learner)
 
 
+def tune_spam_model(
+    corpus: DataFrame,
+    encoder_path: str,
+    model_path: str,
+    candidates: Sequence[Training] = USUAL_CANDIDATES,
+    n_folds: int = 3,
+) -> DataFrame:
+    """Save the network on a sentence encoder whose settings cross-validate best; return a row per candidate.
+
+    The test side has no part in the choice, and gives the chosen model's `held_out_recall`.
+    """
+    spark, (train, test) = corpus.sparkSession, split_train_test(corpus)
+    model, trials = tune_on_encoder(train, encoder_path, candidates, n_folds)
+    recall = MeanRecall().evaluate(_evaluated(_saved(spark, model, model_path), test).held_out)
+    rows = pa.Table.from_pylist([trial._replace(training=asdict(trial.training))._asdict() for trial in trials])
+    held_out = F.when(F.col("chosen"), recall).alias("held_out_recall")
+    return spark.createDataFrame(rows).select("training.*", "mean_recall", "deviation", "chosen", held_out)
+
+
 def train_on_stored_vectors(store: MailStore, model_path: str, n_tasks: int | None = None) -> Trained:
     """Train a `NetworkModel` on the store's vectors and flags. Equal vectors share a side of the split.
 

@@ -31,6 +31,15 @@ def train_spam_on_encoder(spark: SparkSession, archive: str, model: str | None =
     return files.union(store.spam.read().select(F.lit("mail"), F.col("id").cast("string"), F.lit(None), verdict))
 
 
+def tune_spam_on_encoder(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+    """Which settings suit a spam network on a sentence encoder best, by cross-validation on the training files.
+
+    Each candidate gets its mean recall over three folds. The winner is trained on all of them and tested once.
+    """
+    corpus, encoder = read_table(spark, archive, "spam_corpus"), model or unpack_model(spark, archive, "encoder")
+    return training.tune_spam_model(corpus, encoder, scratch_path(spark, "model"))
+
+
 def train_spam_on_stored_vectors(spark: SparkSession, archive: str, n_tasks: int = 96) -> DataFrame:
     """Held-out emails' stored flags beside those of a network trained on the other emails' stored vectors.
 
