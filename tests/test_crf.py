@@ -44,7 +44,8 @@ def test_features_and_stretches_never_reach_into_another_text():
     assert word_features(batch) == pytest.approx(np.vstack(list(map(plain_features, texts[1:], scores[1:]))))
     stretches = Stretches.of(batch)
     assert stretches.lengths.tolist() == [3, 1, 64, 6]
-    assert (np.flatnonzero(stretches.tags).tolist(), np.flatnonzero(stretches.before).tolist()) == ([2, 67, 68], [68, 69])
+    assert np.flatnonzero(stretches.tags).tolist() == [2, 67, 68]
+    assert np.flatnonzero(stretches.before).tolist() == [68, 69]
 
 
 @pytest.mark.parametrize("seed", range(3))
