@@ -63,6 +63,12 @@ def test_an_unfitted_pipeline_is_saved_with_its_settings_and_mixes_with_mllib(sp
     assert tuples(found) == [(0, "spam"), (1, "ham")]
 
 
+def test_a_parameter_set_to_none_has_its_default_and_survives_saving(spark, tmp_path):
+    NetworkClassifier(numTasks=None, maxEpochs=3).setParams(maxEpochs=None).save(str(tmp_path / "stage"))
+    loaded = NetworkClassifier.load(str(tmp_path / "stage"))
+    assert (loaded.getOrDefault("numTasks"), loaded.getOrDefault("maxEpochs")) == (None, 10)
+
+
 def test_the_nearest_centre_wins_and_ties_go_to_the_first_label(spark):
     rows = [("b", [4.0, 0.0]), ("b", [2.0, 0.0]), ("a", [-3.0, 0.0]), ("a", None), (None, [0.0, 4.0])]
     examples = frame(spark, rows, "label string, embedding array<double>")
