@@ -10,7 +10,7 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import product
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailmill import queries, schemas
 from mailmill.ml.classifiers import NetworkModel
+from mailmill.ml.label_audit import audit_on_encoder
 from mailmill.ml.pipelines import lexicon_baseline
 from mailmill.models.crf import CrfTagger
 from mailmill.models.embedding import WordVectors
@@ -30,6 +31,7 @@ from mailmill.models.network import Training
 from mailmill.models.neural import NeuralClassifier
 from mailmill.models.onnx import OnnxEncoder, OnnxTagger, onnx_detector
 from mailmill.models.persistence import load_model, save_model
+from mailmill.models.progress import Validation
 from mailmill.models.sequence_tagger import SequenceTagger
 from mailmill.models.word_tagger import WordTagger
 from mailmill.operators.evaluation import compare_models, split_train_test
@@ -203,11 +205,41 @@ def train_spam_on_encoder(
     learning_rate: float = Training.learning_rate,
     dropout: float = Training.dropout,
     tasks: int | None = None,
+    false_alarms: float | None = None,
 ):
     """Train a spam model on an ONNX sentence encoder, unless one is saved there, and flag the stored emails."""
     corpus = stage(scan_labeled(spark, {"ham": ham, "spam": spam}))
     settings = Training(batch_size, epochs, learning_rate, dropout)
-    training.deploy_on_encoder(MailStore(spark, store), corpus, encoder, model, settings, tasks)
+    training.deploy_on_encoder(MailStore(spark, store), corpus, encoder, model, settings, tasks, false_alarms)
+
+
+@command
+def train_spam_until_no_gain(
+    spark: SparkSession,
+    ham: str,
+    spam: str,
+    encoder: str,
+    model: str,
+    max_epochs: int = 40,
+    validation_share: float = 0.2,
+    patience: int = 3,
+):
+    """Train a spam model on an ONNX sentence encoder, show how each epoch did, and save the best."""
+    corpus, validation = stage(scan_labeled(spark, {"ham": ham, "spam": spam})), Validation(validation_share, patience)
+    return training.train_until_no_gain(corpus, encoder, model, Training(epochs=max_epochs), validation)
+
+
+@command
+def update_spam(spark: SparkSession, store: str, model: str, epochs: int = Training.epochs):
+    """Let a saved spam model on an encoder go on learning from the store's flags, and keep it if it is better."""
+    return training.update_from_flags(MailStore(spark, store), model, maxEpochs=epochs)
+
+
+@command
+def audit_labels(spark: SparkSession, ham: str, spam: str, encoder: str, folds: int = 3, output: str | None = None):
+    """List the training files that seem to lie in the wrong folder, the most doubtful first."""
+    audited = audit_on_encoder(scan_labeled(spark, {"ham": ham, "spam": spam}), encoder, n_folds=folds)
+    return _shown_or_written(audited.where("is_suspect").orderBy("label_probability"), output)
 
 
 @command
@@ -416,11 +448,11 @@ def _shown_or_written(result: DataFrame, output: str | None) -> DataFrame | None
     return result.write.parquet(output) if output else result
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="mailmill", description="Load, enrich and analyse email archives.")
+def _parser(program: str, description: str, functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             flag = "--" + parameter.name.replace("_", "-")
@@ -433,12 +465,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def dispatch(program: str, description: str, commands: Mapping[str, Callable], arguments: Sequence[str] | None) -> None:
+    """Call the function that the arguments name with a session and their options, and show what it returns."""
+    options = vars(_parser(program, description, commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("mailmill").setLevel(logging.INFO)
-    result = COMMANDS[options.pop("command")](build_session(options.pop("master")), **options)
+    result = commands[options.pop("command")](build_session(options.pop("master")), **options)
     if isinstance(result, DataFrame):
         result.show(100, truncate=60)
     elif result is not None:
         print(result)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    dispatch("mailmill", "Load, enrich and analyse email archives.", COMMANDS, arguments)

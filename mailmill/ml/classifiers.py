@@ -14,6 +14,7 @@ from mailmill.functions.vectors import is_finite, squared_distance
 from mailmill.ml.params import Stage, declare
 from mailmill.models.labels import count_labels, label_name
 from mailmill.models.network import Network, Training
+from mailmill.models.progress import Epoch, Validation
 from mailmill.sources.scratch import Workspace
 
 # Each field of `Training`, and the parameter that sets it.
@@ -46,8 +47,13 @@ class _ClassifierStage(Stage, HasFeaturesCol, HasLabelCol, HasPredictionCol):
         return dataset.select(label.alias("label"), self._vector(dataset).alias("embedding"))
 
 
-class NetworkClassifier(_ClassifierStage, Estimator):
-    """Trains a `Network`; `Training` explains the settings. Rows without a label or a vector are left out."""
+class _NetworkStage(_ClassifierStage):
+    probabilityCol = declare("probabilityCol", "a column for each label's probability", TypeConverters.toString)
+    DEFAULTS = {**_ClassifierStage.DEFAULTS, "probabilityCol": None}
+
+
+class NetworkClassifier(_NetworkStage, Estimator):
+    """Trains a `Network`, whose `fit` explains the settings. Rows without a label or a vector are left out."""
 
     batchSize = declare("batchSize", "rows per batch", TypeConverters.toInt)
     maxEpochs = declare("maxEpochs", "passes over the rows", TypeConverters.toInt)
@@ -58,22 +64,56 @@ class NetworkClassifier(_ClassifierStage, Estimator):
     batchesPerStep = declare("batchesPerStep", "batches whose gradients make one step", TypeConverters.toInt)
     maxSteps = declare("maxSteps", "steps per epoch beyond which steps grow instead", TypeConverters.toInt)
     numTasks = declare("numTasks", "tasks to train in, which doesn't affect the model", TypeConverters.toInt)
-    DEFAULTS = {**_ClassifierStage.DEFAULTS, **training_params(Training()), "numTasks": None}
+    validationShare = declare("validationShare", "the share of rows that judge the epochs", TypeConverters.toFloat)
+    patience = declare("patience", "epochs without a gain on those rows that end the training", TypeConverters.toInt)
+    initialNetwork = declare("initialNetwork", "the `network` of a trained model to go on from")
+    checkpointPath = declare("checkpointPath", "a shared folder from which a run resumes", TypeConverters.toString)
+    DEFAULTS = {
+        **_NetworkStage.DEFAULTS,
+        **training_params(Training()),
+        **dict.fromkeys(("numTasks", "patience", "initialNetwork", "checkpointPath")),
+        "validationShare": 0.0,
+    }
 
     def _fit(self, dataset: DataFrame) -> "NetworkModel":
-        training = Training(**{field: self.getOrDefault(name) for field, name in _TRAINING_PARAMS.items()})
-        network = Network.fit(self._examples(dataset), training, self.getOrDefault(self.numTasks))
+        value = self.getOrDefault
+        share, patience, initial = value(self.validationShare), value(self.patience), value(self.initialNetwork)
+        network = Network.fit(
+            self._examples(dataset),
+            Training(**{field: value(name) for field, name in _TRAINING_PARAMS.items()}),
+            value(self.numTasks),
+            validation=Validation(share, patience) if share or patience else None,
+            start=initial and Network.from_settings(**initial),
+            checkpoint_path=value(self.checkpointPath),
+        )
         return self._copyValues(NetworkModel(network=network.settings()))
 
 
-class NetworkModel(_ClassifierStage, Model):
+class NetworkModel(_NetworkStage, Model):
     """A trained network. Its size follows from its layers, not from the data."""
 
     network = declare("network", "labels, settings and weights")
 
+    @property
+    def history(self) -> list[Epoch]:
+        """How each epoch did, if the training had a `validationShare`."""
+        return self._network().history
+
+    def trainer(self, **params) -> NetworkClassifier:
+        """An estimator that goes on from this model's weights, with its columns and settings but for `params`."""
+        columns = ("featuresCol", "labelCol", "predictionCol", "probabilityCol")
+        inherited = {name: self.getOrDefault(name) for name in columns} | training_params(self._network().training)
+        return NetworkClassifier(**inherited | params, initialNetwork=self.getOrDefault(self.network))
+
+    def _network(self) -> Network:
+        return Network.from_settings(**self.getOrDefault(self.network))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        network = Network.from_settings(**self.getOrDefault(self.network))
-        return dataset.withColumn(self.getPredictionCol(), network.classify(self._vector(dataset)))
+        network, vector = self._network(), self._vector(dataset)
+        answers = {self.getPredictionCol(): network.classify(vector)}
+        if name := self.getOrDefault(self.probabilityCol):
+            answers[name] = network.probabilities(vector)
+        return dataset.withColumns(answers)
 
 
 class NearestCentre(_ClassifierStage, Estimator):

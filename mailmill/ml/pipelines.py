@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from mailmill.ml.classifiers import NearestCentre, NetworkClassifier, training_params
+from mailmill.ml.classifiers import NearestCentre, NetworkClassifier, NetworkModel, training_params
+from mailmill.ml.cutoff import FalseAlarmLimit
 from mailmill.ml.text import SentenceEncoder, TextCleaner
 from mailmill.models.features import key_columns
 from mailmill.models.labels import label_name
 from mailmill.models.network import Training
+from mailmill.operators.evaluation import SPLIT_SEED, split_train_test
 from mailmill.operators.partitioning import spread
 
+# Of the examples, this many per cent train a network whose cut-off the others set.
+_NETWORK_PERCENT = 65
+
 
 class PipelineClassifier:
     """Any fitted Spark ML pipeline that reads a column `text`, as a classifier for the library's jobs.
@@ -63,17 +68,42 @@ class PipelineClassifier:
         return cls(PipelineModel.read().session(spark).load(path), **settings)
 
 
+def encoder_stages(encoder_path: str) -> list:
+    """From `text` to its `embedding`, by way of a `document` that is cleaned as stored bodies are."""
+    return [TextCleaner(outputCol="document"), SentenceEncoder(modelPath=encoder_path, inputCol="document")]
+
+
+def _labelled_texts(examples: DataFrame) -> DataFrame:
+    return spread(examples, *key_columns(examples)).select("label", "text")
+
+
 def fit_on_encoder(
-    examples: DataFrame, encoder_path: str, training: Training = Training(), n_tasks: int | None = None
+    examples: DataFrame, encoder_path: str, training: Training = Training(), n_tasks: int | None = None, **params
 ) -> PipelineClassifier:
-    """Train a network on a pretrained encoder's vectors of the texts, cleaned as stored bodies are."""
-    stages = [
-        TextCleaner(outputCol="document"),
-        SentenceEncoder(modelPath=encoder_path, inputCol="document"),
-        NetworkClassifier(**training_params(training), numTasks=n_tasks),
-    ]
-    rows = spread(examples, *key_columns(examples)).select("label", "text")
-    return PipelineClassifier(Pipeline(stages=stages).fit(rows))
+    """Train a network on a pretrained encoder's vectors of the texts. `params` go to the `NetworkClassifier`."""
+    network = NetworkClassifier(**training_params(training), numTasks=n_tasks, **params)
+    return PipelineClassifier(Pipeline(stages=[*encoder_stages(encoder_path), network]).fit(_labelled_texts(examples)))
+
+
+def fit_with_false_alarm_limit(examples: DataFrame, encoder_path: str, rate: float, **settings) -> PipelineClassifier:
+    """`fit_on_encoder` on most of the examples, followed by a `FalseAlarmLimit` that is fitted on the others."""
+    taught, unseen = split_train_test(examples, train_percent=_NETWORK_PERCENT, seed=SPLIT_SEED + 1)
+    scorer = fit_on_encoder(taught, encoder_path, probabilityCol="probability", **settings).pipeline
+    cutoff = FalseAlarmLimit(rate=rate).fit(scorer.transform(_labelled_texts(unseen)))
+    return PipelineClassifier(PipelineModel([*scorer.stages, cutoff]))
+
+
+def continue_training(examples: DataFrame, model: PipelineClassifier, **params) -> PipelineClassifier:
+    """A copy of a pipeline whose last stage, a network, has gone on learning from these examples.
+
+    The stages before it stay as they are. `params` replace the settings that the network was trained with.
+    """
+    *front, network = model.pipeline.stages if isinstance(model, PipelineClassifier) else [model]
+    if not isinstance(network, NetworkModel):
+        raise ValueError(f"only a pipeline that ends in a network can go on learning, not a {type(network).__name__}")
+    vectors = PipelineModel(front).transform(_labelled_texts(examples))
+    updated = network.trainer(labelCol="label", **params).fit(vectors)
+    return PipelineClassifier(PipelineModel([*front, updated]), model.prediction, model.labels)
 
 
 def lexicon_baseline(weights: DataFrame, encoder_path: str, column: str = "weight") -> PipelineModel:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from mailmill.ml.classifiers import NetworkClassifier, training_params
 from mailmill.ml.params import Stage
-from mailmill.ml.pipelines import PipelineClassifier
-from mailmill.ml.text import SentenceEncoder, TextCleaner
+from mailmill.ml.pipelines import PipelineClassifier, encoder_stages
 from mailmill.models.features import key_columns
 from mailmill.models.labels import require_labels
 from mailmill.models.network import Training
@@ -54,8 +53,7 @@ def tune_on_encoder(
     The encoder is the costly part, and reads each text once however many networks are trained. Texts
     that are equal once cleaned share a fold, so no candidate wins by remembering copies.
     """
-    front = [TextCleaner(outputCol="document"), SentenceEncoder(modelPath=encoder_path, inputCol="document")]
-    network = NetworkClassifier()
+    front, network = encoder_stages(encoder_path), NetworkClassifier()
     grid = [{network.getParam(name): value for name, value in training_params(one).items()} for one in candidates]
     search = CrossValidator(estimator=network, estimatorParamMaps=grid, evaluator=MeanRecall())
     search.setParams(numFolds=n_folds, foldCol="fold", parallelism=_FITS_AT_ONCE)

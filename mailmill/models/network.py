@@ -9,8 +9,10 @@ order of additions then can't matter: the model is the same, to the last bit, ho
 ordered and divided, and equal vectors get equal answers.
 """
 
+import logging
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +22,13 @@ from pyspark.sql import functions as F
 
 from mailmill.functions.vectors import as_matrix, is_finite, where_present
 from mailmill.models.labels import label_index, require_labels
+from mailmill.models.progress import Checkpoints, Epoch, Progress, Validation
 from mailmill.operators.totals import tree_total
+from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.scratch import Workspace
 
+log = logging.getLogger(__name__)
+
 _GRID, _LIMIT = 2.0**12, 2.0**6
 # A product on the grid has at most 36 bits, so this many rows add up exactly in a double, and in a long.
 _ROWS_PER_PRODUCT, _ROWS_PER_STEP = 1 << 12, 1 << 26
@@ -30,6 +36,8 @@ _NUMBERS_PER_TASK = 1 << 23
 # Added to the variances before whitening, so that directions which barely vary aren't blown up.
 _SHRINKAGE = 0.25
 _MAX_RATE_FACTOR = 4
+# The step of the rows that are set aside for validation.
+_NO_STEP = -1
 
 
 @dataclass(frozen=True)
@@ -66,53 +74,123 @@ class Training:
 
 
 class Network:
-    """Whitened inputs, one hidden layer of rectified units, and a score per label."""
+    """Whitened inputs, one hidden layer of rectified units, and a score per label.
+
+    `history` has an entry for each epoch of a training with validation.
+    """
 
-    def __init__(self, labels: list[str], training: Training, scaling: list, parameters: list):
+    def __init__(self, labels: list[str], training: Training, scaling: list, parameters: list, history: Sequence = ()):
         self.labels = labels
         self.training = training
         self.parameters = np.array(parameters)
+        self.history = [Epoch(*epoch) for epoch in history]
         self._scaling = _Scaling(*map(np.array, scaling))
         self._layers = Layers(len(self._scaling.means), training.hidden_units, len(labels))
 
     @classmethod
-    def fit(cls, examples: DataFrame, training: Training = Training(), n_tasks: int | None = None) -> "Network":
+    def fit(
+        cls,
+        examples: DataFrame,
+        training: Training = Training(),
+        n_tasks: int | None = None,
+        validation: Validation | None = None,
+        start: "Network | None" = None,
+        checkpoint_path: str | None = None,
+    ) -> "Network":
         """Learn from the rows that have a `label` and a finite `embedding`. Rare labels weigh as much as others.
 
-        `n_tasks` is by default one per core, or as many as keep each task's rows small.
+        `n_tasks` is by default one per core, or as many as keep each task's rows small. From a `start`,
+        training goes on with a copy of its weights, shape and scaling, and the rows may have only its labels.
+
+        With a shared `checkpoint_path`, a run on the same rows and settings resumes after the last finished
+        epoch and ends in the same model as an unbroken one. It may also ask for more epochs than before.
         """
         spark = examples.sparkSession
+        training = replace(training, hidden_units=start.training.hidden_units) if start else training
         with Workspace(spark) as work:
             rows = work.stage(examples.select("label", F.col("embedding").cast("array<float>")))
             rows = rows.where(F.col("label").isNotNull() & is_finite(F.col("embedding")))
-            sizes, extent = require_labels(rows, at_least=2), _extent(rows)
+            is_taught = ~_is_set_aside(validation, training.seed)
+            sizes, extent = require_labels(rows.where(is_taught), at_least=2), _extent(rows.where(is_taught))
             n_rows, n_inputs = sum(sizes.values()), extent.shape[1]
             n_tasks = n_tasks or max(spark.sparkContext.defaultParallelism, n_rows * n_inputs // _NUMBERS_PER_TASK)
+            labels = start._labels_for(list(sizes), n_inputs) if start else list(sizes)
 
             draw = F.xxhash64("label", "embedding", F.lit(training.seed))
-            columns = {"label": label_index(F.col("label"), list(sizes)), "draw": draw}
-            rows = rows.withColumns({**columns, "step": F.pmod(draw, F.lit(training.steps_per_epoch(n_rows)))})
+            step = F.when(is_taught, F.pmod(draw, F.lit(training.steps_per_epoch(n_rows)))).otherwise(_NO_STEP)
+            rows = rows.withColumns({"label": label_index(F.col("label"), labels), "draw": draw, "step": step})
             # Sorted by step, the cache skips the rows of all other steps.
-            held = rows.repartition(n_tasks).sortWithinPartitions("step").persist()
+            held = rows.where("label >= 0").repartition(n_tasks).sortWithinPartitions("step").persist()
             try:
-                scaling = _Scaling.fit(held, extent, n_tasks, math.ceil(n_rows / _ROWS_PER_STEP))
-                parameters = Layers(n_inputs, training.hidden_units, len(sizes)).initial(training.seed)
-                network = cls(list(sizes), training, scaling, parameters)
-                network._descend(held, np.array(list(sizes.values())), n_tasks)
+                if start:
+                    network = cls(labels, training, start._scaling, start.parameters)
+                else:
+                    taught = held.where(F.col("step") != _NO_STEP)
+                    scaling = _Scaling.fit(taught, extent, n_tasks, math.ceil(n_rows / _ROWS_PER_STEP))
+                    parameters = Layers(n_inputs, training.hidden_units, len(labels)).initial(training.seed)
+                    network = cls(labels, training, scaling, parameters)
+                saved = network._checkpoints(held, validation, checkpoint_path) if checkpoint_path else None
+                network._descend(held, np.array([sizes.get(label, 0) for label in labels]), n_tasks, validation, saved)
             finally:
                 held.unpersist()
         return network
 
-    def _descend(self, rows: DataFrame, label_sizes: np.ndarray, n_tasks: int) -> None:
-        n_rows, random = int(label_sizes.sum()), np.random.default_rng(self.training.seed)
-        n_steps, weights = self.training.steps_per_epoch(n_rows), n_rows / len(label_sizes) / label_sizes
-        adam, zero = _Adam(self.training.step_size(n_rows)), np.zeros(len(self.parameters), np.int64)
-        for _ in range(self.training.epochs):
-            salts = random.integers(2**64, size=self.training.hidden_units, dtype=np.uint64) | np.uint64(1)
-            for step in random.permutation(n_steps).tolist():
-                work = _Step(self._layers, self._scaling, self.parameters, weights, self.training.dropout, salts)
+    def _labels_for(self, labels: list[str], n_inputs: int) -> list[str]:
+        if n_inputs != self._layers.n_inputs or not set(labels) <= set(self.labels):
+            raise ValueError(f"this network takes {self._layers.n_inputs} numbers and the labels {self.labels}")
+        return self.labels
+
+    def _checkpoints(self, rows: DataFrame, validation: Validation | None, path: str) -> Checkpoints:
+        checksum = rows.agg(F.sum(F.col("draw").cast("decimal(38, 0)")).cast("string")).first()[0]
+        run = {**self.settings(), "rows": checksum, "validation": validation and asdict(validation)}
+        del run["training"]["epochs"]
+        return Checkpoints(SharedPath(rows.sparkSession, path), run)
+
+    def _descend(
+        self, rows: DataFrame, sizes: np.ndarray, n_tasks: int, validation: Validation | None, saved: Checkpoints | None
+    ) -> None:
+        training, n_rows, random = self.training, int(sizes.sum()), np.random.default_rng(self.training.seed)
+        n_steps, weights = training.steps_per_epoch(n_rows), n_rows / np.count_nonzero(sizes) / np.maximum(sizes, 1)
+        zero = np.zeros(len(self.parameters), np.int64)
+        progress = (saved and saved.latest(training.epochs)) or Progress.starting_at(self.parameters)
+        for epoch in range(training.epochs):
+            # These are drawn for finished epochs too, so that a resumed run draws what an unbroken one does.
+            salts = random.integers(2**64, size=training.hidden_units, dtype=np.uint64) | np.uint64(1)
+            steps = random.permutation(n_steps).tolist()
+            if validation and validation.ends(progress.history):
+                break
+            if epoch < progress.n_epochs:
+                continue
+            for step in steps:
+                work = _Step(self._layers, self._scaling, progress.parameters, weights, training.dropout, salts)
                 total = tree_total(rows.where(F.col("step") == step), work.gradient, zero, n_tasks)
-                self.parameters -= adam.update(total / _GRID**2 * n_steps / n_rows)
+                progress.step(total / _GRID**2 * n_steps / n_rows, training.step_size(n_rows))
+            progress.end_epoch(self._measure(rows, progress.parameters, n_tasks) if validation else None)
+            if saved:
+                saved.save(progress)
+        self.parameters, self.history = progress.kept, progress.history
+
+    def _measure(self, rows: DataFrame, parameters: np.ndarray, n_tasks: int) -> Epoch:
+        """One pass over both sides. Losses are added as whole numbers, so no partitioning can change the result."""
+        layers, scaling = self._layers, self._scaling
+        zero = np.zeros((2, layers.n_labels, 3), np.int64)
+
+        def tally(batch: pa.RecordBatch) -> np.ndarray:
+            total = zero.copy()
+            for part in _in_parts(batch):
+                _, scores = layers.forward(parameters, scaling.apply(as_matrix(part["embedding"])))
+                labels, sides = part["label"].to_numpy(), (part["step"].to_numpy() == _NO_STEP).astype(int)
+                losses = -_log_softmax(scores)[np.arange(len(part)), labels]
+                outcomes = np.column_stack((np.ones(len(part)), losses, scores.argmax(axis=1) == labels))
+                np.add.at(total, (sides, labels), (_on_grid(outcomes) * _GRID).astype(np.int64))
+            return total
+
+        sides = [side[side[:, 0] > 0] for side in tree_total(rows, tally, zero, n_tasks)]
+        if not len(sides[1]):
+            raise ValueError("no row was set aside for validation; raise its share")
+        epoch = Epoch(*np.concatenate([(side[:, 1:] / side[:, :1]).mean(axis=0) for side in sides]).tolist())
+        log.info("%s", epoch)
+        return epoch
 
     def classify(self, vector: Column) -> Column:
         """The best label for each vector, the first among equals; null where it is null or not finite."""
@@ -129,10 +207,30 @@ class Network:
         stored = vector.cast("array<float>")
         return classify(F.when(is_finite(stored), stored))
 
+    def probabilities(self, vector: Column) -> Column:
+        """A map from each label to its probability; null where the vector is null or not finite.
+
+        Training weighs all labels alike, so these hold for texts among which the labels are equally common.
+        """
+        layers, scaling, parameters = self._layers, self._scaling, self.parameters
+
+        def softmax(vectors: pa.Array) -> pa.Array:
+            _, scores = layers.forward(parameters, scaling.apply(as_matrix(vectors)))
+            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * layers.n_labels
+            return pa.ListArray.from_arrays(offsets, np.exp(_log_softmax(scores)).ravel())
+
+        @F.arrow_udf("array<double>")
+        def probabilities(vectors: pa.Array) -> pa.Array:
+            return where_present(vectors, softmax, pa.list_(pa.float64()))
+
+        stored = vector.cast("array<float>")
+        return F.map_from_arrays(F.lit(self.labels), probabilities(F.when(is_finite(stored), stored)))
+
     def settings(self) -> dict:
         """The whole model, as plain values."""
         numbers = {"scaling": [part.tolist() for part in self._scaling], "parameters": self.parameters.tolist()}
-        return {"labels": self.labels, "training": asdict(self.training), **numbers}
+        history = [list(epoch) for epoch in self.history]
+        return {"labels": self.labels, "training": asdict(self.training), **numbers, "history": history}
 
     @classmethod
     def from_settings(cls, training: dict, **settings) -> "Network":
@@ -224,18 +322,13 @@ class _Step(NamedTuple):
         return total
 
 
-class _Adam:
-    """The optimiser of Kingma and Ba (2015)."""
+def _is_set_aside(validation: Validation | None, seed: int) -> Column:
+    chance = F.xxhash64("embedding", F.lit(seed)) / 2.0**64 + 0.5
+    return chance < validation.share if validation else F.lit(False)
 
-    def __init__(self, step_size: float):
-        self._step_size, self._n_steps, self._momentum, self._energy = step_size, 0, 0.0, 0.0
 
-    def update(self, gradient: np.ndarray) -> np.ndarray:
-        self._n_steps += 1
-        self._momentum += 0.1 * (gradient - self._momentum)
-        self._energy += 0.001 * (gradient**2 - self._energy)
-        momentum, energy = self._momentum / (1 - 0.9**self._n_steps), self._energy / (1 - 0.999**self._n_steps)
-        return self._step_size * momentum / (np.sqrt(energy) + 1e-8)
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
 
 def _extent(rows: DataFrame) -> np.ndarray:

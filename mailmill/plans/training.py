@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_letter, has_token
 from mailmill.ml.classifiers import NetworkClassifier, NetworkModel
-from mailmill.ml.pipelines import fit_on_encoder
+from mailmill.ml.pipelines import continue_training, fit_on_encoder, fit_with_false_alarm_limit
 from mailmill.ml.tuning import USUAL_CANDIDATES, MeanRecall, tune_on_encoder
 from mailmill.models.constant import ConstantModel
 from mailmill.models.inference import Classifier, Tagger
@@ -21,6 +21,7 @@ from mailmill.models.language import UNDETERMINED, LanguageDetector
 from mailmill.models.network import Training
 from mailmill.models.open_set import OpenSetDetector
 from mailmill.models.persistence import has_model, load_model, save_model
+from mailmill.models.progress import Validation, best_epoch
 from mailmill.models.tfidf import TfidfBayes
 from mailmill.models.word_tagger import WordTagger
 from mailmill.operators.entities import list_mentions
@@ -118,10 +119,58 @@ def deploy_on_encoder(
     model_path: str,
     training: Training = Training(),
     n_tasks: int | None = None,
+    false_alarms: float | None = None,
 ) -> Trained:
-    """`train_and_deploy` a network on a pretrained sentence encoder, which is saved as part of the model."""
-    learner = partial(fit_on_encoder, encoder_path=encoder_path, training=training, n_tasks=n_tasks)
-    return train_and_deploy(store, corpus, model_path, learner)
+    """`train_and_deploy` a network on a pretrained sentence encoder, which is saved as part of the model.
+
+    A stopped training resumes after its last epoch. With `false_alarms`, the model doesn't give the likelier
+    label, but flags as much as it can while a ham text like the corpus's has at most that chance of a flag.
+    """
+    fit = fit_on_encoder if false_alarms is None else partial(fit_with_false_alarm_limit, rate=false_alarms)
+    settings = {"training": training, "n_tasks": n_tasks, "checkpointPath": _progress_path(model_path)}
+    return train_and_deploy(store, corpus, model_path, partial(fit, encoder_path=encoder_path, **settings))
+
+
+def _progress_path(model_path: str) -> str:
+    return f"{model_path}/_progress"
+
+
+def train_until_no_gain(
+    corpus: DataFrame,
+    encoder_path: str,
+    model_path: str,
+    training: Training = Training(epochs=40),
+    validation: Validation = Validation(share=0.2, patience=3),
+) -> DataFrame:
+    """Save a network on a sentence encoder as it was after its best epoch; return a row per epoch.
+
+    The validation rows come from the training side. The test side gives the kept epoch's `held_out_recall`.
+    """
+    spark, (train, test) = corpus.sparkSession, split_train_test(corpus)
+    stopping = {"validationShare": validation.share, "patience": validation.patience}
+    fitted = fit_on_encoder(train, encoder_path, training, checkpointPath=_progress_path(model_path), **stopping)
+    model = _saved(spark, fitted, model_path)
+    history, recall = model.pipeline.stages[-1].history, MeanRecall().evaluate(_evaluated(model, test).held_out)
+    rows = pa.Table.from_pylist([{"epoch": number, **epoch._asdict()} for number, epoch in enumerate(history, 1)])
+    kept = F.col("epoch") == best_epoch(history)
+    return spark.createDataFrame(rows).withColumns({"kept": kept, "held_out_recall": F.when(kept, recall)})
+
+
+def update_from_flags(store: MailStore, model_path: str, **params) -> DataFrame:
+    """Let the saved network go on learning from the store's flags; return both models' recall on held-out mail.
+
+    The update is saved as the model's next version only if its mean recall there is higher, which `promoted`
+    says. `params` are those of `NetworkClassifier`. The store isn't changed.
+    """
+    old = load_model(store.spark, model_path)
+    with Workspace(store.spark) as work:
+        train, test = split_train_test(work.stage(_flagged_texts(store)))
+        new = continue_training(train, old, checkpointPath=_progress_path(model_path), **params)
+        report = stage(compare_models(test, old, new))
+    promoted = sum(row.ratio_new - row.ratio_old for row in _logged(report)) > 0
+    if promoted:
+        save_model(store.spark, new, model_path)
+    return report.withColumn("promoted", F.lit(promoted))
 
 
 def tune_spam_model(
@@ -159,11 +208,14 @@ def train_on_stored_vectors(store: MailStore, model_path: str, n_tasks: int | No
 
 def retrain_from_flags(store: MailStore, model_path: str, learner: Learner = TfidfBayes.fit) -> Trained:
     """Train a spam model on the store's own flagged mail, where spam is rare and flags are noisy."""
+    with Workspace(store.spark) as work:
+        return train_classifier(work.stage(_flagged_texts(store)), learner, model_path)
+
+
+def _flagged_texts(store: MailStore) -> DataFrame:
     texts = text_input(store.emails.read()).where(has_token(F.col("text")))
     flagged = enriched_emails(texts, [store.spam.read().dropna()], "inner")
-    label = F.when(F.col("is_spam"), "spam").otherwise("ham").alias("label")
-    with Workspace(store.spark) as work:
-        return train_classifier(work.stage(flagged.select("id", label, "text")), learner, model_path)
+    return flagged.select("id", F.when(F.col("is_spam"), "spam").otherwise("ham").alias("label"), "text")
 
 
 def labelled_samples(samples: DataFrame) -> DataFrame:

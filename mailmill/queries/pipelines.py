@@ -6,9 +6,10 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, S
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailmill.ml.pipelines import lexicon_baseline
+from mailmill.ml.label_audit import audit_on_encoder
+from mailmill.ml.pipelines import fit_on_encoder, lexicon_baseline
 from mailmill.models.onnx import OnnxEncoder
-from mailmill.models.persistence import load_model
+from mailmill.models.persistence import load_model, save_model
 from mailmill.operators.evaluation import split_train_test
 from mailmill.operators.partitioning import spread
 from mailmill.plans import analyses, training
@@ -23,14 +24,51 @@ def train_spam_on_encoder(spark: SparkSession, archive: str, model: str | None =
 
     Cleaning, encoder and network are saved as one model. The mail's rows are read back from the spam table.
     """
+    return _deployed_verdicts(spark, archive, model)
+
+
+def flag_spam_with_few_false_alarms(
+    spark: SparkSession, archive: str, model: str | None = None, rate: float = 0.02
+) -> DataFrame:
+    """The verdicts on held-out files and all mail of a model that may flag only a given share of the ham.
+
+    Losing real mail costs more than seeing spam. The cut-off is set on training files that the network
+    didn't see, and saved with it.
+    """
+    return _deployed_verdicts(spark, archive, model, false_alarms=rate)
+
+
+def _deployed_verdicts(spark: SparkSession, archive: str, model: str | None, **settings) -> DataFrame:
     store, corpus = copy_of_store(spark, archive), read_table(spark, archive, "spam_corpus")
     encoder = model or unpack_model(spark, archive, "encoder")
-    held_out = training.deploy_on_encoder(store, corpus, encoder, scratch_path(spark, "model")).held_out
+    held_out = training.deploy_on_encoder(store, corpus, encoder, scratch_path(spark, "model"), **settings).held_out
     files = held_out.select(F.lit("corpus").alias("origin"), F.col("filepath").alias("doc_key"), "label", "prediction")
     verdict = F.when(F.col("is_spam"), "spam").when(~F.col("is_spam"), "ham")
     return files.union(store.spam.read().select(F.lit("mail"), F.col("id").cast("string"), F.lit(None), verdict))
 
 
+def spam_learning_curve(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+    """The spam network's loss and recall after each epoch, until validation shows that more would overfit."""
+    corpus, encoder = read_table(spark, archive, "spam_corpus"), model or unpack_model(spark, archive, "encoder")
+    return training.train_until_no_gain(corpus, encoder, scratch_path(spark, "model"))
+
+
+def update_spam_from_flags(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+    """What a network trained on the labelled files gains by going on to learn from the archive's own flags.
+
+    Both are measured against the stored flags of held-out mail.
+    """
+    corpus, encoder = read_table(spark, archive, "spam_corpus"), model or unpack_model(spark, archive, "encoder")
+    save_model(spark, fit_on_encoder(corpus, encoder), path := scratch_path(spark, "model"))
+    return training.update_from_flags(copy_of_store(spark, archive), path)
+
+
+def audit_spam_labels(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
+    """How likely each training file's label is by a network that never saw it, and which files seem misfiled."""
+    corpus, encoder = read_table(spark, archive, "spam_corpus"), model or unpack_model(spark, archive, "encoder")
+    return audit_on_encoder(corpus, encoder)
+
+
 def tune_spam_on_encoder(spark: SparkSession, archive: str, model: str | None = None) -> DataFrame:
     """Which settings suit a spam network on a sentence encoder best, by cross-validation on the training files.
 

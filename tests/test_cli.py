@@ -117,3 +117,17 @@ def test_models_learned_from_the_store_alone(spark, run, odd_archive, tmp_path):
     assert "rejected" in run("train-language-open-set", samples=samples, model=model, also_cleaned=True)
     run("add-language", store=store, model=model)
     assert MailStore(spark, str(store)).language.read().count() == len(stored(odd_archive, "emails"))
+
+
+def test_a_network_from_auditing_its_labels_to_updating_it(spark, run, archive, model_folders, tmp_path):
+    store, model = tmp_path / "store", tmp_path / "model"
+    root = write_tree(tmp_path, {row["filepath"]: row["text"].encode() for row in stored(archive, "spam_corpus")})
+    inputs = {"ham": f"{root}/ham", "spam": f"{root}/spam", "encoder": model_folders["encoder"]}
+    run("create-store", store=store, base=archive)
+    assert "label_probability" in run("audit-labels", **inputs, folds=2)
+    assert "validation_loss" in run("train-spam-until-no-gain", **inputs, model=model, max_epochs=2)
+    assert "promoted" in run("update-spam", store=store, model=model, epochs=1)
+    cautious = {"store": store, "model": tmp_path / "cautious"}
+    assert "as spam" in run("train-spam-on-encoder", **inputs, **cautious, epochs=2, false_alarms=0.1)
+    with pytest.raises(ValueError, match="not a CutOff"):
+        run("update-spam", **cautious)
