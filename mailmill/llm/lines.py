@@ -34,6 +34,7 @@ from mailmill.sources.versions import Versions
 from mailmill.streaming.sinks import write_batches
 
 _HASH = ["high", "low"]
+_SETTINGS_FILE = "_index.json"
 _RUN_COLUMNS = "high long, low long, n_docs long"
 _LOSS_COLUMNS = "document long, content long, dropped array<int>"
 
@@ -86,7 +87,7 @@ class LineIndex:
             raise ValueError("min_docs must be positive, and a compaction needs at least two runs")
         self.spark, self.min_docs, self.min_chars, self.fan_in = spark, min_docs, min_chars, fan_in
         self._versions = Versions(SharedPath(spark, path))
-        file, rule = self._versions.folder / "_index.json", {"min_docs": min_docs, "min_chars": min_chars}
+        file, rule = self._versions.folder / _SETTINGS_FILE, {"min_docs": min_docs, "min_chars": min_chars}
         if not file.exists():
             file.create_text(json.dumps({**rule, "n_buckets": n_buckets or task_count(spark)}))
         saved = json.loads(file.read_text())
@@ -94,6 +95,11 @@ class LineIndex:
         if saved != rule:
             raise ValueError(f"the index at {path} was built with {saved}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "LineIndex":
+        """An index that exists, with the rule that it was built with."""
+        return cls(spark, path, **json.loads((SharedPath(spark, path) / _SETTINGS_FILE).require().read_text()))
+
     def runs(self) -> list[Run]:
         """The runs that no compaction has taken in, newest first."""
         runs = []
@@ -103,6 +109,12 @@ class LineIndex:
                 runs.append(Run(version.name, level, oldest))
         return runs
 
+    def superseded(self) -> list[str]:
+        """The folders of compacted runs and stopped writes, which may be removed. Their markers must stay."""
+        live, latest = {run.name for run in self.runs()}, self._versions.latest()
+        earlier = (version.name for version in self._versions.present() if latest and version.number < latest.number)
+        return [str(self._versions.folder / name) for name in earlier if name not in live]
+
     def hashed_lines(self, docs: DataFrame) -> DataFrame:
         """Each line that can count: its document, `place` and hash, and whether it `is_first` of its kind there."""
 
@@ -155,6 +167,26 @@ class LineIndex:
             common = work.stage(self.common_lines().select(*_HASH))
             return _without(docs, stage(_losses(lines, common)))
 
+    def preview(self, docs: DataFrame) -> DataFrame:
+        """What `clean` would drop: each `line` as it is compared, with its `n_docs` and `n_lines` in `docs`.
+
+        The index holds no text. Lines are counted by hash, and each is then read from one document that has it.
+        """
+        with Workspace(self.spark) as work:
+            lines, common = work.stage(self.hashed_lines(docs)), work.stage(self.common_lines().select(*_HASH))
+            found = join_skewed(lines, common, _HASH, spread_by=["document", "place"]).groupBy(*_HASH)
+            counts = F.struct(F.count_if("is_first").alias("n_docs"), F.count("*").alias("n_lines")).alias("counts")
+            tallies = found.agg(F.min(F.struct("document", "content", "place")).alias("at"), counts)
+            sources = tallies.select("at.*", "counts").groupBy("document", "content")
+            sources = stage(sources.agg(F.collect_list(F.struct("place", "counts")).alias("wanted")))
+
+        def spelled(all_lines: Column) -> Column:
+            return F.transform("wanted", lambda one: one.counts.withField("line", _key(all_lines[one.place])))
+
+        texts = docs.select(*_identity(), "text").join(sources, ["document", "content"])
+        listed = texts.select(F.inline(bind(F.split(whole_text(), "\n"), spelled)))
+        return listed.select("line", "n_docs", "n_lines").distinct()
+
     def follow(self, docs: DataFrame, path: str, name: str, every: str | None = None) -> tuple[StreamingQuery, Table]:
         """Add each micro-batch of a stream, and append it as `clean` then gives it to the table at `path`.
 

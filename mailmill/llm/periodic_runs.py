@@ -15,10 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailmill.llm.arrays import Words, binary_array, bounds, changes, merge_spans, owners, ranges, slices, struct_lists
 from mailmill.llm.grammar import Grammar, re_pair
-from mailmill.llm.tasks import per_text, with_fields
+from mailmill.llm.tasks import columns_but, per_text, with_fields
 
 _MAX_CANDIDATES = 1 << 18
 _RESULT = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
@@ -41,6 +42,13 @@ def find_periodic_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     return with_fields(docs, per_text(partial(_runs_and_remainder, min_words), _RESULT))
 
 
+def collapse_periodic_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
+    """Every row of `docs` with its runs collapsed. Other columns, and texts without a run, null ones too, stay."""
+    found = find_periodic_runs(docs.select("text", columns_but(docs).alias("row")), min_words)
+    text = F.when(F.size("runs") > 0, F.col("collapsed")).otherwise(F.col("text"))
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def _runs_and_remainder(min_words: int, texts: pa.Array) -> dict:
     words = Words(texts)
     spellings = words.strings().dictionary_encode()

@@ -1,4 +1,5 @@
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -79,6 +80,31 @@ def test_a_batch_adds_only_what_the_runs_lack_and_shuffles_none_of_them(spark, t
     assert plans[-1].count("SortMergeJoin") == plans[-1].count("LeftAnti") == 2 and plans[-1].count("Exchange") == 1
 
 
+def test_the_preview_spells_out_what_cleaning_drops(spark, tmp_path, either_size):
+    rows, index = [*odd_rows(), *pages(40) * 2], LineIndex(spark, str(tmp_path), min_docs=3)
+    docs = with_clashes(frame(spark, rows), "line", "wanted", "document", "n_docs")
+    assert index.preview(docs).collect() == []
+    index.add(docs, "all")
+    keys = [list(map(key, (text or "").split("\n"))) for _, text in rows]
+    n_docs, n_lines = (Counter(line for own in keys for line in kind(own)) for kind in (set, list))
+    expected = [(line, n, n_lines[line]) for line, n in n_docs.items() if line and n >= 3]
+    assert expected and ordered(index.preview(docs).collect()) == ordered(expected)
+
+
+def test_an_index_is_whole_without_its_superseded_folders(spark, tmp_path):
+    index = LineIndex(spark, f"{tmp_path}/index", min_docs=3, fan_in=2)
+    for name, text in [("a", "thrice\ntwice"), ("b", "thrice"), ("c", "thrice\ntwice")]:
+        index.add(frame(spark, [(1, text)]), name)
+    spare = [Path(folder).name for folder in index.superseded()]
+    assert spare == ["000002-batch-b", "000001-batch-a"]
+    shutil.copytree(tmp_path / "index", tmp_path / "lean", ignore=shutil.ignore_patterns(*spare))
+    lean, batch = LineIndex.open(spark, f"{tmp_path}/lean"), frame(spark, [(1, "thrice\ntwice")])
+    lean.add(batch, "a")
+    assert lean.clean(batch).first().kept_text == "twice" and not lean.superseded()
+    with pytest.raises(FileNotFoundError):
+        LineIndex.open(spark, f"{tmp_path}/typo")
+
+
 def test_a_restart_counts_no_batch_twice(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path), min_docs=3, fan_in=2)
     batch = frame(spark, [(1, "twice")])
