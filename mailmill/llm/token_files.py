@@ -17,13 +17,14 @@ that Spark does, a retried task leaves none behind, and their names end in `.txt
 and open them, except on a file system that Arrow doesn't know, where Spark's driver has to list them.
 """
 
+import operator
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.llm import pfor
@@ -32,6 +33,7 @@ from mailmill.llm.tasks import chunks, ids_and_texts
 from mailmill.llm.tokens import ENCODING_BYTES, TOKEN, Encoded, shared_encoder
 from mailmill.operators.joins import Lookup
 from mailmill.operators.ordering import running
+from mailmill.operators.partitioning import estimated_bytes, task_count
 from mailmill.sources.files import list_files
 from mailmill.sources.filesystem import SharedPath
 from mailmill.sources.locations import Location
@@ -43,6 +45,8 @@ _HEADER_BYTES = len(_MAGIC) + len(_HEADER_FIELDS) * _FIELD_BYTES + 1
 # Coding works on this many tokens at a time, a whole number of blocks.
 _STEP = 1024 * pfor.BLOCK
 _FILES_PER_TASK = 16
+_MIN_RANGE_BYTES = 16 << 20
+_SAMPLE_PER_RANGE = 300
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
@@ -93,8 +97,7 @@ def write_token_files(
             content = _file_bytes(part << 32 | number, doc_ids, tokens, percentile)
             yield pa.record_batch({"content": pa.array([content], pa.binary())})
 
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ranged = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = _in_order(ids_and_texts(docs))
     contents = ranged.withColumn("part", F.spark_partition_id()).mapInArrow(files, "content binary")
     writer = contents.select(F.col("content").cast("string")).write
     writer.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(f"{path}/shards")
@@ -108,6 +111,33 @@ def write_token_files(
     placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end").write.parquet(f"{path}/manifest")
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Sort by id and then by a hash of the text, across partitions.
+
+    Spark's range partitioning would read every text once more to draw its sample; this draws it from the ids
+    alone. An id that fills several ranges, or the lack of one, is divided among them by the hash.
+    """
+    spark, ids = docs.sparkSession, docs.select("doc_id")
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _MIN_RANGE_BYTES)
+    n_ranges = min(task_count(spark), wanted)
+    share = min(1.0, n_ranges * _SAMPLE_PER_RANGE / max(ids.count(), 1))
+    sample = ids.sample(fraction=share, seed=0).toArrow().sort_by("doc_id")["doc_id"]
+    cuts = sample.take(np.arange(1, n_ranges) * len(sample) // n_ranges).drop_null().to_pylist() if len(sample) else []
+    doc_id, tie, listed = F.col("doc_id"), F.xxhash64("text"), F.lit(cuts).cast("array<long>")
+
+    def count_cuts(compare: Callable) -> Column:
+        def advance(at: Column, stride: Column) -> Column:
+            return F.when(compare(F.get(listed, at + stride - 1), doc_id), at + stride).otherwise(at)
+
+        return F.aggregate(F.lit([1 << bit for bit in range(n_ranges.bit_length())][::-1]), F.lit(0), advance)
+
+    first = F.when(doc_id.isNull(), len(cuts)).otherwise(count_cuts(operator.lt))
+    last = F.when(doc_id.isNull(), n_ranges - 1).otherwise(count_cuts(operator.le))
+    place = F.shiftright((F.shiftright(tie, 32) + 2**31) * (last - first + 1), 32)
+    ranged = docs.repartitionById(n_ranges, (first + place).cast("int"))
+    return ranged.sortWithinPartitions(doc_id.asc_nulls_last(), tie)
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """`(doc_id, start, n_tokens, token_ids)` for each document of a token folder.
 

@@ -188,6 +188,23 @@ def test_token_files_give_back_odd_rows_in_order(spark, tmp_path, either_size):
     assert ordered((row.doc_id, bytes(row.token_ids)) for row in found) == ordered(expected)
 
 
+@pytest.mark.parametrize("hot_id", [None, -(2**63), 500, 2**63 - 1])
+def test_ordering_reads_each_text_once_and_divides_a_hot_id(spark, hot_id):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(numbers: pa.Array) -> pa.Array:
+        n_read.add(len(numbers))
+        return numbers.cast(pa.string())
+
+    doc_id = F.when(F.col("id") % 2 == 0, F.lit(hot_id).cast("long")).when(F.col("id") > 9, F.col("id"))
+    docs = spark.range(6000, numPartitions=2).select(doc_id.alias("doc_id"), counted("id").alias("text"))
+    rows = token_files._in_order(docs).select("doc_id", F.xxhash64("text"), F.spark_partition_id()).collect()
+    assert len(rows) == n_read.value == 6000
+    assert rows == sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    assert np.bincount([part for _, _, part in rows]).max() < 1800
+
+
 def test_a_file_is_read_without_spark_and_from_the_middle(spark, tmp_path):
     write_token_files(frame(spark, [(1, prose(900, 1))]), str(tmp_path / "t"))
     content = max((path.read_bytes() for path in (tmp_path / "t/shards").glob("part-*")), key=len)
