@@ -5,6 +5,9 @@ m + 1 - q(k + 1) of its q-grams, and those lie on k + 1 neighbouring diagonals.
 indexed once. Shared ones are counted in overlapping bands of diagonals, in a window that slides along
 the item (Rasmussen, Stoye and Myers, 2006), and only windows that reach the bound are aligned. So a
 passage is found wherever in its item it starts, and the filter loses no match.
+
+One common phrase is enough to reach that bound, and a large benchmark has many. So before a window is
+aligned, the lemma is applied to it again with much shorter grams, most of which a match must share.
 """
 
 import re
@@ -20,13 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import UNSPACED_LETTER
-from mailmill.llm.arrays import changes, flat_bytes, gram_hashes, merge_spans, ranges, slices, struct_lists
+from mailmill.llm.arrays import (
+    bounds,
+    changes,
+    doubling_steps,
+    flat_bytes,
+    gram_hashes,
+    merge_spans,
+    ranges,
+    slices,
+    struct_lists,
+)
 from mailmill.llm.tasks import columns_but, per_text, whole_text, with_fields
 from mailmill.llm.tokens import character_offsets
 from mailmill.operators.joins import Lookup
 from mailmill.sources.scratch import Workspace, stage
 
 _SPACE = ord(" ")
+_SHORT_Q = 3
 _MAX_HITS = 1 << 19
 _MAX_ALIGNMENTS = 1 << 13
 # A character, its place, its q-gram's hash and first posting, and up to 16 slots of the filter.
@@ -63,10 +77,6 @@ class Tolerance:
     def min_shared(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.max_edits(length) + 1)
 
-    def fewest_edits(self, length: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
-        """The lemma the other way round: a passage that shares only so many q-grams needs this many edits."""
-        return np.maximum(length - n_shared, 0) // self.q
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), index_bytes: int = 256 << 20
@@ -193,25 +203,28 @@ class PassageIndex:
         """Text, item and edits of matching passages, among them the best of each item in each text."""
         # Gaps between the texts keep every window, and every alignment, within one of them.
         gap = self.tolerance.passage_chars + 4 * self.cell
-        for passages, diagonals, n_shared in self._candidates(chars, at, gap):
+        for passages, diagonals in self._candidates(chars, at, gap):
             docs = np.searchsorted(at + gap * np.arange(len(at)), passages + diagonals, "right") - 1
             items, origins = self._item_at(passages), passages + diagonals - gap * (docs + 1)
+            fewest = self._fewest_edits(chars, passages, self.lengths[items], origins)
+            left = np.flatnonzero(fewest <= self.tolerance.max_edits(self.lengths[items]))
+            docs, items, passages, origins, fewest = (each[left] for each in (docs, items, passages, origins, fewest))
             lengths = self.lengths[items]
             edits = self.tolerance.max_edits(lengths) + 1
             work = np.stack((passages, lengths, origins, at[docs], at[docs + 1] - 1))
 
             # Each text and item first tries its likeliest passage, and then only those that could beat it.
-            order = np.lexsort((-n_shared, items, docs))
+            order = np.lexsort((fewest, items, docs))
             opens = changes(docs[order]) | changes(items[order])
             likeliest = order[opens]
             edits[likeliest] = np.minimum(edits[likeliest], self._align(chars, work[:, likeliest]))
             to_beat = edits[likeliest][np.cumsum(opens) - 1]
-            rivals = order[~opens & (self.tolerance.fewest_edits(lengths, n_shared)[order] < to_beat)]
+            rivals = order[~opens & (fewest[order] < to_beat)]
             edits[rivals] = self._align(chars, work[:, rivals])
             yield np.unique(np.stack((docs, items, edits))[:, edits <= self.tolerance.max_edits(lengths)], axis=1)
 
     def _candidates(self, chars: np.ndarray, at: np.ndarray, gap: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each passage's start, with the first diagonal of a band in which it shares enough q-grams, and how many."""
+        """Each passage's start, with the first diagonal of a band in which it shares enough q-grams."""
         hashes = gram_hashes(chars, self.tolerance.q)
         positions = np.flatnonzero(self.maybe_known[self._filter_slots(hashes)])
         grams = np.minimum(np.searchsorted(self.grams, hashes[positions]), len(self.grams) - 1)
@@ -243,10 +256,26 @@ class PassageIndex:
         latest = np.minimum(hits[first], origins + self.sizes[items] - lengths)
         starts, ends = merge_spans(earliest[earliest <= latest], latest[earliest <= latest] + 1)
         windows = ranges(starts, ends - starts)
-        passages = windows & 0xFFFFFFFF
-        reach = self.lengths[self._item_at(passages)] - q
-        n_shared = np.searchsorted(hits, windows + reach, "right") - np.searchsorted(hits, windows)
-        return passages, (windows >> 32) * self.cell, n_shared
+        return windows & 0xFFFFFFFF, (windows >> 32) * self.cell
+
+    def _fewest_edits(self, chars, passages, lengths, origins) -> np.ndarray:
+        """A lower bound on each passage's edits within its band, by the short grams that it shares there.
+
+        Consecutive passages of one band are compared with the text as a single stretch.
+        """
+        numbers, width = np.arange(len(passages)), 2 * self.cell
+        first = np.flatnonzero(changes(passages - numbers) | changes(origins - numbers))
+        n_passages = np.diff(first, append=len(passages))
+        sizes = n_passages + lengths[first] + width
+        quoted = gram_hashes(self.chars.take(ranges(passages[first], sizes), mode="clip"), _SHORT_Q)
+        text = gram_hashes(chars.take(ranges(origins[first], sizes), mode="clip"), _SHORT_Q)
+        is_shared = quoted == text
+        for diagonal in range(1, width):
+            is_shared[:-diagonal] |= quoted[:-diagonal] == text[diagonal:]
+
+        n_before, starts = bounds(is_shared), ranges(bounds(sizes)[:-1], n_passages)
+        n_shared = n_before[starts + np.maximum(lengths + 1 - _SHORT_Q, 0)] - n_before[starts]
+        return (lengths - n_shared) // _SHORT_Q
 
     def _align(self, chars: np.ndarray, work: np.ndarray) -> np.ndarray:
         parts = np.split(work, range(_MAX_ALIGNMENTS, work.shape[1], _MAX_ALIGNMENTS), axis=1)
@@ -255,17 +284,18 @@ class PassageIndex:
     def _banded_edits(self, chars, passages, lengths, origins, text_starts, text_ends) -> np.ndarray:
         """The fewest edits that turn each passage into a substring of its text, near the band at its origin."""
         reach, longest = self.cell - 1, lengths.max(initial=0)
-        shifts = np.arange(2 * self.cell + 2 * reach, dtype=np.int16)[:, None]
-        columns = origins - reach + np.arange(longest + len(shifts))[:, None]
+        width = 2 * self.cell + 2 * reach
+        columns = origins - reach + np.arange(longest + width)[:, None]
         inside = (columns >= text_starts) & (columns < text_ends)
         text = np.where(inside, chars.take(columns, mode="clip"), 0)
         pattern = self.chars.take(passages + np.arange(longest)[:, None], mode="clip")
 
-        costs, edits = np.zeros((len(shifts), len(passages)), np.int16), np.zeros(len(passages), np.int64)
+        costs, edits = np.zeros((width, len(passages)), np.int16), np.zeros(len(passages), np.int64)
         for row in range(longest):
-            replaced = costs + (text[row : row + len(shifts)] != pattern[row])
-            np.minimum(replaced[:-1], costs[1:] + 1, out=replaced[:-1])
-            costs = np.minimum.accumulate(replaced - shifts) + shifts
+            skipped, costs = costs[1:] + 1, costs + (text[row : row + width] != pattern[row])
+            np.minimum(costs[:-1], skipped, out=costs[:-1])
+            for n_inserted in doubling_steps(width):
+                np.minimum(costs[n_inserted:], costs[:-n_inserted] + n_inserted, out=costs[n_inserted:])
             if (ending := lengths == row + 1).any():
                 edits[ending] = costs[:, ending].min(axis=0)
         return edits
