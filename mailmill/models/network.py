@@ -163,7 +163,7 @@ class Network:
                 continue
             for step in steps:
                 work = _Step(self._layers, self._scaling, progress.parameters, weights, training.dropout, salts)
-                total = tree_total(rows.where(F.col("step") == step), work.gradient, zero, n_tasks)
+                total = tree_total(rows.where(F.col("step") == step), work.gradient, zero, n_tasks, collect_one=True)
                 progress.step(total / _GRID**2 * n_steps / n_rows, training.step_size(n_rows))
             progress.end_epoch(self._measure(rows, progress.parameters, n_tasks) if validation else None)
             if saved:

@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 FAN_IN = 16
+_SUM_OF_PARTS = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS total"
 
 
 def tree_total(
-    rows: DataFrame, share: Callable[[pa.RecordBatch], np.ndarray], zero: np.ndarray, n_tasks: int, fan_in: int = FAN_IN
+    rows: DataFrame,
+    share: Callable[[pa.RecordBatch], np.ndarray],
+    zero: np.ndarray,
+    n_tasks: int,
+    fan_in: int = FAN_IN,
+    collect_one: bool = False,
 ) -> np.ndarray:
     """The sum of `share(batch)`, an array like `zero`, over all batches of `rows`.
 
     Each task adds up its own batches. Those totals are added `fan_in` at a time, level by level, so
-    with `n_tasks` partitions no process ever receives more than `fan_in` arrays.
+    with `n_tasks` partitions no process ever receives more than `fan_in` arrays. With `collect_one`
+    a task adds the last level too, which suits a loop whose many sums would each pass through the driver.
     """
     schema = pa.schema({"node": pa.int64(), "total": pa.list_(pa.from_numpy_dtype(zero.dtype))})
 
@@ -27,11 +34,9 @@ def tree_total(
         yield pa.record_batch([[TaskContext.get().partitionId()], [total.ravel()]], schema=schema)
 
     nodes, n_nodes = rows.mapInArrow(add_batches, from_arrow_schema(schema)), n_tasks
-    while n_nodes > fan_in:
+    while n_nodes > (1 if collect_one else fan_in):
         n_nodes = -(-n_nodes // fan_in)
-        parents = nodes.groupBy((F.col("node") % n_nodes).alias("node")).agg(F.collect_list("total").alias("parts"))
-        later = F.slice("parts", 2, F.size("parts"))
-        total = F.aggregate(later, F.col("parts")[0], lambda left, right: F.zip_with(left, right, lambda a, b: a + b))
-        nodes = parents.select("node", total.alias("total"))
+        children = nodes.selectExpr(f"node % {n_nodes} AS node", "total").repartition(n_nodes, "node")
+        nodes = children.groupBy("node").agg(F.collect_list("total").alias("parts")).selectExpr("node", _SUM_OF_PARTS)
     totals = nodes.toArrow()["total"]
     return sum((total.values.to_numpy().reshape(zero.shape) for total in totals), zero)

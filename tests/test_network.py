@@ -71,3 +71,16 @@ def test_it_learns_a_rare_label_that_no_line_separates_and_skips_unusable_rows(s
 def test_vectors_of_different_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="same length"):
         Network.fit(frame(spark, [("a", [1.0]), ("b", [1.0, 2.0])], EXAMPLES))
+
+
+def made_up_examples(spark, n_rows):
+    vectors = np.random.default_rng(3).normal(size=(n_rows, 5))
+    return frame(spark, [("ab"[int(vector.sum() > 0)], vector.tolist()) for vector in vectors], EXAMPLES)
+
+
+def test_each_step_sends_the_driver_one_gradient(spark, monkeypatch):
+    examples, received = made_up_examples(spark, 200), []
+    to_arrow = type(examples).toArrow
+    monkeypatch.setattr(type(examples), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+    model = Network.fit(examples, Training(epochs=2), n_tasks=6)
+    assert [len(totals) for totals in received if len(totals["total"][0]) == len(model.parameters)] == [1, 1]
