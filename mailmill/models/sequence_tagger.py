@@ -38,9 +38,7 @@ class SequenceTagger:
         with Workspace(examples.sparkSession) as work:
             labelled = label_words(examples, work)
             words = WordTagger.from_labelled(labelled, min_count)
-            # One row per pair of tags.
-            pairs = labelled.words.groupBy("previous", "label").count().collect()
-        counts = {(previous, tag): count for previous, tag, count in pairs}
+            counts = labelled.words_by("previous", "label")
 
         def following(previous: str) -> dict[str, float]:
             allowed = (tag for tag in words.tags if not tag.startswith("I-") or tag[2:] == previous[2:])
@@ -55,9 +53,9 @@ class SequenceTagger:
         return f"sequences-{scores.agg(content_id(scores)).first()[0]}"
 
     def tag(self, texts: DataFrame) -> DataFrame:
-        """The mentions in `(id, text)` rows. Every word of every text is scored, and texts are shuffled once."""
+        """The mentions in `(id, text)` rows. Every word is scored, and stays with its text."""
         tags = self.words.tags
-        scored = self.words.tag_scores(texts).where(F.lit(bool(tags)))
+        bodies = self.words.text_scores(texts).where(F.lit(bool(tags)))
         moves = [[self.transitions[previous].get(tag, -np.inf) for tag in tags] for previous in (OUTSIDE, *tags)]
         opening, transitions = np.split(np.rint(SCALE * np.array(moves)), [1])
 
@@ -67,8 +65,7 @@ class SequenceTagger:
             best = best_sequences(as_matrix(pc.list_flatten(bodies)), lengths, opening[0], transitions)
             return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), pa.array(tags).take(best))
 
-        bodies = scored.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "word", "totals"))).alias("all"))
-        pairs = F.arrays_zip(F.col("all.word").alias("word"), decode("all.totals").alias("tag"))
+        pairs = F.arrays_zip("word", decode("totals").alias("tag"))
         return merge_tags(bodies.select("id", F.posexplode(pairs)).select("id", "pos", "col.*"))
 
     def write(self, folder: str) -> dict:

@@ -12,32 +12,43 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailmill.functions.text import words
 from mailmill.models.labels import label_index, label_name, per_label
 from mailmill.models.mentions import OUTSIDE, content_id, drop_overlapped, merge_tags, phrase_ahead, phrase_starts
-from mailmill.models.scoring import best_label, label_totals, weight_lookup
+from mailmill.models.scoring import SCALE, weight_lookup
 from mailmill.operators.entities import list_mentions
 from mailmill.operators.joins import Lookup
-from mailmill.operators.partitioning import spread
+from mailmill.operators.partitioning import spread, text_task_count
 from mailmill.sources.scratch import Workspace, stage
 
 # A clue's counts are mixed with this many average words of its shape, so a rare clue says little.
 _SMOOTHING = 0.5
 # Clues overlap, so each counts for only a share of its evidence: the shape, two of spelling, seven of context.
 _CLUE_WEIGHTS = (1.0, *[1.0] * 2, *[0.5] * 7)
-_CLUE_BYTES, _WEIGHT_BYTES = 96, 8
+# The text whose clues one task counts, and the text whose clues and weights it holds to tag them.
+_BYTES_PER_COUNT, _BYTES_PER_BLOCK = 16 << 20, 4 << 20
 
 
 class LabelledWords(NamedTuple):
-    """Each training word's tag as `label`, the `previous` word's, its `shape` and its `clues`."""
+    """The `count` of training words by their `shape`, their tag as `label`, and each clue's `kind` and `token`.
 
-    words: DataFrame
+    Every word has one clue of kind 0, which is also counted by the tag of the `previous` word.
+    """
+
+    counts: DataFrame
     common_words: DataFrame
     near_capitals: bool
 
+    def words_by(self, first: str, second: str) -> dict[tuple[str, str], int]:
+        """The number of words for each pair of values, such as a shape and a tag."""
+        pairs = self.counts.where(F.col("kind") == 0).groupBy(first, second).sum("count")
+        return {(left, right): n for left, right, n in pairs.collect()}
+
 
 class WordTagger:
     """`weights` has a row per tag and hashed clue; `common_words` are those also seen in lower case.
@@ -66,16 +77,15 @@ class WordTagger:
 
         Otherwise each clue of a capitalised word would count the capital again.
         """
-        # One row per shape and tag.
-        seen = {(shape, tag): n for shape, tag, n in labelled.words.groupBy("shape", "label").count().collect()}
+        seen = labelled.words_by("shape", "label")
         shapes, tags = (sorted({pair[side] for pair in seen}) for side in (0, 1))
         sizes = np.array([seen.get(pair, 0) for pair in product(shapes, tags)]).reshape(len(shapes), len(tags))
         priors = dict(zip(tags, (sizes.sum(axis=0) / sizes.sum()).tolist()))
         by_shape = (sizes + list(priors.values())) / (sizes.sum(axis=1, keepdims=True) + 1)
 
-        clues = labelled.words.select("label", "shape", F.posexplode("clues").alias("kind", "token"))
-        per_tag = F.array(*(F.count_if(F.col("label") == tag) for tag in tags)).cast("array<bigint>")
-        counts = clues.groupBy("shape", "kind", "token").agg(per_tag.alias("counts"), F.count("*").alias("n"))
+        per_tag = F.array(*(F.sum(F.when(F.col("label") == tag, F.col("count")).otherwise(0)) for tag in tags))
+        clues = labelled.counts.groupBy("shape", "kind", "token")
+        counts = clues.agg(per_tag.cast("array<bigint>").alias("counts"), F.sum("count").alias("n"))
         counts = stage(counts.where(F.col("n") >= min_count))
         index, kind = F.col("index"), F.col("kind")
         usual = per_label(label_index(F.col("shape"), shapes) * len(tags) + index, by_shape.ravel())
@@ -95,24 +105,32 @@ class WordTagger:
     def identity(self) -> str:
         return f"words-{self.weights.agg(content_id(self.weights)).first()[0]}"
 
-    @cached_property
-    def _lookup(self) -> Lookup:
-        # Clues are numbers of one size, so counting them is enough to bound the table.
-        n_clues = self.weights.count() // max(len(self.tags), 1)
-        return weight_lookup(self.weights, self.tags, n_clues * (_CLUE_BYTES + _WEIGHT_BYTES * len(self.tags)))
-
     def tag(self, texts: DataFrame) -> DataFrame:
         """The mentions in `(id, text)` rows."""
-        tagged = best_label(self._clue_rows(texts), self._lookup, self.log_priors)
-        return merge_tags(tagged.withColumnRenamed("prediction", "tag"), mixed_types=True)
+        totals = (F.col("totals")[n] + int(self.log_priors[tag] * SCALE) for n, tag in enumerate(self.tags))
+        scored = self.tag_scores(texts).withColumn("totals", F.array(*totals).cast("array<bigint>"))
+        best = label_name(F.array_position("totals", F.array_max("totals")) - 1, self.tags)
+        return merge_tags(scored.select("id", "pos", "word", best.alias("tag")), mixed_types=True)
 
     def tag_scores(self, texts: DataFrame) -> DataFrame:
         """`(id, pos, word, totals)`: what each word's clues say for each of the `tags`, priors aside."""
-        return label_totals(self._clue_rows(texts), self._lookup, dict.fromkeys(self.tags, 0.0))
+        return self.text_scores(texts).select("id", F.inline(F.arrays_zip("pos", "word", "totals")))
+
+    def text_scores(self, texts: DataFrame) -> DataFrame:
+        """`tag_scores` as one row of lists per text.
 
-    def _clue_rows(self, texts: DataFrame) -> DataFrame:
-        clues = _clues(texts, self._common, self.near_capitals)
-        return clues.select("id", "pos", "word", F.explode_outer("clues").alias("token"))
+        The texts are dealt into blocks, and each block is sent the weights of its own distinct clues. However
+        large the model, it isn't broadcast, and no word goes through a shuffle to meet it.
+        """
+        texts = texts.select("id", "text")
+        n_blocks = text_task_count(texts, _BYTES_PER_BLOCK)
+        blocks = _with_common(texts, self._common).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        rows = _clues(blocks.repartition(n_blocks, "block").distinct(), self.near_capitals).drop("shape")
+        needed = rows.select(F.col("block").alias("reader"), F.explode_outer("clues").alias("token")).distinct()
+        weights = needed.join(weight_lookup(self.weights, self.tags).table.drop("is_known"), "token")
+        met = rows.groupBy("block").cogroup(weights.repartition(n_blocks, "reader").groupBy("reader"))
+        lists = "pos array<int>, word array<string>, totals array<array<bigint>>"
+        return met.applyInArrow(_add_weights, f"id {texts.schema['id'].dataType.simpleString()}, {lists}")
 
     def write(self, folder: str) -> dict:
         self.weights.write.parquet(f"{folder}/weights")
@@ -125,22 +143,39 @@ class WordTagger:
         return cls(weights, spark.read.schema("lowered string").parquet(f"{folder}/common_words"), **settings)
 
 
+def _add_weights(rows: pa.Table, weights: pa.Table) -> pa.Table:
+    """From a block's words and the weights of its clues, each text's words in order with their `totals`."""
+    by_tag = weights.drop_columns(["reader", "token"]).columns
+    # The last row stands for the clues that training never saw.
+    matrix = np.zeros((len(weights) + 1, len(by_tag)), np.int64)
+    for number, column in enumerate(by_tag):
+        matrix[:-1, number] = column.fill_null(0)
+    entries = pc.index_in(pc.list_flatten(rows["clues"]), weights["token"].combine_chunks()).fill_null(len(weights))
+
+    numbered = pa.table({"id": rows["id"], "row": np.arange(len(rows))}).take(pc.sort_indices(rows["pos"]))
+    texts = numbered.group_by("id", use_threads=False).aggregate([("row", "list")])
+    own = texts["row_list"].combine_chunks()
+    order = own.flatten().to_numpy()
+    totals = sum(matrix[kind] for kind in entries.to_numpy().reshape(len(rows), -1)[order].T)
+    columns = {name: rows[name].combine_chunks().take(order) for name in ("pos", "word")}
+    columns["totals"] = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(by_tag), totals.ravel())
+    lists = {name: pa.ListArray.from_arrays(own.offsets, values) for name, values in columns.items()}
+    return pa.table({"id": texts["id"], **lists})
+
+
 def label_words(examples: DataFrame, work: Workspace, near_capitals: bool = False) -> LabelledWords:
-    """Locate each email's listed names in its text. The words are staged in `work`."""
+    """Locate each email's listed names in its text. Only the counts of the clues are staged in `work`."""
     examples = work.stage(examples)
     texts = examples.select("id", "text")
     vocabulary = _word_rows(spread(texts, "id")).select(F.col("word").alias("lowered")).distinct()
     common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
-    # Each tag is joined to its own word and, as `previous`, to the next.
-    is_next = F.explode(F.array(F.lit(False), F.lit(True))).alias("is_next")
-    tags = word_tags(examples).select("*", is_next).withColumn("pos", F.col("pos") + F.col("is_next").cast("int"))
-    tags = tags.groupBy("id", "pos").agg(
-        F.max(F.when(~F.col("is_next"), F.col("tag"))).alias("label"),
-        F.max(F.when(F.col("is_next"), F.col("tag"))).alias("previous"),
-    )
-    labelled = _clues(texts, common, near_capitals).join(tags, ["id", "pos"], "left")
-    staged = work.stage(labelled.select("label", "previous", "shape", "clues").fillna(OUTSIDE))
-    return LabelledWords(staged, common.table, near_capitals)
+    dealt = texts.repartition(text_task_count(texts, _BYTES_PER_COUNT), "id")
+    tagged = _with_common(dealt, common).join(_by_place(word_tags(examples), "tag"), "id", "left")
+    labelled = _clues(tagged, near_capitals, label=F.col("tag"), previous=_shifted(F.col("tag"), -1)).fillna(OUTSIDE)
+    # Before an inner explode, the optimiser would hash every clue a second time to see that the list isn't empty.
+    clues = labelled.select("label", "previous", "shape", F.posexplode_outer("clues").alias("kind", "token"))
+    clues = clues.withColumn("previous", F.when(F.col("kind") == 0, F.col("previous")))
+    return LabelledWords(work.stage(clues.groupBy(*clues.columns).count()), common.table, near_capitals)
 
 
 def _word_rows(texts: DataFrame) -> DataFrame:
@@ -169,31 +204,60 @@ def word_tags(examples: DataFrame) -> DataFrame:
     return covered.select("id", (F.col("start_word") + F.col("step")).alias("pos"), tag.alias("tag"))
 
 
-def _clues(texts: DataFrame, common: Lookup, near_capitals: bool) -> DataFrame:
-    """`(id, pos, word, shape, clues)` for every word, or for those that are capitalised or next to one that is."""
-    word = F.col("word")
-    is_capitalised = F.ascii(word).between(ord("A"), ord("Z"))
-    shape = (
-        F.when(~is_capitalised, F.when(F.ascii(word) <= ord("9"), "digits").otherwise("lower"))
+def _by_place(rows: DataFrame, name: str) -> DataFrame:
+    """Per `id`, a list that has the column `name` of each row at its `pos`, and nulls in between."""
+    nothing = F.lit(None).cast(rows.schema[name].dataType)
+
+    def padded(entry: Column, index: Column) -> Column:
+        gap = entry["pos"] - F.coalesce(F.get("entries", index - 1)["pos"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(nothing, gap), F.array_repeat(entry[name], (gap >= 0).cast("int")))
+
+    lists = rows.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", name))).alias("entries"))
+    return lists.select("id", F.flatten(F.transform("entries", padded)).alias(name))
+
+
+def _shifted(items: Column, by: int) -> Column:
+    """A list that has at each place the item `by` places on, or with -1 the one before."""
+    return F.concat(F.array(F.lit(None)), items) if by < 0 else F.slice(items, by + 1, F.size(items))
+
+
+def _is_capitalised(word: Column) -> Column:
+    return F.ascii(word).between(ord("A"), ord("Z"))
+
+
+def _with_common(texts: DataFrame, common: Lookup) -> DataFrame:
+    """Add the list `is_common`, which is true at the places of capitalised words also seen in lower case."""
+    rows = _word_rows(spread(texts, "id")).where(_is_capitalised(F.col("word"))).withColumn("lowered", F.lower("word"))
+    return texts.join(_by_place(common.join(rows, spread_by=["id", "pos"]), "is_common"), "id", "left")
+
+
+def _shape(word: Column, is_common: Column) -> Column:
+    return (
+        F.when(word.isNull(), "edge")
+        .when(~_is_capitalised(word), F.when(F.ascii(word) <= ord("9"), "digits").otherwise("lower"))
         .when(F.length(word) == 1, "Initial")
-        .when(F.col("is_common"), "Common")
+        .when(is_common, "Common")
         .when(word == F.upper(word), "Upper")
         .otherwise("Rare")
     )
-    # Texts are shuffled once, whole; their words then stay together through every later step.
-    rows = _word_rows(texts.repartition("id")).withColumn("lowered", F.lower(word))
-    shaped = common.join(rows, "left", spread_by=["id", "pos"]).select("id", "pos", "word", shape.alias("shape"))
-
-    in_order = Window.partitionBy("id").orderBy("pos")
-    context = shaped.withColumns(
-        {
-            "word_before": F.lag("word", 1, "$").over(in_order),
-            "word_after": F.lead("word", 1, "$").over(in_order),
-            "word_beyond": F.lead("word", 2, "$").over(in_order),
-            "shape_before": F.lag("shape", 1, "edge").over(in_order),
-            "shape_after": F.lead("shape", 1, "edge").over(in_order),
-        }
-    )
+
+
+def _clues(texts: DataFrame, near_capitals: bool, **others: Column) -> DataFrame:
+    """`pos`, `word`, `shape` and `clues` of every word, or of those that are capitalised or next to one that is.
+
+    The texts have `is_common`. Each word also gets its item of the `others`, lists by place, and its text's
+    columns that aren't lists. Neighbours come from shifted lists, so no word is shuffled or sorted.
+    """
+    keys = [name for name, kind in texts.dtypes if name != "text" and not kind.startswith("array")]
+    shaped = texts.withColumn("word", words(F.col("text")))
+    shaped = shaped.withColumn("shape", F.zip_with("word", F.coalesce("is_common", F.array()), _shape))
+    lists = {"word": F.col("word"), "shape": F.col("shape"), "word_beyond": _shifted(F.col("word"), 2), **others}
+    for name, (side, by) in product(("word", "shape"), (("before", -1), ("after", 1))):
+        lists[f"{name}_{side}"] = _shifted(F.col(name), by)
+    zipped = F.arrays_zip(*(F.coalesce(items, F.array()).alias(name) for name, items in lists.items()))
+    rows = shaped.select(*keys, F.posexplode(zipped)).select(*keys, "pos", "col.*").where(F.col("word").isNotNull())
+    context = rows.fillna("$", ["word_before", "word_after", "word_beyond"])
+    context = context.fillna("edge", ["shape_before", "shape_after"])
 
     def ending(name: str, length: int) -> Column:
         return F.right(name, F.lit(length))
@@ -214,4 +278,4 @@ def _clues(texts: DataFrame, common: Lookup, near_capitals: bool) -> DataFrame:
     wanted = F.lit(not near_capitals)
     for name in ("shape_before", "shape", "shape_after"):
         wanted |= F.col(name).isin("Initial", "Common", "Upper", "Rare")
-    return context.where(wanted).select("id", "pos", "word", "shape", clues.alias("clues"))
+    return context.where(wanted).select(*keys, *others, "pos", "word", "shape", clues.alias("clues"))

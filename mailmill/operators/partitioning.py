@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Half a Parquet row group of the usual size: less input per core than this leaves cores idle.
 _BYTES_PER_CORE = 64 << 20
@@ -20,6 +21,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def text_task_count(texts: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks give each about that much `text`, and every core some. Reads the texts to measure them."""
+    n_bytes = 0 if texts.isStreaming else texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(texts.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // bytes_per_task))
+
+
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Give every core a share of a small input ahead of costly text work.
 
