@@ -2,9 +2,11 @@
 
 import pytest
 
+from mailmill.models import word_tagger
 from mailmill.models.sequence_tagger import SequenceTagger
+from mailmill.models.word_tagger import WordTagger
 from mailmill.sources.scratch import Workspace
-from tests.support import frame
+from tests.support import frame, plan_of, texts_frame, tuples
 from tests.test_sequence_tagger import LISTED
 
 
@@ -23,3 +25,14 @@ def test_training_stages_fewer_rows_than_there_are_words(examples, monkeypatch):
     monkeypatch.setattr(Workspace, "stage", counted)
     assert SequenceTagger.fit(examples).words.tags == ["B-PER", "I-PER", "O"]
     assert 0 < max(sizes) < 250
+
+
+def test_a_large_model_meets_the_words_in_their_blocks(spark, examples, as_if_huge, monkeypatch):
+    tagger = WordTagger.fit(examples)
+    texts = texts_frame(spark, *("today " * n + "ask Ada Marsh today" for n in range(12)), "", None)
+    expected = sorted(tuples(tagger.tag_scores(texts)))
+    monkeypatch.setattr(word_tagger, "_BYTES_PER_BLOCK", 40)
+    assert sorted(tuples(tagger.tag_scores(texts))) == expected
+    assert sorted(tuples(tagger.tag(texts))) == [(n, n + 1, 2, "Ada Marsh", "PER") for n in range(12)]
+    shuffles = [line for line in plan_of(tagger.tag_scores(texts)).splitlines() if "Exchange" in line]
+    assert not any("pos#" in line or ("token#" in line and "_salt" in line) for line in shuffles)
