@@ -4,7 +4,7 @@
 A saved tagger or encoder holds a copy of that folder.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from itertools import batched
 
@@ -25,11 +25,15 @@ from mailmill.operators.partitioning import spread, task_count
 BATCH_SIZE = 32
 # How many texts or windows a task turns into Python objects at a time.
 _ROWS_AT_ONCE = 512
+# Beyond this size, a text's windows are dealt out among the tasks.
+_LONG_TEXT_BYTES = 1 << 16
 _NUMBERS = pa.list_(pa.int32())
 _WINDOWS = pa.schema(
     {"id": pa.int64(), "pieces": _NUMBERS, "firsts": _NUMBERS, "places": _NUMBERS, "words": pa.list_(pa.string())}
 )
 
+_Step = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class OnnxTagger:
     """A token classifier. Texts are split at white space, and a word gets the tag of its first piece.
@@ -68,25 +72,25 @@ class OnnxTagger:
 
     def _run(self, texts: DataFrame, report: Callable[..., pa.RecordBatch], columns: str) -> DataFrame:
         """The rows of `report(windows, scores)`, where `scores` has a row for each word that the windows tag."""
+        cut, infer = self._steps(report)
+        short, long = _by_length(texts.select("id", "text"))
+        in_place = short.mapInArrow(lambda batches: infer(cut(batches)), columns)
+        return in_place.union(_dealt_windows(long, cut).mapInArrow(infer, columns))
+
+    def _steps(self, report: Callable[..., pa.RecordBatch]) -> tuple[_Step, _Step]:
+        """What a task does to get from texts' `words` to their windows, and from those to the `report`."""
         runtime, overlap = self.folder.runtime(self._batch_size), self._overlap
 
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in zip(batch["id"].to_pylist(), batch["words"]))
             windows = ((n, *window) for n, words in rows for window in _windows(runtime, words.as_py(), overlap))
             for some in batched(windows, _ROWS_AT_ONCE):
                 yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_WINDOWS)))
 
-        def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _ROWS_AT_ONCE):
-                    some = batch.slice(start, _ROWS_AT_ONCE)
-                    yield report(some, _word_scores(runtime, some))
+        def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (report(some, _word_scores(runtime, some)) for some in _in_slices(batches))
 
-        words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\P{IsWhite_Space}+"), 0).alias("words")
-        windows = spread(texts, "id").select("id", words).mapInArrow(cut, from_arrow_schema(_WINDOWS))
-        # Inference dwarfs this shuffle, which keeps one long text from holding up a task.
-        dealt = windows.repartition(task_count(texts.sparkSession), "id", F.col("places")[0])
-        return dealt.mapInArrow(infer, columns)
+        return cut, infer
 
     def write(self, folder: str) -> dict:
         return {**self.folder.write(folder), "overlap": self._overlap, "batch_size": self._batch_size}
@@ -96,6 +100,23 @@ class OnnxTagger:
         return cls(spark, folder, **settings)
 
 
+def _by_length(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The short texts and the long ones, with `words` in place of `text`."""
+    is_long = F.octet_length("text") > _LONG_TEXT_BYTES
+    words = F.regexp_extract_all("text", F.lit(r"\P{IsWhite_Space}+"), 0).alias("words")
+    return tuple(spread(texts.where(side), "id").select(*key_columns(texts), words) for side in (~is_long, is_long))
+
+
+def _dealt_windows(texts: DataFrame, cut: _Step) -> DataFrame:
+    """Windows take several times their text's bytes, but shuffling them keeps a long text from holding up a task."""
+    windows = texts.select("id", "words").mapInArrow(cut, from_arrow_schema(_WINDOWS))
+    return windows.repartition(task_count(texts.sparkSession), "id", F.col("places")[0])
+
+
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+
+
 def _windows(runtime: Runtime, words: list[str], overlap: int) -> Iterator[tuple]:
     """Per window: its pieces, and the words that it tags by first piece, by place in the text and as written."""
     encoding, size = runtime.split(words), runtime.window_pieces

@@ -34,14 +34,36 @@ def join_skewed(
     return salted.join(needed, [*on, "_salt"], how).drop("_salt")
 
 
+def _match_packed_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame | None:
+    """A semi or anti join that leaves `rows` where they are, or None if the ids are too many to broadcast.
+
+    The ids travel as a bitmap, 64 to a number, so millions fit unless they lie far apart.
+    """
+    word, bit = F.shiftright("id", 6), F.expr("shiftleft(1L, int(id & 63))")
+    packed = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    if not Lookup(packed, "_word").fits_broadcast:
+        return None
+    return rows.join(F.broadcast(packed), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `id` is in `wanted`. Wide rows, such as bodies, are shuffled only as a last resort."""
+    wanted = wanted.select("id")
+    if not _spark_broadcasts(wanted) and (found := _match_packed_ids(rows, wanted, "left_semi")) is not None:
+        return found
+    return rows.join(wanted, "id", "left_semi")
+
+
 def without_ids(rows: DataFrame, unwanted: DataFrame, hot_from: int = 1000) -> DataFrame:
     """The rows whose `id` isn't in `unwanted`, repeats kept.
 
-    Equal rows have nothing to be salted by, so the most repeated ids, one per task at most, are
-    decided beforehand and their rows bypass the shuffle.
+    Where a shuffle is needed, equal rows have nothing to be salted by. So the most repeated ids, one
+    per task at most, are decided beforehand and their rows bypass it.
     """
     unwanted, hot = unwanted.select("id"), []
     if not _spark_broadcasts(unwanted):
+        if (others := _match_packed_ids(rows, unwanted, "left_anti")) is not None:
+            return others
         repeated = rows.groupBy("id").count().where(F.col("count") >= hot_from).orderBy(F.desc("count"))
         hot = [row.id for row in repeated.take(task_count(rows.sparkSession))]
     if not hot:

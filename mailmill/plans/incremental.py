@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailmill.functions.hashing import text_digest
-from mailmill.operators.joins import join_skewed
+from mailmill.operators.joins import join_skewed, with_ids
 from mailmill.sources.scratch import Workspace, scratch_path
 from mailmill.sources.tables import Snapshot, Table
 
 BODIES_PER_COMMIT = 20_000_000
+# From this many copies of a text on, they are dealt out among the tasks to meet its answer.
+_MANY_COPIES = 1000
 
 
 class Derivation:
@@ -72,17 +74,30 @@ class AnswerCache:
     def answers(self, texts: DataFrame, work: Workspace) -> DataFrame:
         """`id` and the answer for every row, null for a null text. The result lasts as long as `work`."""
         digests = work.stage(texts.select("id", text_digest(F.col("text")).alias("digest")))
-        distinct = work.stage(digests.dropna().groupBy("digest").agg(F.min("id").alias("id")))
+        copies = work.stage(digests.dropna().groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+        distinct = copies.drop("n")
         is_first_run = not self._table.parts()
         unseen = distinct if is_first_run else work.stage(distinct.join(self._known(distinct), "digest", "left_anti"))
         n_unseen = unseen.count()
         # Stored ids rise in load order, so a range of them reads only its own files.
         for in_range in _id_ranges(unseen, -(-n_unseen // self._texts_per_commit)):
             chosen = unseen.where(in_range)
-            found = self._analyse(texts.where(in_range).join(chosen, "id", "left_semi"))
+            found = self._analyse(with_ids(texts.where(in_range), chosen))
             self._table.append(chosen.join(found, "id", "left").withColumn("model", F.lit(self.identity)))
         self.n_analysed += n_unseen
-        return join_skewed(digests, self._known(distinct), ["digest"], "left", spread_by=["id"]).drop("digest")
+        return self._for_all_copies(digests, copies, work).drop("digest")
+
+    def _for_all_copies(self, digests: DataFrame, copies: DataFrame, work: Workspace) -> DataFrame:
+        """Salting shuffles an answer a second time, so only those of much-copied texts are salted."""
+        rows, hot = digests.where(F.col("digest").isNotNull()), copies.where(F.col("n") >= _MANY_COPIES)
+        if hot.isEmpty():
+            found = rows.join(self._known(copies), "digest", "left")
+        else:
+            hot = work.stage(hot.select("digest"))
+            usual, copied = (rows.join(hot, "digest", how) for how in ("left_anti", "left_semi"))
+            salted = join_skewed(copied, self._known(hot), ["digest"], "left", spread_by=["id"])
+            found = usual.join(self._known(copies), "digest", "left").unionByName(salted)
+        return found.unionByName(digests.where(F.col("digest").isNull()), allowMissingColumns=True)
 
     def _known(self, wanted: DataFrame) -> DataFrame:
         """The answers for some digests. Those are staged, so a few are broadcast and the cache isn't shuffled."""

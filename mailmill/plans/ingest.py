@@ -139,7 +139,7 @@ def merge_files(store: MailStore, files: DataFrame, **parsing) -> DataFrame:
     # A result that outlived its email must not pass to a new email with the same id either.
     for table in store.results().values():
         table.replace(without_ids(table.read(), changes))
-    store.emails.replace(stored.join(changes, "id", "left_anti").unionByName(changes.drop("action")))
+    store.emails.replace(without_ids(stored, changes).unionByName(changes.drop("action")))
     return changes.select("id", "action")
 
 
