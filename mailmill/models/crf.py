@@ -12,6 +12,7 @@ gradient of a few hundred numbers over its stored scores, in any number of tasks
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from mailmill.models.mentions import OUTSIDE, merge_tags
 from mailmill.models.onnx import OnnxTagger
 from mailmill.models.sequence_tagger import best_sequences
 from mailmill.models.word_tagger import word_tags
-from mailmill.operators.partitioning import task_count
+from mailmill.operators.partitioning import task_count, text_task_count
 from mailmill.operators.totals import tree_total
 from mailmill.schemas import ENTITY_TYPES
 from mailmill.sources.scratch import Workspace
@@ -37,7 +38,8 @@ _SHAPES = (r"^\p{Lu}", r"^\p{Lu}\P{Ll}*$", r"^\p{Nd}")
 # What a label's probability counts for its own tag before any training.
 _FIRST_TRUST = 5.0
 _WORDS_PER_STRETCH = 64
-_WORDS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 15
+_BYTES_PER_TASK = 16 << 20
 
 
 class Layer(NamedTuple):
@@ -86,36 +88,33 @@ class CrfTagger:
         word of a name then gets `name_bonus`, in log odds. Set it to 0 for lists that are complete.
         """
         untrained, n_tasks = cls(base), task_count(examples.sparkSession)
-        start = untrained.layer
+        start, n_labels = untrained.layer, len(base.folder.labels)
         zero = np.zeros(start.mixing.size + start.transitions.size)
         with Workspace(examples.sparkSession) as work:
-            texts = work.stage(untrained._labelled_texts(examples, work).repartition(n_tasks, "id"))
+            texts = work.stage(untrained._packed_texts(examples, work))
 
             def loss(change: np.ndarray) -> tuple[float, np.ndarray]:
-                share = partial(_add_up, partial(Stretches.loss_and_gradient, layer=start.moved(change)))
+                share = partial(_add_up, partial(Stretches.loss_and_gradient, layer=start.moved(change)), n_labels)
                 total = tree_total(texts, share, np.append(0.0, zero), n_tasks)
                 return total[0] + penalty / 2 * (change @ change), total[1:] + penalty * change
 
-            squares = partial(_add_up, partial(Stretches.squared_features, n_tags=len(untrained.tags)))
+            squares = partial(_add_up, partial(Stretches.squared_features, n_tags=len(untrained.tags)), n_labels)
             curvature = tree_total(texts, squares, zero, n_tasks) + penalty
             learned = start.moved(minimise(loss, zero, curvature, max_passes))
         learned.transitions[:, 1:] += name_bonus
         return cls(base, learned)
 
-    def _scored_texts(self, texts: DataFrame) -> DataFrame:
-        """Per text with a word: its `id`, and the `places`, `words` and `scores` of all its windows."""
-        parts = "places", "words", "scores"
-        windows = F.sort_array(F.collect_list(F.struct(*parts))).alias("windows")
-        whole = self.base.window_scores(texts).groupBy("id").agg(windows)
-        return whole.select("id", *(F.flatten(f"windows.{part}").alias(part) for part in parts))
-
-    def _labelled_texts(self, examples: DataFrame, work: Workspace) -> DataFrame:
+    def _packed_texts(self, examples: DataFrame, work: Workspace) -> DataFrame:
+        """Per text with a word, its `word_records` as bytes. They are made once and read in every pass."""
         # With one space between words, the listed names and the transformer number them alike.
         examples = work.stage(examples.withColumn("text", F.array_join(words(F.col("text")), " ")))
         number = (F.array_position(F.lit(self.tags), F.col("tag")) - 1).alias("tag")
         known = word_tags(examples).where(F.col("tag").isin(self.tags))
         named = known.groupBy("id").agg(F.collect_list(F.struct("pos", number)).alias("named"))
-        return self._scored_texts(examples.select("id", "text")).join(named, "id", "left")
+        texts = examples.select("id", "text")
+        dealt = texts.repartition(text_task_count(texts, _BYTES_PER_TASK), "id")
+        labelled = work.stage(dealt.join(named, "id", "left"))
+        return self.base.text_scores(labelled).mapInArrow(_pack, "records binary")
 
     @cached_property
     def identity(self) -> str:
@@ -126,13 +125,14 @@ class CrfTagger:
         tags, (mixing, transitions) = pa.array(self.tags), self.layer
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in (part for batch in batches for part in _in_parts(batch)):
+            for some in (part for batch in batches for part in _in_parts(batch, _lengths(batch))):
                 best = best_sequences(word_features(some) @ mixing, _lengths(some), transitions[0], transitions)
                 ids = some["id"].take(pc.list_parent_indices(some["places"]))
                 columns = {"pos": some["places"].flatten(), "word": some["words"].flatten(), "tag": tags.take(best)}
                 yield pa.record_batch({"id": ids, **columns}).filter(best > 0)
 
-        return merge_tags(self._scored_texts(texts).mapInArrow(decode, "id bigint, pos int, word string, tag string"))
+        scored = self.base.text_scores(texts.select(F.col("id").cast("bigint"), "text"))
+        return merge_tags(scored.mapInArrow(decode, "id bigint, pos int, word string, tag string"))
 
     def write(self, folder: str) -> dict:
         transitions = np.where(np.isinf(self.layer.transitions), None, self.layer.transitions)
@@ -144,6 +144,28 @@ class CrfTagger:
         return cls(OnnxTagger.read(spark, folder, **settings), Layer(np.array(mixing), moves))
 
 
+def _record_type(n_labels: int, precision: type = np.float32) -> np.dtype:
+    return np.dtype([("scores", precision, (n_labels,)), ("shapes", "?", (len(_SHAPES),)), ("tag", "u1")])
+
+
+def word_records(texts: pa.RecordBatch) -> np.ndarray:
+    """The `scores` and `shapes` of each word of texts that have `words` and `scores`, and its `tag` if `named`."""
+    scores, spellings = as_matrix(texts["scores"].flatten()), texts["words"].flatten()
+    precision = texts["scores"].type.value_type.value_type.to_pandas_dtype()
+    records = np.zeros(len(scores), _record_type(scores.shape[1], precision))
+    records["scores"] = scores
+    records["shapes"] = np.column_stack([pc.match_substring_regex(spellings, shape) for shape in _SHAPES])
+
+    def keys(lists: pa.Array, places: pa.Array) -> pa.Array:
+        return pc.add(pc.shift_left(pc.list_parent_indices(lists), 32), places)
+
+    if "named" in texts.column_names:
+        places, numbers = texts["named"].flatten().flatten()
+        entry = pc.index_in(keys(texts["places"], texts["places"].flatten()), keys(texts["named"], places))
+        records["tag"] = numbers.take(entry).fill_null(0)
+    return records
+
+
 def word_features(texts: pa.RecordBatch) -> np.ndarray:
     """A row for each word of texts that have `words` and `scores`.
 
@@ -151,13 +173,23 @@ def word_features(texts: pa.RecordBatch) -> np.ndarray:
     and then the word's scores less their mean. Probabilities are bounded, so a wrong entry in a list of
     names does less harm through them than through the scores alone.
     """
-    scores, spellings, lengths = as_matrix(texts["scores"].flatten()), texts["words"].flatten(), _lengths(texts)
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    shapes = (np.asarray(pc.match_substring_regex(spellings, shape)) for shape in _SHAPES)
-    own = np.column_stack((odds / odds.sum(axis=1, keepdims=True), *shapes))
-    before, after, ends = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0), np.cumsum(lengths)
-    before[ends - lengths] = after[ends - 1] = 0
-    return np.hstack((own, before, after, scores - scores.mean(axis=1, keepdims=True)))
+    return _features(word_records(texts), _lengths(texts))
+
+
+def _features(records: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The matrix is laid out feature by feature, since NumPy is slow along rows as short as a word's."""
+    n_labels, ends = records["scores"].shape[1], np.cumsum(lengths)
+    width = n_labels + len(_SHAPES)
+    features = np.empty((3 * width + n_labels, len(records)))
+    own, before, after, scores = np.split(features, [width, 2 * width, 3 * width])
+    scores[:], own[n_labels:] = records["scores"].T, records["shapes"].T
+    odds = np.subtract(scores, scores.max(axis=0), out=own[:n_labels])
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=0)
+    scores -= scores.mean(axis=0)
+    before[:, 1:], after[:, :-1] = own[:, :-1], own[:, 1:]
+    before[:, ends - lengths] = after[:, ends - 1] = 0
+    return features.T
 
 
 class Stretches(NamedTuple):
@@ -173,44 +205,51 @@ class Stretches(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.RecordBatch) -> "Stretches":
-        def keys(lists: pa.Array, places: pa.Array) -> pa.Array:
-            return pc.add(pc.shift_left(pc.list_parent_indices(lists), 32), places)
+        return cls.of_records(word_records(texts), _lengths(texts))
 
-        places, numbers = texts["named"].flatten().flatten()
-        entry = pc.index_in(keys(texts["places"], texts["places"].flatten()), keys(texts["named"], places))
-        tags, lengths = numbers.take(entry).fill_null(0).to_numpy(), _lengths(texts)
+    @classmethod
+    def of_records(cls, records: np.ndarray, lengths: np.ndarray) -> "Stretches":
+        tags = records["tag"].astype(np.intp)
         place = np.arange(len(tags)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         sizes = np.diff(np.flatnonzero(place % _WORDS_PER_STRETCH == 0), append=len(tags))
-        return cls(word_features(texts), tags, np.where(place > 0, np.roll(tags, 1), 0), sizes)
+        return cls(_features(records, lengths), tags, np.where(place > 0, np.roll(tags, 1), 0), sizes)
 
     def loss_and_gradient(self, layer: Layer) -> np.ndarray:
         """Minus the log-probability of the right tags, followed by its gradient, by the forward-backward algorithm."""
-        one_hot, moves = np.eye(len(layer.transitions)), np.exp(layer.transitions)
-        evidence = self.features @ layer.mixing
-        evidence -= evidence.max(axis=1, keepdims=True)
-        odds = np.maximum(np.exp(evidence), 1e-100)
+        n_tags, moves, each_word = len(layer.transitions), np.exp(layer.transitions), np.arange(len(self.tags))
+        evidence = layer.mixing.T @ self.features.T
+        evidence -= evidence.max(axis=0)
         longest_first = np.argsort(-self.lengths)
         starts = (np.cumsum(self.lengths) - self.lengths)[longest_first]
-        steps = [starts[self.lengths[longest_first] > place] + place for place in range(self.lengths.max())]
+        n_reaching = np.searchsorted(-self.lengths[longest_first], -np.arange(self.lengths.max())).tolist()
+        # All stretches' first words, then their second ones and so on, so that each step works on one slice.
+        order = np.concatenate([starts[:n] + place for place, n in enumerate(n_reaching)])
+        steps = [(slice(end - n, end), n) for n, end in zip(n_reaching, accumulate(n_reaching))]
+        odds = evidence.take(order, axis=1)
+        np.maximum(np.exp(odds, out=odds), 1e-100, out=odds)
 
         # For each word: how likely each tag is before it, given the words so far, and how well each fits from it on.
-        past, future, scales = np.empty_like(odds), np.empty_like(odds), np.empty((len(odds), 1))
-        state = one_hot[self.before[starts]]
-        for at in steps:
-            past[at] = state[: len(at)]
-            state = past[at] @ moves * odds[at]
-            scales[at] = state.sum(axis=1, keepdims=True)
-            state /= scales[at]
-        state = np.ones((len(starts), len(moves)))
-        for at in reversed(steps):
-            future[at] = state[: len(at)] * odds[at] / scales[at]
-            state[: len(at)] = future[at] @ moves.T
-
-        right = one_hot[self.tags]
-        right_pairs = one_hot[self.before].T @ right * (moves > 0)
-        right_score = (evidence * right).sum() + right_pairs[moves > 0] @ layer.transitions[moves > 0]
-        by_mixing = self.features.T @ (past @ moves * future - right)
-        by_transitions = past.T @ future * moves - right_pairs
+        past, future, scales = np.empty_like(odds), np.empty_like(odds), np.empty(len(order))
+        state = np.eye(n_tags)[:, self.before[starts]]
+        for at, n in steps:
+            past[:, at] = state[:, :n]
+            state = moves.T @ state[:, :n]
+            state *= odds[:, at]
+            state /= np.add.reduce(state, out=scales[at])
+        odds /= scales
+        state = np.ones((n_tags, len(starts)))
+        for at, n in reversed(steps):
+            state[:, :n] = moves @ np.multiply(state[:, :n], odds[:, at], out=future[:, at])
+
+        back = np.empty_like(order)
+        back[order] = each_word
+        errors = np.multiply(moves.T @ past, future, out=odds).take(back, axis=1)
+        errors[self.tags, each_word] -= 1
+        right_pairs = np.bincount(self.before * n_tags + self.tags, minlength=moves.size).reshape(moves.shape)
+        right_pairs *= moves > 0
+        right_score = evidence[self.tags, each_word].sum() + right_pairs[moves > 0] @ layer.transitions[moves > 0]
+        by_mixing = self.features.T @ errors.T
+        by_transitions = past @ future.T * moves - right_pairs
         return np.concatenate(([np.log(scales).sum() - right_score], by_mixing.ravel(), by_transitions.ravel()))
 
     def squared_features(self, n_tags: int) -> np.ndarray:
@@ -219,14 +258,28 @@ class Stretches(NamedTuple):
         return (np.hstack((self.features**2, one_hot[self.before])).T @ one_hot[self.tags]).ravel()
 
 
-def _add_up(measure: Callable[[Stretches], np.ndarray], texts: pa.RecordBatch) -> np.ndarray:
-    return sum(measure(Stretches.of(some)) for some in _in_parts(texts))
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in (part for batch in batches for part in _in_parts(batch, _lengths(batch))):
+        texts = np.split(word_records(some), np.cumsum(_lengths(some))[:-1])
+        yield pa.record_batch({"records": pa.array([text.tobytes() for text in texts], pa.binary())})
+
+
+def _add_up(measure: Callable[[Stretches], np.ndarray], n_labels: int, texts: pa.RecordBatch) -> np.ndarray:
+    kind = _record_type(n_labels)
+
+    def lengths(some: pa.RecordBatch) -> np.ndarray:
+        return pc.binary_length(some["records"]).to_numpy() // kind.itemsize
+
+    def unpacked(some: pa.RecordBatch) -> Stretches:
+        return Stretches.of_records(np.frombuffer(b"".join(some["records"].to_pylist()), kind), lengths(some))
+
+    return sum(measure(unpacked(some)) for some in _in_parts(texts, lengths(texts)))
 
 
 def _lengths(texts: pa.RecordBatch) -> np.ndarray:
     return pc.list_value_length(texts["words"]).to_numpy()
 
 
-def _in_parts(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    _, starts, sizes = np.unique(np.cumsum(_lengths(texts)) // _WORDS_AT_ONCE, return_index=True, return_counts=True)
+def _in_parts(texts: pa.RecordBatch, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    _, starts, sizes = np.unique(np.cumsum(lengths) // _WORDS_AT_ONCE, return_index=True, return_counts=True)
     return map(texts.slice, starts.tolist(), sizes.tolist())

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mailmill.models.features import key_columns
 from mailmill.models.language import UNDETERMINED
@@ -65,10 +66,22 @@ class OnnxTagger:
         named = partial(_named_words, self.folder.labels)
         return merge_tags(self._run(texts, named, "id bigint, pos int, word string, tag string"))
 
-    def window_scores(self, texts: DataFrame) -> DataFrame:
-        """Per window of each text: `id`, the `places` and `words` that it tags, and their `scores` for all labels."""
-        columns = "id bigint, places array<int>, words array<string>, scores array<array<float>>"
-        return self._run(texts, _scored_windows, columns)
+    def text_scores(self, texts: DataFrame) -> DataFrame:
+        """Per text with a word: its columns but `text`, its words' `places`, the `words` and their labels' `scores`."""
+        cut, infer = self._steps(_scored_windows)
+        short, long = _by_length(texts)
+        lists = StructType.fromDDL("places array<int>, words array<string>, scores array<array<float>>")
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in _in_slices(batches):
+                if windows := list(infer(cut([pa.record_batch({"id": np.arange(len(some)), "words": some["words"]})]))):
+                    yield _rejoined(some.drop_columns("words"), pa.concat_batches(windows))
+
+        in_place = short.mapInArrow(score, StructType([*short.drop("words").schema, *lists]))
+        windows = _dealt_windows(long, cut).mapInArrow(infer, StructType([StructField("id", LongType()), *lists]))
+        whole = windows.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(*lists.names))).alias("windows"))
+        whole = whole.select("id", *(F.flatten(f"windows.{part}").alias(part) for part in lists.names))
+        return in_place.unionByName(long.drop("words").join(whole.hint("merge"), "id"))
 
     def _run(self, texts: DataFrame, report: Callable[..., pa.RecordBatch], columns: str) -> DataFrame:
         """The rows of `report(windows, scores)`, where `scores` has a row for each word that the windows tag."""
@@ -140,6 +153,16 @@ def _scored_windows(windows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBat
     return windows.select(["id", "places", "words"]).append_column("scores", by_window)
 
 
+def _rejoined(texts: pa.RecordBatch, windows: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts that have windows, with the lists of those joined. A window's `id` is the row of its text."""
+    rows, firsts = np.unique(windows["id"].to_numpy(), return_index=True)
+    offsets = np.append(0, np.cumsum(pc.list_value_length(windows["places"])))[np.append(firsts, len(windows))]
+    texts = texts.take(rows)
+    for name in ("places", "words", "scores"):
+        texts = texts.append_column(name, pa.ListArray.from_arrays(offsets, windows[name].flatten()))
+    return texts
+
+
 def _named_words(labels: list[str], windows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
     """`(id, pos, word, tag)` for the words of these windows that belong to a name."""
     tags = pa.array(labels).take(scores.argmax(axis=1))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mailmill.models import crf
+from mailmill.models import crf, onnx
 from mailmill.models.crf import CrfTagger, Layer, Stretches, word_features
 from mailmill.models.descent import minimise
 from mailmill.models.onnx import OnnxEncoder, OnnxTagger
@@ -158,3 +158,15 @@ def test_the_adapted_tagger_beats_the_pretrained_one_on_held_out_mail(spark, arc
 def test_the_query_takes_odd_and_empty_archives(spark, request, name):
     rows = tuples(pretrained.adapt_pretrained_tagger(spark, request.getfixturevalue(name)))
     assert all(held_out(n) for n, *_ in rows)
+
+
+def test_words_are_prepared_once_for_all_passes_whether_their_text_is_short_or_long(spark, tmp_path, monkeypatch):
+    base = OnnxTagger(spark, export(tmp_path, PIECES, LABELS), max_tokens=8)
+    rows = [(n, "ask Ada Marsh Bank " * n, [], ["Ada Marsh Bank"], []) for n in range(12)]
+    examples, read, total = frame(spark, rows, LISTED), [], crf.tree_total
+    monkeypatch.setattr(crf, "tree_total", lambda texts, *others: read.append(texts.dtypes) or total(texts, *others))
+    in_place = CrfTagger.fit(examples, base, max_passes=3)
+    monkeypatch.setattr(onnx, "_LONG_TEXT_BYTES", 100)
+    dealt = CrfTagger.fit(examples, base, max_passes=3)
+    assert np.vstack(dealt.layer) == pytest.approx(np.vstack(in_place.layer))
+    assert read and all(columns == [("records", "binary")] for columns in read)
