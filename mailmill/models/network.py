@@ -33,6 +33,8 @@ _GRID, _LIMIT = 2.0**12, 2.0**6
 # A product on the grid has at most 36 bits, so this many rows add up exactly in a double, and in a long.
 _ROWS_PER_PRODUCT, _ROWS_PER_STEP = 1 << 12, 1 << 26
 _NUMBERS_PER_TASK = 1 << 23
+# A smaller share of a step is computed sooner than its task is started and its gradient sent.
+_NUMBERS_PER_SHARE = 1 << 17
 # Added to the variances before whitening, so that directions which barely vary aren't blown up.
 _SHRINKAGE = 0.25
 _MAX_RATE_FACTOR = 4
@@ -99,8 +101,9 @@ class Network:
     ) -> "Network":
         """Learn from the rows that have a `label` and a finite `embedding`. Rare labels weigh as much as others.
 
-        `n_tasks` is by default one per core, or as many as keep each task's rows small. From a `start`,
-        training goes on with a copy of its weights, shape and scaling, and the rows may have only its labels.
+        By default there is a task for each core that a step can keep busy, or as many as keep each task's rows
+        small; `n_tasks` sets their number. From a `start`, training goes on with a copy of its weights, shape
+        and scaling, and the rows may have only its labels.
 
         With a shared `checkpoint_path`, a run on the same rows and settings resumes after the last finished
         epoch and ends in the same model as an unbroken one. It may also ask for more epochs than before.
@@ -113,11 +116,12 @@ class Network:
             is_taught = ~_is_set_aside(validation, training.seed)
             sizes, extent = require_labels(rows.where(is_taught), at_least=2), _extent(rows.where(is_taught))
             n_rows, n_inputs = sum(sizes.values()), extent.shape[1]
-            n_tasks = n_tasks or max(spark.sparkContext.defaultParallelism, n_rows * n_inputs // _NUMBERS_PER_TASK)
+            n_steps = training.steps_per_epoch(n_rows)
+            n_tasks = n_tasks or _tasks_per_step(n_rows * n_inputs, n_steps, spark.sparkContext.defaultParallelism)
             labels = start._labels_for(list(sizes), n_inputs) if start else list(sizes)
 
             draw = F.xxhash64("label", "embedding", F.lit(training.seed))
-            step = F.when(is_taught, F.pmod(draw, F.lit(training.steps_per_epoch(n_rows)))).otherwise(_NO_STEP)
+            step = F.when(is_taught, F.pmod(draw, F.lit(n_steps))).otherwise(_NO_STEP)
             rows = rows.withColumns({"label": label_index(F.col("label"), labels), "draw": draw, "step": step})
             # Sorted by step, the cache skips the rows of all other steps.
             held = rows.where("label >= 0").repartition(n_tasks).sortWithinPartitions("step").persist()
@@ -322,6 +326,11 @@ class _Step(NamedTuple):
         return total
 
 
+def _tasks_per_step(n_numbers: int, n_steps: int, n_cores: int) -> int:
+    n_busy = min(n_cores, math.ceil(n_numbers / n_steps / _NUMBERS_PER_SHARE))
+    return max(n_busy, n_numbers // _NUMBERS_PER_TASK)
+
+
 def _is_set_aside(validation: Validation | None, seed: int) -> Column:
     chance = F.xxhash64("embedding", F.lit(seed)) / 2.0**64 + 0.5
     return chance < validation.share if validation else F.lit(False)

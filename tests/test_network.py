@@ -84,3 +84,25 @@ def test_each_step_sends_the_driver_one_gradient(spark, monkeypatch):
     monkeypatch.setattr(type(examples), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
     model = Network.fit(examples, Training(epochs=2), n_tasks=6)
     assert [len(totals) for totals in received if len(totals["total"][0]) == len(model.parameters)] == [1, 1]
+
+
+@pytest.fixture
+def widths(monkeypatch):
+    """The number of tasks of each training step."""
+    seen = []
+
+    def watched(rows, share, *others, **options):
+        if share.__name__ == "gradient":
+            seen.append(rows.rdd.getNumPartitions())
+        return tree_total(rows, share, *others, **options)
+
+    monkeypatch.setattr(network, "tree_total", watched)
+    return seen
+
+
+def test_a_step_takes_only_the_cores_that_it_can_keep_busy(spark, widths, monkeypatch):
+    examples, models = made_up_examples(spark, 200), []
+    for n_numbers in (400, 10):
+        monkeypatch.setattr(network, "_NUMBERS_PER_SHARE", n_numbers)
+        models.append(Network.fit(examples, Training(epochs=1)).settings())
+    assert widths == [3, spark.sparkContext.defaultParallelism] and models[0] == models[1]
