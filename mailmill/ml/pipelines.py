@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,9 @@ from mailmill.ml.text import SentenceEncoder, TextCleaner
 from mailmill.models.features import key_columns
 from mailmill.models.labels import label_name
 from mailmill.models.network import Training
-from mailmill.operators.evaluation import SPLIT_SEED, split_train_test
+from mailmill.operators.evaluation import SPLIT_SEED, compare_models, split_train_test
 from mailmill.operators.partitioning import spread
+from mailmill.sources.scratch import Workspace, stage
 
 # Of the examples, this many per cent train a network whose cut-off the others set.
 _NETWORK_PERCENT = 65
@@ -106,6 +108,29 @@ def continue_training(examples: DataFrame, model: PipelineClassifier, **params)
     return PipelineClassifier(PipelineModel([*front, updated]), model.prediction, model.labels)
 
 
+class _LastStage(NamedTuple):
+    """A pipeline as a classifier of rows that have been through all its other stages."""
+
+    model: PipelineClassifier
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        scored = self.model.pipeline.stages[-1].transform(rows)
+        return scored.select("label", self.model._label(scored).alias("prediction"))
+
+
+def compare_continued(test: DataFrame, old: PipelineClassifier, new: PipelineClassifier) -> DataFrame:
+    """`compare_models` for a pipeline and what `continue_training` made of it.
+
+    Both have the same encoder, so each text is embedded once. The networks read the staged vectors, and no
+    task keeps a Python process for an encoder and another for a network at the same time.
+    """
+    *front, network = old.pipeline.stages
+    embedded = PipelineModel(front).transform(_labelled_texts(test).fillna("", "text"))
+    with Workspace(test.sparkSession) as work:
+        vectors = work.stage(embedded.select("label", network.getFeaturesCol()))
+        return stage(compare_models(vectors, _LastStage(old), _LastStage(new)))
+
+
 def lexicon_baseline(weights: DataFrame, encoder_path: str, column: str = "weight") -> PipelineModel:
     """A spam model that needs no labelled texts: is a text nearer to typical spam words or to the others?
 

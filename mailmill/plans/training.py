@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailmill.functions.text import has_letter, has_token
 from mailmill.ml.classifiers import NetworkClassifier, NetworkModel
-from mailmill.ml.pipelines import continue_training, fit_on_encoder, fit_with_false_alarm_limit
+from mailmill.ml.pipelines import compare_continued, continue_training, fit_on_encoder, fit_with_false_alarm_limit
 from mailmill.ml.tuning import USUAL_CANDIDATES, MeanRecall, tune_on_encoder
 from mailmill.models.constant import ConstantModel
 from mailmill.models.inference import Classifier, Tagger
@@ -166,7 +166,7 @@ def update_from_flags(store: MailStore, model_path: str, **params) -> DataFrame:
     with Workspace(store.spark) as work:
         train, test = split_train_test(work.stage(_flagged_texts(store)))
         new = continue_training(train, old, checkpointPath=_progress_path(model_path), **params)
-        report = stage(compare_models(test, old, new))
+        report = compare_continued(test, old, new)
     promoted = sum(row.ratio_new - row.ratio_old for row in _logged(report)) > 0
     if promoted:
         save_model(store.spark, new, model_path)
