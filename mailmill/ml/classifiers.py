@@ -63,7 +63,7 @@ class NetworkClassifier(_NetworkStage, Estimator):
     seed = declare("seed", "decides the first weights, the batches and the dropout", TypeConverters.toInt)
     batchesPerStep = declare("batchesPerStep", "batches whose gradients make one step", TypeConverters.toInt)
     maxSteps = declare("maxSteps", "steps per epoch beyond which steps grow instead", TypeConverters.toInt)
-    numTasks = declare("numTasks", "tasks to train in, which doesn't affect the model", TypeConverters.toInt)
+    numTasks = declare("numTasks", "tasks to share an epoch, which doesn't affect the model", TypeConverters.toInt)
     validationShare = declare("validationShare", "the share of rows that judge the epochs", TypeConverters.toFloat)
     patience = declare("patience", "epochs without a gain on those rows that end the training", TypeConverters.toInt)
     initialNetwork = declare("initialNetwork", "the `network` of a trained model to go on from")

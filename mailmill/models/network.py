@@ -101,9 +101,10 @@ class Network:
     ) -> "Network":
         """Learn from the rows that have a `label` and a finite `embedding`. Rare labels weigh as much as others.
 
-        By default there is a task for each core that a step can keep busy, or as many as keep each task's rows
-        small; `n_tasks` sets their number. From a `start`, training goes on with a copy of its weights, shape
-        and scaling, and the rows may have only its labels.
+        By default a step has a task for each core that it can keep busy, or as many as keep each task's rows
+        small. With `n_tasks`, each epoch is divided among at least that many, and no step among more. From a
+        `start`, training goes on with a copy of its weights, shape and scaling, and the rows may have only its
+        labels.
 
         With a shared `checkpoint_path`, a run on the same rows and settings resumes after the last finished
         epoch and ends in the same model as an unbroken one. It may also ask for more epochs than before.
@@ -117,7 +118,7 @@ class Network:
             sizes, extent = require_labels(rows.where(is_taught), at_least=2), _extent(rows.where(is_taught))
             n_rows, n_inputs = sum(sizes.values()), extent.shape[1]
             n_steps = training.steps_per_epoch(n_rows)
-            n_tasks = n_tasks or _tasks_per_step(n_rows * n_inputs, n_steps, spark.sparkContext.defaultParallelism)
+            n_tasks = _tasks_per_step(n_rows * n_inputs, n_steps, spark.sparkContext.defaultParallelism, n_tasks)
             labels = start._labels_for(list(sizes), n_inputs) if start else list(sizes)
 
             draw = F.xxhash64("label", "embedding", F.lit(training.seed))
@@ -326,9 +327,11 @@ class _Step(NamedTuple):
         return total
 
 
-def _tasks_per_step(n_numbers: int, n_steps: int, n_cores: int) -> int:
+def _tasks_per_step(n_numbers: int, n_steps: int, n_cores: int, n_tasks: int | None) -> int:
+    """A step sees only its part of an epoch's rows, so it needs only its part of the epoch's `n_tasks`."""
     n_busy = min(n_cores, math.ceil(n_numbers / n_steps / _NUMBERS_PER_SHARE))
-    return max(n_busy, n_numbers // _NUMBERS_PER_TASK)
+    usual = max(n_busy, n_numbers // _NUMBERS_PER_TASK)
+    return min(n_tasks, max(usual, math.ceil(n_tasks / n_steps))) if n_tasks else usual
 
 
 def _is_set_aside(validation: Validation | None, seed: int) -> Column:

@@ -81,7 +81,7 @@ def tune_spam_on_encoder(spark: SparkSession, archive: str, model: str | None =
 def train_spam_on_stored_vectors(spark: SparkSession, archive: str, n_tasks: int = 96) -> DataFrame:
     """Held-out emails' stored flags beside those of a network trained on the other emails' stored vectors.
 
-    The whole archive is the training set, so the work is divided among `n_tasks`; any number gives the
+    The whole archive is the training set, so each epoch is divided among `n_tasks`; any number gives the
     same model. No text is read or embedded again.
     """
     store = copy_of_store(spark, archive)

@@ -106,3 +106,9 @@ def test_a_step_takes_only_the_cores_that_it_can_keep_busy(spark, widths, monkey
         monkeypatch.setattr(network, "_NUMBERS_PER_SHARE", n_numbers)
         models.append(Network.fit(examples, Training(epochs=1)).settings())
     assert widths == [3, spark.sparkContext.defaultParallelism] and models[0] == models[1]
+
+
+def test_the_tasks_of_an_epoch_are_shared_out_among_its_steps(spark, widths):
+    examples, training = made_up_examples(spark, 256), Training(epochs=1, batches_per_step=1)
+    wide, narrow = (Network.fit(examples, training, n_tasks).settings() for n_tasks in (12, 1))
+    assert widths == [3] * 4 + [1] * 4 and wide == narrow
