@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from mailmill.models import latent_semantics
 from mailmill.models.latent_semantics import LatentSemantics
 from mailmill.models.persistence import load_model, save_model
 from mailmill.queries import embeddings
@@ -52,3 +53,19 @@ def test_few_texts_give_numpys_singular_vectors_and_then_zeros(spark, either_siz
 
 def test_an_empty_archive_has_no_vectors(spark, empty_archive):
     assert embeddings.learn_email_embeddings(spark, empty_archive).isEmpty()
+
+
+def test_more_text_makes_more_tasks_and_the_same_vectors(spark, monkeypatch):
+    texts, widths = texts_frame(spark, *(f"plan {n % 3} budget {n % 5}x" for n in range(30))), []
+    expected = LatentSemantics.fit(texts, dimensions=2).singular_values
+    matrix = latent_semantics._WeightMatrix
+
+    def watched(entries, *others):
+        widths.append(entries.rdd.getNumPartitions())
+        return matrix(entries, *others)
+
+    monkeypatch.setattr(latent_semantics, "_WeightMatrix", watched)
+    monkeypatch.setattr(latent_semantics, "_BYTES_PER_TASK", 32)
+    monkeypatch.setattr(latent_semantics, "_ENTRIES_PER_TASK", 10)
+    assert LatentSemantics.fit(texts, dimensions=2).singular_values == pytest.approx(expected)
+    assert widths == [12] and latent_semantics._token_counts(texts).rdd.getNumPartitions() == 15
