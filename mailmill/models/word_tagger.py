@@ -6,6 +6,7 @@ so it also finds names that it has never seen.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
 from itertools import product
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from mailmill.functions.text import words
 from mailmill.models.labels import label_index, label_name, per_label
-from mailmill.models.mentions import OUTSIDE, content_id, drop_overlapped, merge_tags, phrase_ahead, phrase_starts
+from mailmill.models.mentions import OUTSIDE, content_id, drop_overlapped, merge_tags
 from mailmill.models.scoring import SCALE, weight_lookup
 from mailmill.operators.entities import list_mentions
 from mailmill.operators.joins import Lookup
 from mailmill.operators.partitioning import spread, text_task_count
+from mailmill.schemas import ENTITY_TYPES
 from mailmill.sources.scratch import Workspace, stage
 
 # A clue's counts are mixed with this many average words of its shape, so a rare clue says little.
@@ -119,16 +121,17 @@ class WordTagger:
     def text_scores(self, texts: DataFrame) -> DataFrame:
         """`tag_scores` as one row of lists per text.
 
-        The texts are dealt into blocks, and each block is sent the weights of its own distinct clues. However
-        large the model, it isn't broadcast, and no word goes through a shuffle to meet it.
+        The texts are dealt into blocks, one to a task, and each block is sent the weights of its own distinct
+        clues. However large the model, it isn't broadcast, and no word goes through a shuffle to meet it.
         """
         texts = texts.select("id", "text")
         n_blocks = text_task_count(texts, _BYTES_PER_BLOCK)
-        blocks = _with_common(texts, self._common).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-        rows = _clues(blocks.repartition(n_blocks, "block").distinct(), self.near_capitals).drop("shape")
+        common = _by_place(_common_places(spread(texts, "id"), self._common), "is_common")
+        blocks = texts.join(common, "id", "left").withColumn("block", F.pmod(F.hash("id"), F.lit(n_blocks)))
+        rows = _clues(blocks.repartitionById(n_blocks, "block").distinct(), self.near_capitals).drop("shape")
         needed = rows.select(F.col("block").alias("reader"), F.explode_outer("clues").alias("token")).distinct()
         weights = needed.join(weight_lookup(self.weights, self.tags).table.drop("is_known"), "token")
-        met = rows.groupBy("block").cogroup(weights.repartition(n_blocks, "reader").groupBy("reader"))
+        met = rows.groupBy("block").cogroup(weights.repartitionById(n_blocks, "reader").groupBy("reader"))
         lists = "pos array<int>, word array<string>, totals array<array<bigint>>"
         return met.applyInArrow(_add_weights, f"id {texts.schema['id'].dataType.simpleString()}, {lists}")
 
@@ -165,12 +168,15 @@ def _add_weights(rows: pa.Table, weights: pa.Table) -> pa.Table:
 
 def label_words(examples: DataFrame, work: Workspace, near_capitals: bool = False) -> LabelledWords:
     """Locate each email's listed names in its text. Only the counts of the clues are staged in `work`."""
-    examples = work.stage(examples)
+    examples = work.stage(spread(examples, "id"))
     texts = examples.select("id", "text")
-    vocabulary = _word_rows(spread(texts, "id")).select(F.col("word").alias("lowered")).distinct()
+    vocabulary = _word_rows(texts).select(F.col("word").alias("lowered")).distinct()
     common = _common_lookup(stage(vocabulary.where(F.col("lowered").rlike("^[a-z]"))))
-    dealt = texts.repartition(text_task_count(texts, _BYTES_PER_COUNT), "id")
-    tagged = _with_common(dealt, common).join(_by_place(word_tags(examples), "tag"), "id", "left")
+    n_tasks = text_task_count(texts, _BYTES_PER_COUNT)
+    # All sides are dealt alike, or the joins would shuffle the texts again, into tasks of the session's choosing.
+    tagged = texts.repartition(n_tasks, "id")
+    for name, places in (("is_common", _common_places(texts, common)), ("tag", word_tags(examples))):
+        tagged = tagged.join(_by_place(places.repartition(n_tasks, "id"), name), "id", "left")
     labelled = _clues(tagged, near_capitals, label=F.col("tag"), previous=_shifted(F.col("tag"), -1)).fillna(OUTSIDE)
     # Before an inner explode, the optimiser would hash every clue a second time to see that the list isn't empty.
     clues = labelled.select("label", "previous", "shape", F.posexplode_outer("clues").alias("kind", "token"))
@@ -187,23 +193,47 @@ def _common_lookup(common_words: DataFrame) -> Lookup:
 
 
 def word_tags(examples: DataFrame) -> DataFrame:
-    """`(id, pos, tag)` for the words that belong to one of their email's listed names."""
-    names = list_mentions(examples.drop("text")).select("id", "entity_type", words(F.col("chunk")).alias("name"))
-    longest = names.agg(F.max(F.size("name"))).first()[0] or 1
-    names = names.where(F.size("name") > 0).groupBy("id", "name")
-    names = names.agg(F.min("entity_type").alias("entity_type")).withColumns(
-        {"head": F.col("name")[0], "n_words": F.size("name"), "chunk": F.array_join("name", " ")}
-    )
-    # Only a word that begins some listed name goes through the shuffle.
-    heads = Lookup(names.select("head").distinct(), "head")
-    starts = heads.join(phrase_starts(examples.select("id", "text"), longest), spread_by=["id", "start_word"])
-    matches = starts.join(names, ["id", "head"]).where(phrase_ahead() == F.col("chunk"))
+    """`(id, pos, tag)` for the words that belong to one of their email's listed names.
+
+    An email's row has both its text and its names, so only the places where they match are shuffled.
+    """
+
+    def spaced(text: Column) -> Column:
+        return F.array_join(words(text), " ")
+
+    @F.arrow_udf("array<struct<start_word: int, n_words: int, chunk: string, entity_type: string>>")
+    def locate(texts: pa.Array, names: pa.Array) -> pa.Array:
+        fields = {"start_word": pa.int32(), "n_words": pa.int32(), "chunk": pa.string(), "entity_type": pa.string()}
+        return pa.array(map(_name_places, texts.to_pylist(), names.to_pylist()), pa.list_(pa.struct(fields)))
+
+    longest = list_mentions(examples.drop("text")).agg(F.max(F.size(words(F.col("chunk"))))).first()[0] or 1
+    names = F.struct(*(F.transform(kind.lower(), spaced).alias(kind) for kind in ENTITY_TYPES))
+    matches = examples.select("id", F.inline(locate(spaced(F.col("text")), names)))
     step = F.explode(F.sequence(F.lit(0), F.col("n_words") - 1))
     covered = drop_overlapped(matches, longest).withColumn("step", step)
     tag = F.concat(F.when(F.col("step") == 0, "B-").otherwise("I-"), "entity_type")
     return covered.select("id", (F.col("start_word") + F.col("step")).alias("pos"), tag.alias("tag"))
 
 
+def _name_places(text: str | None, names: Mapping[str, list[str | None] | None]) -> list[tuple[int, int, str, str]]:
+    """Every mention of the `names` by type, overlaps included. Text and names have one space between words.
+
+    A name that is listed under several types takes the first in the alphabet.
+    """
+    types = {name: kind for kind in sorted(names, reverse=True) for name in names[kind] or () if name}
+    lengths = defaultdict(set)
+    for name in types:
+        lengths[name.partition(" ")[0]].add(name.count(" ") + 1)
+    parts = (text or "").split()
+    return [
+        (start, n_words, chunk, types[chunk])
+        for start, head in enumerate(parts)
+        if head in lengths
+        for n_words in lengths[head]
+        if start + n_words <= len(parts) and (chunk := " ".join(parts[start : start + n_words])) in types
+    ]
+
+
 def _by_place(rows: DataFrame, name: str) -> DataFrame:
     """Per `id`, a list that has the column `name` of each row at its `pos`, and nulls in between."""
     nothing = F.lit(None).cast(rows.schema[name].dataType)
@@ -225,10 +255,10 @@ def _is_capitalised(word: Column) -> Column:
     return F.ascii(word).between(ord("A"), ord("Z"))
 
 
-def _with_common(texts: DataFrame, common: Lookup) -> DataFrame:
-    """Add the list `is_common`, which is true at the places of capitalised words also seen in lower case."""
-    rows = _word_rows(spread(texts, "id")).where(_is_capitalised(F.col("word"))).withColumn("lowered", F.lower("word"))
-    return texts.join(_by_place(common.join(rows, spread_by=["id", "pos"]), "is_common"), "id", "left")
+def _common_places(texts: DataFrame, common: Lookup) -> DataFrame:
+    """`(id, pos, is_common)` for the capitalised words that were also seen in lower case."""
+    rows = _word_rows(texts).where(_is_capitalised(F.col("word"))).withColumn("lowered", F.lower("word"))
+    return common.join(rows, spread_by=["id", "pos"]).select("id", "pos", "is_common")
 
 
 def _shape(word: Column, is_common: Column) -> Column:

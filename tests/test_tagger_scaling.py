@@ -1,11 +1,13 @@
 """Learned taggers move texts and counts, never a row for each word. All sentences are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailmill.models import word_tagger
 from mailmill.models.sequence_tagger import SequenceTagger
-from mailmill.models.word_tagger import WordTagger
+from mailmill.models.word_tagger import WordTagger, label_words, word_tags
 from mailmill.sources.scratch import Workspace
+from tests.conftest import configured
 from tests.support import frame, plan_of, texts_frame, tuples
 from tests.test_sequence_tagger import LISTED
 
@@ -36,3 +38,57 @@ def test_a_large_model_meets_the_words_in_their_blocks(spark, examples, as_if_hu
     assert sorted(tuples(tagger.tag(texts))) == [(n, n + 1, 2, "Ada Marsh", "PER") for n in range(12)]
     shuffles = [line for line in plan_of(tagger.tag_scores(texts)).splitlines() if "Exchange" in line]
     assert not any("pos#" in line or ("token#" in line and "_salt" in line) for line in shuffles)
+
+
+def shuffles_of(spark, rows) -> list[tuple[list[str], int, int]]:
+    """The columns, partitions and number of rows of each shuffle that computing `rows` takes."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            yield list(node.schema().fieldNames()), node.outputPartitioning().numPartitions(), n_rows
+        for n in range(node.children().size()):
+            yield from below(node.children().apply(n))
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := rows.select("*")).collect()
+        return list(below(fresh._jdf.queryExecution().executedPlan()))
+
+
+def test_names_listed_for_other_emails_put_no_word_into_a_shuffle(spark, either_size):
+    rows = [(n, "please ask them today " * 50 + "Ada Marsh", [], [], ["Ada Marsh"]) for n in range(20)]
+    rows.append((20, "", ["please go", "ask us"], ["them all"], ["today only"]))
+    tags = word_tags(frame(spark, rows, LISTED))
+    assert sorted(tuples(tags)) == [(n, *tag) for n in range(20) for tag in ((200, "B-PER"), (201, "I-PER"))]
+    assert sum(n_rows for _, _, n_rows in shuffles_of(spark, tags)) == 20
+
+
+def test_each_place_takes_the_longest_name_of_its_own_email(spark):
+    rows = [
+        (0, "Ada Marsh Bank, Ada-Marsh; ada marsh, Ada", None, ["Ada Marsh Bank"], ["Ada  Marsh!", None, "", "…"]),
+        (1, "Vale Vale Vale Ada Marsh", ["Vale Vale", "Vale Vale"], ["Vale Vale"], ["Marsh Quill"]),
+        (2, "Ada Marsh Ada", [], ["Ada Marsh"], ["Ada"]),
+        (3, None, ["Lost"], None, None),
+    ]
+    expected = [(0, 0, "B-ORG"), (0, 1, "I-ORG"), (0, 2, "I-ORG"), (0, 3, "B-PER"), (0, 4, "I-PER")]
+    expected += [(1, 0, "B-LOC"), (1, 1, "I-LOC"), (2, 0, "B-ORG"), (2, 1, "I-ORG"), (2, 2, "B-PER")]
+    assert sorted(tuples(word_tags(frame(spark, rows, LISTED)))) == expected
+
+
+def test_texts_are_shuffled_once_for_counting_into_tasks_that_follow_their_size(
+    spark, examples, as_if_huge, monkeypatch
+):
+    staged, stage = [], Workspace.stage
+    monkeypatch.setattr(Workspace, "stage", lambda work, rows: staged.append(rows) or stage(work, rows))
+    monkeypatch.setattr(word_tagger, "_BYTES_PER_COUNT", 1000)
+    with Workspace(spark) as work:
+        label_words(examples, work)
+        shuffles = shuffles_of(spark, staged[-1])
+    assert [(n_tasks, n_rows) for columns, n_tasks, n_rows in shuffles if "text" in columns] == [(27, 20)]
+
+
+def test_no_task_scores_more_than_one_block(spark, examples, as_if_huge, monkeypatch):
+    monkeypatch.setattr(word_tagger, "_BYTES_PER_BLOCK", 260)
+    scored = WordTagger.fit(examples).text_scores(texts_frame(spark, *["ask Ada Marsh"] * 400))
+    assert scored.rdd.getNumPartitions() == scored.select(F.spark_partition_id()).distinct().count() == 20
+    assert not any("clues" in columns for columns, _, _ in shuffles_of(spark, scored))
